@@ -1,0 +1,78 @@
+"""Landing CSV exports in a table, so that later jobs see exactly what was sent."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
+
+from plumbledger.errors import require
+from plumbledger.functions.dates import month_start
+from plumbledger.functions.numbers import nan_to_null
+from plumbledger.operators.frames import side_by_side
+from plumbledger.operators.keys import surplus_ids
+from plumbledger.sources.csv_files import read_csv
+from plumbledger.sources.releases import Release
+from plumbledger.sources.schemas import SCHEMAS
+
+LANDED_COSTS = "cost_entries"
+LANDED_PROGRESS = "daily_progress"
+
+
+def land_cost_export(
+    spark: SparkSession, files: str, output: str | None = None, exported_rows: int | None = None
+) -> DataFrame:
+    """Land cost CSV files without changing a character of their text; return the landed table.
+
+    Everything is read as text. Only ids and the posting time are typed, and an empty quantity,
+    price or amount stays empty text. `exported_rows` is the sender's own count, if known.
+    """
+    schema = SCHEMAS["cost_entries"]
+    text = read_csv(spark, files, StructType([StructField(n, StringType()) for n in schema.names]))
+
+    def typed(field: StructField):
+        raw = F.col(field.name)
+        refusal = F.raise_error(F.concat(F.lit(f"unreadable {field.name}: "), raw))
+        value = F.when(raw.isNotNull(), F.coalesce(raw.try_cast(field.dataType), refusal))
+        return value.alias(field.name)
+
+    rows = text.select(*map(typed, schema)).fillna("")
+    rows = rows.withColumn("posted_month", month_start("posted_at"))
+    return _land(Release(spark, output), LANDED_COSTS, rows, "entry_id", exported_rows)
+
+
+def land_progress_export(
+    spark: SparkSession, files: str, output: str | None = None, exported_rows: int | None = None
+) -> DataFrame:
+    """Land site report CSV files as typed rows; return the landed table.
+
+    An empty or NaN measure becomes null, never 0. A line that does not fit fails the job.
+    """
+    rows = read_csv(spark, files, SCHEMAS["daily_progress"])
+    rows = rows.withColumns({name: nan_to_null(name) for name in ("crew_size", "manhours")})
+    return _land(Release(spark, output), LANDED_PROGRESS, rows, "report_id", exported_rows)
+
+
+def _land(
+    release: Release, name: str, rows: DataFrame, key: str, exported_rows: int | None
+) -> DataFrame:
+    """Merge the rows in by `key`, so that files that were landed before add nothing."""
+    delivered = release.upsert(name, rows, [key])
+    landed = release.read(name)
+    figures = side_by_side(
+        delivered.agg(F.count("*").alias("delivered"), F.count(key).alias("identified")),
+        surplus_ids(delivered, key),
+        landed.join(delivered, key, "left_semi").agg(F.count("*").alias("landed")),
+    ).first()
+    expected = figures.delivered if exported_rows is None else exported_rows
+    require(
+        f"landing of {name}",
+        {
+            f"every row has a {key}": figures.identified == figures.delivered,
+            f"{key} unique": figures.surplus_ids == 0,
+            "landed rows equal exported rows": figures.landed == expected,
+        },
+    )
+    release.note(landed_rows=figures.landed)
+    release.publish()
+    return landed

@@ -32,6 +32,7 @@ EVENTS = "master_events"
 FACTS = "master_facts"
 
 _MEMBERSHIP_COLUMNS = "record_id bigint, master_id bigint, is_founder boolean"
+_FACT_COLUMNS = "entry_id bigint, record_id bigint, amount decimal(20,4)"
 
 
 def merge_delivery(
@@ -39,7 +40,7 @@ def merge_delivery(
     records: DataFrame,
     aliases: DataFrame,
     decisions: DataFrame,
-    facts: DataFrame,
+    facts: DataFrame | None = None,
 ) -> None:
     """Take in new evidence and facts, and publish the master, its events and the facts together.
 
@@ -52,12 +53,16 @@ def merge_delivery(
     """
     spark = release.spark
     aliases = aliases.dropna().distinct()
+    if facts is None:
+        facts = release.read(FACTS, like=summary_table(spark, [], _FACT_COLUMNS))
+        facts = facts.drop("master_id").limit(0)
     concurrently(
         spark,
         lambda: release.upsert("records", records, ["record_id"]),
         lambda: release.upsert("aliases", aliases, aliases.columns),
         lambda: release.upsert("decisions", decisions.distinct(), ["decision_id"]),
     )
+    facts = facts.select("entry_id", "record_id", "amount")
     before = release.read(MEMBERSHIP, like=summary_table(spark, [], _MEMBERSHIP_COLUMNS))
     issued = release.report.get("masters_issued", 0)
     members, created = _assign_masters(_groups(release), before, issued)

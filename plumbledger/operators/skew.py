@@ -13,6 +13,9 @@ HOT_SHARE = 0.002
 # Enough salts to bring even a key that holds every row down to HOT_SHARE per task.
 MAX_SALTS = 500
 
+# Salts are hashed to partitions, so it takes many for each to get an even share.
+SALTS_PER_PARTITION = 32
+
 
 def frequent_values(rows: DataFrame, value: Column, share: float) -> list:
     """At most `1 / share` values, among them all that more than `share` of the rows hold."""
@@ -58,7 +61,8 @@ def _salt_hot_keys(
     key_hash = "xxhash64({})".format(", ".join(f"try_cast(`{k}` AS {types[k]})" for k in keys))
     hot = frequent_values(rows, F.expr(key_hash), HOT_SHARE)
     is_hot = F.expr(f"{key_hash} IN ({', '.join(f'{h}L' for h in hot)})") if hot else F.lit(False)
-    salts = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SALTS)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = min(SALTS_PER_PARTITION * partitions, MAX_SALTS)
     # The salt comes from the row's content, so a retried task sends each row the same way.
     content = F.hash(*(rows[f"`{n}`"] for n, t in types.items() if "map<" not in t))
     return (

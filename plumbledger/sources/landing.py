@@ -68,7 +68,7 @@ def _land(
     require(
         f"landing of {name}",
         {
-            f"every row has a {key}": figures.identified == figures.delivered,
+            f"{key} present": figures.identified == figures.delivered,
             f"{key} unique": figures.surplus_ids == 0,
             "landed rows equal exported rows": figures.landed == expected,
         },

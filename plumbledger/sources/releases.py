@@ -15,6 +15,7 @@ from __future__ import annotations
 import json
 import logging
 import uuid
+from collections.abc import Iterator
 from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
 from typing import Any
@@ -63,8 +64,9 @@ class Release:
         self._published = {name: _Table(**table) for name, table in manifest["tables"].items()}
         self._tables = dict(self._published)
 
-    def __contains__(self, name: str) -> bool:
-        return name in self._tables
+    def __iter__(self) -> Iterator[str]:
+        """The names of the tables."""
+        return iter(sorted(self._tables))
 
     def read(self, name: str, like: DataFrame | None = None) -> DataFrame:
         """The table's rows. If it was never written, no rows with the columns of `like`."""

@@ -6,6 +6,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from plumbledger.operators.frames import summary_table
 from plumbledger.sources.schemas import SCHEMAS
 
 
@@ -28,3 +29,9 @@ def write_exports(folder: Path, **tables) -> str:
 
 def read_rows(source: str, name: str) -> list[tuple]:
     return [tuple(row.values()) for row in pq.read_table(f"{source}/{name}.parquet").to_pylist()]
+
+
+def evaluate(spark, expression, values, data_type: str = "string") -> list:
+    """`expression` of a column that holds `values`, in their order."""
+    rows = summary_table(spark, enumerate(values), f"place int, value {data_type}")
+    return [row[1] for row in sorted(rows.select("place", expression(rows.value)).collect())]

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-import re
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from plumbledger.functions.numbers import half_even
-from plumbledger.functions.text import WHITE_SPACE, or_empty, strip
+from plumbledger.functions.text import or_empty, strip
 
 MONEY = "decimal(20,4)"
 
@@ -33,26 +34,30 @@ DISPLAY_STYLES = (
 # Unit prices are stored with four decimals, but screens show three.
 SCREEN_DECIMALS = 3
 
-_POINT_NUMBER = r"[0-9]++(?:\.[0-9]++)?+"
-_COMMA_NUMBER = r"(?:[0-9]++|[0-9]{1,3}(?:\.[0-9]{3})++),[0-9]{1,2}"
+# A whole text that is one number: alone, after a minus, or in accounting parentheses.
+_ONE_NUMBER = r"^(?:-?{0}|\({0}\))\z"
+_POINT_NUMBER = _ONE_NUMBER.format(r"\d+(?:\.\d+)?")
+_COMMA_NUMBER = _ONE_NUMBER.format(r"(?:\d++|\d{1,3}(?:\.\d{3})++),\d{1,2}")
 
+_MARKS = [mark for marks in CURRENCY_MARKS.values() for mark in marks]
+_SYMBOLS = "".join(mark for mark in _MARKS if not mark.isalpha())
+_CODES = "|".join(mark for mark in _MARKS if mark.isalpha())
+_MARKS_AND_SPACES = rf"[{_SYMBOLS}\p{{IsWhite_Space}}]|(?iu:{_CODES})"
 
-def _any_of(*marks: str) -> str:
-    return "(?iu:" + "|".join(map(re.escape, marks)) + ")"
-
-
-_ANY_MARK = _any_of(*(mark for marks in CURRENCY_MARKS.values() for mark in marks))
-
-
-def _signed(text: Column, number: str) -> Column:
-    """`text` if it is one `number`, with accounting parentheses turned into a minus; else null."""
-    whole = F.regexp_substr(text, F.lit(rf"^(?:-?{number}|\({number}\))\z"))
-    return F.replace(F.replace(whole, F.lit("("), F.lit("-")), F.lit(")"))
+# What nearly all amounts are decorated with. The code comes first, so no deletion can form it.
+_USUAL_DECORATION = ("KRW", "₩", ",", " ")
 
 
 def repair_amount_text(text: Column | str) -> Column:
-    """Display text as a castable number, such as '-1200.50' for '(₩1,200.50)'; else null."""
-    return _signed(F.regexp_replace(text, f"[,{WHITE_SPACE}]|{_ANY_MARK}", ""), _POINT_NUMBER)
+    """Display text as a castable number, such as '-1200.50' for '(₩1,200.50)'; else null.
+
+    Plain substring deletion is several times cheaper than a pattern, so it is tried first. If it
+    leaves a number, there was nothing else for the pattern to find.
+    """
+    usual = reduce(F.replace, map(F.lit, _USUAL_DECORATION), text)
+    thorough = F.replace(F.regexp_replace(text, _MARKS_AND_SPACES, ""), F.lit(","))
+    is_number = usual.rlike(_POINT_NUMBER)
+    return _signed(F.when(is_number, usual).otherwise(F.regexp_extract(thorough, _POINT_NUMBER, 0)))
 
 
 def parse_money(text: Column | str) -> Column:
@@ -69,22 +74,19 @@ def rejection_reason(text: Column | str) -> Column:
 
 def decimal_comma_text(text: Column | str) -> Column:
     """The castable number that the text means if its comma is a decimal mark; else null."""
-    number = _signed(F.regexp_replace(text, f"[{WHITE_SPACE}]|{_ANY_MARK}", ""), _COMMA_NUMBER)
-    return F.translate(number, ",.", ".")
+    number = F.regexp_extract(F.regexp_replace(text, _MARKS_AND_SPACES, ""), _COMMA_NUMBER, 0)
+    return F.translate(_signed(number), ",.", ".")
 
 
 def currency_of(text: Column | str) -> Column:
     """The currency that the text's marks name, 'unmarked' for none, 'several' for a mix."""
-    named = F.concat_ws(
-        " ",
-        *(
-            F.when(F.rlike(text, F.lit(_any_of(*marks))), currency)
-            for currency, marks in CURRENCY_MARKS.items()
-        ),
-    )
-    return F.coalesce(
-        F.regexp_replace(F.nullif(named, F.lit("")), r"^\S+ .*", "several"), F.lit("unmarked")
-    )
+    present = [
+        reduce(or_, (_has_mark(text, mark) for mark in marks)).cast("int") * 2**bit
+        for bit, marks in enumerate(CURRENCY_MARKS.values())
+    ]
+    names = {0: "unmarked"} | {2**bit: currency for bit, currency in enumerate(CURRENCY_MARKS)}
+    by_combination = [names.get(bits, "several") for bits in range(2 ** len(present))]
+    return F.get(F.lit(by_combination), sum(present))
 
 
 def format_skeleton(text: Column | str) -> Column:
@@ -109,3 +111,15 @@ def render_money(amount: Column, style_no: int) -> Column:
     digits = F.format_number(magnitude, 0) if grouped else magnitude.cast("string")
     shown = F.concat(F.lit(prefix), digits, F.lit(suffix))
     return F.when(amount < 0, F.concat(F.lit("("), F.trim(shown), F.lit(")"))).otherwise(shown)
+
+
+def _signed(match: Column) -> Column:
+    """A matched number with its parentheses turned into a minus; null for an empty match."""
+    return F.nullif(F.replace(F.replace(match, F.lit("("), F.lit("-")), F.lit(")")), F.lit(""))
+
+
+def _has_mark(text: Column | str, mark: str) -> Column:
+    if not mark.isalpha():
+        return F.contains(text, F.lit(mark))
+    has_last_letter = F.contains(text, F.lit(mark[-1])) | F.contains(text, F.lit(mark[-1].lower()))
+    return has_last_letter & F.rlike(text, F.lit(f"(?iu){mark}"))

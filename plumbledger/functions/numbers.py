@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A number as a program would write it. Spark's own cast also takes '1d', 'NaN' and 'Infinity'.
-PLAIN_NUMBER = r"^\s*+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\s*+\z"
+PLAIN_NUMBER = r"^\s*[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?\s*\z"
 
 
 def nan_to_null(value: Column | str) -> Column:
@@ -16,8 +18,7 @@ def nan_to_null(value: Column | str) -> Column:
 
 def finite(value: Column | str) -> Column:
     """The value with NaN and the infinities as null."""
-    # Zero times infinity is NaN. Unlike `when`, arithmetic lets Spark compute `value` just once.
-    return nan_to_null(_column(value) * 0 + _column(value))
+    return F.nullif(F.nullif(nan_to_null(value), F.lit(math.inf)), F.lit(-math.inf))
 
 
 def plain_number(text: Column | str) -> Column:

@@ -1,55 +1,31 @@
 """Every pair of similar texts, found without comparing every pair.
 
-The matched characters of two texts form a common subsequence, and a high similarity leaves each
-text only a few unmatched characters: its *slack*. The `depth` rarest characters of that
-subsequence therefore lie among the `depth + slack` rarest of either text, and stand in the same
-order in both. Each text emits those short subsequences as *signatures*, and an equi-join on them
-meets every qualifying pair. Because signatures keep the order of their characters, they stay
-selective even for an alphabet of 26 letters, and they get deeper as the table grows.
-
-Inside the join, lengths and character bitmaps dismiss most chance meetings. Only what is left is
-scored. Signatures that very many texts share are cut into tiles of bounded size.
+An equi-join on signatures meets every qualifying pair. Inside the join, lengths and character
+bitmaps dismiss most chance meetings, and only what is left is scored. Signatures that very many
+texts share are cut into tiles of bounded size, so that no task is left alone with one.
 """
 
 from __future__ import annotations
 
-import itertools
 import math
-from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plumbledger.functions.similarity import similarity
-from plumbledger.operators.frames import summary_table, with_column_once
+from plumbledger.operators.frames import summary_table
+from plumbledger.operators.signatures import BITMAPS, MARGIN, SignatureScheme
 
 # A signature that more texts share is split, so that a tile compares about this many squared.
 TILE_SIDE = 2_000
 
-SIGNATURES_PER_TASK = 4_000_000
+# Tasks are sized for texts that use up their budget of signatures; typical names use a tenth.
+SIGNATURES_PER_TASK = 25_000_000
+_FEWEST_TEXTS_PER_TASK = 500
 
-# Bounds on what is collected and broadcast. Beyond them the join is slower, never incomplete.
-_RANKED_CHARACTERS = 20_000
+# Bounds what is collected and broadcast. Less crowded signatures are joined whole, never dropped.
 _TILED_SIGNATURES = 100_000
 
-# Texts with up to this much slack get the deepest signatures; longer ones shallower ones.
-_FULL_DEPTH_SLACK = 10
-
-_BITMAPS = ("once", "twice", "thrice")
-_LONGEST_TEXT = 2**31 - 1
-
-# Keeps a bound that is a whole number from being lost to floating-point error.
-_MARGIN = 1e-6
-
-
-@dataclass(frozen=True)
-class _Band:
-    """Pairs whose longer text has from `shortest` to `longest` characters use this `depth`."""
-
-    shortest: int
-    longest: int
-    depth: int
-
 
 def similar_pairs(texts: DataFrame, threshold: float, **options) -> DataFrame:
     """(`id_a`, `id_b`, `score`) for all pairs at least `threshold` similar, the smaller id first.
@@ -80,19 +56,16 @@ def candidate_pairs(
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"threshold must be above 0 and at most 1, not {threshold}")
-    size, alphabet = _size_and_alphabet(texts)
-    depth = depth or max(2, round(math.log10(size + 1)) - 1)
-    budget = math.comb(depth + _FULL_DEPTH_SLACK, depth)
-    bands = _bands(threshold, depth, budget, max_slack)
+    scheme = SignatureScheme.fit(texts, threshold, depth, max_slack)
     cores = texts.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(cores, size // 500), size * budget // (4 * SIGNATURES_PER_TASK), 1)
+    waves = math.ceil(scheme.size * scheme.budget / (cores * SIGNATURES_PER_TASK))
+    tasks = max(1, min(cores * waves, scheme.size // _FEWEST_TEXTS_PER_TASK))
 
     def signatures(rows: DataFrame, as_longer: bool) -> DataFrame:
-        profiles = _profiles(rows.repartition(tasks, "id"), alphabet)
-        return _signatures(profiles, bands, threshold, as_longer, max_slack)
+        return scheme.signatures(rows.repartition(tasks, "id"), as_longer)
 
     shorter, longer = signatures(texts, False), signatures(texts, True)
-    if size > tile_side:
+    if scheme.size > tile_side:
         stride = max(1, tile_side // 20)
         probe = signatures(texts.where(F.pmod(F.xxhash64("id"), F.lit(stride)) == 0), True)
         shorter, longer = _tile_crowded(shorter, longer, probe, tile_side / stride)
@@ -104,83 +77,8 @@ def candidate_pairs(
         named = texts.select(F.col("id").alias(f"id_{side}"), F.col("text").alias(f"text_{side}"))
         met = met.join(named, f"id_{side}")
     # Candidates are few bytes but much work, so their spread is not left to size-based tuning.
-    return met.select("id_a", "id_b", "text_a", "text_b").repartition(tasks, "id_a", "id_b")
-
-
-def _size_and_alphabet(texts: DataFrame) -> tuple[int, str]:
-    """The number of texts, and their commonest characters from the rarest to the commonest."""
-    # Each text adds one empty string, which counts the texts in the same pass.
-    character = F.explode(F.array_append(F.split("text", ""), "")).alias("character")
-    counts = texts.select(character).groupBy("character").count()
-    order = [F.col("character") != "", F.desc("count"), "character"]
-    ranked = dict(counts.orderBy(*order).limit(_RANKED_CHARACTERS).collect())
-    return ranked.get("", 0), "".join(reversed(ranked))
-
-
-def _bands(threshold: float, depth: int, budget: int, max_slack: int | None) -> list[_Band]:
-    """For every length, the deepest signatures of which a text emits at most `budget`."""
-
-    def depth_at(length: int) -> int:
-        matched = math.ceil(length * threshold / (2 - threshold) - _MARGIN)
-        slack = length - matched if max_slack is None else min(length - matched, max_slack)
-        affordable = [d for d in range(2, depth + 1) if math.comb(slack + d, d) <= budget]
-        return min(matched, max(affordable, default=1))
-
-    bands = []
-    for band_depth, run in itertools.groupby(range(1_000), depth_at):
-        lengths = list(run)
-        bands.append(_Band(lengths[0], lengths[-1], band_depth))
-    return [*bands[:-1], _Band(bands[-1].shortest, _LONGEST_TEXT, bands[-1].depth)]
-
-
-def _profiles(texts: DataFrame, alphabet: str) -> DataFrame:
-    """Each text's `length`, its characters `by_rarity` with their places, and its bitmaps."""
-    ranks = "".join(chr(0x100 + rank) for rank in range(len(alphabet)))
-    characters = F.split(F.translate("text", alphabet, ranks), "")
-    placed = F.transform(
-        characters, lambda c, place: F.struct(F.ascii(c).alias("rank"), place.alias("place"))
-    )
-    rows = with_column_once(texts, "by_rarity", F.sort_array(placed)).drop("text")
-    for repeats, name in enumerate(_BITMAPS):
-        repeated = f"filter(by_rarity, (c, i) -> c.rank = get(by_rarity, i - {repeats}).rank)"
-        bitmap = f"aggregate({repeated}, 0L, (bits, c) -> bits | shiftleft(1L, c.rank % 64))"
-        rows = rows.withColumn(name, F.expr(bitmap))
-    return rows.withColumn("length", F.size("by_rarity"))
-
-
-def _signatures(
-    profiles: DataFrame,
-    bands: list[_Band],
-    threshold: float,
-    as_longer: bool,
-    max_slack: int | None,
-) -> DataFrame:
-    """The signatures under which each text meets partners no longer, or no shorter, than it."""
-    carried = [name for name in profiles.columns if name != "by_rarity"]
-    listed = ", ".join(f"struct({band.shortest}, {band.longest}, {band.depth})" for band in bands)
-    if as_longer:
-        applies = "length BETWEEN shortest AND longest"
-        matched = f"length * {threshold / (2 - threshold)}D"
-    else:
-        applies = "length <= longest"
-        matched = f"(length + greatest(length, shortest)) * {threshold / 2}D"
-    slack = F.expr(f"length - int(ceil({matched} - {_MARGIN}D))")
-    rows = (
-        profiles.selectExpr("*", f"inline(array({listed})) AS (shortest, longest, depth)")
-        .withColumn("slack", F.least(slack, F.lit(max_slack)))
-        .where(f"{applies} AND slack >= 0")
-    )
-    in_text_order = "transform(slice(by_rarity, 1, depth + slack), c -> struct(c.place, c.rank))"
-    rows = with_column_once(rows, "rarest", F.expr(f"sort_array({in_text_order}).rank"))
-    kept = [*carried, "depth", "slack", "rarest"]
-    rows = rows.selectExpr(*kept, "bigint(shortest) AS signature", "0 AS skipped")
-    # Each step picks the signature's next character, skipping at most `slack` in all.
-    for step in range(max(band.depth for band in bands)):
-        choices = f"sequence(skipped, if({step} < depth, slack, skipped))"
-        picked = f"if({step} < depth, rarest[{step} + skipped], NULL)"
-        rows = rows.selectExpr(*kept, "signature", f"explode({choices}) AS skipped")
-        rows = rows.selectExpr(*kept, f"xxhash64(signature, {picked}) AS signature", "skipped")
-    return rows.select(*carried, "signature").distinct()
+    spread = met.repartition(tasks, F.xxhash64("id_a", "id_b"))
+    return spread.select("id_a", "id_b", "text_a", "text_b")
 
 
 def _tile_crowded(
@@ -227,15 +125,15 @@ def _meet(shorter: DataFrame, longer: DataFrame, threshold: float, tasks: int) -
     """Distinct id pairs that share a signature and enough characters to qualify."""
     # A bit that only one text has stands for at least one character that cannot be matched.
     matchable = ", ".join(
-        f"{x}.length" + "".join(f" - bit_count({x}.{name} & ~{y}.{name})" for name in _BITMAPS)
+        f"{x}.length" + "".join(f" - bit_count({x}.{name} & ~{y}.{name})" for name in BITMAPS)
         for x, y in ("sl", "ls")
     )
     may_qualify = F.expr(
         "s.signature = l.signature"
         " AND (s.length < l.length OR (s.length = l.length AND s.id < l.id))"
-        f" AND 2 * least({matchable}) >= (s.length + l.length) * {threshold}D - {_MARGIN}D"
+        f" AND 2 * least({matchable}) >= (s.length + l.length) * {threshold}D - {MARGIN}D"
     )
     # Size estimates ignore how many signatures a text emits, so a broadcast must be ruled out.
-    built = shorter.repartition(tasks, "signature").hint("shuffle_hash").alias("s")
-    met = longer.repartition(tasks, "signature").alias("l").join(built, may_qualify)
+    shorter, longer = (rows.repartition(tasks, "signature") for rows in (shorter, longer))
+    met = longer.alias("l").join(shorter.hint("merge").alias("s"), may_qualify)
     return met.selectExpr("least(s.id, l.id) AS id_a", "greatest(s.id, l.id) AS id_b").distinct()

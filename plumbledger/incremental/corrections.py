@@ -9,8 +9,8 @@ from plumbledger.errors import require
 from plumbledger.functions.money import rejection_reason
 from plumbledger.functions.text import or_empty
 from plumbledger.operators.coercion import with_amount, with_line_total
-from plumbledger.operators.frames import latest_per_key, side_by_side, stack_named
-from plumbledger.operators.keys import surplus_ids
+from plumbledger.operators.frames import latest_per_key, stack_named
+from plumbledger.operators.keys import count_ids
 from plumbledger.operators.skew import lookup
 from plumbledger.plans.costs.cleaning import CLEAN, QUARANTINE
 from plumbledger.session import concurrently
@@ -88,8 +88,7 @@ def _as_held(rows: DataFrame) -> DataFrame:
 
 
 def _check_and_publish(release: Release) -> None:
-    held = held_entries(release)
-    found = side_by_side(held.agg(F.count("*").alias("rows")), surplus_ids(held, "entry_id")).first()
-    once_each = found.rows == release.report["entries"] and found.surplus_ids == 0
+    found = count_ids(held_entries(release), "entry_id").first()
+    once_each = found.rows == release.report["entries"] and found.surplus == 0
     require("the corrected costs", {"every entry in exactly one table": once_each})
     release.publish()

@@ -18,7 +18,7 @@ from plumbledger.functions.names import name_key
 from plumbledger.functions.text import is_blank, or_empty, strip
 from plumbledger.operators.components import connected_components, label_components
 from plumbledger.operators.ordinals import number_rows
-from plumbledger.operators.similarity_join import similar_pairs
+from plumbledger.operators.similarity_join import SimilarityJoin
 from plumbledger.operators.skew import lookup
 from plumbledger.sources.workspace import materialize
 
@@ -135,13 +135,14 @@ def near_misses(
 ) -> DataFrame:
     """Stored pairs `entity_a` < `entity_b` with their shown `similarity` and exact `score`."""
     keys = entities.select(F.col("entity_id").alias("id"), F.col("norm_key").alias("text"))
-    pairs = similar_pairs(keys, threshold, max_slack=max_slack).select(
+    pairs = SimilarityJoin(keys, threshold, max_slack=max_slack).pairs()
+    renamed = pairs.select(
         F.col("id_a").alias("entity_a"),
         F.col("id_b").alias("entity_b"),
         F.col("score.shown").alias("similarity"),
         F.col("score.exact").alias("score"),
     )
-    return materialize(pairs, "near_misses")
+    return materialize(renamed, "near_misses")
 
 
 def describe_pairs(pairs: DataFrame, details: DataFrame, end: str = "entity") -> DataFrame:
@@ -149,10 +150,11 @@ def describe_pairs(pairs: DataFrame, details: DataFrame, end: str = "entity") ->
 
     Each detail arrives twice, with the suffixes `_a` and `_b`.
     """
+    described = pairs
     for side in "ab":
         suffixed = details.toDF(*(f"{name}_{side}" for name in [end, *details.columns[1:]]))
-        pairs = lookup(pairs, suffixed, f"{end}_{side}")
-    return pairs
+        described = lookup(described, suffixed, f"{end}_{side}", keys_from=pairs)
+    return described
 
 
 def review_queue(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from plumbledger.functions.text import or_empty
 from plumbledger.operators.components import connected_components, label_components
-from plumbledger.operators.similarity_join import similar_pairs
+from plumbledger.operators.similarity_join import SimilarityJoin
 from plumbledger.sources.workspace import materialize
 
 # Names at least this similar are chained together.
@@ -31,5 +31,5 @@ def fuzzy_clusters(
         ),
         "distinct_texts",
     )
-    links = similar_pairs(distinct.select("id", "text"), threshold).select("id_a", "id_b")
+    links = SimilarityJoin(distinct, threshold).links()
     return label_components(distinct, "id", connected_components(links), "cluster_id")

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from plumbledger.functions.numbers import total
 from plumbledger.operators.frames import side_by_side, stack
+from plumbledger.operators.skew import lookup
+from plumbledger.sources.workspace import materialize
 
 MISSING_KEYS_SHOWN = 5
 
@@ -20,17 +22,17 @@ def repeated_keys(rows: DataFrame, *key: str) -> DataFrame:
     return rows.groupBy(*key).count().where(F.col("count") > 1)
 
 
-def surplus_ids(rows: DataFrame, id_column: str) -> DataFrame:
-    """One row: `surplus_ids`, how many rows repeat an integer id that another row has.
+def count_ids(rows: DataFrame, id_column: str) -> DataFrame:
+    """One row: the number of `rows`, and the `surplus` that repeat another row's integer id.
 
     Each run of 64 ids shares one word of bits, so ids issued in sequence need a fraction of the
     shuffle that grouping by id would.
     """
     bit = F.expr(f"shiftleft(1L, int(coalesce(`{id_column}`, 0) & 63))")
     words = rows.groupBy(F.shiftright(id_column, 6)).agg(
-        (F.count("*") - F.bit_count(F.bit_or(bit))).alias("surplus")
+        F.count("*").alias("rows"), (F.count("*") - F.bit_count(F.bit_or(bit))).alias("surplus")
     )
-    return words.agg(total("surplus", "bigint").alias("surplus_ids"))
+    return words.agg(*(total(name, "bigint").alias(name) for name in ("rows", "surplus")))
 
 
 def key_cardinality(rows: DataFrame, key: str) -> DataFrame:
@@ -84,29 +86,28 @@ def one_to_one_audit(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     )
 
 
-def smallest_missing(per_key: DataFrame, key: str) -> DataFrame:
-    """One row with the smallest non-null keys of `rows_per_key` that the right side lacks."""
-    missing = per_key.where(F.col(key).isNotNull() & (F.col("right_rows") == 0)).select(key)
-    shown = missing.orderBy(key).limit(MISSING_KEYS_SHOWN)
-    return shown.agg(F.sort_array(F.collect_list(key)).alias("smallest_missing"))
+def summarise_missing(missing: DataFrame, key: str) -> list[DataFrame]:
+    """One-row frames with the number of distinct `missing_keys` and the `smallest_missing` ones."""
+    shown = missing.select(key).orderBy(key).limit(MISSING_KEYS_SHOWN)
+    return [
+        missing.agg(F.count("*").alias("missing_keys")),
+        shown.agg(F.sort_array(F.collect_list(key)).alias("smallest_missing")),
+    ]
 
 
 def key_coverage(child: DataFrame, parent: DataFrame, key: str, measure: Column) -> DataFrame:
-    """One row with the child rows and money that an inner join to `parent` would silently lose."""
-    rows = F.col("left_rows")
-    is_missing = F.col(key).isNotNull() & (F.col("right_rows") == 0)
-    figures = rows_per_key(child, parent, key, measure).agg(
-        total(rows, "bigint").alias("child_rows"),
-        total(F.when(F.col(key).isNull(), rows), "bigint").alias("null_key_rows"),
-        F.count_if(is_missing).alias("missing_keys"),
-        total(F.when(is_missing, rows), "bigint").alias("rows_at_risk"),
-        total(F.when(is_missing, F.col("measure"))).alias("amount_at_risk"),
-    )
-    return side_by_side(figures, smallest_missing(rows_per_key(child, parent, key), key)).select(
-        "child_rows",
-        "null_key_rows",
-        "missing_keys",
-        "smallest_missing",
-        "rows_at_risk",
-        "amount_at_risk",
+    """One row with the child rows and money that an inner join to `parent` would silently lose.
+
+    `measure` is evaluated on the rows at risk only.
+    """
+    lacking = rows_per_key(child, parent, key).where(F.col("right_rows") == 0).select(key).dropna()
+    missing = materialize(lacking, "missing_keys")
+    return side_by_side(
+        child.agg(
+            F.count("*").alias("child_rows"), F.count_if(F.isnull(key)).alias("null_key_rows")
+        ),
+        *summarise_missing(missing, key),
+        lookup(child, missing, key, "left_semi").agg(
+            F.count("*").alias("rows_at_risk"), total(measure).alias("amount_at_risk")
+        ),
     )

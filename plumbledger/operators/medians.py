@@ -70,12 +70,11 @@ def group_medians(rows: DataFrame, keys: Sequence[str], columns: Sequence[str])
 def _middle_values(measured: DataFrame, brackets: DataFrame, keys: list[str]) -> DataFrame:
     """Each bracket narrowed to its group's two middle values, which are one for an odd size."""
     value, size, rows = F.col("_value"), F.col("_size"), F.col("_rows")
-    counted = measured.where(value.isNotNull()).groupBy(*keys, "_value").count()
     side = F.when(value < F.col("_low"), -1).when(value > F.col("_high"), 1).otherwise(0)
     runs = (
-        lookup(counted, brackets, keys, "inner", match_nulls=True)
+        lookup(measured.where(value.isNotNull()), brackets, keys, "inner", match_nulls=True)
         .groupBy(*keys, "_size", side.alias("_side"), F.when(side == 0, value).alias("_value"))
-        .agg(F.sum("count").alias("_rows"))
+        .agg(F.count("*").alias("_rows"))
         .withColumn("_last", F.sum(rows).over(Window.partitionBy(*keys).orderBy("_side", "_value")))
     )
     holds_middle = (2 * F.col("_last") >= size) & (2 * (F.col("_last") - rows) <= size)

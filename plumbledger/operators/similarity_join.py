@@ -1,20 +1,23 @@
-"""Every pair of similar texts, found without comparing every pair.
+"""Similar texts, found without comparing every pair.
 
 An equi-join on signatures meets every qualifying pair. Inside the join, lengths and character
-bitmaps dismiss most chance meetings, and only what is left is scored. Signatures that very many
-texts share are cut into tiles of bounded size, so that no task is left alone with one.
+bitmaps dismiss most chance meetings, and only what is left is scored. A sample of the texts shows
+which signatures are crowded; it decides how work is spread and never what is found.
 """
 
 from __future__ import annotations
 
 import math
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumbledger.functions.similarity import similarity
-from plumbledger.operators.frames import summary_table
+from plumbledger.operators.components import connected_components, label_components
+from plumbledger.operators.frames import stack_named, summary_table
 from plumbledger.operators.signatures import BITMAPS, MARGIN, SignatureScheme
+from plumbledger.sources.workspace import materialize
 
 # A signature that more texts share is split, so that a tile compares about this many squared.
 TILE_SIDE = 2_000
@@ -23,117 +26,176 @@ TILE_SIDE = 2_000
 SIGNATURES_PER_TASK = 25_000_000
 _FEWEST_TEXTS_PER_TASK = 500
 
+# The sample holds this many texts of a full tile side, and a quarter of that counts as crowded.
+_SAMPLED_PER_TILE = 20
+
 # Bounds what is collected and broadcast. Less crowded signatures are joined whole, never dropped.
-_TILED_SIGNATURES = 100_000
+_MAX_CROWDED = 100_000
 
 
-def similar_pairs(texts: DataFrame, threshold: float, **options) -> DataFrame:
-    """(`id_a`, `id_b`, `score`) for all pairs at least `threshold` similar, the smaller id first.
+class _Sides(NamedTuple):
+    """The signatures under which texts meet longer partners, and those for shorter ones."""
 
-    `score` is the struct of `similarity`. See `candidate_pairs` for `texts` and the options.
-    """
-    scored = candidate_pairs(texts, threshold, **options).select(
-        "id_a", "id_b", similarity("text_a", "text_b", threshold).alias("score")
-    )
-    return scored.where(F.col("score.exact").isNotNull())
-
-
-def candidate_pairs(
-    texts: DataFrame,
-    threshold: float,
-    *,
-    only_new: bool = False,
-    max_slack: int | None = None,
-    depth: int | None = None,
-    tile_side: int = TILE_SIDE,
-) -> DataFrame:
-    """(`id_a`, `id_b`, `text_a`, `text_b`) for a small superset of the similar pairs.
-
-    `texts` has a unique `id` and a non-null `text`, and is read several times. With `only_new`
-    it also has a flag `is_new`, and pairs of two old texts are not looked for. `max_slack`
-    trades completeness for speed: pairs that differ in more of their rarest characters are
-    missed, though equal texts never are. `depth` and `tile_side` only affect the cost.
+    shorter: DataFrame
+    longer: DataFrame
+
+
+class SimilarityJoin:
+    """Finds the texts whose `similarity`, with the smaller id first, reaches `threshold`.
+
+    `texts` has a unique `id` and a non-null `text`, and is read several times. `max_slack` trades
+    completeness for speed: pairs that differ in more of their rarest characters are missed,
+    though equal texts never are. `depth` and `tile_side` only affect the cost.
     """
-    if not 0 < threshold <= 1:
-        raise ValueError(f"threshold must be above 0 and at most 1, not {threshold}")
-    scheme = SignatureScheme.fit(texts, threshold, depth, max_slack)
-    cores = texts.sparkSession.sparkContext.defaultParallelism
-    waves = math.ceil(scheme.size * scheme.budget / (cores * SIGNATURES_PER_TASK))
-    tasks = max(1, min(cores * waves, scheme.size // _FEWEST_TEXTS_PER_TASK))
-
-    def signatures(rows: DataFrame, as_longer: bool) -> DataFrame:
-        return scheme.signatures(rows.repartition(tasks, "id"), as_longer)
-
-    shorter, longer = signatures(texts, False), signatures(texts, True)
-    if scheme.size > tile_side:
-        stride = max(1, tile_side // 20)
-        probe = signatures(texts.where(F.pmod(F.xxhash64("id"), F.lit(stride)) == 0), True)
-        shorter, longer = _tile_crowded(shorter, longer, probe, tile_side / stride)
-    if only_new:
-        shorter, longer = _keep_old_apart(shorter, longer)
-
-    met = _meet(shorter, longer, threshold, tasks)
-    for side in "ab":
-        named = texts.select(F.col("id").alias(f"id_{side}"), F.col("text").alias(f"text_{side}"))
-        met = met.join(named, f"id_{side}")
-    # Candidates are few bytes but much work, so their spread is not left to size-based tuning.
-    spread = met.repartition(tasks, F.xxhash64("id_a", "id_b"))
-    return spread.select("id_a", "id_b", "text_a", "text_b")
-
-
-def _tile_crowded(
-    shorter: DataFrame, longer: DataFrame, probe: DataFrame, probes_per_tile: float
-) -> tuple[DataFrame, DataFrame]:
+
+    def __init__(
+        self,
+        texts: DataFrame,
+        threshold: float,
+        *,
+        max_slack: int | None = None,
+        depth: int | None = None,
+        tile_side: int = TILE_SIDE,
+    ) -> None:
+        if not 0 < threshold <= 1:
+            raise ValueError(f"threshold must be above 0 and at most 1, not {threshold}")
+        self._texts, self._threshold = texts, threshold
+        self._scheme = scheme = SignatureScheme.fit(texts, threshold, depth, max_slack)
+        self._sample_stride = max(1, tile_side // _SAMPLED_PER_TILE)
+        cores = texts.sparkSession.sparkContext.defaultParallelism
+        waves = math.ceil(scheme.size * scheme.budget / (cores * SIGNATURES_PER_TASK))
+        self._tasks = max(1, min(cores * waves, scheme.size // _FEWEST_TEXTS_PER_TASK))
+
+    def pairs(self, involving: Column | None = None) -> DataFrame:
+        """(`id_a`, `id_b`, `score`) for all similar pairs; `score` is the struct of `similarity`.
+
+        With `involving`, a condition on `texts`, only pairs in which a text meets it are sought.
+        """
+        return self._scored(self.candidates(involving))
+
+    def candidates(self, involving: Column | None = None) -> DataFrame:
+        """(`id_a`, `id_b`) for the pairs that have to be scored: a small superset of `pairs`."""
+        if involving is None:
+            sides = self._sides(self._texts.select("id", "text"))
+        else:
+            flagged = self._texts.select("id", "text", involving.eqNullSafe(True).alias("is_open"))
+            sides = _keep_settled_apart(self._sides(flagged))
+        return self._meet(sides, self._crowded(sides))
+
+    def links(self) -> DataFrame:
+        """Pairs of ids that connect exactly what `pairs` connects, but often far fewer.
+
+        Near copies of one text have quadratically many pairs. Where signatures are crowded, their
+        texts are first linked to one leader each. The full search then leaves out the pairs
+        within the groups that this has already connected.
+        """
+        texts = self._texts.select("id", "text")
+        sides = self._sides(texts)
+        crowded = self._crowded(sides)
+        if crowded is None:
+            return self._scored(self._meet(sides, None)).drop("score")
+
+        def link(sides: _Sides, crowded: DataFrame, how: str, is_open: str) -> DataFrame:
+            flagged = (
+                rows.join(crowded, "signature", how).selectExpr(*rows.columns, f"{is_open} AS is_open")
+                for rows in sides
+            )
+            apart = _keep_settled_apart(_Sides(*flagged))
+            return self._scored(self._meet(apart, self._crowded(apart))).drop("score")
+
+        groups = connected_components(link(sides, crowded, "inner", "id = leader"))
+        grouped = self._sides(materialize(label_components(texts, "id", groups, "group"), "texts"))
+        return groups.union(link(grouped, self._crowded(grouped), "left", "`group` != leader"))
+
+    def _sides(self, texts: DataFrame) -> _Sides:
+        spread = texts.repartition(self._tasks, "id")
+        return _Sides(*(self._scheme.signatures(spread, as_longer) for as_longer in (False, True)))
+
+    def _crowded(self, sides: _Sides) -> DataFrame | None:
+        """The crowded signatures, ready to broadcast, or None if there are none.
+
+        Each has the number of stripes for its `shorter` and its `longer` side, and its `leader`:
+        the commonest group among its texts or, where there are no groups, one of the texts.
+        """
+        if self._scheme.size <= self._sample_stride * _SAMPLED_PER_TILE / 4:
+            return None
+        sample = stack_named("side", sides._asdict()).where(
+            F.pmod(F.xxhash64("id"), F.lit(self._sample_stride)) == 0
+        )
+        group = F.col("group" if "group" in sample.columns else "id").alias("group")
+        sampled = F.greatest(*map(F.sum, sides._fields))
+        crowded = (
+            sample.groupBy("signature", group)
+            .agg(*(F.count_if(F.col("side") == side).alias(side) for side in sides._fields))
+            .groupBy("signature")
+            .agg(
+                *((F.floor(F.sum(s) / _SAMPLED_PER_TILE) + 1).alias(s) for s in sides._fields),
+                F.max_by("group", F.struct(*sides._fields, "group")).alias("leader"),
+                (F.sum("shorter") * F.sum("longer")).alias("meetings"),
+                sampled.alias("sampled"),
+            )
+            .where(f"meetings >= {(_SAMPLED_PER_TILE // 4) ** 2} OR sampled >= {_SAMPLED_PER_TILE}")
+            .orderBy(F.desc("meetings"), F.desc("sampled"), "signature")
+            .limit(_MAX_CROWDED)
+            .drop("meetings", "sampled")
+        )
+        rows = crowded.collect()
+        if not rows:
+            return None
+        return F.broadcast(summary_table(sample.sparkSession, rows, crowded.schema.toDDL()))
+
+    def _meet(self, sides: _Sides, crowded: DataFrame | None) -> DataFrame:
+        """Distinct id pairs that share a signature and enough characters to qualify."""
+        if crowded is not None:
+            sides = _tile(sides, crowded)
+        # A bit that only one text has stands for at least one character that cannot be matched.
+        matchable = ", ".join(
+            f"{x}.length" + "".join(f" - bit_count({x}.{name} & ~{y}.{name})" for name in BITMAPS)
+            for x, y in ("sl", "ls")
+        )
+        conditions = [
+            "s.signature = l.signature",
+            *(["s.group != l.group"] if "group" in sides.shorter.columns else []),
+            "s.length < l.length OR (s.length = l.length AND s.id < l.id)",
+            f"2 * least({matchable}) >= (s.length + l.length) * {self._threshold}D - {MARGIN}D",
+        ]
+        # Size estimates ignore how many signatures a text emits, so a broadcast must be ruled out.
+        shorter, longer = (rows.repartition(self._tasks, "signature").hint("merge") for rows in sides)
+        met = longer.alias("l").join(shorter.alias("s"), list(map(F.expr, conditions)))
+        return met.selectExpr("least(s.id, l.id) AS id_a", "greatest(s.id, l.id) AS id_b").distinct()
+
+    def _scored(self, candidates: DataFrame) -> DataFrame:
+        for end in "ab":
+            named = self._texts.selectExpr(f"id AS id_{end}", f"text AS text_{end}")
+            candidates = candidates.join(named, f"id_{end}")
+        # Candidates are few bytes but much work, so their spread is not left to size-based tuning.
+        spread = candidates.repartition(self._tasks, F.xxhash64("id_a", "id_b"))
+        score = similarity("text_a", "text_b", self._threshold).alias("score")
+        return spread.select("id_a", "id_b", score).where(F.col("score.exact").isNotNull())
+
+
+def _tile(sides: _Sides, crowded: DataFrame) -> _Sides:
     """Give each tile of a crowded signature its own key; every pair still meets in one tile."""
-    crowded = (
-        probe.groupBy("signature")
-        .agg(F.ceil(F.count("*") / probes_per_tile).alias("stripes"))
-        .where(F.col("stripes") > 1)
-        .orderBy(F.desc("stripes"))
-        .limit(_TILED_SIGNATURES)
-        .collect()
-    )
-    if not crowded:
-        return shorter, longer
-    grid = F.broadcast(summary_table(probe.sparkSession, crowded, "signature long, stripes long"))
-    stripes = F.coalesce("stripes", F.lit(1))
-
-    def tiled(rows: DataFrame, *tile: str) -> DataFrame:
+
+    def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
         return (
-            rows.join(grid, "signature", "left")
-            .withColumn("own", F.pmod(F.xxhash64("id", "signature"), stripes))
-            .withColumn("other", F.explode(F.sequence(F.lit(0), stripes - 1)))
-            .withColumn("signature", F.xxhash64("signature", *tile))
+            rows.join(crowded, "signature", "left")
+            .fillna(1, [own, other])
+            .withColumn(own, F.pmod(F.xxhash64("id", "signature"), own))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+            .withColumn("signature", F.xxhash64("signature", "shorter", "longer"))
             .select(*rows.columns)
         )
 
-    return tiled(shorter, "own", "other"), tiled(longer, "other", "own")
-
-
-def _keep_old_apart(shorter: DataFrame, longer: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Re-key the signatures so that a new text meets all others, but an old one only new ones."""
-    partners = F.expr("explode(if(is_new, array(true, false), array(true)))")
-    return (
-        shorter.withColumn("signature", F.xxhash64("signature", "is_new")),
-        longer.withColumn("is_new", partners).withColumn(
-            "signature", F.xxhash64("signature", "is_new")
-        ),
-    )
-
-
-def _meet(shorter: DataFrame, longer: DataFrame, threshold: float, tasks: int) -> DataFrame:
-    """Distinct id pairs that share a signature and enough characters to qualify."""
-    # A bit that only one text has stands for at least one character that cannot be matched.
-    matchable = ", ".join(
-        f"{x}.length" + "".join(f" - bit_count({x}.{name} & ~{y}.{name})" for name in BITMAPS)
-        for x, y in ("sl", "ls")
-    )
-    may_qualify = F.expr(
-        "s.signature = l.signature"
-        " AND (s.length < l.length OR (s.length = l.length AND s.id < l.id))"
-        f" AND 2 * least({matchable}) >= (s.length + l.length) * {threshold}D - {MARGIN}D"
-    )
-    # Size estimates ignore how many signatures a text emits, so a broadcast must be ruled out.
-    shorter, longer = (rows.repartition(tasks, "signature") for rows in (shorter, longer))
-    met = longer.alias("l").join(shorter.hint("merge").alias("s"), may_qualify)
-    return met.selectExpr("least(s.id, l.id) AS id_a", "greatest(s.id, l.id) AS id_b").distinct()
+    return _Sides(tiled(sides.shorter, "shorter", "longer"), tiled(sides.longer, "longer", "shorter"))
+
+
+def _keep_settled_apart(sides: _Sides) -> _Sides:
+    """Re-key the signatures so that two texts do not meet where `is_open` is false for both.
+
+    It may be null for all rows of a signature, which then all meet.
+    """
+    partners = "CASE is_open WHEN true THEN array(true, false) ELSE array(NOT is_open) END"
+    longer = sides.longer.withColumn("is_open", F.explode(F.expr(partners)))
+    key = F.xxhash64("signature", "is_open")
+    return _Sides(*(rows.withColumn("signature", key).drop("is_open") for rows in (sides.shorter, longer)))

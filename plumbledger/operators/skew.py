@@ -30,16 +30,18 @@ def lookup(
     how: str = "left",
     *,
     match_nulls: bool = False,
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Join `rows` to a `table` that has few rows per key; the result starts with `rows`' columns.
 
     A table within the session's broadcast threshold is left to Spark to broadcast, and `rows`
     are not shuffled at all. For a larger one, one pass finds the hot keys of `rows`. Their rows
     are spread over many tasks, each of which gets a copy of just those keys' table rows.
+    That pass reads `keys_from` if given: a frame with much the same keys that costs less.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if not _is_broadcastable(table):
-        rows, table = _salt_hot_keys(rows, table, keys)
+        rows, table = _salt_hot_keys(rows, table, keys, keys_from or rows)
         keys.append("_salt")
     theirs = {key: f"_table_{key}" for key in keys}
     equal = [
@@ -55,11 +57,11 @@ def _is_broadcastable(table: DataFrame) -> bool:
 
 
 def _salt_hot_keys(
-    rows: DataFrame, table: DataFrame, keys: list[str]
+    rows: DataFrame, table: DataFrame, keys: list[str], keys_from: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
     types = dict(rows.dtypes)
     key_hash = "xxhash64({})".format(", ".join(f"try_cast(`{k}` AS {types[k]})" for k in keys))
-    hot = frequent_values(rows, F.expr(key_hash), HOT_SHARE)
+    hot = frequent_values(keys_from, F.expr(key_hash), HOT_SHARE)
     is_hot = F.expr(f"{key_hash} IN ({', '.join(f'{h}L' for h in hot)})") if hot else F.lit(False)
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salts = min(SALTS_PER_PARTITION * partitions, MAX_SALTS)

@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plumbledger.functions.money import parse_money
 from plumbledger.functions.numbers import deviation_pct, total
 from plumbledger.operators.coercion import readable, with_amount
 from plumbledger.operators.frames import side_by_side, stack, stack_named, summary_table
@@ -17,7 +18,7 @@ from plumbledger.operators.keys import (
     key_coverage,
     one_to_one_audit,
     rows_per_key,
-    smallest_missing,
+    summarise_missing,
 )
 from plumbledger.operators.sketches import column_profile, hot_keys, join_size
 from plumbledger.plans.billing.spend import distinct_payments
@@ -73,11 +74,10 @@ def join_hazard_profile(spark: SparkSession, source: str) -> DataFrame:
     profile = side_by_side(
         _rows_and_keys(contracts, "contract"),
         _rows_and_keys(payments, "payment"),
-        smallest_missing(per_vendor, "vendor_id"),
+        *summarise_missing(per_vendor.where(has_id & (revisions == 0)), "vendor_id"),
         per_vendor.agg(
             total(revisions, "bigint").alias("vendor_rows"),
             F.count_if(has_id & (revisions > 0)).alias("vendor_keys"),
-            F.count_if(has_id & (revisions == 0)).alias("missing_keys"),
             total(F.when(revisions == 0, signed), "bigint").alias("rows_at_risk"),
             total(F.when(revisions == 0, amount), WHOLE_WON).alias("amount_at_risk"),
             total(amount, WHOLE_WON).alias("amount_before"),
@@ -168,12 +168,14 @@ def foreign_key_coverage(spark: SparkSession, source: str) -> DataFrame:
     contracts, history, entries, payments = read_tables(
         spark, source, "contracts", "vendor_history", "cost_entries", "progress_payments"
     )
+    payments = distinct_payments(payments)
     links = {
         "contracts_vendors": (contracts, history, "vendor_id", F.col("contract_amount")),
-        "costs_contracts": (with_amount(entries), contracts, "contract_id", F.col("amount")),
-        "payments_contracts": (distinct_payments(payments), contracts, "contract_id", F.col("paid")),
+        "costs_contracts": (entries, contracts, "contract_id", parse_money("amount_raw")),
+        "payments_contracts": (payments, contracts, "contract_id", F.col("paid")),
     }
-    return stack_named("link_name", {name: key_coverage(*link) for name, link in links.items()})
+    coverage = concurrently(spark, *(partial(key_coverage, *link) for link in links.values()))
+    return stack_named("link_name", dict(zip(links, coverage)))
 
 
 def approx_column_profile(spark: SparkSession, source: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +21,7 @@ from plumbledger.operators.entities import (
     near_misses,
     resolve_entities,
 )
-from plumbledger.operators.frames import side_by_side
+from plumbledger.operators.frames import stack
 from plumbledger.operators.ordinals import number_rows
 from plumbledger.operators.skew import lookup
 from plumbledger.plans.billing.vendor_master import current_vendors
@@ -46,30 +48,34 @@ def contract_reconciliation(spark: SparkSession, source: str) -> DataFrame:
     contracts, payments, entries = read_tables(
         spark, source, "contracts", "progress_payments", "cost_entries"
     )
-    payments = distinct_payments(payments.dropna(subset=["contract_id"]))
-    costs = with_amount(entries.dropna(subset=["contract_id"]))
-    paid_total, cost_total = total("paid", PAID).alias("paid_total"), total("amount").alias("cost_total")
-    paid = payments.groupBy("contract_id").agg(F.count("*").alias("payments"), paid_total)
-    spent = costs.groupBy("contract_id").agg(
-        F.count("*").alias("cost_rows"),
-        F.count_if(F.col("amount").isNull()).alias("quarantined_rows"),
-        cost_total,
-    )
+    children = [
+        _with_grand_total(
+            distinct_payments(payments),
+            F.count("*").alias("payments"),
+            total("paid", PAID).alias("paid_total"),
+        ),
+        _with_grand_total(
+            with_amount(entries),
+            F.count("*").alias("cost_rows"),
+            F.count_if(F.col("amount").isNull()).alias("quarantined_rows"),
+            total("amount").alias("cost_total"),
+        ),
+    ]
+    paid, spent = concurrently(spark, *(partial(materialize, child) for child in children))
     figures = [*paid.columns[1:], *spent.columns[1:]]
-    joined = (
+    result = materialize(
         contracts.select("contract_id", "contract_amount", F.lit(True).alias("signed"))
-        .join(paid, "contract_id", "full")
-        .join(spent, "contract_id", "full")
+        .join(paid.dropna(), "contract_id", "full")
+        .join(spent.dropna(), "contract_id", "full")
         .withColumns({name: F.coalesce(name, F.lit(0)) for name in figures})
-        .select("contract_id", "contract_amount", *figures, _pay_status().alias("pay_status"))
+        .select("contract_id", "contract_amount", *figures, _pay_status().alias("pay_status")),
+        "reconciled",
     )
-    contract_total = total("contract_amount", WHOLE_WON).alias("contract_amount")
-    expected = side_by_side(
-        contracts.agg(contract_total), payments.agg(paid_total), costs.agg(cost_total)
-    )
-    result, sources = concurrently(spark, lambda: materialize(joined, "reconciled"), expected.first)
-    found = result.agg(*(total(name, kind).alias(name) for name, kind in expected.dtypes)).first()
-    require("reconciliation", {f"{n} preserved": found[n] == sources[n] for n in expected.columns})
+
+    sources = stack([contracts, stack([paid, spent]).where(F.col("contract_id").isNull())])
+    sums = [total(name).alias(name) for name in ("contract_amount", *figures)]
+    expected, found = concurrently(spark, sources.agg(*sums).first, result.agg(*sums).first)
+    require("reconciliation", {f"{n} preserved": found[n] == expected[n] for n in found.asDict()})
     return result
 
 
@@ -78,28 +84,19 @@ def grade_month_spend(spark: SparkSession, source: str) -> DataFrame:
     entries, contracts, history = read_tables(
         spark, source, "cost_entries", "contracts", "vendor_history"
     )
+    month = month_start("posted_at").alias("posted_month")
+    vendors = contract_vendors(contracts, history).drop("vendor_name")
+    costs = entries.select("entry_id", "contract_id", "amount_raw", month)
     amount = F.col("amount")
-    by_contract = (
-        with_amount(entries)
-        .groupBy("contract_id", month_start("posted_at").alias("posted_month"))
+    return (
+        with_amount(with_contract_vendor(costs, vendors))
+        .groupBy("posted_month", "match_status", "grade")
         .agg(
             F.count(amount).alias("clean_rows"),
             F.count_if(amount.isNull()).alias("quarantined_rows"),
             total(F.when(amount > 0, amount)).alias("charges"),
             total(F.when(amount < 0, amount)).alias("credits"),
             total(amount).alias("net_amount"),
-        )
-    )
-    by_contract, vendors = concurrently(
-        spark,
-        lambda: materialize(by_contract, "contract_months"),
-        lambda: contract_vendors(contracts, history).drop("vendor_name"),
-    )
-    return (
-        with_contract_vendor(by_contract, vendors)
-        .groupBy("posted_month", "match_status", "grade")
-        .agg(
-            *(F.sum(name).alias(name) for name in by_contract.columns[2:]),
             F.count_distinct("vendor_id").alias("vendor_count"),
         )
     )
@@ -158,6 +155,11 @@ def _company_totals(resolution: Resolution, contracts: DataFrame, history: DataF
     )
 
 
+def _with_grand_total(rows: DataFrame, *figures: Column) -> DataFrame:
+    """The figures per contract and, from the same pass, over all contracts under a null id."""
+    return rows.dropna(subset=["contract_id"]).rollup("contract_id").agg(*figures)
+
+
 def _pay_status() -> Column:
     paid, agreed = F.col("paid_total"), F.col("contract_amount")
     return (

@@ -119,11 +119,12 @@ def cost_entries_with_vendor(
         spark, source, "cost_entries", "contracts", "vendor_history"
     )
     release = Release(spark, output)
-    costs = readable(with_amount(entries)).select("entry_id", "contract_id", "amount")
+    costs = entries.select("entry_id", "contract_id", "amount_raw")
 
     def stage_joined() -> DataFrame:
         joined = with_contract_vendor(costs, contract_vendors(contracts, history))
-        return release.write(COSTS_WITH_VENDOR, joined)
+        columns = ["amount" if name == "amount_raw" else name for name in joined.columns]
+        return release.write(COSTS_WITH_VENDOR, readable(with_amount(joined)).select(*columns))
 
     written, intake = concurrently(spark, stage_joined, lambda: stage_quarantine(release, entries))
     require_preserved(intake.clean, measure_totals(written, "amount"), "amount")

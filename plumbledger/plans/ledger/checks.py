@@ -13,7 +13,7 @@ from plumbledger.errors import CheckFailed, require
 from plumbledger.functions.numbers import total
 from plumbledger.operators.frames import side_by_side, summary_table
 from plumbledger.operators.joins import Totals
-from plumbledger.operators.keys import surplus_ids
+from plumbledger.operators.keys import count_ids
 from plumbledger.session import concurrently
 from plumbledger.sources.releases import Release
 
@@ -24,9 +24,8 @@ def ledger_checks(candidate: DataFrame, expected: Totals) -> dict[str, bool]:
     """Whether the candidate passes each check, judged by its rows against the typed entries."""
     is_explained = F.col("vendor_name").isNotNull() | F.col("unmatched")
     found = side_by_side(
-        surplus_ids(candidate, "entry_id"),
+        count_ids(candidate, "entry_id"),
         candidate.agg(
-            F.count("*").alias("rows"),
             F.count("amount").alias("amounts"),
             total("amount").alias("amount"),
             F.count_if(is_explained).alias("explained"),
@@ -34,7 +33,7 @@ def ledger_checks(candidate: DataFrame, expected: Totals) -> dict[str, bool]:
     ).first()
     return {
         "row count preserved": found.rows == expected.rows,
-        "entry_id unique": found.surplus_ids == 0,
+        "entry_id unique": found.surplus == 0,
         "no null amounts": found.amounts == found.rows,
         "amount total preserved": found.amount == expected.amount,
         "vendor attached or flagged": found.explained == found.rows,

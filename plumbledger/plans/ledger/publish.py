@@ -49,7 +49,8 @@ def stage_ledger(release: Release, entries: DataFrame, resolution: Resolution) -
     dimension = resolution.entities.select("entity_id", "vendor_name")
     require_unique(dimension, "entity_id")
     entity_count = F.lit(dimension.count() or None).cast("bigint")
-    typed = coerce_entries(entries).clean.select(
+    linked = entries.drop("posted_at").withColumn("entity_id", F.pmod("contract_id", entity_count) + 1)
+    ledger = coerce_entries(attach(linked, dimension, "entity_id")).clean.select(
         "entry_id",
         "contract_id",
         "qty",
@@ -58,9 +59,11 @@ def stage_ledger(release: Release, entries: DataFrame, resolution: Resolution) -
         "amount",
         "unit_price",
         "line_total",
-        (F.pmod("contract_id", entity_count) + 1).alias("entity_id"),
+        "entity_id",
+        "vendor_name",
+        "unmatched",
     )
-    return release.write(CLEAN, attach(typed, dimension, "entity_id"))
+    return release.write(CLEAN, ledger)
 
 
 def verify_ledger(ledger: DataFrame, intake: Intake) -> None:

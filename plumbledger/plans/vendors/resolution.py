@@ -16,7 +16,7 @@ from plumbledger.operators.entities import (
 )
 from plumbledger.operators.frames import side_by_side
 from plumbledger.operators.joins import require_unique
-from plumbledger.operators.keys import surplus_ids
+from plumbledger.operators.keys import count_ids
 from plumbledger.session import concurrently
 from plumbledger.sources.releases import Release
 from plumbledger.sources.tables import read_table, read_tables
@@ -37,23 +37,22 @@ def stage_vendor_records(release: Release, registry: DataFrame, resolution: Reso
     records = release.write(VENDOR_RECORDS, resolution.records.select(*columns))
     figures = side_by_side(
         registry.agg(F.count("*").alias("registered")),
-        surplus_ids(records, "record_id"),
+        count_ids(records, "record_id"),
         records.agg(
-            F.count("*").alias("records"),
             F.count("entity_id").alias("resolved"),
             F.count_if("brn_inferred").alias("inferred"),
             F.count_if(F.col("norm_key") == "").alias("blank"),
         ),
     ).first()
     release.note(
-        records=figures.records, numbers_inferred=figures.inferred, blank_name_keys=figures.blank
+        records=figures.rows, numbers_inferred=figures.inferred, blank_name_keys=figures.blank
     )
     require(
         "vendor resolution",
         {
-            "row count preserved": figures.records == figures.registered,
-            "record_id unique": figures.surplus_ids == 0,
-            "every record has an entity": figures.resolved == figures.records,
+            "row count preserved": figures.rows == figures.registered,
+            "record_id unique": figures.surplus == 0,
+            "every record has an entity": figures.resolved == figures.rows,
         },
     )
 

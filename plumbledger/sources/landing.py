@@ -10,7 +10,7 @@ from plumbledger.errors import require
 from plumbledger.functions.dates import month_start
 from plumbledger.functions.numbers import nan_to_null
 from plumbledger.operators.frames import side_by_side
-from plumbledger.operators.keys import surplus_ids
+from plumbledger.operators.keys import count_ids
 from plumbledger.sources.csv_files import read_csv
 from plumbledger.sources.releases import Release
 from plumbledger.sources.schemas import SCHEMAS
@@ -60,16 +60,16 @@ def _land(
     delivered = release.upsert(name, rows, [key])
     landed = release.read(name)
     figures = side_by_side(
-        delivered.agg(F.count("*").alias("delivered"), F.count(key).alias("identified")),
-        surplus_ids(delivered, key),
+        delivered.agg(F.count(key).alias("identified")),
+        count_ids(delivered, key),
         landed.join(delivered, key, "left_semi").agg(F.count("*").alias("landed")),
     ).first()
-    expected = figures.delivered if exported_rows is None else exported_rows
+    expected = figures.rows if exported_rows is None else exported_rows
     require(
         f"landing of {name}",
         {
-            f"{key} present": figures.identified == figures.delivered,
-            f"{key} unique": figures.surplus_ids == 0,
+            f"{key} present": figures.identified == figures.rows,
+            f"{key} unique": figures.surplus == 0,
             "landed rows equal exported rows": figures.landed == expected,
         },
     )

@@ -17,7 +17,6 @@ import logging
 import uuid
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass, field, replace
-from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,8 +29,8 @@ from plumbledger.sources.workspace import scratch_path
 
 log = logging.getLogger(__name__)
 
-# A table is rewritten whole once readers would have to apply more change sets than this.
-MAX_CHANGE_SETS = 8
+# A table is rewritten once it has this many change sets and they outweigh the rest of it.
+CHANGE_SETS_BEFORE_REWRITE = 8
 
 
 @dataclass(frozen=True)
@@ -41,6 +40,7 @@ class _Table:
     folders: list[str]
     key: list[str] = field(default_factory=list)
     change_sets: list[str] = field(default_factory=list)
+    change_bytes: int = 0
 
 
 class Release:
@@ -76,8 +76,7 @@ class Release:
         schema = StructType.fromJson(table.schema)
         if table.file_format == "csv":
             return read_csv(self.spark, f"{self.location}/{table.folders[0]}", schema).fillna("")
-        rows = self._scan(schema, *table.folders)
-        return self._apply_changes(rows, table) if table.change_sets else rows
+        return self._with_changes(table) if table.change_sets else self._scan(schema, *table.folders)
 
     def write(self, name: str, rows: DataFrame, file_format: str = "parquet") -> DataFrame:
         """Make `rows` the whole table, as 'parquet' or 'csv', and return them as read back."""
@@ -110,9 +109,16 @@ class Release:
         if delete is not None:
             removals = delete.select(*key, F.lit(False).alias("_kept"))
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        table, folder = self._tables[name], self._store(name, changes)
-        self._tables[name] = replace(table, key=key, change_sets=[*table.change_sets, folder])
-        if len(table.change_sets) >= MAX_CHANGE_SETS:
+        table = self._tables[name]
+        folder = self._store(name, changes.withColumn("_order", F.lit(len(table.change_sets) + 1)))
+        self._tables[name] = table = replace(
+            table,
+            key=key,
+            change_sets=[*table.change_sets, folder],
+            change_bytes=table.change_bytes + self._size(folder),
+        )
+        is_due = len(table.change_sets) >= CHANGE_SETS_BEFORE_REWRITE
+        if is_due and table.change_bytes > sum(map(self._size, table.folders)):
             self.write(name, self.read(name))
         return self._scan(changes.schema, folder).where("_kept").drop("_kept")
 
@@ -163,19 +169,18 @@ class Release:
     def _scan(self, schema: StructType, *folders: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*(f"{self.location}/{f}" for f in folders))
 
-    def _apply_changes(self, rows: DataFrame, table: _Table) -> DataFrame:
-        schema = StructType.fromJson(table.schema).add("_kept", "boolean")
-        changes = reduce(
-            DataFrame.unionByName,
-            (
-                self._scan(schema, folder).withColumn("_order", F.lit(order))
-                for order, folder in enumerate(table.change_sets)
-            ),
-        )
-        last = F.max_by(F.struct(*rows.columns, "_kept"), F.struct("_order", "_kept"))
-        standing = changes.groupBy(*table.key).agg(last.alias("last")).select("last.*")
-        untouched = rows.join(changes.select(*table.key), table.key, "left_anti")
-        return standing.where("_kept").drop("_kept").unionByName(untouched)
+    def _size(self, folder: str) -> int:
+        return filesystem.size(self.spark, f"{self.location}/{folder}")
+
+    def _with_changes(self, table: _Table) -> DataFrame:
+        """The rows that no later change set replaces or removes."""
+        schema = StructType.fromJson(table.schema).add("_kept", "boolean").add("_order", "integer")
+        rows = self._scan(schema, *table.folders, *table.change_sets)
+        changes = self._scan(schema, *table.change_sets).select(*table.key, "_order")
+        is_later = changes["_order"] > F.coalesce(rows["_order"], F.lit(0))
+        supersedes = [*(changes[name] == rows[name] for name in table.key), is_later]
+        standing = rows.join(changes, supersedes, "left_anti")
+        return standing.where("_kept IS NOT FALSE").drop("_kept", "_order")
 
 
 def publish_table(

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from plumbledger.incremental.vendors import recluster
 from plumbledger.operators.entities import REVIEW_THRESHOLD, describe_pairs, representatives
-from plumbledger.operators.similarity_join import similar_pairs
+from plumbledger.operators.similarity_join import SimilarityJoin
 from plumbledger.operators.skew import lookup
 from plumbledger.plans.vendors.resolution import REVIEW_QUEUE, VENDOR_RECORDS
 from plumbledger.session import concurrently
@@ -65,7 +65,7 @@ def _changed_entities(release: Release, moved: DataFrame) -> DataFrame:
 
 def _update_queue(release: Release, entities: DataFrame, changed: DataFrame) -> None:
     keys = entities.selectExpr("first_record_id AS id", "norm_key AS text", "is_new")
-    pairs = materialize(similar_pairs(keys, REVIEW_THRESHOLD, only_new=True), "new_pairs")
+    pairs = materialize(SimilarityJoin(keys, REVIEW_THRESHOLD).pairs(F.col("is_new")), "new_pairs")
     added = describe_pairs(pairs, entities.select("first_record_id", "cluster_key"), "id").select(
         *_PAIR, F.col("score.shown").alias("similarity")
     )

@@ -1,10 +1,11 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from plumbledger.operators.frames import summary_table
-from plumbledger.operators.similarity_join import candidate_pairs, similar_pairs
-from tests.support.models import all_similar_pairs
+from plumbledger.operators.similarity_join import SimilarityJoin
+from tests.support.models import all_similar_pairs, components
 
 
 def family_of_texts(seed: int, families: int = 60) -> dict[int, str]:
@@ -23,10 +24,13 @@ def family_of_texts(seed: int, families: int = 60) -> dict[int, str]:
     return dict(zip(rng.sample(range(-500, 500), len(texts)), texts))
 
 
-def found_pairs(spark, texts: dict[int, str], threshold: float, **options) -> dict:
-    rows = [(key, text, key % 3 == 0) for key, text in texts.items()]
-    frame = summary_table(spark, rows, "id bigint, text string, is_new boolean")
-    pairs = similar_pairs(frame, threshold, **options).collect()
+def join_of(spark, texts: dict[int, str], threshold: float, **options) -> SimilarityJoin:
+    frame = summary_table(spark, texts.items(), "id bigint, text string")
+    return SimilarityJoin(frame, threshold, **options)
+
+
+def found_pairs(spark, texts: dict[int, str], threshold: float, involving=None, **options) -> dict:
+    pairs = join_of(spark, texts, threshold, **options).pairs(involving).collect()
     scores = {(pair.id_a, pair.id_b): pair.score.exact for pair in pairs}
     assert len(scores) == len(pairs)
     return scores
@@ -59,7 +63,7 @@ def test_only_pairs_with_a_new_text_are_looked_for(spark):
     texts = family_of_texts(9)
     expected = all_similar_pairs(texts, 0.78)
     expected = {(a, b): score for (a, b), score in expected.items() if 0 in (a % 3, b % 3)}
-    assert found_pairs(spark, texts, 0.78, only_new=True, tile_side=20) == expected
+    assert found_pairs(spark, texts, 0.78, F.col("id") % 3 == 0, tile_side=20) == expected
 
 
 def test_limited_slack_invents_nothing_and_keeps_equal_texts(spark):
@@ -74,8 +78,23 @@ def test_unrelated_latin_names_are_rarely_candidates(spark):
     rng = random.Random(3)
     syllables = [a + b + c for a in "bdghjkmnprst" for b in "aeiou" for c in ("", "k", "l", "ng")]
     names = ["".join(rng.choices(syllables, k=4)) + "steel" for _ in range(3000)]
-    texts = summary_table(spark, enumerate(names), "id bigint, text string")
-    assert candidate_pairs(texts, 0.78, depth=4).count() < 0.02 * 3000 * 2999 / 2
+    candidates = join_of(spark, dict(enumerate(names)), 0.78, depth=4).candidates()
+    assert candidates.count() < 0.02 * 3000 * 2999 / 2
+
+
+@pytest.mark.parametrize("tile_side", [20, 60, 2000])
+def test_links_connect_what_all_pairs_connect(spark, tile_side):
+    texts = family_of_texts(11, families=30)
+    texts |= {1000 + n: f"{('가람솔건설산업', 'Nuribeol Tech ')[n % 2]}{n * n}" for n in range(150)}
+    links = join_of(spark, texts, 0.8, tile_side=tile_side).links().collect()
+    assert components(texts, links) == components(texts, all_similar_pairs(texts, 0.8))
+
+
+def test_many_near_copies_need_few_links(spark):
+    texts = {n: f"가람솔건설산업 주식회사 서울중앙지사 현장 {n:04d}" for n in range(6000)}
+    links = join_of(spark, texts, 0.8).links().collect()
+    assert len(links) < 2 * len(texts)
+    assert {end for link in links for end in link} == texts.keys()
 
 
 def test_threshold_must_be_a_share(spark):

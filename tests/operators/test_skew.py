@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from plumbledger.operators.frames import summary_table
-from plumbledger.operators.keys import surplus_ids
+from plumbledger.operators.keys import count_ids
 from plumbledger.operators.ordinals import number_rows
 from plumbledger.operators.skew import lookup
 from tests.support.compare import assert_same_rows
@@ -43,7 +43,7 @@ def test_rows_are_numbered_across_partitions(spark, fixed_partitions):
     assert [row.place for row in in_order] == list(range(10, 5010))
 
 
-def test_surplus_ids_counts_every_repeat(spark):
+def test_every_repeated_id_is_counted(spark):
     ids = [0, 63, 64, -1, -64, -65, 2**63 - 1, -(2**63), None]
-    assert surplus_ids(summary_table(spark, zip(ids), "id bigint"), "id").first()[0] == 0
-    assert surplus_ids(summary_table(spark, zip(ids * 3), "id bigint"), "id").first()[0] == 18
+    assert count_ids(summary_table(spark, zip(ids), "id bigint"), "id").first() == (9, 0)
+    assert count_ids(summary_table(spark, zip(ids * 3), "id bigint"), "id").first() == (27, 18)

@@ -7,7 +7,7 @@ import pytest
 
 from plumbledger.operators.frames import summary_table
 from plumbledger.session import concurrently
-from plumbledger.sources.releases import MAX_CHANGE_SETS, Release
+from plumbledger.sources.releases import CHANGE_SETS_BEFORE_REWRITE, Release
 from plumbledger.sources.workspace import materialize, scratch_block, shared_folder
 
 
@@ -57,13 +57,15 @@ def test_withdrawing_restores_what_was_published(spark, tmp_path):
 
 def test_upserts_and_deletes_behave_like_a_dictionary(spark, tmp_path):
     rng, expected, release = random.Random(8), {}, Release(spark, tmp_path)
-    for step in range(MAX_CHANGE_SETS + 3):
+    for step in range(CHANGE_SETS_BEFORE_REWRITE + 3):
         deleted, written = rng.sample(range(20), 4), dict.fromkeys(rng.sample(range(20), 5), step)
         expected = {key: value for key, value in expected.items() if key not in deleted} | written
         rows = summary_table(spark, written.items(), "key int, value int")
         stored = release.upsert("a", rows, ["key"], summary_table(spark, zip(deleted), "key int"))
         assert dict(stored.collect()) == written
         assert sorted(map(tuple, release.read("a").collect())) == sorted(expected.items())
+    folders = {Path(file).parent for file in release.read("a").inputFiles()}
+    assert len(folders) < CHANGE_SETS_BEFORE_REWRITE
 
 
 def test_intermediate_tables_lie_in_the_checkpoint_folder_until_their_block_ends(spark):

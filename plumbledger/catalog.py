@@ -18,10 +18,10 @@ from plumbledger.plans.costs import profiles as cost_profiles
 from plumbledger.plans.labour import accuracy as labour_accuracy
 from plumbledger.plans.labour import cleaning as labour_cleaning
 from plumbledger.plans.labour import profiles as labour_profiles
+from plumbledger.plans.landing import land_cost_export, land_progress_export
 from plumbledger.plans.ledger import publish as ledger
 from plumbledger.plans.ledger import refresh, restart, shortcuts
 from plumbledger.plans.vendors import resolution, review, scoring
-from plumbledger.sources.landing import land_cost_export, land_progress_export
 from plumbledger.streaming.billing import attach_vendor_to_payments, maintain_current_vendors
 from plumbledger.streaming.costs import (
     clean_costs,

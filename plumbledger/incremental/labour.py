@@ -40,7 +40,8 @@ def _refresh_sites(release: Release, reports: DataFrame, holidays: DataFrame) ->
     if LABOUR not in release:
         release.write(LABOUR, clean_reports(materialize(standing_reports(reports)), holidays))
         return
-    stored = lookup(release.read(LABOUR), reports.select("site_id").distinct(), "site_id", "left_semi")
+    touched = reports.select("site_id").distinct()
+    stored = lookup(release.read(LABOUR), touched, "site_id", "left_semi")
     as_filed = stored.withColumn("manhours", F.when(reason_is(PRESENT), F.col("manhours")))
     standing = standing_reports(reports.unionByName(as_filed.select(*reports.columns)))
     refreshed = clean_reports(materialize(standing, "standing_reports"), holidays)

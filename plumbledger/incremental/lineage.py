@@ -122,8 +122,10 @@ def _merge_facts(
     release: Release, facts: DataFrame, members: DataFrame, moves: DataFrame
 ) -> DataFrame:
     """Store the delivered facts, re-point those of moved records, and return the latter."""
-    kept = release.read(FACTS, like=facts).select(*facts.columns).join(facts, "entry_id", "left_anti")
-    repointed = lookup(kept, moves.select("record_id", "from_master", "master_id"), "record_id", "inner")
+    stored = release.read(FACTS, like=facts).select(*facts.columns)
+    kept = stored.join(facts, "entry_id", "left_anti")
+    routes = moves.select("record_id", "from_master", "master_id")
+    repointed = lookup(kept, routes, "record_id", "inner", keys_from=stored)
     delivered = lookup(facts, members.select("record_id", "master_id"), "record_id")
     release.upsert(FACTS, delivered.unionByName(repointed.drop("from_master")), ["entry_id"])
     expected, found = concurrently(

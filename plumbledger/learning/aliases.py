@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from plumbledger.functions.names import has_hangul, name_key
-from plumbledger.operators.entities import key_records
+from plumbledger.functions.names import has_hangul
+from plumbledger.operators.entities import alias_keys, key_records
 from plumbledger.operators.frames import with_column_once
 from plumbledger.operators.skew import lookup
 from plumbledger.plans.vendors.scoring import LABEL
@@ -44,18 +44,17 @@ def learned_alias_suggestions(
     registry, aliases, labels = read_tables(
         spark, source, "vendor_registry", "vendor_aliases", "vendor_labels"
     )
-    alias_keys = aliases.select(name_key("alias_name").alias("a"), name_key("official_name").alias("b"))
     keyed, links = concurrently(
         spark,
         lambda: materialize(key_records(registry).select("record_id", "norm_key"), "name_keys"),
-        lambda: materialize(alias_keys.distinct(), "alias_keys"),
+        lambda: materialize(alias_keys(aliases).distinct(), "alias_keys"),
     )
     suggestions = publish_table(suggest_aliases(keyed, links), output, ALIAS_SUGGESTIONS)
     return _judged(suggestions, keyed.join(labels.dropna(), "record_id"))
 
 
 def suggest_aliases(keyed: DataFrame, links: DataFrame) -> DataFrame:
-    """(`latin_key`, `suggested_key`) for the Latin `norm_key`s on neither side, `a` or `b`, of a link.
+    """(`latin_key`, `suggested_key`) for each Latin `norm_key` on neither side of any link.
 
     Every stretch of letters nominates one Hangul key: the most often registered that contains
     it. A Latin key's stretches vote with a weight that falls as more keys share them, so the
@@ -65,11 +64,12 @@ def suggest_aliases(keyed: DataFrame, links: DataFrame) -> DataFrame:
     examples = both_ways.where(_is_latin("a") & has_hangul("b")).toDF("latin", "hangul")
     keys = keyed.groupBy("norm_key").agg(F.count("*").alias("records"))
     unlinked = keys.join(both_ways.selectExpr("a AS norm_key").distinct(), "norm_key", "left_anti")
+    wanted = unlinked.where(_is_latin("norm_key")).selectExpr("norm_key AS latin_key")
     spellings, endings, latin = concurrently(
         keyed.sparkSession,
         lambda: learn_spellings(examples),
         lambda: materialize(learn_endings(examples), "endings"),
-        lambda: materialize(unlinked.where(_is_latin("norm_key")).selectExpr("norm_key AS latin_key")),
+        lambda: materialize(wanted, "latin_keys"),
     )
 
     cued = keys.where(has_hangul("norm_key")).withColumn("cue", _cues("norm_key"))
@@ -78,11 +78,11 @@ def suggest_aliases(keyed: DataFrame, links: DataFrame) -> DataFrame:
         .groupBy("norm_key", "records")
         .agg(F.max(F.struct("confidence", "ending"))["ending"].alias("ending"))
     )
-    preference = F.struct("records", -F.length("norm_key"), "norm_key")
+    favourite = F.max_by("norm_key", F.struct("records", -F.length("norm_key"), "norm_key"))
     nominees = (
         _stretches(hangul, spell_out("norm_key", spellings), F.col("ending"))
         .groupBy("stretch")
-        .agg(F.max_by("norm_key", preference).alias("suggested_key"), (1 / F.count("*")).alias("vote"))
+        .agg(favourite.alias("suggested_key"), (1 / F.count("*")).alias("vote"))
     )
     asked = _stretches(latin, F.col("latin_key"), F.right("latin_key", F.lit(_ENDING_LENGTH)))
     winners = (
@@ -193,7 +193,8 @@ def _judged(suggestions: DataFrame, labelled: DataFrame) -> DataFrame:
     """A suggestion is `correct` if the two keys share a label, and `judged` if any key could be."""
     carried = materialize(labelled.select("norm_key", LABEL).distinct(), "key_labels")
     hangul = carried.where(has_hangul("norm_key")).toDF("suggested_key", LABEL)
-    answerable = lookup(carried.toDF("latin_key", LABEL), hangul.select(LABEL).distinct(), LABEL, "left_semi")
+    with_hangul = hangul.select(LABEL).distinct()
+    answerable = lookup(carried.toDF("latin_key", LABEL), with_hangul, LABEL, "left_semi")
     outcomes = (
         lookup(answerable, suggestions, "latin_key", "inner")
         .join(hangul.withColumn("shared", F.lit(True)), ["suggested_key", LABEL], "left")

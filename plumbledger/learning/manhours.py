@@ -6,7 +6,7 @@ import logging
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from plumbledger.functions.dates import DAY_NAMES
@@ -50,7 +50,8 @@ def learned_manhours_fill(spark: SparkSession, source: str) -> DataFrame:
     predicted = cases.withColumn("predicted_manhours", fit_manhours(cases.where("NOT held_out")))
 
     judged = predicted.where("held_out").dropna(subset=["manhours_true", "median_manhours"])
-    errors = (F.abs(F.col(f"{by}_manhours") - F.col("manhours_true")) for by in ("predicted", "median"))
+    truth = F.col("manhours_true")
+    errors = (F.abs(F.col(name) - truth) for name in ("predicted_manhours", "median_manhours"))
     log.info(
         "mean absolute error on %d held-out reports: model %s, site median %s",
         *judged.agg(F.count("*"), *map(F.avg, errors)).first(),
@@ -129,7 +130,7 @@ def _surroundings(classified: DataFrame) -> DataFrame:
     site = Window.partitionBy("site_id")
     full_day = F.when(weekday != _SATURDAY, hours)
 
-    def typical(logs: Column | str, reach: int, among: Window = site) -> Column:
+    def typical(logs: Column | str, reach: int, among: WindowSpec = site) -> Column:
         return F.expm1(F.avg(logs).over(among.orderBy(day).rangeBetween(-reach, reach)))
 
     last_seen = F.expm1(F.last(full_day, ignorenulls=True).over(site.orderBy(day)))

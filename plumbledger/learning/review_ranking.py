@@ -32,6 +32,9 @@ HOLD_OUT_EVERY = 3
 # Every clue starts out as if it had been seen on this many average pairs.
 SMOOTHING = 3
 
+# Edits of this many characters or more are all of one size.
+_LARGE_EDIT = 4
+
 _PAIR = ["entity_a", "entity_b"]
 
 
@@ -94,7 +97,10 @@ def pair_clues(pairs: DataFrame, entities: DataFrame) -> DataFrame:
     rows = with_column_once(rows, "_tail", _shared_start(*rests))
 
     middles = [F.substr(key, head + 1, F.length(key) - head - tail) for key in (a, b)]
-    sized = [F.struct(F.least(F.length(m), F.lit(4)).alias("size"), m.alias("text")) for m in middles]
+    sized = [
+        F.struct(F.least(F.length(middle), F.lit(_LARGE_EDIT)).alias("size"), middle.alias("text"))
+        for middle in middles
+    ]
     shorter, longer = F.least(*sized), F.greatest(*sized)
     number_edits = F.levenshtein("number_a", "number_b")
     numbers = (
@@ -126,7 +132,8 @@ def score_pairs(cases: DataFrame) -> DataFrame:
 
     clues = cases.select(*_PAIR, "label", F.explode("clues").alias("clue"))
     rate = (F.sum("label") + SMOOTHING * base_rate) / (F.count("label") + SMOOTHING)
-    weights = clues.dropna().groupBy("clue").agg((F.log(rate / (1 - rate)) - base_odds).alias("weight"))
+    weight = F.log(rate / (1 - rate)) - base_odds
+    weights = clues.dropna().groupBy("clue").agg(weight.alias("weight"))
     odds = base_odds + total("weight", "decimal(18,9)").cast("double")
     weighed = lookup(clues, materialize(weights, "clue_weights"), "clue")
     return weighed.groupBy(*_PAIR).agg((1 / (1 + F.exp(-odds))).alias("match_score"))

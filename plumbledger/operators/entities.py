@@ -98,9 +98,14 @@ def representatives(clustered: DataFrame) -> DataFrame:
     )
 
 
+def alias_keys(aliases: DataFrame) -> DataFrame:
+    """The name keys `a` and `b` of the two sides of each alias row."""
+    return aliases.select(name_key("alias_name").alias("a"), name_key("official_name").alias("b"))
+
+
 def alias_families(aliases: DataFrame) -> DataFrame:
     """Components of the name keys that alias rows link, through chains of any length."""
-    keys = aliases.select(name_key("alias_name").alias("a"), name_key("official_name").alias("b"))
+    keys = alias_keys(aliases)
     return connected_components(keys.where((F.col("a") != "") & (F.col("b") != "")))
 
 

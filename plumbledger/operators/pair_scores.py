@@ -46,9 +46,10 @@ def pair_scores(records: DataFrame, groupings: Sequence[str], label: str) -> Dat
             total(F.when(grouped, F.col("agreed")), "bigint").alias("agreed_pairs"),
         )
     )
+    shares = {"pair_precision": "predicted_pairs", "pair_recall": "true_pairs"}
     return counts.withColumns(
         {
             name: F.coalesce(F.try_divide("agreed_pairs", among), F.lit(1.0))
-            for name, among in (("pair_precision", "predicted_pairs"), ("pair_recall", "true_pairs"))
+            for name, among in shares.items()
         }
     )

@@ -60,7 +60,7 @@ class SignatureScheme:
     def fit(
         cls, texts: DataFrame, threshold: float, depth: int | None, max_slack: int | None
     ) -> SignatureScheme:
-        """Count the texts and their characters, and choose a depth for that many if none is given."""
+        """Count the texts and their characters, and choose a `depth` if none is given."""
         # Each text adds one empty string, which counts the texts in the same pass.
         character = F.explode(F.array_append(F.split("text", ""), "")).alias("character")
         counts = texts.select(character).groupBy("character").count()
@@ -95,8 +95,9 @@ class SignatureScheme:
         for step in range(max(band.depth for band in bands)):
             grows = f"({step} < depth AND bits_wanted > 0)"
             pick = f"if({grows}, rarest[{step} + skipped], NULL)"
+            choices = F.expr(f"sequence(skipped, if({grows}, slack, skipped))")
             rows = (
-                rows.withColumn("skipped", F.expr(f"explode(sequence(skipped, if({grows}, slack, skipped)))"))
+                rows.withColumn("skipped", F.explode(choices))
                 .where(f"NOT {grows} OR {pick}.twin <= place")
                 .selectExpr(
                     *kept,
@@ -116,8 +117,8 @@ class SignatureScheme:
             slack = length - matched
             if self.max_slack is not None:
                 slack = min(slack, self.max_slack)
-            depths = range(self.depth, 1, -1)
-            return min(matched, next((d for d in depths if math.comb(slack + d, d) <= self.budget), 1))
+            depths = (d for d in range(self.depth, 1, -1) if math.comb(slack + d, d) <= self.budget)
+            return min(matched, next(depths, 1))
 
         bands = []
         for depth, run in itertools.groupby(range(1_000), depth_at):

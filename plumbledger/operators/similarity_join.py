@@ -96,10 +96,8 @@ class SimilarityJoin:
             return self._scored(self._meet(sides, None)).drop("score")
 
         def link(sides: _Sides, crowded: DataFrame, how: str, is_open: str) -> DataFrame:
-            flagged = (
-                rows.join(crowded, "signature", how).selectExpr(*rows.columns, f"{is_open} AS is_open")
-                for rows in sides
-            )
+            flag = F.expr(is_open).alias("is_open")
+            flagged = (s.join(crowded, "signature", how).select(*s.columns, flag) for s in sides)
             apart = _keep_settled_apart(_Sides(*flagged))
             return self._scored(self._meet(apart, self._crowded(apart))).drop("score")
 
@@ -160,9 +158,12 @@ class SimilarityJoin:
             f"2 * least({matchable}) >= (s.length + l.length) * {self._threshold}D - {MARGIN}D",
         ]
         # Size estimates ignore how many signatures a text emits, so a broadcast must be ruled out.
-        shorter, longer = (rows.repartition(self._tasks, "signature").hint("merge") for rows in sides)
-        met = longer.alias("l").join(shorter.alias("s"), list(map(F.expr, conditions)))
-        return met.selectExpr("least(s.id, l.id) AS id_a", "greatest(s.id, l.id) AS id_b").distinct()
+        shorter, longer = (rows.repartition(self._tasks, "signature") for rows in sides)
+        met = longer.alias("l").join(
+            shorter.hint("merge").alias("s"), list(map(F.expr, conditions))
+        )
+        ordered = met.selectExpr("least(s.id, l.id) AS id_a", "greatest(s.id, l.id) AS id_b")
+        return ordered.distinct()
 
     def _scored(self, candidates: DataFrame) -> DataFrame:
         for end in "ab":
@@ -187,7 +188,9 @@ def _tile(sides: _Sides, crowded: DataFrame) -> _Sides:
             .select(*rows.columns)
         )
 
-    return _Sides(tiled(sides.shorter, "shorter", "longer"), tiled(sides.longer, "longer", "shorter"))
+    return _Sides(
+        tiled(sides.shorter, "shorter", "longer"), tiled(sides.longer, "longer", "shorter")
+    )
 
 
 def _keep_settled_apart(sides: _Sides) -> _Sides:
@@ -198,4 +201,5 @@ def _keep_settled_apart(sides: _Sides) -> _Sides:
     partners = "CASE is_open WHEN true THEN array(true, false) ELSE array(NOT is_open) END"
     longer = sides.longer.withColumn("is_open", F.explode(F.expr(partners)))
     key = F.xxhash64("signature", "is_open")
-    return _Sides(*(rows.withColumn("signature", key).drop("is_open") for rows in (sides.shorter, longer)))
+    rekeyed = (rows.withColumn("signature", key) for rows in (sides.shorter, longer))
+    return _Sides(*(rows.drop("is_open") for rows in rekeyed))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumbledger.functions.numbers import total
@@ -31,10 +31,11 @@ _DEVIATIONS = 8
 def column_profile(rows: DataFrame) -> DataFrame:
     """Per column, in one pass: exact counts of rows, nulls and blanks, and estimated distincts."""
 
-    def profile(name: str, data_type: str):
+    def profile(name: str, data_type: str) -> Column:
         value = F.col(name)
         # Hashing first admits every type, and the empty text that the sketch would skip.
-        sketch = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), DISTINCT_SKETCH_BITS)
+        hashed = F.when(value.isNotNull(), F.xxhash64(value))
+        sketch = F.hll_sketch_agg(hashed, DISTINCT_SKETCH_BITS)
         is_blank = strip(value) == "" if data_type == "string" else F.lit(False)
         return F.struct(
             F.lit(name).alias("column_name"),

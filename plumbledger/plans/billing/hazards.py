@@ -86,7 +86,12 @@ def join_hazard_profile(spark: SparkSession, source: str) -> DataFrame:
         ),
     )
     return profile.select(
-        *(f"{side}_{count}" for side in ("contract", "vendor", "payment") for count in ("rows", "keys")),
+        "contract_rows",
+        "contract_keys",
+        "vendor_rows",
+        "vendor_keys",
+        "payment_rows",
+        "payment_keys",
         "missing_keys",
         "smallest_missing",
         "rows_at_risk",
@@ -188,7 +193,8 @@ def approx_join_hot_keys(spark: SparkSession, source: str) -> DataFrame:
     """The join key values on at least 1% of a table's rows, where any fan-out hurts most."""
     searches = (partial(hot_keys, *_keyed(spark, source, n), HOT_KEY_SHARE) for n in FAN_OUT_KEYS)
     found = (
-        rows.toDF("key_value", "approx_rows", "keyed_rows") for rows in concurrently(spark, *searches)
+        rows.toDF("key_value", "approx_rows", "keyed_rows")
+        for rows in concurrently(spark, *searches)
     )
     return stack_named("key_name", dict(zip(FAN_OUT_KEYS, found)))
 
@@ -215,13 +221,15 @@ def _keyed(spark: SparkSession, source: str, key_name: str) -> tuple[DataFrame,
 
 def _rows_and_keys(rows: DataFrame, prefix: str) -> DataFrame:
     return rows.agg(
-        F.count("*").alias(f"{prefix}_rows"), F.count_distinct("contract_id").alias(f"{prefix}_keys")
+        F.count("*").alias(f"{prefix}_rows"),
+        F.count_distinct("contract_id").alias(f"{prefix}_keys"),
     )
 
 
 def _verdict(name: str, left: DataFrame, right: DataFrame, key: str, measure: str) -> tuple:
+    facts, dimension = left.select(key, measure), right.select(key)
     try:
-        joined, before, after = guarded_join(left.select(key, measure), right.select(key), key, measure)
+        joined, before, after = guarded_join(facts, dimension, key, measure)
     except RepeatedKeyError as refusal:
         log.info("refused %s: %s", name, refusal)
         return name, False, refusal.repeated, *measure_totals(left, measure), None, None, None

@@ -143,7 +143,8 @@ def _company_totals(resolution: Resolution, contracts: DataFrame, history: DataF
     keyed = accounts.join(current_vendors(history), "vendor_id", "left").select(
         *accounts.columns, F.nullif(name_key("vendor_name"), F.lit("")).alias("norm_key")
     )
-    numbered = lookup(materialize(keyed, "accounts"), chosen_numbers(resolution.clustered), "norm_key")
+    numbers = chosen_numbers(resolution.clustered)
+    numbered = lookup(materialize(keyed, "accounts"), numbers, "norm_key")
     cluster_key = F.coalesce(F.concat(F.lit(NUMBER_TAG), "chosen_no"), "norm_key")
     companies = numbered.groupBy(cluster_key.alias("cluster_key")).agg(
         F.count("vendor_id").alias("vendor_accounts"),

@@ -60,7 +60,8 @@ GROUP BY 1, 2, 3"""
 VENDOR_REVISION_CONFLICTS = """
 SELECT vendor_id, effective_from, count(DISTINCT revision_id) AS revisions,
        max(revision_id) AS winning_revision_id, count(DISTINCT vendor_name) AS distinct_names,
-       count(DISTINCT grade) AS distinct_grades, distinct_names > 1 OR distinct_grades > 1 AS disagree
+       count(DISTINCT grade) AS distinct_grades,
+       distinct_names > 1 OR distinct_grades > 1 AS disagree
 FROM vendor_history WHERE vendor_id IS NOT NULL GROUP BY 1, 2 HAVING revisions > 1"""
 
 CONTRACT_VIEW_BUILD = f"WITH {VIEW} FROM contract_view"
@@ -139,7 +140,8 @@ naive AS (
 JOIN_HAZARD_PROFILE = f"""
 WITH {_NAIVE}
 SELECT *, (amount_after::DOUBLE / nullif(amount_before, 0) - 1) * 100 AS inflation_pct
-FROM (SELECT count(*) AS contract_rows, count(DISTINCT contract_id) AS contract_keys FROM contracts),
+FROM (SELECT count(*) AS contract_rows, count(DISTINCT contract_id) AS contract_keys
+      FROM contracts),
      (SELECT count(*) AS vendor_rows, count(DISTINCT vendor_id) AS vendor_keys FROM vendor_history),
      (SELECT count(*) AS payment_rows, count(DISTINCT contract_id) AS payment_keys
       FROM progress_payments),
@@ -149,7 +151,8 @@ FROM (SELECT count(*) AS contract_rows, count(DISTINCT contract_id) AS contract_
              coalesce(sum(contract_amount), 0)::DECIMAL(38, 0) AS amount_at_risk
       FROM naive WHERE revision_id IS NULL),
      (SELECT coalesce(sum(contract_amount), 0)::DECIMAL(38, 0) AS amount_before FROM contracts),
-     (SELECT count(*) AS rows_after, coalesce(sum(contract_amount), 0)::DECIMAL(38, 0) AS amount_after
+     (SELECT count(*) AS rows_after,
+             coalesce(sum(contract_amount), 0)::DECIMAL(38, 0) AS amount_after
       FROM naive)"""
 
 JOIN_INFLATION_BY_GRADE = f"""

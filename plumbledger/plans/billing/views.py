@@ -114,7 +114,7 @@ def with_contract_vendor(rows: DataFrame, vendors_by_contract: DataFrame) -> Dat
 def cost_entries_with_vendor(
     spark: SparkSession, source: str, output: str | None = None
 ) -> DataFrame:
-    """Publish the readable cost entries with contract and vendor, and the quarantine beside them."""
+    """Publish the readable cost entries with their contract's vendor, and their quarantine."""
     entries, contracts, history = read_tables(
         spark, source, "cost_entries", "contracts", "vendor_history"
     )

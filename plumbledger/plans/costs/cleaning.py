@@ -41,7 +41,10 @@ def stage_quarantine(release: Release, entries: DataFrame, append: bool = False)
     """Write the quarantine, and measure the readable entries in the same pass over the export."""
     seen = Observation()
     parsed = with_amount(entries.select("entry_id", "amount_raw")).observe(
-        seen, F.count("*").alias("all"), F.count("amount").alias("rows"), total("amount").alias("sum")
+        seen,
+        F.count("*").alias("all"),
+        F.count("amount").alias("rows"),
+        total("amount").alias("sum"),
     )
     written = (release.append if append else release.write)(QUARANTINE, quarantined(parsed))
     figures = seen.get

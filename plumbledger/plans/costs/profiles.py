@@ -72,7 +72,7 @@ def rounding_gap_by_contract(spark: SparkSession, source: str) -> DataFrame:
 
 
 def approx_amount_quantiles(spark: SparkSession, source: str) -> DataFrame:
-    """Monthly percentiles of the amounts, in which a change of unit or currency shows as a shift."""
+    """Monthly percentiles of the amounts, where a change of unit or currency shows as a shift."""
     parsed = with_amount(read_table(spark, source, "cost_entries"))
     by_month = parsed.withColumn("posted_month", month_start("posted_at"))
     quantiles = group_quantiles(by_month, "posted_month", "amount", WATCHED_PERCENTILES)

@@ -7,7 +7,8 @@ WHITE_SPACE = (
 
 def _plain_number(text: str) -> str:
     return rf"""
-        CASE WHEN regexp_full_match({text}, '[\t-\r ]*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?[\t-\r ]*')
+        CASE WHEN regexp_full_match({text},
+                                    '[\t-\r ]*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?[\t-\r ]*')
               AND isfinite(try_cast({text} AS DOUBLE))
              THEN try_cast({text} AS DOUBLE) END"""
 
@@ -110,7 +111,8 @@ marked AS (
 ),
 totals AS (
     SELECT contract_id,
-           CASE len(marks) WHEN 0 THEN 'unmarked' WHEN 1 THEN marks[1] ELSE 'several' END AS currency,
+           CASE len(marks) WHEN 0 THEN 'unmarked' WHEN 1 THEN marks[1]
+                ELSE 'several' END AS currency,
            count(*) AS entries, sum(amount) AS amount_total
     FROM marked GROUP BY 1, 2
 )

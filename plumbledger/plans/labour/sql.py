@@ -1,7 +1,8 @@
 """The labour jobs stated independently in DuckDB SQL, which the tests compare them with."""
 
 IS_WORKING = """
-    NOT coalesce(dayofweek(work_date) = 0 OR work_date IN (SELECT holiday_date FROM holidays), false)"""
+    NOT coalesce(dayofweek(work_date) = 0
+                 OR work_date IN (SELECT holiday_date FROM holidays), false)"""
 
 # Defines `reports` with NaN as null, the `standing` one of each day, and each site's `calendar`.
 REPORTS = """
@@ -16,7 +17,8 @@ standing AS (
 ),
 calendar AS (
     SELECT site_id,
-           unnest(generate_series(min(work_date), max(work_date), INTERVAL 1 DAY))::DATE AS work_date
+           unnest(generate_series(min(work_date), max(work_date), INTERVAL 1 DAY))::DATE
+               AS work_date
     FROM reports GROUP BY 1
 )"""
 
@@ -59,7 +61,8 @@ LABOUR_COMPLETE_CALENDAR = f"""
 WITH {REPORTS},
 every_day AS (SELECT * FROM calendar LEFT JOIN standing USING (site_id, work_date)),
 {filled_from("every_day")}
-SELECT site_id, work_date, report_id, crew_size, manhours, missing_reason, is_estimated FROM filled"""
+SELECT site_id, work_date, report_id, crew_size, manhours, missing_reason, is_estimated
+FROM filled"""
 
 LABOUR_ROLLING_MEDIAN_FILL = f"""
 WITH {FILLED}

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -30,7 +30,7 @@ def land_cost_export(
     schema = SCHEMAS["cost_entries"]
     text = read_csv(spark, files, StructType([StructField(n, StringType()) for n in schema.names]))
 
-    def typed(field: StructField):
+    def typed(field: StructField) -> Column:
         raw = F.col(field.name)
         refusal = F.raise_error(F.concat(F.lit(f"unreadable {field.name}: "), raw))
         value = F.when(raw.isNotNull(), F.coalesce(raw.try_cast(field.dataType), refusal))

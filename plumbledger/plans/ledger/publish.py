@@ -49,7 +49,7 @@ def stage_ledger(release: Release, entries: DataFrame, resolution: Resolution) -
     dimension = resolution.entities.select("entity_id", "vendor_name")
     require_unique(dimension, "entity_id")
     entity_count = F.lit(dimension.count() or None).cast("bigint")
-    linked = entries.drop("posted_at").withColumn("entity_id", F.pmod("contract_id", entity_count) + 1)
+    linked = entries.withColumn("entity_id", F.pmod("contract_id", entity_count) + 1)
     ledger = coerce_entries(attach(linked, dimension, "entity_id")).clean.select(
         "entry_id",
         "contract_id",

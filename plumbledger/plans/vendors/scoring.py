@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plumbledger.functions.numbers import pairs_among
@@ -140,7 +140,7 @@ def review_threshold_sweep(spark: SparkSession, source: str) -> DataFrame:
     )
     same = F.col("label_a") == F.col("label_b")
 
-    def at(threshold_pct: int):
+    def at(threshold_pct: int) -> Column:
         queued = F.col("score") >= threshold_pct / 100
         return F.struct(
             F.lit(threshold_pct).alias("threshold_pct"),

@@ -44,7 +44,8 @@ def resolved_from(table: str, key: str = "norm_key") -> str:
         FROM matched LEFT JOIN winners USING (match_key)
     )
     SELECT *, dense_rank() OVER (ORDER BY first_record_id) AS entity_id
-    FROM (SELECT *, min(record_id) OVER (PARTITION BY cluster_key) AS first_record_id FROM clustered)
+    FROM (SELECT *, min(record_id) OVER (PARTITION BY cluster_key) AS first_record_id
+          FROM clustered)
 )"""
 
 

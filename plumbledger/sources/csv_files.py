@@ -54,9 +54,5 @@ def read_csv_by_header(
     if lacking:
         raise CheckFailed(f"{path} lacks the columns {', '.join(lacking)}")
     in_file = [schema[n] if n in schema.names else StructField(n, StringType()) for n in header]
-    return read_csv(spark, path, StructType(in_file)).select(
-        *(
-            field.name if field.name in header else F.lit(None).cast(field.dataType).name(field.name)
-            for field in schema
-        )
-    )
+    absent = {f.name: F.lit(None).cast(f.dataType) for f in schema if f.name not in header}
+    return read_csv(spark, path, StructType(in_file)).withColumns(absent).select(*schema.names)

@@ -76,7 +76,9 @@ class Release:
         schema = StructType.fromJson(table.schema)
         if table.file_format == "csv":
             return read_csv(self.spark, f"{self.location}/{table.folders[0]}", schema).fillna("")
-        return self._with_changes(table) if table.change_sets else self._scan(schema, *table.folders)
+        if table.change_sets:
+            return self._with_changes(table)
+        return self._scan(schema, *table.folders)
 
     def write(self, name: str, rows: DataFrame, file_format: str = "parquet") -> DataFrame:
         """Make `rows` the whole table, as 'parquet' or 'csv', and return them as read back."""

@@ -31,7 +31,7 @@ def clean_costs(feed: Feed) -> StreamingQuery:
 
 
 def monitor_daily_quality(feed: Feed) -> StreamingQuery:
-    """Keep each posting day's entries, unreadable share and total current, however late they come."""
+    """Keep each posting day's entries, unreadable share and total current as rows come in."""
     unreadable = F.count_if(F.col("amount").isNull())
     days = (
         with_amount(feed.read("cost_entries"))

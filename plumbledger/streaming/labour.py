@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -45,7 +45,7 @@ def track_labour_status(feed: Feed, holidays: DataFrame) -> StreamingQuery:
 
 
 def _store_weeks(release: Release, changed: DataFrame) -> None:
-    def days_with(reason: str):
+    def days_with(reason: str) -> Column:
         return F.size(F.filter("days", lambda day: day["missing_reason"] == reason)).cast("bigint")
 
     hours = F.aggregate(F.array_compact("days.manhours"), F.lit(0.0), lambda a, b: a + b)

@@ -49,8 +49,8 @@ def _apply_records(release: Release, batch: DataFrame) -> None:
 
 def _changed_entities(release: Release, moved: DataFrame) -> DataFrame:
     """The entities whose first record is another than before; null details if none is left."""
-    touched = moved.select(F.explode(F.array("cluster_key", "previous_cluster")).alias("cluster_key"))
-    touched = touched.dropna().distinct()
+    ends = F.explode(F.array("cluster_key", "previous_cluster")).alias("cluster_key")
+    touched = moved.select(ends).dropna().distinct()
     members = lookup(release.read(VENDOR_RECORDS), touched, "cluster_key", "left_semi")
     now = representatives(members).drop("records")
     before = (

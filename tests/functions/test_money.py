@@ -84,14 +84,18 @@ def test_negatives_are_rendered_in_parentheses(spark):
 
 def test_line_totals_are_rounded_once_and_half_to_even(spark):
     def both(price):
-        return F.array(money.line_total(price, F.lit(5000.0)), money.screen_total(price, F.lit(5000.0)))
+        return F.array(
+            money.line_total(price, F.lit(5000.0)), money.screen_total(price, F.lit(5000.0))
+        )
 
     assert evaluate(spark, both, [0.0005, 1.2344], "double") == [[2, 0], [6172, 6170]]
     assert evaluate(spark, lambda p: money.line_total(p, F.lit(3), 2), [0.375], "double") == [1.12]
 
 
 def test_currency_marks(spark):
-    texts = {"₩5 krw": "KRW", "US$5": "USD", "€5": "EUR", "£5": "GBP", "5": "unmarked", "$₩5": "several"}
+    texts = {
+        "₩5 krw": "KRW", "US$5": "USD", "€5": "EUR", "£5": "GBP", "5": "unmarked", "$₩5": "several"
+    }
     assert evaluate(spark, money.currency_of, texts) == list(texts.values())
 
 

@@ -7,7 +7,9 @@ from tests.support.exports import evaluate
 
 def test_plain_numbers_are_strict(spark):
     accepted = {"5.": 5, ".5": 0.5, " +1e3\t": 1000, "-2.5E-1": -0.25}
-    refused = ["1d", "1f", "0x10", "NaN", "Infinity", "1e999", "1,000", ".", "1e", "\xa01", "", None]
+    refused = [
+        "1d", "1f", "0x10", "NaN", "Infinity", "1e999", "1,000", ".", "1e", "\xa01", "", None
+    ]
     assert evaluate(spark, numbers.plain_number, accepted) == list(accepted.values())
     assert set(evaluate(spark, numbers.plain_number, refused)) == {None}
 

@@ -31,7 +31,9 @@ def test_merges_and_splits_are_recorded_and_facts_follow(spark, tmp_path):
     }
     events, masters = deliver(**first)
     assert masters == [1, 2, 3, None]
-    assert_same_rows(events, [("created", None, n, size, 0, 0) for n, size in ((1, 1), (2, 1), (3, 2))])
+    assert_same_rows(
+        events, [("created", None, n, size, 0, 0) for n, size in ((1, 1), (2, 1), (3, 2))]
+    )
 
     events, masters = deliver(
         records=[(5, "(주)가람건설", "000-1")],

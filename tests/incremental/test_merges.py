@@ -26,13 +26,17 @@ def deliveries(rows):
 
 def test_corrections_move_entries_both_ways(spark, tmp_path):
     texts = {1: "TBD", 2: "100", 3: "100", 4: "N/A", 5: "7"}
-    entries = export(spark, "cost_entries", [(n, 9, "2", "3", text, EARLY) for n, text in texts.items()])
+    entries = export(
+        spark, "cost_entries", [(n, 9, "2", "3", text, EARLY) for n, text in texts.items()]
+    )
     first = [(10, 1, "₩50", LATE), (11, 2, None, EARLY), (12, 3, "?", EARLY), (13, 99, "1", EARLY)]
     second = [(9, 1, "older", EARLY), (14, 3, "(8)", EARLY), (14, 3, "(8)", EARLY)]
 
     corrections.load_entries(Release(spark, tmp_path), entries)
     for sent in (first, second, first):
-        corrections.merge_corrections(Release(spark, tmp_path), export(spark, "cost_corrections", sent))
+        corrections.merge_corrections(
+            Release(spark, tmp_path), export(spark, "cost_corrections", sent)
+        )
 
     release = Release(spark, tmp_path)
     held = corrections.held_entries(release).orderBy("entry_id")
@@ -69,7 +73,9 @@ def test_clusters_equal_a_full_resolution(spark, awkward, tmp_path):
 
 def test_entity_ids_are_stable_and_never_reused(spark, tmp_path):
     # Made-up names and registration number.
-    for records in ([(5, "가람"), (6, "누리")], [(1, "도담"), (2, "(주)누리", "000-1"), (3, "가람")]):
+    for records in (
+        [(5, "가람"), (6, "누리")], [(1, "도담"), (2, "(주)누리", "000-1"), (3, "가람")]
+    ):
         vendors.merge_records(Release(spark, tmp_path), export(spark, "vendor_registry", records))
     changes = vendors.record_changes(Release(spark, tmp_path, version=1), Release(spark, tmp_path))
     assert sorted(rows_of(changes)) == [
@@ -98,7 +104,9 @@ def test_a_late_vendor_adopts_its_orphans_and_a_bad_delivery_changes_nothing(spa
     with pytest.raises(JoinIntegrityError):
         merge([(4, 7, 100), (4, 7, 200)], [(2, 8, "too late")])
 
-    changes = contract_view.view_changes(Release(spark, tmp_path, version=1), Release(spark, tmp_path))
+    changes = contract_view.view_changes(
+        Release(spark, tmp_path, version=1), Release(spark, tmp_path)
+    )
     assert sorted(rows_of(changes.select("contract_id", "unmatched", "change_kind"))) == [
         (1, False, "updated"),
         (2, True, "unchanged"),

@@ -63,7 +63,9 @@ def test_every_queued_pair_gets_a_score(spark, source):
 def test_true_pairs_rank_above_false_ones(spark, large):
     held_out = learned_review_ranking(spark, large).where("held_out")
     rows = held_out.collect()
-    true, false = ([row.match_score for row in rows if row.same_label is same] for same in (True, False))
+    true, false = (
+        [row.match_score for row in rows if row.same_label is same] for same in (True, False)
+    )
     quality = mean((a > b) + (a == b) / 2 for a in true for b in false)
     assert min(len(true), len(false)) >= 20 and quality >= 0.8
     assert ranking_quality(held_out) == pytest.approx(quality, abs=0.01)
@@ -91,7 +93,9 @@ def test_every_latin_key_without_an_alias_is_listed_and_judged(spark, source, tm
 
     rows = learned_alias_suggestions(spark, source, str(tmp_path)).collect()
 
-    assert sorted(row.latin_key for row in rows) == sorted(companies.keys() - hangul - aliased - {""})
+    assert sorted(row.latin_key for row in rows) == sorted(
+        companies.keys() - hangul - aliased - {""}
+    )
     for latin, suggested, judged, correct in rows:
         right = {key for key in hangul if companies[key] & companies[latin]}
         assert suggested is None or suggested in hangul

@@ -26,7 +26,9 @@ def test_chains_hubs_and_cycles(spark, links_per_task):
 
 @pytest.mark.parametrize("links_per_task", [100, 2])
 def test_text_nodes_are_ordered_by_code_point(spark, links_per_task):
-    links = summary_table(spark, [("😀", "～"), ("나", "z"), ("z", "가"), ("9", "가")], "x string, y string")
+    links = summary_table(
+        spark, [("😀", "～"), ("나", "z"), ("z", "가"), ("9", "가")], "x string, y string"
+    )
     found = dict(connected_components(links, links_per_task).collect())
     assert found == {"😀": "～", "～": "～", "나": "9", "z": "9", "가": "9", "9": "9"}
 

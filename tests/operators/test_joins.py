@@ -51,7 +51,11 @@ def test_lost_rows_are_reported_with_both_figures(spark, facts):
     message = "row count went from 5 to 2; total of 'amount' went from 120 to 30"
     with pytest.raises(JoinIntegrityError, match=message):
         guarded_join(
-            facts, vendors(spark, (1, "a")), "vendor", "amount", store=lambda r: r.where("NOT unmatched")
+            facts,
+            vendors(spark, (1, "a")),
+            "vendor",
+            "amount",
+            store=lambda r: r.where("NOT unmatched"),
         )
 
 
@@ -59,7 +63,9 @@ def test_tolerance_for_floating_point_measures(spark, facts):
     def nudged(rows):
         return rows.withColumn("amount", F.col("amount") + 0.001)
 
-    arguments = (facts.withColumn("amount", F.col("amount") / 3), vendors(spark), "vendor", "amount")
+    arguments = (
+        facts.withColumn("amount", F.col("amount") / 3), vendors(spark), "vendor", "amount"
+    )
     guarded_join(*arguments, store=nudged, tolerance=0.01)
     with pytest.raises(JoinIntegrityError, match="total of 'amount'"):
         guarded_join(*arguments, store=nudged)

@@ -10,16 +10,22 @@ from tests.support.models import all_similar_pairs, components
 
 def family_of_texts(seed: int, families: int = 60) -> dict[int, str]:
     """Random texts of every length class, each with copies that are more or less damaged."""
-    rng, texts = random.Random(seed), ["", "", "a", "a", "ab", "😀a😀", "😀😀", "a" * 300, "a" * 320]
+    rng, texts = random.Random(seed), [
+        "", "", "a", "a", "ab", "😀a😀", "😀😀", "a" * 300, "a" * 320
+    ]
     for _ in range(families):
-        alphabet = rng.choice(["ab", "abcdef", "abcdefghijklmnopqrstuvwxyz", "가나다라마바사아자차 "])
+        alphabet = rng.choice(
+            ["ab", "abcdef", "abcdefghijklmnopqrstuvwxyz", "가나다라마바사아자차 "]
+        )
         length = rng.choice([*range(2, 14), 20, 29, 31, 33, 47, 70, 130, 230])
         original = rng.choices(alphabet, k=length)
         for _ in range(4):
             copy = list(original)
             for _ in range(rng.randint(0, length // 3 + 1)):
                 place = rng.randint(0, len(copy))
-                copy[place : place + rng.randint(0, 1)] = rng.choices(alphabet + "#", k=rng.randint(0, 2))
+                copy[place : place + rng.randint(0, 1)] = rng.choices(
+                    alphabet + "#", k=rng.randint(0, 2)
+                )
             texts.append("".join(copy))
     return dict(zip(rng.sample(range(-500, 500), len(texts)), texts))
 
@@ -37,7 +43,8 @@ def found_pairs(spark, texts: dict[int, str], threshold: float, involving=None,
 
 
 @pytest.mark.parametrize(
-    ("threshold", "depth"), [(0.78, None), (0.78, 4), (0.8, 1), (0.8, 3), (0.6, 2), (0.9, 5), (1.0, 3)]
+    ("threshold", "depth"),
+    [(0.78, None), (0.78, 4), (0.8, 1), (0.8, 3), (0.6, 2), (0.9, 5), (1.0, 3)],
 )
 def test_no_pair_is_missed(spark, threshold, depth):
     texts = family_of_texts(depth or 0)
@@ -48,14 +55,18 @@ def test_no_pair_is_missed(spark, threshold, depth):
 
 def test_pairs_exactly_on_the_threshold_and_at_the_length_limit(spark):
     stem = "".join(chr(0xAC00 + index) for index in range(39))
-    texts = {1: stem, 2: stem + "x" * 22, 3: stem + "y" * 23, 4: "p" * 11 + stem, 5: stem + "q" * 11}
+    texts = {
+        1: stem, 2: stem + "x" * 22, 3: stem + "y" * 23, 4: "p" * 11 + stem, 5: stem + "q" * 11
+    }
     expected = all_similar_pairs(texts, 0.78)
     assert expected[1, 2] == expected[4, 5] == 0.78 and (1, 3) not in expected
     assert found_pairs(spark, texts, 0.78) == expected
 
 
 def test_crowded_signatures_are_tiled_without_loss(spark):
-    texts = family_of_texts(8, families=20) | {1000 + n: f"가람솔건설산업{n % 40}" for n in range(90)}
+    texts = family_of_texts(8, families=20) | {
+        1000 + n: f"가람솔건설산업{n % 40}" for n in range(90)
+    }
     assert found_pairs(spark, texts, 0.78, tile_side=20) == all_similar_pairs(texts, 0.78)
 
 

@@ -38,7 +38,9 @@ def test_hot_keys(spark, source):
     for name in hazards.FAN_OUT_KEYS:
         counts = key_counts(source, *name.split("."))
         keyed = counts.total()
-        expected += [(name, key, rows, keyed) for key, rows in counts.items() if 100 * rows >= keyed]
+        expected += [
+            (name, key, rows, keyed) for key, rows in counts.items() if 100 * rows >= keyed
+        ]
     assert_same_rows(hazards.approx_join_hot_keys(spark, source).collect(), expected)
 
 
@@ -64,7 +66,9 @@ def test_quantiles(spark, source):
 
     quantiles = sorted(approx_amount_quantiles(spark, source).collect())
 
-    assert [row[:2] for row in quantiles] == [(m, p) for m in sorted(months) for p in (1, 25, 50, 75, 99)]
+    assert [row[:2] for row in quantiles] == [
+        (m, p) for m in sorted(months) for p in (1, 25, 50, 75, 99)
+    ]
     assert quantiles == sorted(quantiles, key=lambda row: (row.posted_month, row.amount))
     for month, pct, size, amount in quantiles:
         assert size == len(months[month]) and amount in months[month]
@@ -74,5 +78,7 @@ def test_quantiles(spark, source):
 
 def test_a_quantile_is_a_real_amount_even_beyond_double_precision(spark):
     amounts = [Decimal(f"{n}234567890123456.7891") for n in (1, 2, 3)]
-    rows = summary_table(spark, [(1, amount) for amount in amounts], "key int, amount decimal(20,4)")
+    rows = summary_table(
+        spark, [(1, amount) for amount in amounts], "key int, amount decimal(20,4)"
+    )
     assert group_quantiles(rows, "key", "amount", [50]).first().amount == amounts[1]

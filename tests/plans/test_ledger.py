@@ -39,7 +39,15 @@ def test_stage_log_accounts_for_every_row(spark, source, tmp_path):
     records, entities = len(models.resolved(source)), len(models.entities(source))
     assert rows_of(stages) == [
         ("1 coerce types", clean + held, clean, held, None, None, None),
-        ("2 resolve entities", records, records, 0, entities, len(models.queue_scores(source)), None),
+        (
+            "2 resolve entities",
+            records,
+            records,
+            0,
+            entities,
+            len(models.queue_scores(source)),
+            None,
+        ),
         ("3 build dimension", records, entities, 0, None, None, None),
         ("4 attach vendor", clean, clean, 0, None, None, unmatched),
         ("5 verify contract", clean, clean, 0, None, None, None),
@@ -99,7 +107,9 @@ def test_refresh_lists_what_it_published(spark, source, tmp_path):
 
     unfilled = figures(LABOUR_CLEAN, source, "count(*) - count(manhours)")[1]
     expected = [
-        ("labour", False, None, None) if unfilled else entry("labour", LABOUR_CLEAN, "is_estimated"),
+        ("labour", False, None, None)
+        if unfilled
+        else entry("labour", LABOUR_CLEAN, "is_estimated"),
         entry("vendor_records", VENDOR_RESOLVE, "brn_inferred"),
         entry("clean_cost_entries", COST_LEDGER_PUBLISH, "unmatched"),
         entry("contract_view", CONTRACT_VIEW_BUILD, "unmatched"),

@@ -16,7 +16,9 @@ from tests.support.exports import read_rows
 
 
 def numbered(source: str) -> set[int]:
-    return {n for n, row in models.entities(source).items() if row["cluster_key"].startswith("BRN:")}
+    return {
+        n for n, row in models.entities(source).items() if row["cluster_key"].startswith("BRN:")
+    }
 
 
 def test_queue_is_complete_and_written_most_similar_first(spark, source, tmp_path):
@@ -58,7 +60,13 @@ def test_cases_are_the_connected_pairs(spark, source):
     case = models.components({entity for pair in pairs for entity in pair}, pairs)
     sizes, pair_counts = Counter(case.values()), Counter(case[a] for a, _ in pairs)
     expected = [
-        (entity, models.entities(source)[entity]["vendor_name"], first, sizes[first], pair_counts[first])
+        (
+            entity,
+            models.entities(source)[entity]["vendor_name"],
+            first,
+            sizes[first],
+            pair_counts[first],
+        )
         for entity, first in case.items()
     ]
     assert_same_rows(review.review_case_groups(spark, source).collect(), expected)
@@ -72,14 +80,20 @@ def test_constrained_merge_is_lawful_and_lists_what_gave_way(spark, source, tmp_
     unapplied = Release(spark, tmp_path).read(review.UNAPPLIED_ACCEPTANCES)
     assert_same_rows(
         unapplied.select("entity_a", "entity_b").collect(),
-        {(min(a, b), max(a, b)) for a, b, accepted in verdicts if accepted and merged[a] != merged[b]},
+        {
+            (min(a, b), max(a, b))
+            for a, b, accepted in verdicts
+            if accepted and merged[a] != merged[b]
+        },
     )
 
 
 def test_threshold_sweep(spark, source):
     label, expected = models.entity_labels(source), []
     for percent in (78, 80, 85, 90, 95):
-        pairs = [pair for pair, score in models.queue_scores(source).items() if score >= percent / 100]
+        pairs = [
+            pair for pair, score in models.queue_scores(source).items() if score >= percent / 100
+        ]
         same = [label[a] == label[b] for a, b in pairs if a in label and b in label]
         rate = sum(same) / len(same) if same else None
         expected.append((percent, len(pairs), same.count(True), same.count(False), rate))
@@ -124,7 +138,9 @@ def test_scoreboard(spark, source):
         "exact": name,
         "lower_strip": {record: text.strip().lower() for record, text in name.items()},
         "fuzzy": models.fuzzy_clusters(source),
-        "deterministic": {record: row["entity_id"] for record, row in models.resolved(source).items()},
+        "deterministic": {
+            record: row["entity_id"] for record, row in models.resolved(source).items()
+        },
     }
     true, expected = models.pairs_sharing(label.values()), []
     for strategy, group in groupings.items():

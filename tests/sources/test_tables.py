@@ -6,8 +6,8 @@ from datetime import date, datetime
 import pytest
 
 from plumbledger.errors import CheckFailed
+from plumbledger.plans.landing import land_cost_export, land_progress_export
 from plumbledger.sources.csv_files import write_csv
-from plumbledger.sources.landing import land_cost_export, land_progress_export
 from plumbledger.sources.releases import Release
 from plumbledger.sources.tables import read_table
 from tests.support.compare import assert_same_rows, rows_of
@@ -39,7 +39,12 @@ def test_cost_text_lands_untouched_and_only_once(spark, tmp_path):
     pieces = [*' ,"\\\n\r\t#\xa0\0a₩😀', "\r\n", '""', "NaN", "null", "amount_raw"]
     posted = datetime(2024, 3, 10, 2, 30, 0, 123456)
     rows = [
-        (n, n % 5 or None, *("".join(rng.choices(pieces, k=rng.randint(0, 4))) for _ in "qpa"), posted)
+        (
+            n,
+            n % 5 or None,
+            *("".join(rng.choices(pieces, k=rng.randint(0, 4))) for _ in "qpa"),
+            posted,
+        )
         for n in range(2000)
     ]
     files, output = str(tmp_path / "files"), str(tmp_path / "landed")

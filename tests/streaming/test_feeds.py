@@ -147,7 +147,9 @@ def test_each_payment_is_written_once(spark, feed, arrive):
     contracts = export(spark, "contracts", [(1, 7), (2, 8)])
     history = export(spark, "vendor_history", [(1, 7, "x", "B"), (2, 7, "x", "A")])
     job = partial(billing.attach_vendor_to_payments, feed, history=history)
-    first, second, third = (1, 1, 1, 5.0, NOON), (2, 2, 1, float("nan"), NOON), (3, None, 1, 5.0, NOON)
+    first, second, third = (1, 1, 1, 5.0, NOON), (2, 2, 1, float("nan"), NOON), (
+        3, None, 1, 5.0, NOON
+    )
     for files in ([[second, second], []], [[first, second], [third, first]]):
         arrive("progress_payments", *files)
         job(contracts).awaitTermination()
@@ -165,7 +167,9 @@ def test_streamed_queue_equals_the_full_one(feed, arrive, awkward):
     vendors.maintain_review_queue(feed).awaitTermination()
     key = {entity: row["cluster_key"] for entity, row in models.entities(awkward).items()}
     release = feed.published()
-    assert_same_rows(release.read(vendors.ENTITIES).select("cluster_key").collect(), zip(key.values()))
+    assert_same_rows(
+        release.read(vendors.ENTITIES).select("cluster_key").collect(), zip(key.values())
+    )
     assert_same_rows(
         release.read("review_queue").collect(),
         [(key[a], key[b], score) for a, _, b, _, score in models.review_queue(awkward)],

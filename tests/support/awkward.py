@@ -12,7 +12,13 @@ AMOUNTS = [
     *("1,234", "₩1,234", "1234", "  1,234  ", "1,234.00", "KRW 1,234", "(1,234)", "(KRW 5)"),
     *("₩(5)", "-7.5", "2.5", "0", "(0)", "1,2,3", "12krw34", "$9", "usd 9", "€1.234,56", "£3"),
     *("$₩4", "1\xa0234", "　12", "1234,5", "(12,34)", "-1.000.000,9", "0.00005", "-0.00004"),
-    *("9999999999999999.99994", "9999999999999999.99995", "1" * 45, "0" * 45 + "7", "1" * 17 + ",5"),
+    *(
+        "9999999999999999.99994",
+        "9999999999999999.99995",
+        "1" * 45,
+        "0" * 45 + "7",
+        "1" * 17 + ",5",
+    ),
     *(None, "", "  ", "N/A", "-", "TBD", "5.", ".5", "+5", "1e5", "1e999", "(-5)", "((5))", "(5"),
     *("１２３", "K RW5", "KR$W5", "NaN", "1d", "5\n", 'see "note",\nline two\\', "a\r\nb\rc", '"'),
 ]
@@ -23,8 +29,22 @@ NAMES = [
     *(unicodedata.normalize("NFD", "가람솔건설"), "　누리벌기술\t", "누리벌기술산업", "누리별기술"),
     *("Garamsol E&C", "GARAMSOL E and C", "Ｇａｒａｍｓｏｌ Ｅ＆Ｃ", "Garamsol E&C Co., Ltd."),
     *("Zinco Inc.", "Weiß Bau", "WEISS BAU LLC", "Société", "x", "abcdabcd", "bcdabcda"),
-    *(None, "", " ", "-", "サトリ", "(주)", "누리벌기술 " + "비고란 메모 " * 50, "ab" * 120, "ba" * 121),
-    *(f"{stem}{trade}" for stem in ("도담빛", "미르내", "아라샘") for trade in ("전기", "전기공업", "철강")),
+    *(
+        None,
+        "",
+        " ",
+        "-",
+        "サトリ",
+        "(주)",
+        "누리벌기술 " + "비고란 메모 " * 50,
+        "ab" * 120,
+        "ba" * 121,
+    ),
+    *(
+        f"{stem}{trade}"
+        for stem in ("도담빛", "미르내", "아라샘")
+        for trade in ("전기", "전기공업", "철강")
+    ),
 ]
 NUMBERS = ["000-00-00001", "000-00-00002", " 000-00-00001", "0000000002", "000-00-00003"]
 BOOLEANS = ["True", "true", "TRUE", "True", "False", "false", " True", "", None, "yes"]
@@ -76,10 +96,13 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
             [(index, rng.randint(-80, 60), pick(AMOUNTS), moment()) for index in range(300)]
         ),
         "daily_progress": [report(index) for index in range(400)],
-        "holidays": [(date(2024, 12, 25), "Winter"), (date(2024, 12, 25), None), (date(2025, 1, 5), "")],
+        "holidays": [
+            (date(2024, 12, 25), "Winter"), (date(2024, 12, 25), None), (date(2025, 1, 5), "")
+        ],
         "labour_audits": [(index, measure(), pick(BOOLEANS)) for index in range(-5, 380)],
         "vendor_registry": [
-            (index * 3 - 20, pick(NAMES), number(), moment()) for index in rng.sample(range(150), 150)
+            (index * 3 - 20, pick(NAMES), number(), moment())
+            for index in rng.sample(range(150), 150)
         ],
         "vendor_labels": [(index * 3 - 20, key(6)) for index in range(40, 160)],
         "vendor_aliases": with_copies(
@@ -92,7 +115,10 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
             ]
         ),
         "vendor_history": with_copies(
-            [(index, key(20), pick(NAMES), pick(["A", "a", "B ", "", None]), day()) for index in range(60)]
+            [
+                (index, key(20), pick(NAMES), pick(["A", "a", "B ", "", None]), day())
+                for index in range(60)
+            ]
             + [(60, 21, None, None, None)]
         ),
         "contracts": [

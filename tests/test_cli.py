@@ -54,10 +54,14 @@ def test_a_failed_check_is_the_exit_status(spark, folders):
 def test_reports_landings_and_merges_publish_to_the_output(spark, folders):
     source, output = folders
     assert main(["run", "money_parse", "--source", source, "--output", output]) == 0
-    assert main(["land", "cost_entries", "--files", f"{source}/cost_*.csv", "--output", output]) == 0
+    assert main(
+        ["land", "cost_entries", "--files", f"{source}/cost_*.csv", "--output", output]
+    ) == 0
     assert main(["merge", "vendor_master", "--source", source, "--output", output]) == 2
     assert main(["merge", "vendor_records", "--source", source, "--output", output]) == 0
-    assert list(Release(spark, output)) == ["cost_entries", "entity_ids", "money_parse", "vendor_records"]
+    assert list(Release(spark, output)) == [
+        "cost_entries", "entity_ids", "money_parse", "vendor_records"
+    ]
 
 
 def test_a_stream_takes_what_has_arrived(spark, tmp_path):

@@ -21,7 +21,7 @@ from plumbledger.plans.labour import profiles as labour_profiles
 from plumbledger.plans.landing import land_cost_export, land_progress_export
 from plumbledger.plans.ledger import publish as ledger
 from plumbledger.plans.ledger import refresh, restart, shortcuts
-from plumbledger.plans.vendors import resolution, review, scoring
+from plumbledger.plans.vendors import evidence, resolution, review, scoring
 from plumbledger.streaming.billing import attach_vendor_to_payments, maintain_current_vendors
 from plumbledger.streaming.costs import (
     clean_costs,
@@ -53,6 +53,7 @@ BATCH_JOBS = {
         labour_profiles.labour_missing_profile,
         labour_profiles.site_labour_medians,
         labour_profiles.labour_monthly_totals,
+        labour_profiles.labour_impossible_hours,
         labour_profiles.site_absent_days,
         labour_profiles.labour_reporting_gaps,
         labour_accuracy.labour_strategy_totals,
@@ -75,7 +76,9 @@ BATCH_JOBS = {
         resolution.vendor_entity_dimension,
         resolution.vendor_resolve_blank_safe,
         resolution.vendor_alias_resolve,
-        resolution.business_no_conflicts,
+        evidence.business_no_conflicts,
+        evidence.business_no_spellings,
+        evidence.vendor_alias_conflicts,
         review.vendor_review_queue,
         review.approx_review_queue,
         review.name_pair_similarity,
@@ -97,6 +100,7 @@ BATCH_JOBS = {
         views.contract_point_in_time_view,
         views.cost_entries_with_vendor,
         spend.contract_reconciliation,
+        spend.payment_repeated_periods,
         spend.grade_month_spend,
         spend.company_contract_totals,
         spend.review_queue_by_exposure,

@@ -1,4 +1,4 @@
-"""The command line: `python -m plumbledger {list,run,land,merge,stream,show}`."""
+"""The command line: `python -m plumbledger {list,run,land,merge,stream,show,export}`."""
 
 from __future__ import annotations
 
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from plumbledger.catalog import BATCH_JOBS, LANDINGS, MERGES, STREAMS
 from plumbledger.errors import CheckFailed
 from plumbledger.session import start_session
+from plumbledger.sources.csv_files import write_csv
 from plumbledger.sources.releases import Release, publish_table
 from plumbledger.sources.tables import read_tables
 from plumbledger.streaming.feeds import Feed
@@ -81,6 +82,10 @@ def _show(spark: SparkSession, options: argparse.Namespace) -> None:
         print(json.dumps(summary, indent=2, ensure_ascii=False))
 
 
+def _export(spark: SparkSession, options: argparse.Namespace) -> None:
+    write_csv(Release(spark, options.location).read(options.table), options.to)
+
+
 def _print(rows: DataFrame) -> None:
     rows.show(ROWS_SHOWN, truncate=40)
 
@@ -127,4 +132,9 @@ def _parser() -> argparse.ArgumentParser:
     show.add_argument("location")
     show.add_argument("table", nargs="?")
     show.add_argument("--version", type=int, help="an earlier version instead of the newest")
+
+    export = command("export", _export, "write a published table as headed CSV files")
+    export.add_argument("location")
+    export.add_argument("table")
+    export.add_argument("--to", required=True, help="a folder that does not exist yet")
     return parser

@@ -27,7 +27,7 @@ from plumbledger.operators.skew import lookup
 from plumbledger.plans.billing.vendor_master import current_vendors
 from plumbledger.plans.billing.views import WHOLE_WON, contract_vendors, with_contract_vendor
 from plumbledger.session import concurrently
-from plumbledger.sources.tables import read_tables
+from plumbledger.sources.tables import read_table, read_tables
 from plumbledger.sources.workspace import materialize
 
 PAID = "decimal(38,2)"
@@ -36,11 +36,12 @@ PAID = "decimal(38,2)"
 PAYMENT_LIMIT = 1e16
 
 
-def distinct_payments(payments: DataFrame) -> DataFrame:
+def distinct_payments(payments: DataFrame, *also: str) -> DataFrame:
     """Each payment once, with `paid`: its amount to the cent, or null if it has no usable one."""
     amount = F.col("paid_amount")
-    once = payments.select("payment_id", "contract_id", "paid_amount").distinct()
-    return once.withColumn("paid", F.when(F.abs(amount) < PAYMENT_LIMIT, amount.cast(PAID)))
+    once = payments.select("payment_id", "contract_id", "paid_amount", *also).distinct()
+    usable = F.when(F.abs(amount) < PAYMENT_LIMIT, amount)
+    return once.withColumn("paid", usable.cast("decimal(18,2)"))
 
 
 def contract_reconciliation(spark: SparkSession, source: str) -> DataFrame:
@@ -79,6 +80,28 @@ def contract_reconciliation(spark: SparkSession, source: str) -> DataFrame:
     return result
 
 
+def payment_repeated_periods(spark: SparkSession, source: str) -> DataFrame:
+    """Instalments paid more than once under different ids, net of their reversals.
+
+    `excess_paid` is what the period's payments come to beyond the first of them.
+    """
+    payments = distinct_payments(read_table(spark, source, "progress_payments"), "period_no")
+    is_payout = F.col("paid") > 0
+    first_payout = F.when(is_payout, F.col("payment_id"))
+    return (
+        payments.dropna(subset=["contract_id", "period_no"])
+        .groupBy("contract_id", "period_no")
+        .agg(
+            F.min(first_payout).alias("first_payment_id"),
+            F.count_if(is_payout).alias("payouts"),
+            F.count_if(F.col("paid") < 0).alias("reversals"),
+            total("paid", PAID).alias("net_paid"),
+            (total("paid", "decimal(37,2)") - F.min_by("paid", first_payout)).alias("excess_paid"),
+        )
+        .where(F.col("payouts") > 1)
+    )
+
+
 def grade_month_spend(spark: SparkSession, source: str) -> DataFrame:
     """Monthly cost by current vendor grade, with unmatched and quarantined rows in plain view."""
     entries, contracts, history = read_tables(

@@ -38,7 +38,7 @@ MATCH_STATUS = """
 
 _PAID = """
 paid AS (
-    SELECT DISTINCT payment_id, contract_id,
+    SELECT DISTINCT payment_id, contract_id, period_no,
            CASE WHEN abs(paid_amount) < 1e16
                 THEN try_cast(paid_amount::VARCHAR AS DECIMAL(38, 2)) END AS value
     FROM progress_payments
@@ -110,6 +110,15 @@ SELECT * EXCLUDE (is_unknown),
             WHEN paid_total > contract_amount THEN 'overpaid' ELSE 'open' END AS pay_status
 FROM figures"""
 
+PAYMENT_REPEATED_PERIODS = f"""
+WITH {_PAID}
+SELECT contract_id, period_no, min(payment_id) FILTER (value > 0) AS first_payment_id,
+       count(*) FILTER (value > 0) AS payouts, count(*) FILTER (value < 0) AS reversals,
+       sum(value) AS net_paid,
+       net_paid - first(value ORDER BY payment_id) FILTER (value > 0) AS excess_paid
+FROM paid WHERE contract_id IS NOT NULL AND period_no IS NOT NULL
+GROUP BY 1, 2 HAVING payouts > 1"""
+
 GRADE_MONTH_SPEND = f"""
 WITH {TYPED}, {VIEW}
 SELECT date_trunc('month', posted_at)::DATE AS posted_month, {MATCH_STATUS} AS match_status, grade,

@@ -122,14 +122,19 @@ def _nearby_medians(present: DataFrame, unfiled: DataFrame) -> DataFrame:
 
     Reports meet days, not other reports, so none is copied more often than the window is long.
     """
-    offset = F.explode(F.sequence(F.lit(-ROLLING_DAYS), F.lit(ROLLING_DAYS))).alias("offset")
-    windows = (
-        unfiled.select(*SITE_DAY)
-        .dropna()
-        .distinct()
-        .select(*SITE_DAY, offset)
-        .select(*SITE_DAY, F.date_add("work_date", "offset").alias("seen_on"))
+    # With periods as long as a window, every window lies within two of them.
+    length, day = 2 * ROLLING_DAYS + 1, F.unix_date("work_date")
+    periods = F.sequence(
+        *(F.floor((day + edge) / length) for edge in (-ROLLING_DAYS, ROLLING_DAYS))
     )
-    seen = present.selectExpr("site_id", "work_date AS seen_on", "manhours AS nearby", "report_id")
-    in_window = lookup(seen, materialize(windows, "windows"), ["site_id", "seen_on"], "inner")
+    days = unfiled.select(*SITE_DAY).dropna().distinct().withColumn("period", F.explode(periods))
+    seen = present.select(
+        "report_id",
+        "site_id",
+        F.floor(day / length).alias("period"),
+        day.alias("seen_on"),
+        F.col("manhours").alias("nearby"),
+    )
+    met = lookup(seen, days, ["site_id", "period"], "inner")
+    in_window = met.where(F.abs(day - F.col("seen_on")) <= ROLLING_DAYS)
     return group_medians(in_window, SITE_DAY, ["nearby"])

@@ -9,6 +9,7 @@ from plumbledger.functions.dates import DAY_NAMES, day_name, month_start
 from plumbledger.functions.numbers import nan_to_null, total
 from plumbledger.operators.calendars import fill_calendar
 from plumbledger.operators.imputation import (
+    MEASURES,
     NOT_SUBMITTED,
     PRESENT,
     SITE_CLOSED,
@@ -19,11 +20,15 @@ from plumbledger.operators.imputation import (
     site_medians,
     with_working_day,
 )
+from plumbledger.operators.medians import group_medians
+from plumbledger.operators.skew import lookup
 from plumbledger.sources.tables import read_table, read_tables
 
 # Fewer silent working days in a row are ordinary lateness.
 SHORTEST_GAP = 3
 
+HOURS_IN_A_DAY = 24
+
 
 def labour_missing_profile(spark: SparkSession, source: str) -> DataFrame:
     """Missing manhours per weekday and overall, with the totals that naive fills would give."""
@@ -96,6 +101,24 @@ def labour_monthly_totals(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def labour_impossible_hours(spark: SparkSession, source: str) -> DataFrame:
+    """Reports that claim more than 24 hours a worker, beside what the site's usual rate gives.
+
+    Filling trusts every value that is present, so a slipped decimal point would pass it unseen.
+    """
+    reports = read_table(spark, source, "daily_progress").drop("received_at")
+    measured = reports.dropna(subset=MEASURES)
+    rated = measured.where(F.col("crew_size") > 0).withColumn(
+        "hours_per_worker", F.col("manhours") / F.col("crew_size")
+    )
+    is_impossible = F.col("hours_per_worker") > HOURS_IN_A_DAY
+    usual = group_medians(rated.where(~is_impossible), ["site_id"], ["hours_per_worker"])
+    return lookup(rated.where(is_impossible), usual, "site_id").select(
+        *rated.columns,
+        (F.col("crew_size") * F.col("median_hours_per_worker")).alias("usual_manhours"),
+    )
+
+
 def site_absent_days(spark: SparkSession, source: str) -> DataFrame:
     """The days between a site's first and last report for which there is no row at all."""
     reports, holidays = read_tables(spark, source, "daily_progress", "holidays")

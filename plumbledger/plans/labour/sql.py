@@ -104,6 +104,16 @@ SELECT site_id, date_trunc('month', work_date)::DATE AS work_month, count(*) AS
        estimated_manhours / nullif(measured_manhours + estimated_manhours, 0) AS estimated_share
 FROM filled GROUP BY 1, 2"""
 
+LABOUR_IMPOSSIBLE_HOURS = f"""
+WITH {REPORTS},
+rated AS (
+    SELECT * EXCLUDE (received_at), manhours / crew_size AS hours_per_worker
+    FROM reports WHERE crew_size > 0
+)
+SELECT *, crew_size * (SELECT median(hours_per_worker) FROM rated
+                       WHERE site_id = r.site_id AND hours_per_worker <= 24) AS usual_manhours
+FROM rated r WHERE hours_per_worker > 24"""
+
 SITE_ABSENT_DAYS = f"""
 WITH {REPORTS}
 SELECT site_id, work_date, {IS_WORKING} AS working_day, dayname(work_date) AS day_name

@@ -10,6 +10,7 @@ from plumbledger.errors import require
 from plumbledger.functions.dates import month_start
 from plumbledger.functions.numbers import nan_to_null
 from plumbledger.operators.frames import side_by_side
+from plumbledger.operators.imputation import MEASURES
 from plumbledger.operators.keys import count_ids
 from plumbledger.sources.csv_files import read_csv
 from plumbledger.sources.releases import Release
@@ -48,8 +49,8 @@ def land_progress_export(
 
     An empty or NaN measure becomes null, never 0. A line that does not fit fails the job.
     """
-    rows = read_csv(spark, files, SCHEMAS["daily_progress"])
-    rows = rows.withColumns({name: nan_to_null(name) for name in ("crew_size", "manhours")})
+    rows = read_csv(spark, files, SCHEMAS["daily_progress"]).fillna("")
+    rows = rows.withColumns({name: nan_to_null(name) for name in MEASURES})
     return _land(Release(spark, output), LANDED_PROGRESS, rows, "report_id", exported_rows)
 
 

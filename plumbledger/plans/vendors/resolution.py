@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumbledger.errors import require
-from plumbledger.functions.numbers import total
 from plumbledger.operators.entities import (
     RECORD_TAG,
     Resolution,
@@ -102,28 +101,3 @@ def vendor_alias_resolve(spark: SparkSession, source: str) -> DataFrame:
     return resolution.records.select(
         "record_id", "family_key", "cluster_key", "brn_inferred", "entity_id"
     )
-
-
-def business_no_conflicts(spark: SparkSession, source: str) -> DataFrame:
-    """Name keys with several registration numbers: which one wins, and who inherits it."""
-    keyed = key_records(read_table(spark, source, "vendor_registry"))
-    votes = keyed.groupBy("norm_key", "business_no").agg(F.count("*").alias("votes"))
-    # Equally frequent numbers form one tier, so a tie is a top tier of several numbers.
-    tiers = votes.groupBy("norm_key", "votes").agg(
-        F.count("business_no").alias("numbers"),
-        F.min("business_no").alias("smallest"),
-        F.count_if(F.col("business_no").isNull()).alias("unnumbered"),
-    )
-    top = F.max(F.when(F.col("numbers") > 0, F.struct("votes", "numbers", "smallest")))
-    return (
-        tiers.groupBy("norm_key")
-        .agg(
-            F.sum("numbers").alias("distinct_numbers"),
-            F.sum(F.col("numbers") * F.col("votes")).alias("numbered_records"),
-            top["smallest"].alias("chosen_no"),
-            top["votes"].alias("chosen_records"),
-            (top["numbers"] > 1).alias("tied"),
-            total(F.col("unnumbered") * F.col("votes"), "bigint").alias("inferred_records"),
-        )
-        .where(F.col("distinct_numbers") > 1)
-    )

@@ -83,8 +83,7 @@ WITH {KEYED}
 SELECT record_id, cluster_key, entity_id, norm_key = '' AND number IS NULL AS isolated
 FROM {resolved_from("keyed", "if(norm_key = '', 'REC:' || record_id, norm_key)")}"""
 
-VENDOR_ALIAS_RESOLVE = f"""
-WITH RECURSIVE {KEYED},
+_FAMILIES = f"""{KEYED},
 links AS (
     SELECT {name_key("alias_name")} AS a, {name_key("official_name")} AS b
     FROM vendor_aliases WHERE a <> '' AND b <> ''
@@ -93,10 +92,32 @@ links AS (
 families AS (
     SELECT *, coalesce(component, norm_key) AS family_key
     FROM keyed LEFT JOIN components ON node = norm_key
-)
+)"""
+
+VENDOR_ALIAS_RESOLVE = f"""
+WITH RECURSIVE {_FAMILIES}
 SELECT record_id, family_key, cluster_key, brn_inferred, entity_id
 FROM {resolved_from("families", "family_key")}"""
 
+VENDOR_ALIAS_CONFLICTS = f"""
+WITH RECURSIVE {_FAMILIES}
+SELECT family_key, count(DISTINCT norm_key) AS numbered_keys,
+       count(DISTINCT chosen_no) AS distinct_numbers,
+       min(chosen_no) AS smallest_no, max(chosen_no) AS greatest_no
+FROM {resolved_from("families")}
+WHERE chosen_no IS NOT NULL GROUP BY 1 HAVING distinct_numbers > 1"""
+
+BUSINESS_NO_SPELLINGS = """
+WITH numbered AS (
+    SELECT business_no, regexp_replace(business_no, '[^0-9]', '', 'g') AS digits,
+           count(*) OVER (PARTITION BY business_no) AS uses
+    FROM vendor_registry
+)
+SELECT digits, count(DISTINCT business_no) AS spellings, count(*) AS records,
+       first(business_no ORDER BY uses DESC, business_no) AS usual_no,
+       count(*) - max(uses) AS stray_records
+FROM numbered WHERE digits <> '' GROUP BY 1 HAVING spellings > 1"""
+
 BUSINESS_NO_CONFLICTS = f"""
 WITH {RESOLVED},
 voted AS (SELECT *, count(number) OVER (PARTITION BY norm_key, number) AS votes FROM resolved)

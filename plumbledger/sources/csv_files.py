@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 import csv
-from collections.abc import Collection
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from plumbledger.errors import CheckFailed
@@ -45,14 +44,17 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 
 def read_csv_by_header(
-    spark: SparkSession, path: str, schema: StructType, optional: Collection[str] = ()
+    spark: SparkSession, path: str, schema: StructType, defaults: Mapping[str, Column]
 ) -> DataFrame:
-    """Like `read_csv`, but columns are found by name: any order, others ignored."""
+    """Like `read_csv`, but columns are found by name: any order, others ignored.
+
+    The files may lack the columns that have `defaults`.
+    """
     first_line = spark.read.text(path).first()
     header = next(csv.reader([first_line.value])) if first_line else schema.names
-    lacking = [name for name in schema.names if name not in header and name not in optional]
+    lacking = [name for name in schema.names if name not in header and name not in defaults]
     if lacking:
         raise CheckFailed(f"{path} lacks the columns {', '.join(lacking)}")
     in_file = [schema[n] if n in schema.names else StructField(n, StringType()) for n in header]
-    absent = {f.name: F.lit(None).cast(f.dataType) for f in schema if f.name not in header}
+    absent = {f.name: defaults[f.name].cast(f.dataType) for f in schema if f.name not in header}
     return read_csv(spark, path, StructType(in_file)).withColumns(absent).select(*schema.names)

@@ -70,7 +70,9 @@ class Release:
 
     def read(self, name: str, like: DataFrame | None = None) -> DataFrame:
         """The table's rows. If it was never written, no rows with the columns of `like`."""
-        if name not in self._tables and like is not None:
+        if name not in self._tables:
+            if like is None:
+                raise FileNotFoundError(f"{self.location} has no table '{name}'")
             return like.limit(0)
         table = self._tables[name]
         schema = StructType.fromJson(table.schema)

@@ -72,6 +72,7 @@ SCHEMAS = {
 }
 
 # Bookkeeping columns that a hand-made CSV export may leave out; they are then null.
-OPTIONAL_COLUMNS = frozenset(
-    {"posted_at", "received_at", "registered_at", "paid_at", "revision_id", "holiday_name"}
-)
+OPTIONAL_COLUMNS = ("posted_at", "received_at", "registered_at", "paid_at", "holiday_name")
+
+# Tells only the order of loading, for which the order of a CSV export's lines can stand in.
+LOAD_ORDER_COLUMN = "revision_id"

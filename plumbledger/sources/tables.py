@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from plumbledger.sources import filesystem
 from plumbledger.sources.csv_files import read_csv_by_header
-from plumbledger.sources.schemas import OPTIONAL_COLUMNS, SCHEMAS
+from plumbledger.sources.schemas import LOAD_ORDER_COLUMN, OPTIONAL_COLUMNS, SCHEMAS
 
 
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
@@ -15,7 +16,9 @@ def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     if filesystem.exists(spark, f"{stem}.parquet"):
         return spark.read.schema(SCHEMAS[name]).parquet(f"{stem}.parquet")
     if filesystem.exists(spark, f"{stem}.csv"):
-        return read_csv_by_header(spark, f"{stem}.csv", SCHEMAS[name], OPTIONAL_COLUMNS)
+        defaults = dict.fromkeys(OPTIONAL_COLUMNS, F.lit(None))
+        defaults[LOAD_ORDER_COLUMN] = F.monotonically_increasing_id()
+        return read_csv_by_header(spark, f"{stem}.csv", SCHEMAS[name], defaults)
     raise FileNotFoundError(f"neither {stem}.parquet nor {stem}.csv exists")
 
 

@@ -28,7 +28,8 @@ def altered(source: str, folder, **tables) -> str:
 
 def test_every_unfiled_report_gets_a_usable_estimate(spark, source):
     rows = learned_manhours_fill(spark, source).collect()
-    unfiled = f"SELECT report_id, report_id % 4 = 0, manhours FROM ({LABOUR_CLEAN}) WHERE is_estimated"
+    unfiled = f"""
+        SELECT report_id, report_id % 4 = 0, manhours FROM ({LABOUR_CLEAN}) WHERE is_estimated"""
     assert_same_rows([row[:3] for row in rows], run_sql(unfiled, source)[1])
     assert all(0 <= row.predicted_manhours < math.inf for row in rows)
 

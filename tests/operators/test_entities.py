@@ -58,7 +58,8 @@ def test_safe_groups_are_lawful_and_ignore_row_order(spark, verdicts_per_task):
     verdicts = [(*rng.sample(range(70), 2), rng.random() < 0.8) for _ in range(110)]
     verdicts += [(0, leaf, True) for leaf in range(1, 30)] + [(75, 76, True), (77, 78, False)]
     rows = [(a, b, a in numbered, b in numbered, accepted) for a, b, accepted in verdicts]
-    columns = "entity_a long, entity_b long, numbered_a boolean, numbered_b boolean, accepted boolean"
+    columns = "entity_a long, entity_b long, numbered_a boolean, numbered_b boolean"
+    columns += ", accepted boolean"
 
     first, second = (
         dict(safe_groups(summary_table(spark, order, columns), verdicts_per_task).collect())

@@ -19,10 +19,11 @@ COST_HEADER = "entry_id,contract_id,qty,unit_price_raw,amount_raw,posted_at\n"
 
 def test_csv_columns_are_found_by_name(spark, tmp_path):
     text = "\N{BYTE ORDER MARK}grade,note,vendor_id,effective_from,vendor_name\r\n"
-    text += ' A ,x,7,2024-07-01,"가람, ""본사"""\r\n'
+    text += ' A ,x,7,2024-07-01,"가람, ""본사"""\r\nB,,7,,\r\n'
     (tmp_path / "vendor_history.csv").write_bytes(text.encode())
     assert rows_of(read_table(spark, str(tmp_path), "vendor_history")) == [
-        (None, 7, '가람, "본사"', " A ", date(2024, 7, 1))
+        (0, 7, '가람, "본사"', " A ", date(2024, 7, 1)),
+        (1, 7, None, "B", None),
     ]
 
 

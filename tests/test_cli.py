@@ -1,6 +1,7 @@
 """The CSV exports here are made up."""
 
 import json
+from pathlib import Path
 
 import pytest
 
@@ -12,7 +13,8 @@ from tests.support.compare import rows_of
 EXPORTS = {
     "cost_entries": 'entry_id,contract_id,qty,unit_price_raw,amount_raw,posted_at\n'
     '1,4,"1,000",1.5,"₩1,500",\n2,5,1,1,,\n',
-    "vendor_registry": "record_id,vendor_name_raw,business_no\n1, 가람건설 ,\n2,가람건설산업,000-1\n",
+    "vendor_registry": "record_id,vendor_name_raw,business_no\n"
+    "1, 가람건설 ,\n2,가람건설산업,000-1\n",
     "daily_progress": "report_id,site_id,work_date,crew_size,manhours\n1,A,2025-03-03,,\n",
     "holidays": "holiday_date\n2025-01-01\n",
 }
@@ -44,6 +46,14 @@ def test_ledger_from_csv_files(spark, folders, capsys):
     shown = json.loads(capsys.readouterr().out)
     assert shown["tables"] == ["clean_cost_entries", "quarantine", "review_queue", "stage_log"]
 
+    assert main(["export", output, "review_queue", "--to", f"{source}/queue"]) == 0
+    [exported] = Path(source, "queue").glob("*.csv")
+    assert exported.read_text(encoding="utf-8").splitlines() == [
+        "entity_a,name_a,entity_b,name_b,similarity",
+        "1,가람건설,2,가람건설산업,0.8",
+    ]
+    assert main(["show", output, "no_such_table"]) == 2
+
 
 def test_a_failed_check_is_the_exit_status(spark, folders):
     source, output = folders

@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumbledger.functions.names import has_hangul
@@ -140,14 +140,14 @@ def score_pairs(cases: DataFrame) -> DataFrame:
 
 
 def ranking_quality(ranked: DataFrame) -> float | None:
-    """The area under the ROC curve of `match_score`, taken at four decimals, for `same_label`."""
+    """The area under the ROC curve for `same_label`, from 10,001 steps of `match_score` at most."""
     same = F.col("same_label")
-    steps = ranked.groupBy(F.round("match_score", 4).alias("step")).agg(
-        F.count_if(same).cast("double").alias("true"), F.count_if(~same).alias("false")
-    )
-    beaten = F.sum("false").over(Window.orderBy("step")) - F.col("false") / 2
-    wins = steps.withColumn("wins", F.col("true") * beaten)
-    return wins.agg(F.try_divide(F.sum("wins"), F.sum("true") * F.sum("false"))).first()[0]
+    steps = ranked.groupBy(F.round("match_score", 4)).agg(F.count_if(same), F.count_if(~same))
+    wins = true_pairs = false_pairs = 0
+    for _, true, false in sorted(steps.collect()):
+        wins += true * (false_pairs + false / 2)
+        true_pairs, false_pairs = true_pairs + true, false_pairs + false
+    return wins / (true_pairs * false_pairs) if true_pairs and false_pairs else None
 
 
 def _shared_start(a: Column, b: Column) -> Column:

@@ -26,8 +26,10 @@ TILE_SIDE = 2_000
 SIGNATURES_PER_TASK = 25_000_000
 _FEWEST_TEXTS_PER_TASK = 500
 
-# The sample holds this many texts of a full tile side, and a quarter of that counts as crowded.
+# How many texts the sample holds of a full tile side, and of a side that counts as crowded.
 _SAMPLED_PER_TILE = 20
+_SAMPLED_PER_CROWD = 5
+_TILES_WORTH_SAMPLING = 4
 
 # Bounds what is collected and broadcast. Less crowded signatures are joined whole, never dropped.
 _MAX_CROWDED = 100_000
@@ -59,9 +61,8 @@ class SimilarityJoin:
     ) -> None:
         if not 0 < threshold <= 1:
             raise ValueError(f"threshold must be above 0 and at most 1, not {threshold}")
-        self._texts, self._threshold = texts, threshold
+        self._texts, self._threshold, self._tile_side = texts, threshold, tile_side
         self._scheme = scheme = SignatureScheme.fit(texts, threshold, depth, max_slack)
-        self._sample_stride = max(1, tile_side // _SAMPLED_PER_TILE)
         cores = texts.sparkSession.sparkContext.defaultParallelism
         waves = math.ceil(scheme.size * scheme.budget / (cores * SIGNATURES_PER_TASK))
         self._tasks = max(1, min(cores * waves, scheme.size // _FEWEST_TEXTS_PER_TASK))
@@ -80,7 +81,9 @@ class SimilarityJoin:
         else:
             flagged = self._texts.select("id", "text", involving.eqNullSafe(True).alias("is_open"))
             sides = _keep_settled_apart(self._sides(flagged))
-        return self._meet(sides, self._crowded(sides))
+        # In a table only a few tiles wide, looking for crowds costs more than they can.
+        is_wide = self._scheme.size > _TILES_WORTH_SAMPLING * self._tile_side
+        return self._meet(sides, self._crowded(sides) if is_wide else None)
 
     def links(self) -> DataFrame:
         """Pairs of ids that connect exactly what `pairs` connects, but often far fewer.
@@ -115,27 +118,24 @@ class SimilarityJoin:
         Each has the number of stripes for its `shorter` and its `longer` side, and its `leader`:
         the commonest group among its texts or, where there are no groups, one of the texts.
         """
-        if self._scheme.size <= self._sample_stride * _SAMPLED_PER_TILE / 4:
+        stride = max(1, self._tile_side // _SAMPLED_PER_TILE)
+        if self._scheme.size <= stride * _SAMPLED_PER_CROWD:
             return None
-        sample = stack_named("side", sides._asdict()).where(
-            F.pmod(F.xxhash64("id"), F.lit(self._sample_stride)) == 0
-        )
+        sample = stack_named("side", sides._asdict()).where(F.xxhash64("id") % stride == 0)
         group = F.col("group" if "group" in sample.columns else "id").alias("group")
-        sampled = F.greatest(*map(F.sum, sides._fields))
+        meetings, larger = F.col("shorter") * F.col("longer"), F.greatest("shorter", "longer")
         crowded = (
             sample.groupBy("signature", group)
             .agg(*(F.count_if(F.col("side") == side).alias(side) for side in sides._fields))
             .groupBy("signature")
             .agg(
-                *((F.floor(F.sum(s) / _SAMPLED_PER_TILE) + 1).alias(s) for s in sides._fields),
+                *(F.sum(side).alias(side) for side in sides._fields),
                 F.max_by("group", F.struct(*sides._fields, "group")).alias("leader"),
-                (F.sum("shorter") * F.sum("longer")).alias("meetings"),
-                sampled.alias("sampled"),
             )
-            .where(f"meetings >= {(_SAMPLED_PER_TILE // 4) ** 2} OR sampled >= {_SAMPLED_PER_TILE}")
-            .orderBy(F.desc("meetings"), F.desc("sampled"), "signature")
+            .where((meetings >= _SAMPLED_PER_CROWD**2) | (larger >= _SAMPLED_PER_TILE))
+            .orderBy(meetings.desc(), larger.desc(), "signature")
             .limit(_MAX_CROWDED)
-            .drop("meetings", "sampled")
+            .withColumns({s: F.floor(F.col(s) / _SAMPLED_PER_TILE) + 1 for s in sides._fields})
         )
         rows = crowded.collect()
         if not rows:

@@ -13,6 +13,8 @@ from plumbledger.sources.releases import Release
 from plumbledger.sources.schemas import SCHEMAS
 from plumbledger.sources.workspace import scratch_block, scratch_path
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -21,6 +23,9 @@ class Feed:
     Files of a table arrive in `<inbox>/<table>/` as 'parquet' or headed 'csv'. Without an
     `interval` such as '5 minutes', the job takes what has arrived and ends. Either way, starting
     it again on the same `output` continues where it stopped.
+
+    `state_partitions` replaces the session's number of shuffle partitions, which suits large
+    tables rather than small state. Spark fixes it when the job first starts.
     """
 
     spark: SparkSession
@@ -29,6 +34,7 @@ class Feed:
     file_format: str = "parquet"
     files_per_batch: int = 1000
     interval: str | None = None
+    state_partitions: int | None = None
 
     def read(self, table: str) -> DataFrame:
         """The stream of one table's rows, under its declared schema."""
@@ -62,10 +68,16 @@ class Feed:
                     release.publish()
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        return (
+        writer = (
             stream.writeStream.foreachBatch(handle)
             .outputMode(mode)
             .option("checkpointLocation", f"{self.output}/_checkpoint")
             .trigger(**trigger)
-            .start()
         )
+        # A stream takes its own copy of the session's settings as it starts.
+        usual = self.spark.conf.get(_PARTITIONS)
+        self.spark.conf.set(_PARTITIONS, self.state_partitions or usual)
+        try:
+            return writer.start()
+        finally:
+            self.spark.conf.set(_PARTITIONS, usual)

@@ -3,6 +3,7 @@
 import random
 from datetime import date, datetime, timedelta
 from functools import partial
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -23,7 +24,8 @@ NOON = datetime(2024, 3, 1, 12)
 
 @pytest.fixture
 def feed(spark, tmp_path) -> Feed:
-    return Feed(spark, str(tmp_path / "inbox"), str(tmp_path / "output"), files_per_batch=1)
+    inbox, output = str(tmp_path / "inbox"), str(tmp_path / "output")
+    return Feed(spark, inbox, output, files_per_batch=1, state_partitions=2)
 
 
 @pytest.fixture
@@ -85,6 +87,8 @@ def test_a_late_entry_counts_towards_its_own_day(feed, arrive, crash_once):
         (NOON.date(), 2, 1, 0.5, 5),
         (later.date(), 1, 1, 1.0, 0),
     ]
+    assert len(list(Path(feed.output).glob("_checkpoint/state/0/[0-9]*"))) == 2
+    assert feed.spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
 def test_csv_files_can_arrive_too(spark, tmp_path):

@@ -8,7 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plumbledger.operators.dimensions import newest
-from plumbledger.operators.joins import guarded_join, measure_totals, require_preserved
+from plumbledger.operators.joins import (
+    guarded_join,
+    measure_totals,
+    require_preserved,
+    require_unique,
+)
 from plumbledger.operators.skew import lookup
 from plumbledger.plans.billing.vendor_master import REVISION_ORDER, VENDOR_ATTRIBUTES
 from plumbledger.plans.billing.views import CONTRACT_VIEW
@@ -23,6 +28,7 @@ def merge_contracts(release: Release, contracts: DataFrame, revisions: DataFrame
 
     Readers keep the earlier view unless the whole new one has the expected rows and total.
     """
+    require_unique(contracts, "contract_id")
     revised = _merge_revisions(release, revisions).select("vendor_id")
     vendors = release.read(VENDOR_STATE).select(
         "vendor_id", *(F.col(name)["value"].alias(name) for name in VENDOR_ATTRIBUTES)

@@ -19,7 +19,7 @@ from plumbledger.functions.numbers import total
 from plumbledger.operators.components import label_components
 from plumbledger.operators.entities import resolve_entities
 from plumbledger.operators.frames import side_by_side, stack, summary_table
-from plumbledger.operators.joins import measure_totals, require_preserved
+from plumbledger.operators.joins import measure_totals, require_preserved, require_unique
 from plumbledger.operators.ordinals import number_rows
 from plumbledger.operators.skew import lookup
 from plumbledger.operators.verdicts import safe_groups, standing_verdicts
@@ -27,6 +27,9 @@ from plumbledger.session import concurrently
 from plumbledger.sources.releases import Release
 from plumbledger.sources.workspace import materialize
 
+RECORDS = "master_records"
+ALIASES = "master_aliases"
+DECISIONS = "master_decisions"
 MEMBERSHIP = "master_membership"
 EVENTS = "master_events"
 FACTS = "master_facts"
@@ -53,16 +56,16 @@ def merge_delivery(
     """
     spark = release.spark
     aliases = aliases.dropna().distinct()
-    if facts is None:
-        facts = release.read(FACTS, like=summary_table(spark, [], _FACT_COLUMNS))
-        facts = facts.drop("master_id").limit(0)
+    no_facts = summary_table(spark, [], _FACT_COLUMNS)
+    facts = no_facts if facts is None else facts.to(no_facts.schema)
     concurrently(
         spark,
-        lambda: release.upsert("records", records, ["record_id"]),
-        lambda: release.upsert("aliases", aliases, aliases.columns),
-        lambda: release.upsert("decisions", decisions.distinct(), ["decision_id"]),
+        lambda: require_unique(records, "record_id"),
+        lambda: require_unique(facts, "entry_id"),
+        lambda: release.upsert(RECORDS, records, ["record_id"]),
+        lambda: release.upsert(ALIASES, aliases, aliases.columns),
+        lambda: release.upsert(DECISIONS, decisions.distinct(), ["decision_id"]),
     )
-    facts = facts.select("entry_id", "record_id", "amount")
     before = release.read(MEMBERSHIP, like=summary_table(spark, [], _MEMBERSHIP_COLUMNS))
     issued = release.report.get("masters_issued", 0)
     members, created = _assign_masters(_groups(release), before, issued)
@@ -74,9 +77,13 @@ def merge_delivery(
     )
     events = _events(moves, repointed, issued)
     release.append(EVENTS, events.select(F.lit(release.version + 1).alias("delivery"), "*"))
+    release.note(masters=_count_checked_masters(release), masters_issued=issued + created)
+    release.publish()
+
 
+def _count_checked_masters(release: Release) -> int:
     found = side_by_side(
-        release.read("records").agg(F.count("*").alias("records")),
+        release.read(RECORDS).agg(F.count("*").alias("records")),
         release.read(MEMBERSHIP).agg(
             F.count("master_id").alias("members"),
             F.count_distinct("master_id").alias("masters"),
@@ -90,13 +97,12 @@ def merge_delivery(
             "every master has its founder": found.founders == found.masters,
         },
     )
-    release.note(masters=found.masters, masters_issued=issued + created)
-    release.publish()
+    return found.masters
 
 
 def _groups(release: Release) -> DataFrame:
-    resolution = resolve_entities(release.read("records"), release.read("aliases"))
-    merges = safe_groups(standing_verdicts(release.read("decisions"), resolution.records))
+    resolution = resolve_entities(release.read(RECORDS), release.read(ALIASES))
+    merges = safe_groups(standing_verdicts(release.read(DECISIONS), resolution.records))
     records = resolution.records.select("record_id", "entity_id")
     return label_components(records, "entity_id", merges, "group").drop("entity_id")
 

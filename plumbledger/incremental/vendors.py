@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from plumbledger.errors import require
 from plumbledger.operators.entities import assign_clusters, key_records
 from plumbledger.operators.frames import stack
+from plumbledger.operators.joins import require_unique
 from plumbledger.operators.ordinals import number_rows
 from plumbledger.operators.skew import lookup
 from plumbledger.plans.vendors.resolution import VENDOR_RECORDS
@@ -23,6 +24,7 @@ def recluster(release: Release, delivery: DataFrame) -> DataFrame:
     `previous_cluster` is null for the unseen ones. A record's cluster depends only on the
     records that share its name key, so no other stored record is looked at.
     """
+    require_unique(delivery, "record_id")
     no_cluster = F.lit(None).cast("string")
     if VENDOR_RECORDS not in release:
         affected = materialize(key_records(delivery)).withColumn("previous_cluster", no_cluster)

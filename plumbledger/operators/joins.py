@@ -82,6 +82,8 @@ def attach(facts: DataFrame, dimension: DataFrame, key: str, flag: str = "unmatc
     A partner whose attributes are all null is still a partner. An attribute whose name the
     facts already use gets the suffix `_dimension`.
     """
+    if flag in facts.columns + dimension.columns:
+        raise ValueError(f"there is a column '{flag}' already; choose another flag")
     clashes = {n: f"{n}_dimension" for n in dimension.columns if n != key and n in facts.columns}
     marked = dimension.withColumnsRenamed(clashes).withColumn("_found", F.lit(True))
     joined = lookup(facts, marked, key, match_nulls=True)

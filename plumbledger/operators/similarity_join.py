@@ -29,6 +29,8 @@ _FEWEST_TEXTS_PER_TASK = 500
 # How many texts the sample holds of a full tile side, and of a side that counts as crowded.
 _SAMPLED_PER_TILE = 20
 _SAMPLED_PER_CROWD = 5
+
+# In a table only this many tiles wide, looking for crowds costs more than they can.
 _TILES_WORTH_SAMPLING = 4
 
 # Bounds what is collected and broadcast. Less crowded signatures are joined whole, never dropped.
@@ -81,7 +83,6 @@ class SimilarityJoin:
         else:
             flagged = self._texts.select("id", "text", involving.eqNullSafe(True).alias("is_open"))
             sides = _keep_settled_apart(self._sides(flagged))
-        # In a table only a few tiles wide, looking for crowds costs more than they can.
         is_wide = self._scheme.size > _TILES_WORTH_SAMPLING * self._tile_side
         return self._meet(sides, self._crowded(sides) if is_wide else None)
 
@@ -159,9 +160,7 @@ class SimilarityJoin:
         ]
         # Size estimates ignore how many signatures a text emits, so a broadcast must be ruled out.
         shorter, longer = (rows.repartition(self._tasks, "signature") for rows in sides)
-        met = longer.alias("l").join(
-            shorter.hint("merge").alias("s"), list(map(F.expr, conditions))
-        )
+        met = longer.alias("l").join(shorter.hint("merge").alias("s"), [*map(F.expr, conditions)])
         ordered = met.selectExpr("least(s.id, l.id) AS id_a", "greatest(s.id, l.id) AS id_b")
         return ordered.distinct()
 

@@ -65,20 +65,27 @@ def safe_groups(verdicts: DataFrame, verdicts_per_task: int = VERDICTS_PER_TASK)
     applied, pending = [], verdicts
     while True:
         disputes = materialize(within_groups(pending, accepted_groups(pending)), "disputes")
-        sizes = disputes.groupBy("merged_id").count()
-        large = sizes.where(F.col("count") > verdicts_per_task)
-        small = lookup(disputes, large, "merged_id", "left_anti")
-        applied.append(small.groupBy("merged_id").applyInArrow(_settle, "member long, host long"))
+        large = disputes.groupBy("merged_id").count().where(F.col("count") > verdicts_per_task)
         if large.isEmpty():
-            return connected_components(stack(applied))
+            break
+        applied.append(_settle_each(lookup(disputes, large, "merged_id", "left_anti")))
         pending = lookup(disputes, large, "merged_id", "left_semi").select(*_LINK_COLUMNS)
         merges = _merge_into_hosts(pending, seed=len(applied))
-        applied.append(merges.select("member", "host"))
+        applied.append(merges.selectExpr("member AS node", "host AS component"))
         pending = _contract(pending, merges)
+    settled = materialize(_settle_each(disputes), "settled")
+    return connected_components(stack([settled, *applied])) if applied else settled
+
+
+def _settle_each(disputes: DataFrame) -> DataFrame:
+    return disputes.groupBy("merged_id").applyInArrow(_settle, "node long, component long")
 
 
 def _settle(dispute: pa.Table) -> pa.Table:
-    """Apply a dispute's acceptances in id order, skipping each that has become unsafe."""
+    """Apply a dispute's acceptances in id order, skipping each that has become unsafe.
+
+    Returns every entity of the dispute with the smallest entity of its group.
+    """
     verdicts = sorted(zip(*(dispute[name].to_pylist() for name in _LINK_COLUMNS)))
     group_of, members, barred, numbered = {}, {}, defaultdict(set), {}
     for a, b, numbered_a, numbered_b, accepted in verdicts:
@@ -87,7 +94,6 @@ def _settle(dispute: pa.Table) -> pa.Table:
             if not accepted:
                 barred[entity].add(other)
 
-    merges = []
     for a, b, _, _, accepted in verdicts:
         small, large = sorted((group_of[a], group_of[b]), key=lambda group: len(members[group]))
         if not accepted or small == large or (numbered[small] and numbered[large]):
@@ -97,8 +103,8 @@ def _settle(dispute: pa.Table) -> pa.Table:
             members[large] |= members.pop(small)
             barred[large] |= barred.pop(small)
             numbered[large] |= numbered[small]
-            merges.append({"member": a, "host": b})
-    return pa.Table.from_pylist(merges, pa.schema({"member": pa.int64(), "host": pa.int64()}))
+    smallest = {group: min(entities) for group, entities in members.items()}
+    return pa.table({"node": list(group_of), "component": [smallest[g] for g in group_of.values()]})
 
 
 def _merge_into_hosts(verdicts: DataFrame, seed: int) -> DataFrame:

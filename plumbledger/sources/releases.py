@@ -73,7 +73,7 @@ class Release:
         if name not in self._tables:
             if like is None:
                 raise FileNotFoundError(f"{self.location} has no table '{name}'")
-            return like.limit(0)
+            return like.where(F.lit(False))
         table = self._tables[name]
         schema = StructType.fromJson(table.schema)
         if table.file_format == "csv":
@@ -102,7 +102,7 @@ class Release:
     def upsert(
         self, name: str, rows: DataFrame, key: list[str], delete: DataFrame | None = None
     ) -> DataFrame:
-        """Remove the keys in `delete`, then insert or replace `rows` by their non-null `key`.
+        """Remove the keys in `delete`, then insert or replace `rows` by their unique `key`.
 
         Only the changes are written, so the cost follows the delivery rather than the table.
         Returns just `rows` as read back.
@@ -182,7 +182,7 @@ class Release:
         rows = self._scan(schema, *table.folders, *table.change_sets)
         changes = self._scan(schema, *table.change_sets).select(*table.key, "_order")
         is_later = changes["_order"] > F.coalesce(rows["_order"], F.lit(0))
-        supersedes = [*(changes[name] == rows[name] for name in table.key), is_later]
+        supersedes = [*(changes[name].eqNullSafe(rows[name]) for name in table.key), is_later]
         standing = rows.join(changes, supersedes, "left_anti")
         return standing.where("_kept IS NOT FALSE").drop("_kept", "_order")
 

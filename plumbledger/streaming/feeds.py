@@ -8,7 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from plumbledger.errors import CheckFailed
 from plumbledger.sources.csv_files import READ_OPTIONS
+from plumbledger.sources.filesystem import exists
 from plumbledger.sources.releases import Release
 from plumbledger.sources.schemas import SCHEMAS
 from plumbledger.sources.workspace import scratch_block, scratch_path
@@ -22,7 +24,7 @@ class Feed:
 
     Files of a table arrive in `<inbox>/<table>/` as 'parquet' or headed 'csv'. Without an
     `interval` such as '5 minutes', the job takes what has arrived and ends. Either way, starting
-    it again on the same `output` continues where it stopped.
+    it again on the same `output` continues where it stopped, so each job needs its own.
 
     `state_partitions` replaces the session's number of shuffle partitions, which suits large
     tables rather than small state. Spark fixes it when the job first starts.
@@ -56,6 +58,9 @@ class Feed:
         stop is recognised and not applied again. Each batch is written down first: that
         computes it once, however many outputs it feeds, and commits its state even on a replay.
         """
+        checkpoint = f"{self.output}/_checkpoint"
+        if "last_batch" in self.published().report and not exists(self.spark, checkpoint):
+            raise CheckFailed(f"{checkpoint} is gone, so new files cannot be told from old ones")
 
         def handle(batch: DataFrame, batch_id: int) -> None:
             with scratch_block(self.spark):
@@ -71,7 +76,7 @@ class Feed:
         writer = (
             stream.writeStream.foreachBatch(handle)
             .outputMode(mode)
-            .option("checkpointLocation", f"{self.output}/_checkpoint")
+            .option("checkpointLocation", checkpoint)
             .trigger(**trigger)
         )
         # A stream takes its own copy of the session's settings as it starts.

@@ -59,6 +59,12 @@ def test_lost_rows_are_reported_with_both_figures(spark, facts):
         )
 
 
+def test_an_earlier_flag_is_not_overwritten(spark, facts):
+    joined = guarded_join(facts, vendors(spark), "vendor", "amount").rows
+    with pytest.raises(ValueError, match="unmatched"):
+        guarded_join(joined, vendors(spark), "vendor", "amount")
+
+
 def test_tolerance_for_floating_point_measures(spark, facts):
     def nudged(rows):
         return rows.withColumn("amount", F.col("amount") + 0.001)

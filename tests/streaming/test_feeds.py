@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from plumbledger.errors import JoinIntegrityError
+from plumbledger.errors import CheckFailed, JoinIntegrityError
 from plumbledger.plans.billing.sql import VENDOR_CURRENT_DIMENSION
 from plumbledger.plans.costs.sql import COST_ENTRIES_CLEAN, COST_QUARANTINE
 from plumbledger.sources.releases import Release
@@ -91,6 +91,15 @@ def test_a_late_entry_counts_towards_its_own_day(feed, arrive, crash_once):
     assert feed.spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
+def test_a_feed_without_its_checkpoint_refuses_to_start(feed, arrive):
+    arrive("cost_entries", [])
+    release = feed.published()
+    release.note(last_batch=4)
+    release.publish()
+    with pytest.raises(CheckFailed, match="_checkpoint is gone"):
+        costs.clean_costs(feed)
+
+
 def test_csv_files_can_arrive_too(spark, tmp_path):
     (tmp_path / "cost_entries").mkdir()
     (tmp_path / "cost_entries" / "1.csv").write_text(

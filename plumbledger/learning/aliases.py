@@ -62,9 +62,11 @@ def suggest_aliases(keyed: DataFrame, links: DataFrame) -> DataFrame:
     """
     both_ways = links.union(links.select("b", "a"))
     examples = both_ways.where(_is_latin("a") & has_hangul("b")).toDF("latin", "hangul")
-    keys = keyed.groupBy("norm_key").agg(F.count("*").alias("records"))
+    keys = keyed.groupBy("norm_key").agg(
+        F.min("record_id").alias("key_id"), F.count("*").alias("records")
+    )
     unlinked = keys.join(both_ways.selectExpr("a AS norm_key").distinct(), "norm_key", "left_anti")
-    wanted = unlinked.where(_is_latin("norm_key")).selectExpr("norm_key AS latin_key")
+    wanted = unlinked.where(_is_latin("norm_key")).selectExpr("norm_key AS latin_key", "key_id")
     spellings, endings, latin = concurrently(
         keyed.sparkSession,
         lambda: learn_spellings(examples),
@@ -72,27 +74,20 @@ def suggest_aliases(keyed: DataFrame, links: DataFrame) -> DataFrame:
         lambda: materialize(wanted, "latin_keys"),
     )
 
-    cued = keys.where(has_hangul("norm_key")).withColumn("cue", _cues("norm_key"))
-    hangul = (
-        lookup(cued, endings, "cue")
-        .groupBy("norm_key", "records")
-        .agg(F.max(F.struct("confidence", "ending"))["ending"].alias("ending"))
-    )
-    favourite = F.max_by("norm_key", F.struct("records", -F.length("norm_key"), "norm_key"))
-    nominees = (
-        _stretches(hangul, spell_out("norm_key", spellings), F.col("ending"))
-        .groupBy("stretch")
-        .agg(favourite.alias("suggested_key"), (1 / F.count("*")).alias("vote"))
+    hangul = keys.where(has_hangul("norm_key"))
+    asked = latin.select(
+        "key_id", _stretches(F.col("latin_key"), F.right("latin_key", F.lit(_ENDING_LENGTH)))
     )
-    asked = _stretches(latin, F.col("latin_key"), F.right("latin_key", F.lit(_ENDING_LENGTH)))
     winners = (
-        lookup(asked, materialize(nominees, "nominees"), "stretch", "inner")
-        .groupBy("latin_key", "suggested_key")
-        .agg(F.sum(F.col("vote").cast("decimal(8,6)")).alias("votes"))
-        .groupBy("latin_key")
-        .agg(F.max(F.struct("votes", "suggested_key"))["suggested_key"].alias("suggested_key"))
+        lookup(asked, _nominees(hangul, spellings, endings), "stretch", "inner")
+        .groupBy("key_id", "nominee")
+        .agg(F.sum("vote").alias("votes"))
+        .groupBy("key_id")
+        .agg(F.max(F.struct("votes", "nominee"))["nominee"].alias("nominee"))
     )
-    return latin.join(winners, "latin_key", "left")
+    names = hangul.selectExpr("key_id AS nominee", "norm_key AS suggested_key")
+    suggested = latin.join(lookup(winners, names, "nominee"), "key_id", "left")
+    return suggested.select("latin_key", "suggested_key")
 
 
 def learn_spellings(examples: DataFrame) -> list[list[str]]:
@@ -176,17 +171,34 @@ def _cues(key: str) -> Column:
     return F.explode(F.array(F.concat(first, F.lit("-")), F.concat(F.lit("-"), last)))
 
 
-def _stretches(rows: DataFrame, text: Column, ending: Column) -> DataFrame:
-    """A row for each `stretch` of the text, once by itself and once tied to the ending."""
-    return (
-        with_column_once(rows, "_text", F.concat(F.lit("^"), text))
-        .withColumn("_length", F.explode(F.lit(list(_STRETCH_LENGTHS))))
-        .withColumn("_start", F.expr("explode(sequence(1, greatest(len(_text) - _length + 1, 1)))"))
-        .withColumn("_ending", F.explode(F.array_compact(F.array(F.lit(""), ending))))
-        .select(
-            *rows.columns, F.expr("xxhash64(substr(_text, _start, _length), _ending) AS stretch")
+def _nominees(hangul: DataFrame, spellings: list[list[str]], endings: DataFrame) -> DataFrame:
+    """Per `stretch` of the spelled-out Hangul keys, the id of its `nominee` and its `vote`."""
+    expected = (
+        lookup(hangul.withColumn("cue", _cues("norm_key")), endings, "cue")
+        .groupBy(*hangul.columns)
+        .agg(F.max(F.struct("confidence", "ending"))["ending"].alias("ending"))
+    )
+    preference = F.struct("records", -F.length("norm_key"), "key_id")
+    nominees = (
+        with_column_once(expected, "preference", preference)
+        .select("preference", _stretches(spell_out("norm_key", spellings), F.col("ending")))
+        .groupBy("stretch")
+        .agg(
+            F.max("preference")["key_id"].alias("nominee"),
+            (1 / F.count("*")).cast("decimal(8,6)").alias("vote"),
         )
     )
+    return materialize(nominees, "nominees")
+
+
+def _stretches(text: Column, ending: Column) -> Column:
+    """A row for each `stretch` of the text, once by itself and once tied to the ending."""
+    marked = F.concat(F.lit("^"), text)
+    patterns = (F.lit(f"(?=(.{{{length}}}|^.+))") for length in _STRETCH_LENGTHS)
+    pieces = F.concat(*(F.regexp_extract_all(marked, pattern) for pattern in patterns))
+    ties = F.array_compact(F.array(F.lit(""), ending))
+    tied = F.transform(ties, lambda tie: F.transform(pieces, lambda piece: F.xxhash64(piece, tie)))
+    return F.explode(F.array_distinct(F.flatten(tied))).alias("stretch")
 
 
 def _judged(suggestions: DataFrame, labelled: DataFrame) -> DataFrame:

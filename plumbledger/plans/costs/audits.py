@@ -64,6 +64,7 @@ def currency_mix_by_contract(spark: SparkSession, source: str) -> DataFrame:
     )
     currency = F.col("currency")
     named = F.when(currency == "several", 2).when(currency.isin(*CURRENCY_MARKS), 1).otherwise(0)
+    # A contract has at most one row for each kind of mark by now.
     return totals.withColumn("mixed", F.sum(named).over(Window.partitionBy("contract_id")) > 1)
 
 

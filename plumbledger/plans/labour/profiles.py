@@ -137,7 +137,8 @@ def labour_reporting_gaps(spark: SparkSession, source: str) -> DataFrame:
         .agg((F.count(nan_to_null("manhours")) > 0).alias("heard"))
     )
     working = with_working_day(fill_calendar(days, *SITE_DAY), holidays).where("working_day")
-    # The days of one silent run have the same number of reported days behind them.
+    # The days of one silent run have the same number of reported days behind them. With one row
+    # a day, the calendar bounds a site's window.
     site, heard = Window.partitionBy("site_id"), F.count_if("heard")
     run = heard.over(site.orderBy("work_date"))
     return (

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -58,22 +58,18 @@ def _land(
     release: Release, name: str, rows: DataFrame, key: str, exported_rows: int | None
 ) -> DataFrame:
     """Merge the rows in by `key`, so that files that were landed before add nothing."""
-    delivered = release.upsert(name, rows, [key])
-    landed = release.read(name)
-    figures = side_by_side(
-        delivered.agg(F.count(key).alias("identified")),
-        count_ids(delivered, key),
-        landed.join(delivered, key, "left_semi").agg(F.count("*").alias("landed")),
-    ).first()
-    expected = figures.rows if exported_rows is None else exported_rows
+    in_files = Observation()
+    landed = release.upsert(name, rows.observe(in_files, F.count("*").alias("rows")), [key])
+    figures = side_by_side(count_ids(landed, key), landed.agg(F.count(key).alias("keyed"))).first()
+    expected = in_files.get["rows"] if exported_rows is None else exported_rows
     require(
         f"landing of {name}",
         {
-            f"{key} present": figures.identified == figures.rows,
+            f"{key} present": figures.keyed == figures.rows,
             f"{key} unique": figures.surplus == 0,
-            "landed rows equal exported rows": figures.landed == expected,
+            "landed rows equal exported rows": figures.rows == expected,
         },
     )
-    release.note(landed_rows=figures.landed)
+    release.note(landed_rows=figures.rows)
     release.publish()
-    return landed
+    return release.read(name)

@@ -7,11 +7,15 @@ from pyspark.sql import functions as F
 
 from plumbledger.sources import filesystem
 from plumbledger.sources.csv_files import read_csv_by_header
+from plumbledger.sources.releases import Release
 from plumbledger.sources.schemas import LOAD_ORDER_COLUMN, OPTIONAL_COLUMNS, SCHEMAS
 
 
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
-    """Read `<source>/<name>.parquet` or else `<source>/<name>.csv`, each a file or a folder."""
+    """Read `<source>/<name>.parquet` or else `<source>/<name>.csv`, each a file or a folder.
+
+    Failing both, `source` may be a location at which the export was landed.
+    """
     stem = f"{source}/{name}"
     if filesystem.exists(spark, f"{stem}.parquet"):
         return spark.read.schema(SCHEMAS[name]).parquet(f"{stem}.parquet")
@@ -19,6 +23,9 @@ def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
         defaults = dict.fromkeys(OPTIONAL_COLUMNS, F.lit(None))
         defaults[LOAD_ORDER_COLUMN] = F.monotonically_increasing_id()
         return read_csv_by_header(spark, f"{stem}.csv", SCHEMAS[name], defaults)
+    landed = Release(spark, source)
+    if name in landed:
+        return landed.read(name).select(*SCHEMAS[name].names)
     raise FileNotFoundError(f"neither {stem}.parquet nor {stem}.csv exists")
 
 

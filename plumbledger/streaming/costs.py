@@ -27,7 +27,8 @@ ANSWER_WITHIN_SECONDS = 30 * 24 * 60 * 60
 
 def clean_costs(feed: Feed) -> StreamingQuery:
     """Append each arriving entry to the clean table or the quarantine, checking every batch."""
-    return feed.start(feed.read("cost_entries"), partial(stage_costs, append=True))
+    route = partial(stage_costs, append=True)
+    return feed.start(feed.read("cost_entries"), route, store_batch=False)
 
 
 def monitor_daily_quality(feed: Feed) -> StreamingQuery:

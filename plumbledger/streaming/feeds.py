@@ -50,13 +50,19 @@ class Feed:
         return Release(self.spark, self.output)
 
     def start(
-        self, stream: DataFrame, apply: Callable[[Release, DataFrame], None], mode: str = "append"
+        self,
+        stream: DataFrame,
+        apply: Callable[[Release, DataFrame], None],
+        mode: str = "append",
+        *,
+        store_batch: bool = True,
     ) -> StreamingQuery:
         """Run `apply` on every batch of `stream`, and publish what it wrote in one step.
 
         The manifest names the batch that it includes, so a batch that Spark replays after a
-        stop is recognised and not applied again. Each batch is written down first: that
-        computes it once, however many outputs it feeds, and commits its state even on a replay.
+        stop is recognised and not applied again. Storing a batch first computes it once, however
+        many outputs it feeds, and commits its state even on a replay. Only a stream that is
+        nothing but a scan of the arriving files can do without.
         """
         checkpoint = f"{self.output}/_checkpoint"
         if "last_batch" in self.published().report and not exists(self.spark, checkpoint):
@@ -64,11 +70,13 @@ class Feed:
 
         def handle(batch: DataFrame, batch_id: int) -> None:
             with scratch_block(self.spark):
-                path = scratch_path(self.spark, "batch")
-                batch.write.parquet(path)
+                if store_batch:
+                    path = scratch_path(self.spark, "batch")
+                    batch.write.parquet(path)
+                    batch = self.spark.read.schema(batch.schema).parquet(path)
                 release = self.published()
                 if batch_id > release.report.get("last_batch", -1):
-                    apply(release, self.spark.read.schema(batch.schema).parquet(path))
+                    apply(release, batch)
                     release.note(last_batch=batch_id)
                     release.publish()
 

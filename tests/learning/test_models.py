@@ -1,6 +1,7 @@
 """Each model is judged on cases that it was not trained on, and cannot see their answers."""
 
 import math
+import random
 from statistics import mean
 
 import pytest
@@ -105,6 +106,18 @@ def test_every_latin_key_without_an_alias_is_listed_and_judged(spark, source, tm
     assert_same_rows(written.collect(), [row[:2] for row in rows])
 
 
+def test_very_long_names_are_matched_whole(spark, tmp_path):
+    # A made-up name behind a pasted note of random letters.
+    note = "".join(random.Random(1).choices("xyzw", k=100_000))
+    source = write_exports(
+        tmp_path,
+        vendor_registry=[(1, f"{note} Nada Gana"), (2, "나다가나"), (3, "다가다가")],
+        vendor_aliases=[("Gana", "가나"), ("Gada", "가다"), ("Naga", "나가"), ("Nada", "나다")]
+        + [("Daga", "다가"), ("Dana", "다나"), ("Go", "고"), ("No", "노"), ("Do", "도")],
+    )
+    assert learned_alias_suggestions(spark, source).first().suggested_key == "나다가나"
+
+
 def test_most_suggested_aliases_are_right(spark, large):
     judged = learned_alias_suggestions(spark, large).where("judged").collect()
     assert len(judged) >= 100 and mean(row.correct for row in judged) >= 0.5

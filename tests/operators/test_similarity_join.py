@@ -1,3 +1,5 @@
+"""All texts and company names here are made up."""
+
 import random
 
 import pytest

@@ -53,6 +53,7 @@ def test_cost_text_lands_untouched_and_only_once(spark, tmp_path):
     for _ in range(2):
         landed = land_cost_export(spark, files, output, exported_rows=len(rows))
         assert_same_rows(landed.collect(), [(*row, date(2024, 3, 1)) for row in rows])
+    assert_same_rows(read_table(spark, output, "cost_entries").collect(), rows)
 
 
 def test_later_files_add_to_the_landed_reports(spark, tmp_path):

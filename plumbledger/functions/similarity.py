@@ -34,11 +34,18 @@ def similarity(a: Column | str, b: Column | str, at_least: float = 0.0) -> Colum
 
 
 def ratio(a: str, b: str, at_least: float = 0.0) -> float | None:
-    """The similarity of two texts, or None if it is below `at_least`."""
+    """The similarity of two texts, or None if it is below `at_least`.
+
+    Two upper bounds, the cheaper first, spare most dissimilar texts the matching itself.
+    """
     if a == b:
         return 1.0
-    if at_least and 2 * _common_subsequence(a, b) / (len(a) + len(b)) < at_least:
-        return None
+    if at_least:
+        length = len(a) + len(b)
+        if (length - len(set(a) ^ set(b))) / length < at_least:
+            return None
+        if 2 * _common_subsequence(a, b) / length < at_least:
+            return None
     value = SequenceMatcher(None, a, b).ratio()
     return value if value >= at_least else None
 

@@ -75,9 +75,13 @@ def merge_delivery(
         lambda: _merge_facts(release, facts, members, moves),
         lambda: release.upsert(MEMBERSHIP, moves.select(*before.columns), ["record_id"]),
     )
-    events = _events(moves, repointed, issued)
-    release.append(EVENTS, events.select(F.lit(release.version + 1).alias("delivery"), "*"))
-    release.note(masters=_count_checked_masters(release), masters_issued=issued + created)
+    delivery = F.lit(release.version + 1).alias("delivery")
+    _, masters = concurrently(
+        spark,
+        lambda: release.append(EVENTS, _events(moves, repointed, issued).select(delivery, "*")),
+        lambda: _count_checked_masters(release),
+    )
+    release.note(masters=masters, masters_issued=issued + created)
     release.publish()
 
 

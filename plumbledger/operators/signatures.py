@@ -5,6 +5,9 @@ text only a few unmatched characters: its *slack*. The `depth` rarest characters
 subsequence therefore lie among the `depth + slack` rarest of either text, and stand in the same
 order in both. Each text emits those short subsequences as its *signatures*.
 
+With depth 2 and slack 1, say, the three rarest characters of 'jazzy' are 'jzz', which give the
+signatures 'jz' and 'zz'. Whichever one character a partner lacks, it still emits one of them.
+
 Because signatures keep the order of their characters, they are selective even for an alphabet of
 26 letters. They get deeper as the table grows, and end early once their characters are so rare
 that few other texts can share them.

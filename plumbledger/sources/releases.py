@@ -32,6 +32,9 @@ log = logging.getLogger(__name__)
 # A table is rewritten once it has this many change sets and they outweigh the rest of it.
 CHANGE_SETS_BEFORE_REWRITE = 8
 
+# Beyond this many folders the smaller half become one, so that years of batches stay readable.
+MAX_FOLDERS = 32
+
 
 @dataclass(frozen=True)
 class _Table:
@@ -41,6 +44,7 @@ class _Table:
     key: list[str] = field(default_factory=list)
     change_sets: list[str] = field(default_factory=list)
     change_bytes: int = 0
+    upserts: int = 0
 
 
 class Release:
@@ -96,7 +100,8 @@ class Release:
         if table.change_sets or table.file_format != "parquet":
             raise ValueError(f"{name} is not an append-only Parquet table")
         folder = self._store(name, rows)
-        self._tables[name] = replace(table, folders=[*table.folders, folder])
+        folders = self._consolidated(name, rows.schema, [*table.folders, folder])
+        self._tables[name] = replace(table, folders=folders)
         return self._scan(rows.schema, folder)
 
     def upsert(
@@ -109,19 +114,21 @@ class Release:
         """
         if name not in self._tables:
             return self.write(name, rows)
+        table = self._tables[name]
         changes = rows.withColumn("_kept", F.lit(True))
         if delete is not None:
             removals = delete.select(*key, F.lit(False).alias("_kept"))
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        table = self._tables[name]
-        folder = self._store(name, changes.withColumn("_order", F.lit(len(table.change_sets) + 1)))
+        ordered = changes.withColumn("_order", F.lit(table.upserts + 1))
+        folder = self._store(name, ordered)
         self._tables[name] = table = replace(
             table,
             key=key,
-            change_sets=[*table.change_sets, folder],
+            change_sets=self._consolidated(name, ordered.schema, [*table.change_sets, folder]),
             change_bytes=table.change_bytes + self._size(folder),
+            upserts=table.upserts + 1,
         )
-        is_due = len(table.change_sets) >= CHANGE_SETS_BEFORE_REWRITE
+        is_due = table.upserts >= CHANGE_SETS_BEFORE_REWRITE
         if is_due and table.change_bytes > sum(map(self._size, table.folders)):
             self.write(name, self.read(name))
         return self._scan(changes.schema, folder).where("_kept").drop("_kept")
@@ -170,6 +177,12 @@ class Release:
             raise ValueError(f"unknown file format {file_format!r}")
         return folder
 
+    def _consolidated(self, name: str, schema: StructType, folders: list[str]) -> list[str]:
+        if len(folders) <= MAX_FOLDERS:
+            return folders
+        by_size, half = sorted(folders, key=self._size), len(folders) // 2
+        return [*by_size[half:], self._store(name, self._scan(schema, *by_size[:half]))]
+
     def _scan(self, schema: StructType, *folders: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*(f"{self.location}/{f}" for f in folders))
 

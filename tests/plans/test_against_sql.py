@@ -1,5 +1,7 @@
 """Every batch job whose result SQL can state, on sample, awkward and empty exports."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from plumbledger.catalog import BATCH_JOBS
@@ -19,9 +21,26 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
+def comparisons(request, spark):
+    """The selected jobs' comparisons on one source, run side by side because each mostly waits."""
+    source = request.getfixturevalue(request.param)
+    session = spark.newSession()
+    if request.param == "awkward":
+        session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+    def compare(name: str) -> None:
+        assert_matches_sql(BATCH_JOBS[name](session, source), STATEMENTS[name], source)
+
+    users = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    selected = sorted({item.callspec.params["name"] for item in users})
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(compare, name) for name in selected}
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_job_matches_its_sql(spark, source, name):
-    assert_matches_sql(BATCH_JOBS[name](spark, source), STATEMENTS[name], source)
+def test_job_matches_its_sql(comparisons, name):
+    comparisons[name].result()
 
 
 @pytest.mark.parametrize(

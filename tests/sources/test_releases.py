@@ -4,6 +4,7 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
 from plumbledger.operators.frames import summary_table
 from plumbledger.session import concurrently
@@ -11,6 +12,10 @@ from plumbledger.sources.releases import CHANGE_SETS_BEFORE_REWRITE, Release
 from plumbledger.sources.workspace import materialize, scratch_block, shared_folder
 
 
+def folders_of(table) -> set[Path]:
+    return {Path(file).parent for file in table.inputFiles()}
+
+
 def test_readers_see_all_tables_or_none(spark, tmp_path):
     release = Release(spark, tmp_path)
     release.write("a", spark.range(2))
@@ -64,8 +69,20 @@ def test_upserts_and_deletes_behave_like_a_dictionary(spark, tmp_path):
         stored = release.upsert("a", rows, ["key"], summary_table(spark, zip(deleted), "key int"))
         assert dict(stored.collect()) == written
         assert sorted(map(tuple, release.read("a").collect())) == sorted(expected.items())
-    folders = {Path(file).parent for file in release.read("a").inputFiles()}
-    assert len(folders) < CHANGE_SETS_BEFORE_REWRITE
+    assert len(folders_of(release.read("a"))) < CHANGE_SETS_BEFORE_REWRITE
+
+
+def test_many_small_deliveries_do_not_pile_up_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("plumbledger.sources.releases.MAX_FOLDERS", 3)
+    release = Release(spark, tmp_path)
+    for step in range(7):
+        release.append("grown", spark.range(step, step + 1))
+        release.upsert("changed", spark.range(step, 7).withColumn("step", F.lit(step)), ["id"])
+
+    grown, changed = release.read("grown"), release.read("changed")
+    assert sorted(grown.collect()) == [(n,) for n in range(7)]
+    assert sorted(changed.collect()) == [(n, n) for n in range(7)]
+    assert [len(folders_of(table)) for table in (grown, changed)] == [3, 4]
 
 
 def test_intermediate_tables_lie_in_the_checkpoint_folder_until_their_block_ends(spark):

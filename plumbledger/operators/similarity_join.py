@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from plumbledger.functions.similarity import similarity
 from plumbledger.operators.components import connected_components, label_components
-from plumbledger.operators.frames import stack_named, summary_table
+from plumbledger.operators.frames import stack, stack_named, summary_table
 from plumbledger.operators.signatures import BITMAPS, MARGIN, SignatureScheme
+from plumbledger.operators.skew import is_broadcastable
 from plumbledger.sources.workspace import materialize
 
 # A signature that more texts share is split, so that a tile compares about this many squared.
@@ -78,12 +79,13 @@ class SimilarityJoin:
 
     def candidates(self, involving: Column | None = None) -> DataFrame:
         """(`id_a`, `id_b`) for the pairs that have to be scored: a small superset of `pairs`."""
+        is_wide = self._scheme.size > _TILES_WORTH_SAMPLING * self._tile_side
         if involving is None:
             sides = self._sides(self._texts.select("id", "text"))
         else:
             flagged = self._texts.select("id", "text", involving.eqNullSafe(True).alias("is_open"))
-            sides = _keep_settled_apart(self._sides(flagged))
-        is_wide = self._scheme.size > _TILES_WORTH_SAMPLING * self._tile_side
+            sides = self._sides(flagged)
+            sides = _keep_settled_apart(_shared_with_open(sides) if is_wide else sides)
         return self._meet(sides, self._crowded(sides) if is_wide else None)
 
     def links(self) -> DataFrame:
@@ -192,6 +194,14 @@ def _tile(sides: _Sides, crowded: DataFrame) -> _Sides:
     )
 
 
+def _shared_with_open(sides: _Sides) -> _Sides:
+    """If the open texts have few signatures, drop all other signatures before the shuffle."""
+    wanted = materialize(stack(sides).where("is_open").select("signature").distinct(), "wanted")
+    if not is_broadcastable(wanted):
+        return sides
+    return _Sides(*(rows.join(wanted, "signature", "left_semi") for rows in sides))
+
+
 def _keep_settled_apart(sides: _Sides) -> _Sides:
     """Re-key the signatures so that two texts do not meet where `is_open` is false for both.
 

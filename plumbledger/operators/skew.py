@@ -40,7 +40,7 @@ def lookup(
     That pass reads `keys_from` if given: a frame with much the same keys that costs less.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if not _is_broadcastable(table):
+    if not is_broadcastable(table):
         rows, table = _salt_hot_keys(rows, table, keys, keys_from or rows)
         keys.append("_salt")
     theirs = {key: f"_table_{key}" for key in keys}
@@ -51,7 +51,8 @@ def lookup(
     return rows.join(table.withColumnsRenamed(theirs), equal, how).drop("_salt", *theirs.values())
 
 
-def _is_broadcastable(table: DataFrame) -> bool:
+def is_broadcastable(table: DataFrame) -> bool:
+    """Whether the table's estimated size is within the session's broadcast threshold."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 

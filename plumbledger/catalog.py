@@ -48,6 +48,7 @@ BATCH_JOBS = {
         refresh.full_refresh,
         shortcuts.rejected_shortcut_guards,
         labour_cleaning.labour_clean,
+        labour_cleaning.labour_clean_with_stops,
         labour_cleaning.labour_complete_calendar,
         labour_cleaning.labour_rolling_median_fill,
         labour_profiles.labour_missing_profile,

@@ -25,6 +25,7 @@ from plumbledger.operators.imputation import (
 )
 from plumbledger.operators.medians import group_medians
 from plumbledger.operators.skew import lookup
+from plumbledger.plans.labour.profiles import labour_reporting_gaps
 from plumbledger.session import concurrently
 from plumbledger.sources.releases import Release
 from plumbledger.sources.tables import read_tables
@@ -37,6 +38,11 @@ LABOUR = "labour"
 # A rolling estimate looks this many calendar days back and ahead.
 ROLLING_DAYS = 14
 
+SITE_STOPPED = "site_stopped"
+
+# A site that ends with this many silent working days, a full week, is taken to have stopped.
+STOPPED_AFTER_SILENT_DAYS = 6
+
 
 def stage_labour(release: Release, reports: DataFrame, holidays: DataFrame) -> None:
     """Write the filled reports, and check that none was lost or left without manhours."""
@@ -79,6 +85,34 @@ def labour_clean(
     return release.read(LABOUR)
 
 
+def labour_clean_with_stops(spark: SparkSession, source: str) -> DataFrame:
+    """The filled reports with a third cause: blanks after a site stopped for good become zeros.
+
+    The median would credit such a site with hours that nobody worked. A stop is inferred from
+    silence rather than known, so these zeros stay flagged as estimates.
+    """
+    reports, holidays = read_tables(spark, source, "daily_progress", "holidays")
+    stops = (
+        labour_reporting_gaps(spark, source)
+        .where(F.col("still_open") & (F.col("silent_days") >= STOPPED_AFTER_SILENT_DAYS))
+        .select("site_id", F.col("first_day").alias("stopped_on"))
+    )
+    stops, filled = concurrently(
+        spark,
+        lambda: materialize(stops, "site_stops"),
+        lambda: clean_reports(reports.drop("received_at"), holidays),
+    )
+    has_stopped = reason_is(NOT_SUBMITTED) & (F.col("work_date") >= F.col("stopped_on"))
+    instead = {**dict.fromkeys(MEASURES, 0.0), "missing_reason": SITE_STOPPED}
+    return (
+        lookup(filled, stops, "site_id", keys_from=reports)
+        .withColumns(
+            {n: F.when(has_stopped, new).otherwise(F.col(n)) for n, new in instead.items()}
+        )
+        .drop("stopped_on")
+    )
+
+
 def labour_complete_calendar(spark: SparkSession, source: str) -> DataFrame:
     """One filled row per site and day: refiled reports superseded, days without a row added."""
     reports, holidays = read_tables(spark, source, "daily_progress", "holidays")

@@ -133,6 +133,14 @@ SELECT site_id, min(work_date) AS first_day, max(work_date) AS last_day, count(*
        min(from_end) = 1 AS still_open
 FROM silent GROUP BY site_id, run HAVING count(*) >= 3"""
 
+LABOUR_CLEAN_WITH_STOPS = f"""
+WITH gaps AS ({LABOUR_REPORTING_GAPS}), clean AS ({LABOUR_CLEAN})
+SELECT clean.* REPLACE (
+    if(still_open, 0, crew_size) AS crew_size, if(still_open, 0, manhours) AS manhours,
+    if(still_open, 'site_stopped', missing_reason) AS missing_reason)
+FROM clean LEFT JOIN gaps ON gaps.site_id = clean.site_id AND still_open AND silent_days >= 6
+     AND is_estimated AND work_date BETWEEN first_day AND last_day"""
+
 LABOUR_STRATEGY_TOTALS = f"""
 WITH {FILLED}, {_AUDITED},
 strategies (strategy) AS (VALUES ('drop'), ('fill_zero'), ('fill_mean'), ('by_cause')),

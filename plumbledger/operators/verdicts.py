@@ -108,7 +108,7 @@ def _settle(dispute: pa.Table) -> pa.Table:
 
 
 def _merge_into_hosts(verdicts: DataFrame, seed: int) -> DataFrame:
-    """A set of (`member`, `host`, `numbered`) merges that are safe even when all are applied.
+    """Merges of a `member` into a `host`, `numbered` if either is, that are safe all together.
 
     A hash makes half of the entities hosts. Every other entity asks to join one host that it may
     merge with, and gives way to a lower-ranked applicant to that host with which it conflicts.
@@ -119,11 +119,11 @@ def _merge_into_hosts(verdicts: DataFrame, seed: int) -> DataFrame:
     rank, host_rank = (F.xxhash64(end, F.lit(seed)) for end in ("member", "host"))
     applicants = materialize(
         directed.where((rank < 0) & (host_rank >= 0) & F.expr("NOT (numbered AND host_numbered)"))
-        .groupBy("member", "host", "numbered")
+        .groupBy("member", "host", "numbered", "host_numbered")
         .agg(F.bool_and("accepted").alias("accepted"))
         .where("accepted")
         .groupBy("member", "numbered")
-        .agg(F.min("host").alias("host"))
+        .agg(F.min("host").alias("host"), F.min_by("host_numbered", "host").alias("host_numbered"))
         .withColumn("rank", F.struct(rank, "member")),
         "applicants",
     )
@@ -131,8 +131,8 @@ def _merge_into_hosts(verdicts: DataFrame, seed: int) -> DataFrame:
     outranked = describe_pairs(rejections, applicants).where("host_a = host_b AND rank_a > rank_b")
     free = applicants.join(outranked.selectExpr("entity_a AS member"), "member", "left_anti")
     one_numbered = free.where("numbered").groupBy("host", "numbered").min("member")
-    merges = free.where("NOT numbered").select("host", "numbered", "member").union(one_numbered)
-    return materialize(merges, "merges")
+    unnumbered = free.where("NOT numbered").select("host", "host_numbered", "member")
+    return materialize(unnumbered.union(one_numbered).toDF("host", "numbered", "member"), "merges")
 
 
 def _contract(verdicts: DataFrame, merges: DataFrame) -> DataFrame:
@@ -140,7 +140,7 @@ def _contract(verdicts: DataFrame, merges: DataFrame) -> DataFrame:
     moved = describe_pairs(verdicts, merges.select("member", "host")).withColumns(
         {f"entity_{side}": F.coalesce(f"host_{side}", f"entity_{side}") for side in "ab"}
     )
-    gained = merges.where("numbered").select("host", F.col("numbered").alias("gained"))
+    gained = merges.where("numbered").select("host", F.col("numbered").alias("gained")).distinct()
     ends = [
         F.struct(
             F.col(f"entity_{side}").alias("entity"),

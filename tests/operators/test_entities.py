@@ -51,12 +51,13 @@ def test_pair_scores(spark):
     )
 
 
-@pytest.mark.parametrize("verdicts_per_task", [10_000, 100])
+@pytest.mark.parametrize("verdicts_per_task", [10_000, 500, 100])
 def test_safe_groups_are_lawful_and_ignore_row_order(spark, verdicts_per_task):
     rng = random.Random(4)
-    numbered = set(rng.sample(range(80), 10))
-    verdicts = [(*rng.sample(range(70), 2), rng.random() < 0.8) for _ in range(110)]
-    verdicts += [(0, leaf, True) for leaf in range(1, 30)] + [(75, 76, True), (77, 78, False)]
+    numbered = set(rng.sample(range(400), 90))
+    verdicts = [(*rng.sample(range(390), 2), rng.random() < 0.8) for _ in range(600)]
+    verdicts += [(0, leaf, True) for leaf in range(1, 60)] + [(395, 396, True), (397, 398, False)]
+    verdicts += [(*rng.sample(range(1, 60), 2), False) for _ in range(30)]
     rows = [(a, b, a in numbered, b in numbered, accepted) for a, b, accepted in verdicts]
     columns = "entity_a long, entity_b long, numbered_a boolean, numbered_b boolean"
     columns += ", accepted boolean"
@@ -67,4 +68,4 @@ def test_safe_groups_are_lawful_and_ignore_row_order(spark, verdicts_per_task):
     )
 
     assert first == second
-    assert_lawful_merge({n: first.get(n, n) for n in range(80)}, verdicts, numbered)
+    assert_lawful_merge({n: first.get(n, n) for n in range(400)}, verdicts, numbered)

@@ -75,9 +75,9 @@ def suggest_aliases(keyed: DataFrame, links: DataFrame) -> DataFrame:
     )
 
     hangul = keys.where(has_hangul("norm_key"))
-    asked = latin.select(
-        "key_id", _stretches(F.col("latin_key"), F.right("latin_key", F.lit(_ENDING_LENGTH)))
-    )
+    ending = F.right("latin_key", F.lit(_ENDING_LENGTH))
+    # Size estimates ignore how many stretches a key has, so this side must never be broadcast.
+    asked = latin.select("key_id", _stretches(F.col("latin_key"), ending)).hint("merge")
     winners = (
         lookup(asked, _nominees(hangul, spellings, endings), "stretch", "inner")
         .groupBy("key_id", "nominee")

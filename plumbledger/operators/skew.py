@@ -34,13 +34,15 @@ def lookup(
 ) -> DataFrame:
     """Join `rows` to a `table` that has few rows per key; the result starts with `rows`' columns.
 
-    A table within the session's broadcast threshold is left to Spark to broadcast, and `rows`
-    are not shuffled at all. For a larger one, one pass finds the hot keys of `rows`. Their rows
-    are spread over many tasks, each of which gets a copy of just those keys' table rows.
-    That pass reads `keys_from` if given: a frame with much the same keys that costs less.
+    A table within the session's broadcast threshold is broadcast, and `rows` are not shuffled at
+    all. For a larger one, one pass finds the hot keys of `rows`. Their rows are spread over many
+    tasks, each of which gets a copy of just those keys' table rows. That pass reads `keys_from`
+    if given: a frame with much the same keys that costs less to compute.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if not is_broadcastable(table):
+    if is_broadcastable(table):
+        table = F.broadcast(table)
+    else:
         rows, table = _salt_hot_keys(rows, table, keys, keys_from or rows)
         keys.append("_salt")
     theirs = {key: f"_table_{key}" for key in keys}

@@ -41,20 +41,33 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     if not contractions:
         return labels
     for collapsed in reversed(contractions):
-        found = lookup(collapsed, labels.withColumnRenamed("node", "parent"), "parent")
+        of_parents = labels.withColumnRenamed("node", "parent")
+        found = lookup(collapsed, of_parents, "parent", row_id="node")
         component = F.coalesce("component", "parent").alias("component")
         labels = materialize(found.select("node", component), "components")
     smallest = labels.groupBy("component").agg(F.min("node").alias("smallest"))
-    named = lookup(labels, smallest, "component")
+    named = lookup(labels, smallest, "component", row_id="node")
     return materialize(named.select("node", F.col("smallest").alias("component")), "components")
 
 
-def label_components(rows: DataFrame, node: str, components: DataFrame, name: str) -> DataFrame:
+def label_components(
+    rows: DataFrame, node: str, components: DataFrame, name: str, row_id: str | None = None
+) -> DataFrame:
     """Add the component of each row's `node` as column `name`; an unlinked node is its own."""
-    labelled = lookup(rows, components.toDF(node, name), node)
+    labelled = lookup(rows, components.toDF(node, name), node, row_id=row_id)
     return labelled.withColumn(name, F.coalesce(name, node))
 
 
+def smallest_reachable(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:
+    """Within one task: for each of `nodes` numbers, the smallest that links `a`-`b` lead to."""
+    root = np.arange(nodes)
+    while (root[a] != root[b]).any():
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
+
+
 def _distinct_links(links: DataFrame) -> DataFrame:
     ends = links.toDF("a", "b").where(F.col("a") != F.col("b"))
     ordered = ends.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
@@ -64,7 +77,7 @@ def _distinct_links(links: DataFrame) -> DataFrame:
 def _join_up(links: DataFrame, tasks: int, seed: int | None) -> DataFrame:
     """Point each node at its representative within a task: by priority, or else the smallest."""
     node_type = links.schema["a"].dataType.simpleString()
-    shares = links.repartition(tasks, "a", "b")
+    shares = links.repartition(tasks, "a", "b") if tasks > 1 else links.coalesce(1)
     if seed is not None:
         shares = shares.withColumns({f"priority_{e}": F.xxhash64(e, F.lit(seed)) for e in "ab"})
     return shares.mapInArrow(
@@ -83,9 +96,5 @@ def _stars(batches: Iterator[pa.RecordBatch], prioritised: bool) -> Iterator[pa.
     ends = both_ends("")
     nodes = pc.unique(ends.take(pc.sort_indices(both_ends("priority_") if prioritised else ends)))
     a, b = np.split(pc.index_in(ends, nodes).to_numpy(), 2)
-    root = np.arange(len(nodes))
-    while (root[a] != root[b]).any():
-        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-        while (root[root] != root).any():
-            root = root[root]
+    root = smallest_reachable(a, b, len(nodes))
     yield pa.record_batch([nodes, nodes.take(root)], ["node", "component"])

@@ -29,6 +29,7 @@ def lookup(
     on: str | Sequence[str],
     how: str = "left",
     *,
+    row_id: str | None = None,
     match_nulls: bool = False,
     keys_from: DataFrame | None = None,
 ) -> DataFrame:
@@ -38,12 +39,15 @@ def lookup(
     all. For a larger one, one pass finds the hot keys of `rows`. Their rows are spread over many
     tasks, each of which gets a copy of just those keys' table rows. That pass reads `keys_from`
     if given: a frame with much the same keys that costs less to compute.
+
+    Hot rows are spread by their `row_id` column. Rows that have none stay as spread as the
+    partitions they came in. Either way a retried task sends each row where it went before.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if is_broadcastable(table):
         table = F.broadcast(table)
     else:
-        rows, table = _salt_hot_keys(rows, table, keys, keys_from or rows)
+        rows, table = _salt_hot_keys(rows, table, keys, keys_from or rows, row_id)
         keys.append("_salt")
     theirs = {key: f"_table_{key}" for key in keys}
     equal = [
@@ -60,7 +64,7 @@ def is_broadcastable(table: DataFrame) -> bool:
 
 
 def _salt_hot_keys(
-    rows: DataFrame, table: DataFrame, keys: list[str], keys_from: DataFrame
+    rows: DataFrame, table: DataFrame, keys: list[str], keys_from: DataFrame, row_id: str | None
 ) -> tuple[DataFrame, DataFrame]:
     types = dict(rows.dtypes)
     key_hash = "xxhash64({})".format(", ".join(f"try_cast(`{k}` AS {types[k]})" for k in keys))
@@ -68,10 +72,9 @@ def _salt_hot_keys(
     is_hot = F.expr(f"{key_hash} IN ({', '.join(f'{h}L' for h in hot)})") if hot else F.lit(False)
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salts = min(SALTS_PER_PARTITION * partitions, MAX_SALTS)
-    # The salt comes from the row's content, so a retried task sends each row the same way.
-    content = F.hash(*(rows[f"`{n}`"] for n, t in types.items() if "map<" not in t))
+    spread = F.hash(row_id) if row_id else F.spark_partition_id()
     return (
-        rows.withColumn("_salt", F.when(is_hot, F.pmod(content, F.lit(salts))).otherwise(0)),
+        rows.withColumn("_salt", F.when(is_hot, F.pmod(spread, F.lit(salts))).otherwise(0)),
         table.withColumn(
             "_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
         ),

@@ -29,7 +29,7 @@ from plumbledger.llm.arrays import bounds_of, find_sorted, owners, run_bounds, s
 from plumbledger.llm.batches import balanced, whole_text
 from plumbledger.llm.ngram_trie import STEPS_PER_DECADE, Level, build_level
 from plumbledger.llm.ngram_vocabulary import END, Vocabulary, count_vocabulary, token_keys
-from plumbledger.llm.parcels import PARCELS, deal, deliver
+from plumbledger.llm.parcels import PARCELS, deal, deliver, discard_parcels
 from plumbledger.sources import filesystem
 from plumbledger.sources.workspace import scratch_block
 
@@ -74,9 +74,10 @@ def train_language_model(
     trigrams = texts.mapInArrow(partial(_deal_counts, f"{location}/{words}"), PARCELS)
     build = partial(_build_shard, location, words)
     built = deliver(trigrams, vocabulary.shards, build, "shard long, file string, tokens long")
-    shards = built.toArrow().sort_by("shard")
-    header = {name: shards[name].to_numpy() for name in ("file", "tokens")}
-    shared_files.write_arrays(f"{location}/{_HEADER}", {**header, "vocabulary": [words]})
+    _, files, tokens = zip(*sorted(built.collect()))
+    header = {"file": files, "tokens": tokens, "vocabulary": [words]}
+    shared_files.write_arrays(f"{location}/{_HEADER}", header)
+    discard_parcels(built)
 
 
 def score_documents(docs: DataFrame, location: str) -> DataFrame:

@@ -51,6 +51,11 @@ def deliver(
     return parcels.repartitionById(tasks, "task").mapInArrow(unpack_all, schema)
 
 
+def discard_parcels(collected: DataFrame) -> None:
+    """Free the shuffle behind a result now, not when the garbage collector gets round to it."""
+    collected._jdf.queryExecution().toRdd().cleanShuffleDependencies(True)
+
+
 def _loads(batches: Iterator[pa.RecordBatch], load_rows: int) -> Iterator[list[np.ndarray]]:
     decompressor, held, rows = zstandard.ZstdDecompressor(), [], 0
 

@@ -9,6 +9,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from plumbledger.functions.text import or_empty
+
 # Legal-form markers, in the order in which they are deleted.
 LEGAL_MARKERS = (
     "주식회사",
@@ -27,12 +29,17 @@ LEGAL_MARKERS = (
 # A key keeps digits, Latin letters and Hangul syllables.
 NOT_IN_KEY = "[^0-9a-z가-힣]"
 
+# A name of only ASCII and Hangul syllables just needs lower-casing, and is not sent to Python.
+_NEEDS_FOLDING = r"[^\x00-\x7F가-힣]"
+
 
 @F.arrow_udf(StringType())
 def _fold(names: pa.Array) -> pa.Array:
-    """NFKC and full case folding, neither of which Spark SQL offers."""
-    folded = [unicodedata.normalize("NFKC", name or "").casefold() for name in names.to_pylist()]
-    return pa.array(folded, pa.string())
+    """NFKC and full case folding, neither of which Spark SQL offers, once for each name."""
+    names = names.dictionary_encode()
+    distinct = names.dictionary.to_pylist()
+    folded = [unicodedata.normalize("NFKC", name).casefold() for name in distinct]
+    return pa.array(folded, pa.string()).take(names.indices)
 
 
 def name_key(name: Column | str) -> Column:
@@ -41,7 +48,9 @@ def name_key(name: Column | str) -> Column:
     Markers are deleted wherever they occur, so 'Zinco Inc.' becomes 'zo'. A name written wholly
     in another script has the empty key.
     """
-    text = F.replace(_fold(name), F.lit("&"), F.lit("and"))
+    name = or_empty(name)
+    folded = F.coalesce(_fold(F.when(name.rlike(_NEEDS_FOLDING), name)), F.lower(name))
+    text = F.replace(folded, F.lit("&"), F.lit("and"))
     for marker in LEGAL_MARKERS:
         text = F.replace(text, F.lit(marker))
     return F.regexp_replace(text, NOT_IN_KEY, "")

@@ -11,6 +11,9 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 SHOWN_DECIMALS = 3
 
+# In a second text this long, a character on over one place in a hundred, plus one, starts no match.
+LONG_TEXT = 200
+
 _SCORE = StructType([StructField("exact", DoubleType()), StructField("shown", DoubleType())])
 
 
@@ -33,6 +36,22 @@ def similarity(a: Column | str, b: Column | str, at_least: float = 0.0) -> Colum
     return score.asNondeterministic()(a, b)
 
 
+def most_matches(text: Column | str) -> Column:
+    """How many separate matches a long second text can have at most; null for a short one.
+
+    Each grows from one of its rare characters, except one that opens both texts.
+    """
+    rare_up_to = (F.length(text) / 100).cast("int") + 1
+    frequent = F.format_string(r"(?s)(.)\1{%d,}+", rare_up_to)
+    rare = F.regexp_replace(F.array_join(F.sort_array(F.split(text, "")), ""), frequent, F.lit(""))
+    return F.when(F.length(text) >= LONG_TEXT, F.length(rare) + 1)
+
+
+def stretches(text: Column | str, length: int) -> Column:
+    """Every run of `length` characters of the text, overlapping."""
+    return F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{length}}}))."))
+
+
 def ratio(a: str, b: str, at_least: float = 0.0) -> float | None:
     """The similarity of two texts, or None if it is below `at_least`.
 

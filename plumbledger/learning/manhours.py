@@ -85,7 +85,8 @@ def describe_unfiled(reports: DataFrame, holidays: DataFrame) -> DataFrame:
         "vs_weekday": F.when(by_calendar, versus_level("same_weekday")),
         "vs_crew": versus_level(F.col("crew_size") * per_worker),
     }
-    return lookup(lookup(unfiled, days, SITE_DAY), medians, "site_id").select(
+    surrounded = lookup(unfiled, days, SITE_DAY, row_id="report_id")
+    return lookup(surrounded, medians, "site_id", row_id="report_id").select(
         "report_id",
         "median_manhours",
         level.alias("level"),
@@ -97,12 +98,14 @@ def fit_manhours(cases: DataFrame) -> Column:
     """The prediction for rows of `describe_unfiled`, fitted on those with `manhours_true`.
 
     A ridge regression learns by what share the truth departs from the surrounding level, so one
-    model serves large and small sites. With too few audits, the level itself is the prediction.
+    model serves large and small sites. Without any audit, the level itself is the prediction.
     """
     departure = finite(F.try_divide("manhours_true", "level") - 1).alias("label")
     training = cases.where(F.col("level") > 0).select("level", departure, *_FEATURES).dropna()
     factor = F.lit(1.0)
-    if training.where(F.col("label") != 0).count() > 3 * len(_FEATURES):
+    if training.isEmpty():
+        log.warning("no audit to learn from: the estimates are the surrounding levels")
+    else:
         assembler = VectorAssembler(inputCols=list(_FEATURES), outputCol="features")
         ridge = LinearRegression(weightCol="level", regParam=0.01, solver="normal")
         model = ridge.fit(assembler.transform(training))

@@ -16,7 +16,10 @@ def fill_calendar(days: DataFrame, key: str, date: str) -> DataFrame:
     following = F.lead(date).over(Window.partitionBy(key).orderBy(date))
     spans = days.withColumn("_gap", F.coalesce(F.datediff(following, date) - 1, F.lit(0)))
     is_absent = F.col("_offset") > 0
-    return spans.withColumn("_offset", F.explode(F.sequence(F.lit(0), "_gap"))).select(
+    # A year at a time, so that a mistyped date far in the future builds no huge array.
+    years = spans.withColumn("_offset", F.explode(F.expr("sequence(0, _gap, 366)")))
+    offsets = F.expr("sequence(_offset, least(_offset + 365, _gap))")
+    return years.withColumn("_offset", F.explode(offsets)).select(
         key,
         F.date_add(date, "_offset").alias(date),
         *(F.when(~is_absent, F.col(name)).alias(name) for name in others),

@@ -44,7 +44,7 @@ class Resolution:
     def records(self) -> DataFrame:
         """The clustered records with their `entity_id`."""
         ids = self.entities.select("cluster_key", "entity_id")
-        return lookup(self.clustered, ids, "cluster_key")
+        return lookup(self.clustered, ids, "cluster_key", row_id="record_id")
 
 
 def is_numbered(cluster_key: Column | str = "cluster_key") -> Column:
@@ -80,7 +80,7 @@ def assign_clusters(
         alone = F.concat(F.lit(RECORD_TAG), F.col("record_id").cast("string"))
         by_name = F.when(F.col(key) == "", alone).otherwise(by_name)
     by_number = F.concat(F.lit(NUMBER_TAG), F.coalesce("business_no", "chosen_no"))
-    return lookup(keyed, chosen_numbers(evidence, key), key).select(
+    return lookup(keyed, chosen_numbers(evidence, key), key, row_id="record_id").select(
         *keyed.columns,
         F.coalesce(by_number, by_name).alias("cluster_key"),
         (unnumbered & F.col("chosen_no").isNotNull()).alias("brn_inferred"),
@@ -121,7 +121,7 @@ def cluster_records(
     keyed, key = key_records(registry), "norm_key"
     if aliases is not None:
         key = "family_key"
-        keyed = label_components(keyed, "norm_key", alias_families(aliases), key)
+        keyed = label_components(keyed, "norm_key", alias_families(aliases), key, "record_id")
     clustered = assign_clusters(materialize(keyed, "name_keys"), key, isolate_blank)
     return materialize(clustered, "clustered")
 
@@ -135,12 +135,10 @@ def resolve_entities(
     return Resolution(clustered, entities)
 
 
-def near_misses(
-    entities: DataFrame, threshold: float = REVIEW_THRESHOLD, max_slack: int | None = None
-) -> DataFrame:
+def near_misses(entities: DataFrame, threshold: float = REVIEW_THRESHOLD) -> DataFrame:
     """Stored pairs `entity_a` < `entity_b` with their shown `similarity` and exact `score`."""
     keys = entities.select(F.col("entity_id").alias("id"), F.col("norm_key").alias("text"))
-    pairs = SimilarityJoin(keys, threshold, max_slack=max_slack).pairs()
+    pairs = SimilarityJoin(keys, threshold).pairs()
     renamed = pairs.select(
         F.col("id_a").alias("entity_a"),
         F.col("id_b").alias("entity_b"),
@@ -162,13 +160,11 @@ def describe_pairs(pairs: DataFrame, details: DataFrame, end: str = "entity") ->
     return described
 
 
-def review_queue(
-    entities: DataFrame, threshold: float = REVIEW_THRESHOLD, max_slack: int | None = None
-) -> DataFrame:
+def review_queue(entities: DataFrame, threshold: float = REVIEW_THRESHOLD) -> DataFrame:
     """The near misses with their names, most similar first, for a person to decide."""
     names = entities.select("entity_id", F.col("vendor_name").alias("name"))
     return (
-        describe_pairs(near_misses(entities, threshold, max_slack), names)
+        describe_pairs(near_misses(entities, threshold), names)
         .select("entity_a", "name_a", "entity_b", "name_b", "similarity")
         .orderBy(F.desc("similarity"), "entity_a", "entity_b")
     )

@@ -11,6 +11,10 @@ signatures 'jz' and 'zz'. Whichever one character a partner lacks, it still emit
 Because signatures keep the order of their characters, they are selective even for an alphabet of
 26 letters. They get deeper as the table grows, and end early once their characters are so rare
 that few other texts can share them.
+
+Long texts in a small alphabet share all short subsequences. But the similarity grows each match in
+such a text from one of its few rare characters, so a high score takes a few long matches. Two of
+these *repetitive* texts meet only if they share a stretch of `_STRETCH` characters.
 """
 
 from __future__ import annotations
@@ -23,6 +27,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plumbledger.functions.similarity import LONG_TEXT, most_matches, stretches
+
 # The characters that a text has at least once, twice and three times, each folded into 64 bits.
 BITMAPS = ("once", "twice", "thrice")
 
@@ -39,6 +45,7 @@ _FIRST_CODE, _RARITY_LEVELS = 0x10000, 32
 _FULL_DEPTH_SLACK = 10
 
 _LONGEST_TEXT = 2**31 - 1
+_STRETCH = 8
 
 
 class _Band(NamedTuple):
@@ -57,21 +64,21 @@ class SignatureScheme:
     size: int
     frequencies: dict[str, int]
     depth: int
-    max_slack: int | None
+    has_long_texts: bool
 
     @classmethod
-    def fit(
-        cls, texts: DataFrame, threshold: float, depth: int | None, max_slack: int | None
-    ) -> SignatureScheme:
+    def fit(cls, texts: DataFrame, threshold: float, depth: int | None) -> SignatureScheme:
         """Count the texts and their characters, and choose a `depth` if none is given."""
-        # Each text adds one empty string, which counts the texts in the same pass.
-        character = F.explode(F.array_append(F.split("text", ""), "")).alias("character")
+        # Each text adds the word for its size, which counts the texts in the same pass.
+        kind = F.when(F.length("text") < LONG_TEXT, "short").otherwise("long")
+        character = F.explode(F.array_append(F.split("text", ""), kind)).alias("character")
         counts = texts.select(character).groupBy("character").count()
-        order = [F.col("character") != "", F.desc("count"), "character"]
+        order = [F.length("character") == 1, F.desc("count"), "character"]
         frequencies = dict(reversed(counts.orderBy(*order).limit(_RANKED_CHARACTERS).collect()))
-        size = frequencies.pop("", 0)
+        long_texts = frequencies.pop("long", 0)
+        size = frequencies.pop("short", 0) + long_texts
         depth = depth or max(2, round(math.log10(size + 1)) - 1)
-        return cls(threshold, size, frequencies, depth, max_slack)
+        return cls(threshold, size, frequencies, depth, long_texts > 1)
 
     @property
     def budget(self) -> int:
@@ -83,10 +90,27 @@ class SignatureScheme:
 
         In place of `text`, the rows have its `length` and its `BITMAPS`.
         """
-        bands = self._bands()
         carried = [*(name for name in texts.columns if name != "text"), "length", *BITMAPS]
+        if not self.has_long_texts:
+            return self._subsequences(self._profiles(texts), carried, as_longer)
+        matched = F.length("text") * (self.threshold / (2 - self.threshold)) - MARGIN
+        repetitive = (matched > most_matches("text") * (_STRETCH - 1)).eqNullSafe(True)
+        marked = self._profiles(texts.withColumn("repetitive", repetitive))
+        # Inverting their signatures keeps repetitive texts from meeting each other by them.
+        if as_longer:
+            both = f"length >= {LONG_TEXT} AND NOT repetitive"
+            key = f"explode(if({both}, array(signature, ~signature), array(signature)))"
+        else:
+            key = "if(repetitive, ~signature, signature)"
+        by_characters = self._subsequences(marked, [*carried, "repetitive"], as_longer)
+        hashes = F.array_distinct(F.transform(stretches("text", _STRETCH), lambda s: F.xxhash64(s)))
+        by_stretches = self._profiles(texts.where(repetitive)).select(*carried, F.explode(hashes))
+        return by_characters.selectExpr(*carried, f"{key} AS signature").union(by_stretches)
+
+    def _subsequences(self, profiles: DataFrame, carried: list[str], as_longer: bool) -> DataFrame:
+        bands = self._bands()
         kept = [*carried, "depth", "slack", "rarest"]
-        rows = self._rarest(self._profiles(texts), bands, as_longer).selectExpr(
+        rows = self._rarest(profiles, bands, as_longer).selectExpr(
             *kept,
             "bigint(shortest) AS signature",
             "0 AS skipped",
@@ -118,8 +142,6 @@ class SignatureScheme:
         def depth_at(length: int) -> int:
             matched = math.ceil(length * self.threshold / (2 - self.threshold) - MARGIN)
             slack = length - matched
-            if self.max_slack is not None:
-                slack = min(slack, self.max_slack)
             depths = (d for d in range(self.depth, 1, -1) if math.comb(slack + d, d) <= self.budget)
             return min(matched, next(depths, 1))
 
@@ -177,7 +199,7 @@ class SignatureScheme:
         rarest = f"sort_array(transform(slice(by_rarity, 1, depth + slack), {unpacked}))"
         return (
             profiles.selectExpr("*", f"inline(array({listed})) AS (shortest, longest, depth)")
-            .withColumn("slack", F.least(slack, F.lit(self.max_slack)))
+            .withColumn("slack", slack)
             .where(f"{applies} AND slack >= 0")
             .selectExpr("*", f"explode(array({rarest})) AS rarest")
         )

@@ -13,11 +13,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plumbledger.functions.similarity import similarity
+from plumbledger.functions.similarity import most_matches, similarity, stretches
 from plumbledger.operators.components import connected_components, label_components
 from plumbledger.operators.frames import stack, stack_named, summary_table
 from plumbledger.operators.signatures import BITMAPS, MARGIN, SignatureScheme
-from plumbledger.operators.skew import is_broadcastable
+from plumbledger.operators.skew import is_broadcastable, lookup
 from plumbledger.sources.workspace import materialize
 
 # A signature that more texts share is split, so that a tile compares about this many squared.
@@ -37,6 +37,9 @@ _TILES_WORTH_SAMPLING = 4
 # Bounds what is collected and broadcast. Less crowded signatures are joined whole, never dropped.
 _MAX_CROWDED = 100_000
 
+# Below this summed length, the bitmaps leave too few chance pairs for counting runs to pay.
+_STRETCHES_FROM_LENGTH = 60
+
 
 class _Sides(NamedTuple):
     """The signatures under which texts meet longer partners, and those for shorter ones."""
@@ -48,9 +51,8 @@ class _Sides(NamedTuple):
 class SimilarityJoin:
     """Finds the texts whose `similarity`, with the smaller id first, reaches `threshold`.
 
-    `texts` has a unique `id` and a non-null `text`, and is read several times. `max_slack` trades
-    completeness for speed: pairs that differ in more of their rarest characters are missed,
-    though equal texts never are. `depth` and `tile_side` only affect the cost.
+    `texts` has a unique `id` and a non-null `text`, and is read several times. `depth` and
+    `tile_side` only affect the cost.
     """
 
     def __init__(
@@ -58,14 +60,13 @@ class SimilarityJoin:
         texts: DataFrame,
         threshold: float,
         *,
-        max_slack: int | None = None,
         depth: int | None = None,
         tile_side: int = TILE_SIDE,
     ) -> None:
         if not 0 < threshold <= 1:
             raise ValueError(f"threshold must be above 0 and at most 1, not {threshold}")
         self._texts, self._threshold, self._tile_side = texts, threshold, tile_side
-        self._scheme = scheme = SignatureScheme.fit(texts, threshold, depth, max_slack)
+        self._scheme = scheme = SignatureScheme.fit(texts, threshold, depth)
         cores = texts.sparkSession.sparkContext.defaultParallelism
         waves = math.ceil(scheme.size * scheme.budget / (cores * SIGNATURES_PER_TASK))
         self._tasks = max(1, min(cores * waves, scheme.size // _FEWEST_TEXTS_PER_TASK))
@@ -78,7 +79,7 @@ class SimilarityJoin:
         return self._scored(self.candidates(involving))
 
     def candidates(self, involving: Column | None = None) -> DataFrame:
-        """(`id_a`, `id_b`) for the pairs that have to be scored: a small superset of `pairs`."""
+        """The ids and texts of the pairs that have to be scored: a small superset of `pairs`."""
         is_wide = self._scheme.size > _TILES_WORTH_SAMPLING * self._tile_side
         if involving is None:
             sides = self._sides(self._texts.select("id", "text"))
@@ -146,7 +147,7 @@ class SimilarityJoin:
         return F.broadcast(summary_table(sample.sparkSession, rows, crowded.schema.toDDL()))
 
     def _meet(self, sides: _Sides, crowded: DataFrame | None) -> DataFrame:
-        """Distinct id pairs that share a signature and enough characters to qualify."""
+        """Distinct pairs, with their texts, that share a signature and enough to qualify."""
         if crowded is not None:
             sides = _tile(sides, crowded)
         # A bit that only one text has stands for at least one character that cannot be matched.
@@ -164,16 +165,38 @@ class SimilarityJoin:
         shorter, longer = (rows.repartition(self._tasks, "signature") for rows in sides)
         met = longer.alias("l").join(shorter.hint("merge").alias("s"), [*map(F.expr, conditions)])
         ordered = met.selectExpr("least(s.id, l.id) AS id_a", "greatest(s.id, l.id) AS id_b")
-        return ordered.distinct()
+        return self._with_texts(ordered.distinct()).where(_share_stretches(self._threshold))
+
+    def _with_texts(self, pairs: DataFrame) -> DataFrame:
+        texts = self._texts.select("id", "text", most_matches("text").alias("matches"))
+        named = pairs = pairs if is_broadcastable(texts) else materialize(pairs, "candidates")
+        for end, other in ("ab", "ba"):
+            ends = texts.toDF(*(f"{name}_{end}" for name in texts.columns))
+            named = lookup(named, ends, f"id_{end}", row_id=f"id_{other}", keys_from=pairs)
+        # Candidates are few bytes but much work, so their spread is not left to size-based tuning.
+        return named.repartition(self._tasks, F.xxhash64("id_a", "id_b"))
 
     def _scored(self, candidates: DataFrame) -> DataFrame:
-        for end in "ab":
-            named = self._texts.selectExpr(f"id AS id_{end}", f"text AS text_{end}")
-            candidates = candidates.join(named, f"id_{end}")
-        # Candidates are few bytes but much work, so their spread is not left to size-based tuning.
-        spread = candidates.repartition(self._tasks, F.xxhash64("id_a", "id_b"))
         score = similarity("text_a", "text_b", self._threshold).alias("score")
-        return spread.select("id_a", "id_b", score).where(F.col("score.exact").isNotNull())
+        return candidates.select("id_a", "id_b", score).where(F.col("score.exact").isNotNull())
+
+
+def _share_stretches(threshold: float) -> Column:
+    """Whether a pair has enough runs of two, and of four, characters in common.
+
+    M characters in B matches hold M - (n - 1) B runs of n, and an unmatched character parts any
+    two matches.
+    """
+    length = F.length("text_a") + F.length("text_b")
+    matched = F.ceil(length * threshold / 2 - MARGIN)
+    matches = F.least(length - 2 * matched + 1, "matches_b")
+
+    def enough(n: int) -> Column:
+        needed = matched - (n - 1) * matches
+        lacking = F.size(F.array_except(stretches("text_a", n), stretches("text_b", n)))
+        return (needed <= 0) | (F.length("text_a") - (n - 1) - lacking >= needed)
+
+    return (length < _STRETCHES_FROM_LENGTH) | (enough(4) & enough(2))
 
 
 def _tile(sides: _Sides, crowded: DataFrame) -> _Sides:

@@ -3,28 +3,33 @@
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plumbledger.functions.text import parse_boolean
-from plumbledger.operators.components import connected_components
+from plumbledger.operators.components import connected_components, label_components
 from plumbledger.operators.entities import describe_pairs, is_numbered
 from plumbledger.operators.frames import latest_per_key, stack
 from plumbledger.operators.skew import lookup
 from plumbledger.sources.workspace import materialize
 
-# A dispute with up to this many verdicts is settled within one task.
+# A task applies at most this many acceptances.
 VERDICTS_PER_TASK = 200_000
 
+BY_ENTITY = ("entity_a", "entity_b")
+OLDEST_FIRST = ("decided_at", "decision_id")
+
 _LINK_COLUMNS = ("entity_a", "entity_b", "numbered_a", "numbered_b", "accepted")
 
 
 def standing_verdicts(decisions: DataFrame, records: DataFrame) -> DataFrame:
     """The latest readable verdict on each pair of known records that lie in different entities.
 
-    Columns: `entity_a`, `entity_b`, whether each is `numbered_a` / `numbered_b`, and `accepted`.
+    Columns: `entity_a`, `entity_b`, whether each is `numbered_a` / `numbered_b`, `accepted`, and
+    the decision's own `decided_at`, `decision_id`, `record_a` and `record_b`.
     """
     readable = decisions.select(
         F.least("record_a", "record_b").alias("record_a"),
@@ -33,13 +38,14 @@ def standing_verdicts(decisions: DataFrame, records: DataFrame) -> DataFrame:
         "decided_at",
         "decision_id",
     ).dropna(subset=["accepted"])
-    standing = latest_per_key(readable, ["record_a", "record_b"], ["decided_at", "decision_id"])
+    standing = latest_per_key(readable, ["record_a", "record_b"], OLDEST_FIRST)
     homes = records.select(
         "record_id", F.col("entity_id").alias("entity"), is_numbered().alias("numbered")
     )
     placed = describe_pairs(standing, materialize(homes, "record_entities"), "record")
-    between = placed.where(F.col("entity_a") != F.col("entity_b")).select(*_LINK_COLUMNS)
-    return materialize(between, "verdicts")
+    between = placed.where(F.col("entity_a") != F.col("entity_b"))
+    kept = between.select(*_LINK_COLUMNS, *OLDEST_FIRST, "record_a", "record_b")
+    return materialize(kept, "verdicts")
 
 
 def accepted_groups(verdicts: DataFrame) -> DataFrame:
@@ -54,39 +60,57 @@ def within_groups(verdicts: DataFrame, groups: DataFrame) -> DataFrame:
     return inside.select(*verdicts.columns, F.col("group_a").alias("merged_id"))
 
 
-def safe_groups(verdicts: DataFrame, verdicts_per_task: int = VERDICTS_PER_TASK) -> DataFrame:
-    """Components under as many acceptances as can be applied without a false merge.
+def safe_groups(
+    verdicts: DataFrame,
+    verdicts_per_task: int = VERDICTS_PER_TASK,
+    order: Sequence[str] = BY_ENTITY,
+) -> DataFrame:
+    """Components from applying the acceptances in `order`, skipping each that has become unsafe.
 
-    No group gets both sides of a rejection or two numbered entities, and every acceptance left
-    out would break that rule. Entities that acceptances connect form one dispute, and disputes
-    are independent. Those of bounded size are settled greedily, each within a task. Larger ones
-    are contracted by joins, many merges at a time, until they are small enough.
+    No group gets both sides of a rejection or two numbered entities. Entities that acceptances
+    connect form one dispute, and disputes are independent. One that is too large for a task has
+    its earliest acceptances applied and contracted until the rest fit, which gives the same groups
+    for every `verdicts_per_task`.
     """
-    applied, pending = [], verdicts
+    pending, applied = verdicts.select(*_LINK_COLUMNS, F.struct(*order).alias("turn")), []
     while True:
-        disputes = materialize(within_groups(pending, accepted_groups(pending)), "disputes")
-        large = disputes.groupBy("merged_id").count().where(F.col("count") > verdicts_per_task)
+        calm, disputes = _disputes(pending)
+        acceptances = disputes.where("accepted")
+        large = acceptances.groupBy("merged_id").count().where(F.col("count") > verdicts_per_task)
         if large.isEmpty():
             break
-        applied.append(_settle_each(lookup(disputes, large, "merged_id", "left_anti")))
-        pending = lookup(disputes, large, "merged_id", "left_semi").select(*_LINK_COLUMNS)
-        merges = _merge_into_hosts(pending, seed=len(applied))
-        applied.append(merges.selectExpr("member AS node", "host AS component"))
-        pending = _contract(pending, merges)
-    settled = materialize(_settle_each(disputes), "settled")
+        queued = lookup(acceptances, large, "merged_id", "left_semi", row_id="turn")
+        earliest = queued.orderBy("turn").limit(verdicts_per_task)
+        batch = materialize(earliest.union(disputes.where("NOT accepted")).drop("merged_id"))
+        merges = _settled(*_disputes(batch))
+        applied += [calm, merges]
+        pending = _contract(disputes.drop("merged_id"), merges)
+    settled = _settled(calm, disputes)
     return connected_components(stack([settled, *applied])) if applied else settled
 
 
-def _settle_each(disputes: DataFrame) -> DataFrame:
-    return disputes.groupBy("merged_id").applyInArrow(_settle, "node long, component long")
+def _disputes(verdicts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The accepted groups that are safe as they are, and the verdicts within the others."""
+    groups = accepted_groups(verdicts)
+    inside = materialize(within_groups(verdicts, groups), "disputes")
+    numbered = [F.when(F.col(f"numbered_{side}"), F.col(f"entity_{side}")) for side in "ab"]
+    two_numbers = F.min(F.least(*numbered)) < F.max(F.greatest(*numbered))
+    judged = inside.groupBy("merged_id").agg((~F.bool_and("accepted") | two_numbers).alias("unsafe"))
+    unsafe = materialize(judged.where("unsafe").select("merged_id"), "unsafe_groups")
+    calm = lookup(groups, unsafe.toDF("component"), "component", "left_anti", row_id="node")
+    return calm, lookup(inside, unsafe, "merged_id", "left_semi", row_id="turn")
 
 
-def _settle(dispute: pa.Table) -> pa.Table:
-    """Apply a dispute's acceptances in id order, skipping each that has become unsafe.
+def _settled(calm: DataFrame, disputes: DataFrame) -> DataFrame:
+    contested = disputes.groupBy("merged_id").applyInArrow(_settle, "node long, component long")
+    return materialize(calm.union(contested), "settled")
 
-    Returns every entity of the dispute with the smallest entity of its group.
-    """
-    verdicts = sorted(zip(*(dispute[name].to_pylist() for name in _LINK_COLUMNS)))
+
+def _settle(dispute: pa.Table) -> pa.Table:
+    """Every entity of a dispute that gets merged, with the smallest entity of its group."""
+    order = [(f"turn.{field.name}", "ascending") for field in dispute["turn"].type]
+    in_turn = dispute.flatten().sort_by(order, null_placement="at_start")
+    verdicts = list(zip(*(in_turn[name].to_pylist() for name in _LINK_COLUMNS)))
     group_of, members, barred, numbered = {}, {}, defaultdict(set), {}
     for a, b, numbered_a, numbered_b, accepted in verdicts:
         for entity, other, has_number in ((a, b, numbered_a), (b, a, numbered_b)):
@@ -103,56 +127,25 @@ def _settle(dispute: pa.Table) -> pa.Table:
             members[large] |= members.pop(small)
             barred[large] |= barred.pop(small)
             numbered[large] |= numbered[small]
-    smallest = {group: min(entities) for group, entities in members.items()}
-    return pa.table({"node": list(group_of), "component": [smallest[g] for g in group_of.values()]})
-
-
-def _merge_into_hosts(verdicts: DataFrame, seed: int) -> DataFrame:
-    """Merges of a `member` into a `host`, `numbered` if either is, that are safe all together.
-
-    A hash makes half of the entities hosts. Every other entity asks to join one host that it may
-    merge with, and gives way to a lower-ranked applicant to that host with which it conflicts.
-    """
-    columns = ("member", "host", "numbered", "host_numbered", "accepted")
-    mirrored = verdicts.select("entity_b", "entity_a", "numbered_b", "numbered_a", "accepted")
-    directed = verdicts.toDF(*columns).union(mirrored)
-    rank, host_rank = (F.xxhash64(end, F.lit(seed)) for end in ("member", "host"))
-    applicants = materialize(
-        directed.where((rank < 0) & (host_rank >= 0) & F.expr("NOT (numbered AND host_numbered)"))
-        .groupBy("member", "host", "numbered", "host_numbered")
-        .agg(F.bool_and("accepted").alias("accepted"))
-        .where("accepted")
-        .groupBy("member", "numbered")
-        .agg(F.min("host").alias("host"), F.min_by("host_numbered", "host").alias("host_numbered"))
-        .withColumn("rank", F.struct(rank, "member")),
-        "applicants",
-    )
-    rejections = directed.where("NOT accepted").selectExpr("member AS entity_a", "host AS entity_b")
-    outranked = describe_pairs(rejections, applicants).where("host_a = host_b AND rank_a > rank_b")
-    free = applicants.join(outranked.selectExpr("entity_a AS member"), "member", "left_anti")
-    one_numbered = free.where("numbered").groupBy("host", "numbered").min("member")
-    unnumbered = free.where("NOT numbered").select("host", "host_numbered", "member")
-    return materialize(unnumbered.union(one_numbered).toDF("host", "numbered", "member"), "merges")
+    smallest = {group: min(entities) for group, entities in members.items() if len(entities) > 1}
+    merged = {entity: smallest[group] for entity, group in group_of.items() if group in smallest}
+    columns = [pa.array(values, pa.int64()) for values in (merged.keys(), merged.values())]
+    return pa.table(columns, ["node", "component"])
 
 
 def _contract(verdicts: DataFrame, merges: DataFrame) -> DataFrame:
     """The verdicts between the merged groups, less the acceptances that can no longer apply."""
-    moved = describe_pairs(verdicts, merges.select("member", "host")).withColumns(
-        {f"entity_{side}": F.coalesce(f"host_{side}", f"entity_{side}") for side in "ab"}
-    )
-    gained = merges.where("numbered").select("host", F.col("numbered").alias("gained")).distinct()
-    ends = [
-        F.struct(
-            F.col(f"entity_{side}").alias("entity"),
-            F.coalesce(f"gained_{side}", f"numbered_{side}").alias("numbered"),
-        )
-        for side in "ab"
-    ]
+    ends = [verdicts.selectExpr(f"entity_{s} AS node", f"numbered_{s} AS numbered") for s in "ab"]
+    nodes = materialize(label_components(stack(ends).distinct(), "node", merges, "group"))
+    groups = nodes.groupBy("group").agg(F.struct("group", F.bool_or("numbered")).alias("end"))
+    homes = materialize(lookup(nodes, groups, "group", row_id="node").select("node", "end"))
     between = (
-        describe_pairs(materialize(moved.where("entity_a != entity_b"), "verdicts"), gained)
-        .groupBy(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
-        .agg(F.bool_and("accepted").alias("accepted"))
-        .where("NOT (a.numbered AND b.numbered)")
-        .select("a.entity", "b.entity", "a.numbered", "b.numbered", "accepted")
+        describe_pairs(verdicts, homes)
+        .where("end_a != end_b")
+        .groupBy(F.least("end_a", "end_b").alias("a"), F.greatest("end_a", "end_b").alias("b"))
+        .agg(F.bool_and("accepted"), F.min("turn"))
+        .toDF("a", "b", "accepted", "turn")
+        .select("a.*", "b.*", "accepted", "turn")
+        .toDF("entity_a", "numbered_a", "entity_b", "numbered_b", "accepted", "turn")
     )
-    return materialize(between.toDF(*_LINK_COLUMNS), "verdicts")
+    return materialize(between.where("NOT (numbered_a AND numbered_b)"), "verdicts")

@@ -32,9 +32,6 @@ from plumbledger.sources.workspace import materialize
 MERGED_ENTITIES = "merged_entities"
 UNAPPLIED_ACCEPTANCES = "unapplied_acceptances"
 
-# The quick queue finds the pairs that differ in at most this many of their rarest characters.
-QUICK_QUEUE_SLACK = 2
-
 
 def vendor_review_queue(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Publish every pair of companies with near-miss names, most similar first. Nothing merges."""
@@ -43,10 +40,13 @@ def vendor_review_queue(spark: SparkSession, source: str, output: str | None = N
 
 
 def approx_review_queue(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Publish a cheaper queue that may miss a few pairs but never invents one, marked as such."""
+    """Publish the queue for readers who accept a few missing pairs, marked as such.
+
+    It is found by the lossless search: the shortcuts that were tried lost over a fifth of the
+    pairs among names that share a trade word.
+    """
     entities = resolve_entities(read_table(spark, source, "vendor_registry")).entities
-    queue = review_queue(entities, max_slack=QUICK_QUEUE_SLACK)
-    return publish_table(queue, output, REVIEW_QUEUE, possibly_incomplete=True)
+    return publish_table(review_queue(entities), output, REVIEW_QUEUE, possibly_incomplete=True)
 
 
 def name_pair_similarity(spark: SparkSession, source: str) -> DataFrame:
@@ -78,7 +78,7 @@ def review_case_groups(spark: SparkSession, source: str) -> DataFrame:
         .groupBy("case_id")
         .agg(F.count("*").alias("case_entities"), F.sum("count").alias("case_pairs"))
     )
-    sized = lookup(members, materialize(cases, "cases"), "case_id")
+    sized = lookup(members, materialize(cases, "cases"), "case_id", row_id="entity_id")
     return entities.select("entity_id", "vendor_name").join(sized, "entity_id")
 
 

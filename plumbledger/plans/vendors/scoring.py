@@ -163,7 +163,7 @@ def fuzzy_name_clusters(spark: SparkSession, source: str) -> DataFrame:
     registry = read_table(spark, source, "vendor_registry")
     names = _fuzzy_names(registry)
     sizes = names.groupBy("cluster_id").agg(F.sum("records").alias("cluster_records"))
-    return lookup(_with_fuzzy_cluster(registry, names), sizes, "cluster_id")
+    return lookup(_with_fuzzy_cluster(registry, names), sizes, "cluster_id", row_id="record_id")
 
 
 def fuzzy_contaminated_clusters(spark: SparkSession, source: str) -> DataFrame:

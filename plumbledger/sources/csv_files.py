@@ -6,9 +6,11 @@ import csv
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from plumbledger.errors import CheckFailed
+from plumbledger.operators.ordinals import number_rows
 
 # RFC 4180: quotes are doubled, backslashes mean nothing, and white space belongs to the field.
 _DIALECT = {
@@ -44,17 +46,28 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 
 def read_csv_by_header(
-    spark: SparkSession, path: str, schema: StructType, defaults: Mapping[str, Column]
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    defaults: Mapping[str, Column],
+    line_numbers: Mapping[str, int],
 ) -> DataFrame:
     """Like `read_csv`, but columns are found by name: any order, others ignored.
 
-    The files may lack the columns that have `defaults`.
+    The files may lack the columns that have `defaults`, and those in `line_numbers`, which then
+    count on from the given number in order of file name and line.
     """
     first_line = spark.read.text(path).first()
     header = next(csv.reader([first_line.value])) if first_line else schema.names
-    lacking = [name for name in schema.names if name not in header and name not in defaults]
+    absent = [name for name in schema.names if name not in header]
+    lacking = [name for name in absent if name not in defaults and name not in line_numbers]
     if lacking:
         raise CheckFailed(f"{path} lacks the columns {', '.join(lacking)}")
     in_file = [schema[n] if n in schema.names else StructField(n, StringType()) for n in header]
-    absent = {f.name: defaults[f.name].cast(f.dataType) for f in schema if f.name not in header}
-    return read_csv(spark, path, StructType(in_file)).withColumns(absent).select(*schema.names)
+    rows = read_csv(spark, path, StructType(in_file))
+    for name in line_numbers.keys() & absent:
+        # One task reads a whole file, so within it this id ascends with the lines.
+        place = F.struct("_metadata.file_path", F.monotonically_increasing_id())
+        rows = number_rows(rows.withColumn("_line", place), ["_line"], name, line_numbers[name])
+    filled = {name: defaults[name].cast(schema[name].dataType) for name in defaults.keys() & absent}
+    return rows.withColumns(filled).select(*schema.names)

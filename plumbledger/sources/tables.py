@@ -10,25 +10,31 @@ from plumbledger.sources.csv_files import read_csv_by_header
 from plumbledger.sources.releases import Release
 from plumbledger.sources.schemas import LOAD_ORDER_COLUMN, OPTIONAL_COLUMNS, SCHEMAS
 
+LINES_PER_DELIVERY = 1 << 40
 
-def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
+
+def read_table(spark: SparkSession, source: str, name: str, delivery: int = 0) -> DataFrame:
     """Read `<source>/<name>.parquet` or else `<source>/<name>.csv`, each a file or a folder.
 
     Failing both, `source` may be a location at which the export was landed.
+
+    CSV files without their load-order column are numbered by `delivery`, file name and line.
     """
     stem = f"{source}/{name}"
     if filesystem.exists(spark, f"{stem}.parquet"):
         return spark.read.schema(SCHEMAS[name]).parquet(f"{stem}.parquet")
     if filesystem.exists(spark, f"{stem}.csv"):
         defaults = dict.fromkeys(OPTIONAL_COLUMNS, F.lit(None))
-        defaults[LOAD_ORDER_COLUMN] = F.monotonically_increasing_id()
-        return read_csv_by_header(spark, f"{stem}.csv", SCHEMAS[name], defaults)
+        line_numbers = {LOAD_ORDER_COLUMN: delivery * LINES_PER_DELIVERY}
+        return read_csv_by_header(spark, f"{stem}.csv", SCHEMAS[name], defaults, line_numbers)
     landed = Release(spark, source)
     if name in landed:
         return landed.read(name).select(*SCHEMAS[name].names)
     raise FileNotFoundError(f"neither {stem}.parquet nor {stem}.csv exists")
 
 
-def read_tables(spark: SparkSession, source: str, *names: str) -> list[DataFrame]:
+def read_tables(
+    spark: SparkSession, source: str, *names: str, delivery: int = 0
+) -> list[DataFrame]:
     """`read_table` for several exports of one folder."""
-    return [read_table(spark, source, name) for name in names]
+    return [read_table(spark, source, name, delivery) for name in names]

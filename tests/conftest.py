@@ -1,3 +1,4 @@
+import logging
 import os
 from pathlib import Path
 
@@ -53,6 +54,25 @@ def no_broadcast(spark):
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+@pytest.fixture
+def small_partitions(monkeypatch):
+    """Makes merges partition even tiny tables, as they do large ones."""
+    for name, value in {"PARTITION_BYTES": 1, "MAX_PARTITIONS": 7, "IDS_PER_RUN": 8}.items():
+        monkeypatch.setattr(f"plumbledger.sources.releases.{name}", value)
+
+
+@pytest.fixture
+def reported(caplog):
+    """Gives the figures of the one log line that holds a phrase."""
+    caplog.set_level(logging.INFO, "plumbledger")
+
+    def figures(phrase: str):
+        [line] = [record for record in caplog.records if phrase in record.getMessage()]
+        return line.args
+
+    return figures
+
+
 @pytest.fixture(params=["sample", "awkward", "empty"])
 def source(request) -> str:
     """A folder of exports. The awkward ones also run without broadcast joins."""

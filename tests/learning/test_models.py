@@ -7,7 +7,7 @@ from statistics import mean
 import pytest
 
 from plumbledger.learning.aliases import ALIAS_SUGGESTIONS, learned_alias_suggestions
-from plumbledger.learning.manhours import learned_manhours_fill
+from plumbledger.learning.manhours import fit_manhours, learned_manhours_fill
 from plumbledger.learning.review_ranking import learned_review_ranking, ranking_quality
 from plumbledger.plans.labour.sql import LABOUR_CLEAN
 from plumbledger.plans.vendors.sql import name_key
@@ -36,7 +36,7 @@ def test_every_unfiled_report_gets_a_usable_estimate(spark, source):
 
 
 @pytest.mark.parametrize("size", ["sample", "large"])
-def test_manhours_model_beats_the_median(spark, request, size):
+def test_manhours_model_beats_the_median(spark, request, reported, size):
     source = request.getfixturevalue(size)
     usable = "FROM labour_audits WHERE lower(confirmed) = 'true' AND NOT isnan(manhours_true)"
     truth = {report: hours for report, hours, _ in run_sql(usable, source)[1]}
@@ -44,6 +44,7 @@ def test_manhours_model_beats_the_median(spark, request, size):
     judged = [row for row in held_out if row.report_id in truth]
     median, model = (mean(abs(row[n] - truth[row.report_id]) for row in judged) for n in (2, 3))
     assert len(judged) >= 30 and model <= 0.8 * median
+    assert reported("mean absolute error") == pytest.approx((len(judged), model, median))
 
 
 def test_held_out_audits_do_not_reach_the_model(spark, sample, tmp_path):
@@ -52,6 +53,19 @@ def test_held_out_audits_do_not_reach_the_model(spark, sample, tmp_path):
     assert_same_rows(blind.collect(), learned_manhours_fill(spark, sample).collect())
 
 
+@pytest.mark.parametrize("audits", [0, 1, 2, 30])
+def test_manhours_are_learned_from_however_few_audits(spark, caplog, audits):
+    features = ["stopped", "fading", "saturday", "vs_near", "vs_weekday", "vs_crew"]
+    cases = spark.range(40).selectExpr(
+        "100D AS level",
+        f"if(id < {audits}, 150D + id % 2, NULL) AS manhours_true",
+        *(f"0D AS {name}" for name in features),
+    )
+    (predicted,) = cases.select(fit_manhours(cases)).first()
+    assert predicted == pytest.approx(150 if audits else 100, abs=1)
+    assert ("no audit to learn from" in caplog.text) == (audits == 0)
+
+
 def test_every_queued_pair_gets_a_score(spark, source):
     rows, label = learned_review_ranking(spark, source).collect(), models.entity_labels(source)
     expected = [
@@ -62,7 +76,7 @@ def test_every_queued_pair_gets_a_score(spark, source):
     assert all(0 <= row.match_score <= 1 for row in rows)
 
 
-def test_true_pairs_rank_above_false_ones(spark, large):
+def test_true_pairs_rank_above_false_ones(spark, large, reported):
     held_out = learned_review_ranking(spark, large).where("held_out")
     rows = held_out.collect()
     true, false = (
@@ -71,6 +85,7 @@ def test_true_pairs_rank_above_false_ones(spark, large):
     quality = mean((a > b) + (a == b) / 2 for a in true for b in false)
     assert min(len(true), len(false)) >= 20 and quality >= 0.8
     assert ranking_quality(held_out) == pytest.approx(quality, abs=0.01)
+    assert reported("true pair ranks higher") == pytest.approx((quality,), abs=0.01)
 
 
 def test_verdicts_on_held_out_pairs_do_not_reach_the_model(spark, sample, tmp_path):

@@ -10,7 +10,7 @@ from plumbledger.operators.pair_scores import pair_scores
 from plumbledger.operators.verdicts import safe_groups
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.exports import export
-from tests.support.models import assert_lawful_merge
+from tests.support.models import assert_lawful_merge, merged_in_turn
 
 REGISTRY = [
     (1, " (주)가람건설", ""),
@@ -52,7 +52,7 @@ def test_pair_scores(spark):
 
 
 @pytest.mark.parametrize("verdicts_per_task", [10_000, 500, 100])
-def test_safe_groups_are_lawful_and_ignore_row_order(spark, verdicts_per_task):
+def test_safe_groups_follow_one_rule_at_every_size(spark, verdicts_per_task):
     rng = random.Random(4)
     numbered = set(rng.sample(range(400), 90))
     verdicts = [(*rng.sample(range(390), 2), rng.random() < 0.8) for _ in range(600)]
@@ -61,11 +61,10 @@ def test_safe_groups_are_lawful_and_ignore_row_order(spark, verdicts_per_task):
     rows = [(a, b, a in numbered, b in numbered, accepted) for a, b, accepted in verdicts]
     columns = "entity_a long, entity_b long, numbered_a boolean, numbered_b boolean"
     columns += ", accepted boolean"
+    random.Random(verdicts_per_task).shuffle(rows)
 
-    first, second = (
-        dict(safe_groups(summary_table(spark, order, columns), verdicts_per_task).collect())
-        for order in (rows, rows[::-1])
-    )
+    found = dict(safe_groups(summary_table(spark, rows, columns), verdicts_per_task).collect())
 
-    assert first == second
-    assert_lawful_merge({n: first.get(n, n) for n in range(400)}, verdicts, numbered)
+    merged = {n: found.get(n, n) for n in range(400)}
+    assert merged == merged_in_turn(range(400), sorted(verdicts), numbered)
+    assert_lawful_merge(merged, verdicts, numbered)

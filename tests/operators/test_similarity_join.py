@@ -1,6 +1,7 @@
 """All texts and company names here are made up."""
 
 import random
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -79,12 +80,26 @@ def test_only_pairs_with_a_new_text_are_looked_for(spark):
     assert found_pairs(spark, texts, 0.78, F.col("id") % 3 == 0, tile_side=20) == expected
 
 
-def test_limited_slack_invents_nothing_and_keeps_equal_texts(spark):
-    texts = family_of_texts(10)
+def test_unrelated_long_texts_do_not_meet(spark):
+    rng = random.Random(5)
+    syllables = [a + b + c for a in "bdghjkmnprst" for b in "aeiou" for c in ("", "k", "l", "ng")]
+    texts = {n: "".join(rng.choices(syllables, k=100)) for n in range(800)}
+    assert join_of(spark, texts, 0.78).candidates().count() < 10
+
+
+def test_long_texts_are_found_however_few_rare_characters_they_have(spark):
+    rng, texts = random.Random(6), []
+    for length, rare in product([195, 205, 300, 420], [0, 3, 16, 20, 26, 40, 90]):
+        original = rng.choices("abcdefgh", k=length)
+        for n in range(rare):
+            original[(2 * n + 1) * length // (2 * rare)] = chr(0xAC00 + n)
+        for stride in (5, 7, 9, 12, 40, length):
+            texts.append("".join("#" if n % stride == 3 else c for n, c in enumerate(original)))
+        texts += ["".join(original), "".join(original[: int(0.66 * length)])]
+    texts = dict(zip(rng.sample(range(1000), len(texts)), texts))
     expected = all_similar_pairs(texts, 0.78)
-    found = found_pairs(spark, texts, 0.78, max_slack=0)
-    assert found.items() < expected.items()
-    assert {pair for pair, score in expected.items() if score == 1} <= found.keys()
+    assert len(expected) > 150
+    assert found_pairs(spark, texts, 0.78) == expected
 
 
 def test_unrelated_latin_names_are_rarely_candidates(spark):

@@ -29,9 +29,16 @@ def test_salted_lookup_equals_a_plain_join(spark, no_broadcast, how):
     assert_same_rows(found.collect(), rows.join(table, "key", how).select(*found.columns).collect())
 
 
+def test_identical_rows_without_an_id_stay_spread(spark, no_broadcast, fixed_partitions):
+    rows = spark.range(0, 80_000, numPartitions=200).selectExpr("7L AS key", "1.5 AS amount")
+    joined = lookup(rows, spark.range(1000).selectExpr("id AS key", "id * 2 AS value"), "key")
+    shares = joined.groupBy(F.spark_partition_id()).agg(F.count("*") / 80_000, F.sum("value"))
+    assert max(row[1] for row in shares.collect()) < 0.2
+
+
 def test_hot_and_null_keys_are_spread_over_tasks(spark, no_broadcast, fixed_partitions):
     table = spark.range(1000).selectExpr("id AS key", "id * 2 AS value")
-    joined = lookup(skewed(spark, 80_000), table, "key")
+    joined = lookup(skewed(spark, 80_000), table, "key", row_id="id")
     shares = joined.groupBy(F.spark_partition_id()).agg(F.count("*") / 80_000, F.sum("value"))
     assert max(row[1] for row in shares.collect()) < 0.16
 

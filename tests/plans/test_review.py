@@ -1,5 +1,6 @@
 """The jobs that rest on name similarity, against brute force."""
 
+import random
 from collections import Counter, defaultdict
 from difflib import SequenceMatcher
 
@@ -12,7 +13,7 @@ from plumbledger.plans.vendors.resolution import REVIEW_QUEUE, vendor_resolve
 from plumbledger.sources.releases import Release
 from tests.support import models
 from tests.support.compare import assert_same_rows, rows_of, run_sql
-from tests.support.exports import read_rows
+from tests.support.exports import read_rows, write_exports
 
 
 def numbered(source: str) -> set[int]:
@@ -45,6 +46,19 @@ def test_quick_queue_misses_little_and_says_so(spark, source, tmp_path):
     assert Release(spark, tmp_path).report["possibly_incomplete"]
 
 
+def test_quick_queue_keeps_trade_words_branches_and_long_names(spark, tmp_path):
+    # Made-up company names.
+    rng = random.Random(2)
+    stems = ["".join(rng.choices("bdgkmnrstaeiou", k=rng.randint(4, 7))) for _ in range(60)]
+    notes = "".join(rng.choices("abcdefghijklmnopqrstuvwxyz ", k=150))
+    endings = ["", " Busan Branch", " North", f" {notes}", f" {notes * 2}"]
+    names = [f"{stem} Construction{end}" for stem in stems for end in rng.sample(endings, 2)]
+    source = write_exports(tmp_path, vendor_registry=enumerate(names))
+    exact = models.review_queue(source)
+    assert len(exact) > 300
+    assert_same_rows(review.approx_review_queue(spark, source).collect(), exact)
+
+
 def test_similarity_of_judged_pairs(spark, source):
     key = {record: row["norm_key"] for record, row in models.resolved(source).items()}
     expected = {

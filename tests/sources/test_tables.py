@@ -6,6 +6,7 @@ from datetime import date, datetime
 import pytest
 
 from plumbledger.errors import CheckFailed
+from plumbledger.plans.billing.vendor_master import current_vendors
 from plumbledger.plans.landing import land_cost_export, land_progress_export
 from plumbledger.sources.csv_files import write_csv
 from plumbledger.sources.releases import Release
@@ -27,6 +28,17 @@ def test_csv_columns_are_found_by_name(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("padded", ["1.csv", "2.csv"])
+def test_revisions_without_ids_go_by_file_name_and_line(spark, tmp_path, padded):
+    (tmp_path / "vendor_history.csv").mkdir()
+    for name, grades in {"1.csv": "SA", "2.csv": "CB"}.items():
+        lines = [f"7,x,{grade},2024-07-01" for grade in grades] + ["8,y,A,"] * 500 * (name == padded)
+        text = "\n".join(["vendor_id,vendor_name,grade,effective_from", *lines])
+        (tmp_path / "vendor_history.csv" / name).write_text(text)
+    vendors = current_vendors(read_table(spark, str(tmp_path), "vendor_history"))
+    assert vendors.where("vendor_id = 7").first().grade == "B"
+
+
 def test_missing_exports_and_columns_are_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="contracts.csv"):
         read_table(spark, str(tmp_path), "contracts")

@@ -98,6 +98,17 @@ def standing_verdicts(source: str) -> list[tuple[int, int, bool]]:
     return [verdict for verdict in verdicts if verdict[0] != verdict[1]]
 
 
+def merged_in_turn(entities, verdicts, numbered: set[int]) -> dict[int, int]:
+    """Each entity's smallest fellow after applying, in the order given, the safe acceptances."""
+    group = {entity: {entity} for entity in entities}
+    rejected = [{a, b} for a, b, accepted in verdicts if not accepted]
+    for a, b, accepted in verdicts:
+        united = group[a] | group[b]
+        if accepted and len(united & numbered) < 2 and not any(p <= united for p in rejected):
+            group.update(dict.fromkeys(united, united))
+    return {entity: min(members) for entity, members in group.items()}
+
+
 def assert_lawful_merge(merged: dict[int, int], verdicts, numbered: set[int]) -> None:
     """Groups rest on acceptances, are safe, and leave out no acceptance that could be applied."""
     accepted = [(a, b) for a, b, verdict in verdicts if verdict]

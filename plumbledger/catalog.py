@@ -6,12 +6,12 @@ from collections.abc import Callable
 from typing import NamedTuple
 
 from plumbledger.incremental.contract_view import merge_contracts
-from plumbledger.incremental.corrections import load_entries, merge_corrections
+from plumbledger.incremental.corrections import merge_corrections, merge_entries
 from plumbledger.incremental.labour import merge_reports
 from plumbledger.incremental.lineage import merge_delivery
 from plumbledger.incremental.vendors import merge_records
 from plumbledger.learning import aliases, manhours, review_ranking
-from plumbledger.plans.billing import hazards, spend, vendor_master, views
+from plumbledger.plans.billing import hazards, orphans, spend, vendor_master, views
 from plumbledger.plans.costs import audits as cost_audits
 from plumbledger.plans.costs import cleaning as cost_cleaning
 from plumbledger.plans.costs import profiles as cost_profiles
@@ -19,9 +19,9 @@ from plumbledger.plans.labour import accuracy as labour_accuracy
 from plumbledger.plans.labour import cleaning as labour_cleaning
 from plumbledger.plans.labour import profiles as labour_profiles
 from plumbledger.plans.landing import land_cost_export, land_progress_export
+from plumbledger.plans.ledger import differences, refresh, restart, shortcuts
 from plumbledger.plans.ledger import publish as ledger
-from plumbledger.plans.ledger import refresh, restart, shortcuts
-from plumbledger.plans.vendors import evidence, resolution, review, scoring
+from plumbledger.plans.vendors import evidence, master, resolution, review, scoring
 from plumbledger.streaming.billing import attach_vendor_to_payments, maintain_current_vendors
 from plumbledger.streaming.costs import (
     clean_costs,
@@ -45,6 +45,7 @@ BATCH_JOBS = {
         ledger.cost_ledger_publish,
         ledger.cost_ledger_stage_log,
         restart.cost_ledger_restart,
+        differences.booked_ledger_publish,
         refresh.full_refresh,
         shortcuts.rejected_shortcut_guards,
         labour_cleaning.labour_clean,
@@ -64,6 +65,7 @@ BATCH_JOBS = {
         cost_cleaning.cost_quarantine,
         cost_profiles.amount_format_top,
         cost_profiles.cost_coercion_profile,
+        cost_profiles.cost_parse_accuracy,
         cost_profiles.rounding_gap_by_contract,
         cost_profiles.approx_amount_quantiles,
         cost_audits.cost_row_accounting,
@@ -86,6 +88,7 @@ BATCH_JOBS = {
         review.review_case_groups,
         review.review_decisions_merge,
         review.review_constrained_merge,
+        master.vendor_master_publish,
         scoring.vendor_registry_profile,
         scoring.vendor_strategy_scoreboard,
         scoring.vendor_false_merges,
@@ -98,6 +101,7 @@ BATCH_JOBS = {
         vendor_master.vendor_revision_conflicts,
         views.contract_view_build,
         views.orphan_vendor_exposure,
+        orphans.orphan_vendor_proposals,
         views.contract_point_in_time_view,
         views.cost_entries_with_vendor,
         spend.contract_reconciliation,
@@ -123,7 +127,7 @@ BATCH_JOBS = {
 LANDINGS = {"cost_entries": land_cost_export, "daily_progress": land_progress_export}
 
 MERGES = {
-    "cost_entries": Job(load_entries, ("cost_entries",)),
+    "cost_entries": Job(merge_entries, ("cost_entries",)),
     "cost_corrections": Job(merge_corrections, ("cost_corrections",)),
     "labour": Job(merge_reports, ("daily_progress", "holidays")),
     "vendor_records": Job(merge_records, ("vendor_registry",)),

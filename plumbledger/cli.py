@@ -1,4 +1,4 @@
-"""The command line: `python -m plumbledger {list,run,land,merge,stream,show,export}`."""
+"""The command line: `python -m plumbledger {list,run,land,merge,stream,diff,show,export}`."""
 
 from __future__ import annotations
 
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plumbledger.catalog import BATCH_JOBS, LANDINGS, MERGES, STREAMS
 from plumbledger.errors import CheckFailed
+from plumbledger.plans.ledger.differences import compare_releases
 from plumbledger.session import start_session
 from plumbledger.sources.csv_files import write_csv
 from plumbledger.sources.releases import Release, publish_table
@@ -64,7 +65,8 @@ def _land(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
     merge, tables = MERGES[options.job]
-    merge(Release(spark, options.output), *read_tables(spark, options.source, *tables))
+    release = Release(spark, options.output)
+    merge(release, *read_tables(spark, options.source, *tables, delivery=release.version))
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -73,6 +75,10 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     start(feed, *read_tables(spark, options.source, *tables)).awaitTermination()
 
 
+def _diff(spark: SparkSession, options: argparse.Namespace) -> None:
+    _print(compare_releases(spark, options.earlier, options.later, options.output))
+
+
 def _show(spark: SparkSession, options: argparse.Namespace) -> None:
     release = Release(spark, options.location, options.version)
     if options.table:
@@ -128,6 +134,11 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--format", choices=("parquet", "csv"), default="parquet")
     stream.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
 
+    diff = command("diff", _diff, "compare two releases of booked_ledger_publish row by row")
+    diff.add_argument("earlier", help="location of the earlier release")
+    diff.add_argument("later", help="location of the later release")
+    diff.add_argument("--output", help=f"{output_help}; without it the result is only shown")
+
     show = command("show", _show, "show what a location has published")
     show.add_argument("location")
     show.add_argument("table", nargs="?")

@@ -1,6 +1,7 @@
 """Keeping stored tables current, one delivery at a time.
 
-Each merge continues from what its `Release` has published, writes only what the delivery
+Each merge continues from what its `Release` has published, whether by an earlier merge or by the
+batch job. It reads and checks only the partitions that the delivery touches, writes only what
 changes, and publishes after its checks hold. Merging a delivery twice changes nothing, so a job
 that was stopped is simply run again.
 """

@@ -7,44 +7,51 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plumbledger.operators.dimensions import newest
-from plumbledger.operators.joins import (
-    guarded_join,
-    measure_totals,
-    require_preserved,
-    require_unique,
+from plumbledger.errors import require
+from plumbledger.incremental.indexes import IndexedTable
+from plumbledger.operators.joins import measure_totals, require_preserved, require_unique
+from plumbledger.plans.billing.vendor_master import VENDOR_ATTRIBUTES, vendor_state
+from plumbledger.plans.billing.views import (
+    CONTRACT_VIEW,
+    UNMATCHED_VENDORS,
+    VENDOR_STATE,
+    exposure,
+    join_vendors,
+    note_orphans,
+    publish_contract_view,
 )
-from plumbledger.operators.skew import lookup
-from plumbledger.plans.billing.vendor_master import REVISION_ORDER, VENDOR_ATTRIBUTES
-from plumbledger.plans.billing.views import CONTRACT_VIEW
-from plumbledger.sources.releases import Release
+from plumbledger.sources.releases import Release, by_value
+from plumbledger.sources.workspace import materialize
 
-# Per vendor, each attribute's newest value together with how new it is.
-VENDOR_STATE = "vendor_state"
+_VIEW = IndexedTable(CONTRACT_VIEW, "contract_id", ("vendor_id",))
 
 
 def merge_contracts(release: Release, contracts: DataFrame, revisions: DataFrame) -> None:
     """Upsert the delivered contracts and the stored contracts of the revised vendors.
 
-    Readers keep the earlier view unless the whole new one has the expected rows and total.
+    Readers keep the earlier view unless the touched partitions have the expected rows and total.
     """
     require_unique(contracts, "contract_id")
+    if CONTRACT_VIEW not in release:
+        publish_contract_view(release, contracts, revisions)
+        return
+    require("the stored contract view", {"has its vendors' state": VENDOR_STATE in release})
+
+    def with_delivered(stored: DataFrame) -> DataFrame:
+        kept = stored.select(*contracts.columns).join(contracts, "contract_id", "left_anti")
+        return contracts.unionByName(kept)
+
     revised = _merge_revisions(release, revisions).select("vendor_id")
-    vendors = release.read(VENDOR_STATE).select(
-        "vendor_id", *(F.col(name)["value"].alias(name) for name in VENDOR_ATTRIBUTES)
-    )
-    affected = everything = contracts
-    if CONTRACT_VIEW in release:
-        stored = release.read(CONTRACT_VIEW).select(*contracts.columns)
-        kept = stored.join(contracts, "contract_id", "left_anti")
-        affected = contracts.unionByName(lookup(kept, revised, "vendor_id", "left_semi"))
-        everything = contracts.unionByName(kept)
-
-    upsert = partial(release.upsert, CONTRACT_VIEW, key=["contract_id"])
-    guarded_join(affected, vendors, "vendor_id", "contract_amount", store=upsert)
-    expected = measure_totals(everything, "contract_amount")
-    found = measure_totals(release.read(CONTRACT_VIEW), "contract_amount")
+    affected = materialize(with_delivered(_VIEW.matching(release, revised)), "contracts")
+    before = _VIEW.near(release, affected)
+    state = release.read(VENDOR_STATE, touching=affected)
+    join_vendors(affected, state, partial(_VIEW.upsert, release))
+    expected = measure_totals(with_delivered(before), "contract_amount")
+    found = measure_totals(_VIEW.near(release, affected), "contract_amount")
     require_preserved(expected, found, "contract_amount")
+    if UNMATCHED_VENDORS in release:
+        replaced = before.join(affected, "contract_id", "left_semi").select("vendor_id")
+        _refresh_orphans(release, replaced.union(affected.select("vendor_id")).distinct())
     release.publish()
 
 
@@ -63,16 +70,17 @@ def view_changes(earlier: Release, later: Release) -> DataFrame:
 
 def _merge_revisions(release: Release, revisions: DataFrame) -> DataFrame:
     """Fold the revisions into the stored state, and return the rows of the vendors they name."""
-    state = (
-        revisions.dropna(subset=["vendor_id"])
-        .groupBy("vendor_id")
-        .agg(*(newest(name, **REVISION_ORDER).alias(name) for name in VENDOR_ATTRIBUTES))
-    )
-    if VENDOR_STATE in release:
-        stored = release.read(VENDOR_STATE).join(state, "vendor_id", "left_semi")
-        state = (
-            state.unionByName(stored)
-            .groupBy("vendor_id")
-            .agg(*(F.max(name).alias(name) for name in VENDOR_ATTRIBUTES))
-        )
-    return release.upsert(VENDOR_STATE, state, ["vendor_id"])
+    release.partition(by_value("vendor_id"), VENDOR_STATE)
+    state = vendor_state(revisions)
+    stored = release.read(VENDOR_STATE, touching=revisions).join(state, "vendor_id", "left_semi")
+    newest = (F.max(name).alias(name) for name in VENDOR_ATTRIBUTES)
+    combined = state.unionByName(stored).groupBy("vendor_id").agg(*newest)
+    return release.upsert(VENDOR_STATE, combined, ["vendor_id"])
+
+
+def _refresh_orphans(release: Release, vendors: DataFrame) -> None:
+    known = release.read(VENDOR_STATE, touching=vendors)
+    unknown = materialize(vendors.join(known, "vendor_id", "left_anti"), "orphans")
+    orphans = exposure(_VIEW.matching(release, unknown))
+    release.upsert(UNMATCHED_VENDORS, orphans, ["vendor_id"], delete=vendors)
+    note_orphans(release)

@@ -1,94 +1,138 @@
-"""Corrections that move cost entries between the clean table and the quarantine."""
+"""New cost entries, and corrections that move entries between clean table and quarantine."""
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plumbledger.errors import require
-from plumbledger.functions.money import rejection_reason
-from plumbledger.functions.text import or_empty
-from plumbledger.operators.coercion import with_amount, with_line_total
-from plumbledger.operators.frames import latest_per_key, stack_named
+from plumbledger.operators.coercion import (
+    CLEAN_COLUMNS,
+    quarantined,
+    readable,
+    standing_corrections,
+    with_amount,
+    with_line_total,
+)
+from plumbledger.operators.frames import stack_named, summary_table
+from plumbledger.operators.joins import require_unique
 from plumbledger.operators.keys import count_ids
 from plumbledger.operators.skew import lookup
-from plumbledger.plans.costs.cleaning import CLEAN, QUARANTINE
+from plumbledger.plans.costs.cleaning import (
+    CLEAN,
+    LINE_COLUMNS,
+    QUARANTINE,
+    QUARANTINED_LINES,
+    publish_costs,
+    require_typed_costs,
+)
 from plumbledger.session import concurrently
-from plumbledger.sources.releases import Release
+from plumbledger.sources.releases import Release, by_id_range
+from plumbledger.sources.schemas import SCHEMAS
 from plumbledger.sources.workspace import materialize
 
 UNKNOWN_CORRECTIONS = "unknown_corrections"
 
-# Both tables keep these, so that an entry can move either way without its export being at hand.
-_LINE = ("entry_id", "contract_id", "qty", "unit_price", "line_total")
-_HISTORY = ("correction_id", "corrected_at", "moved")
-_CORRECTION_ORDER = ["corrected_at", "correction_id"]
+# Each corrected entry's standing correction, and whether its own text had been readable.
+APPLIED_CORRECTIONS = f"{CLEAN}.corrections"
+
+_TABLES = (CLEAN, QUARANTINE, QUARANTINED_LINES, APPLIED_CORRECTIONS, UNKNOWN_CORRECTIONS)
+_CORRECTION_COLUMNS = SCHEMAS["cost_corrections"].names
 
 
 def held_entries(release: Release) -> DataFrame:
-    """The rows of the clean table and of the quarantine, with `held_in` to tell them apart."""
-    tables = {"clean": release.read(CLEAN), "quarantine": release.read(QUARANTINE)}
-    return stack_named("held_in", tables)
-
-
-def load_entries(release: Release, entries: DataFrame) -> None:
-    """Publish a cost export as a clean table and a quarantine that corrections can merge into."""
-    uncorrected = with_amount(entries).withColumns(
-        {
-            "correction_id": F.lit(None).cast("bigint"),
-            "corrected_at": F.lit(None).cast("timestamp_ntz"),
-            "moved": F.lit(False),
-        }
+    """The rows of both tables: where each is `held_in`, its `correction_id`, and if it `moved`."""
+    applied = _applied(release).select("entry_id", "correction_id", "started_clean")
+    moved = F.col("started_clean").eqNullSafe(F.col("held_in") != "clean")
+    held = release.read(QUARANTINE).join(release.read(QUARANTINED_LINES), "entry_id")
+    rows = stack_named("held_in", {"clean": release.read(CLEAN), "quarantine": held})
+    return rows.join(applied, "entry_id", "left").withColumn("moved", moved).drop("started_clean")
+
+
+def merge_entries(release: Release, delivery: DataFrame) -> None:
+    """Insert or replace entries by id. A correction that came before its entry now applies."""
+    require_unique(delivery, "entry_id")
+    if CLEAN not in release:
+        publish_costs(release, delivery)
+        return
+    _open(release)
+    typed = with_line_total(with_amount(delivery)).select(
+        *LINE_COLUMNS,
+        F.col("amount_raw").alias("own_text"),
+        F.col("amount").isNotNull().alias("started_clean"),
     )
-    is_clean = F.col("amount").isNotNull()
-    *_, count = concurrently(
-        release.spark,
-        lambda: release.write(CLEAN, _as_clean(with_line_total(uncorrected.where(is_clean)))),
-        lambda: release.write(QUARANTINE, _as_held(with_line_total(uncorrected.where(~is_clean)))),
-        entries.count,
-    )
-    release.note(entries=count)
-    _check_and_publish(release)
+    corrected = typed.join(standing_corrections(_received(release, delivery)), "entry_id", "left")
+    text = F.when(F.isnull("correction_id"), F.col("own_text")).otherwise(F.col("amount_raw"))
+    _apply(release, corrected.withColumn("amount_raw", text), _no_corrections(release))
 
 
 def merge_corrections(release: Release, delivery: DataFrame) -> None:
     """Let each entry's latest correction so far replace its amount text, readable or not.
 
-    Corrections for entries that neither table has are set aside.
+    Corrections for entries that neither table has are set aside until those arrive.
     """
-    latest = latest_per_key(delivery, ["entry_id"], _CORRECTION_ORDER)
-    stored = held_entries(release).select(
-        *_LINE,
-        F.struct(*_CORRECTION_ORDER).alias("standing"),
-        (F.col("amount").isNotNull() != F.col("moved")).alias("started_clean"),
-    )
-    matched = materialize(with_amount(stored.join(latest, "entry_id")), "corrected")
-    is_clean = F.col("amount").isNotNull()
-    changed = matched.where(F.struct(*_CORRECTION_ORDER) > F.col("standing")).withColumn(
-        "moved", is_clean != F.col("started_clean")
+    _open(release)
+    named = delivery.select("entry_id").distinct()
+    earlier = _received(release, delivery).join(named, "entry_id", "left_semi")
+    lines = {name: release.read(name, touching=delivery) for name in (CLEAN, QUARANTINED_LINES)}
+    started = _applied(release, delivery).select("entry_id", "started_clean")
+    corrected = (
+        stack_named("table", lines)
+        .join(standing_corrections(delivery.unionByName(earlier)), "entry_id")
+        .join(started, "entry_id", "left")
+        .withColumn("started_clean", F.coalesce("started_clean", F.col("table") == CLEAN))
     )
-    clean, held = _as_clean(changed.where(is_clean)), _as_held(changed.where(~is_clean))
-    unknown = lookup(delivery.distinct(), matched.select("entry_id"), "entry_id", "left_anti")
-    concurrently(
+    _apply(release, corrected, delivery.distinct())
+
+
+def _open(release: Release) -> None:
+    require_typed_costs(release)
+    release.partition(by_id_range("entry_id"), *_TABLES)
+
+
+def _apply(release: Release, entries: DataFrame, sent: DataFrame) -> None:
+    """Store the entries as their `amount_raw` now reads, and set aside what else was `sent`."""
+    entries = materialize(with_amount(entries), "corrected")
+    ids, before = entries.select("entry_id"), _stored(release, entries).select("entry_id")
+    clean, held = readable(entries), entries.where(F.isnull("amount"))
+    applied = entries.dropna(subset=["correction_id"]).select(*_CORRECTION_COLUMNS, "started_clean")
+    unknown = lookup(sent, ids, "entry_id", "left_anti", row_id="correction_id")
+    claimed = _unknown(release, entries).join(ids, "entry_id", "left_semi")
+    upsert = partial(release.upsert, key=["entry_id"])
+    *_, expected = concurrently(
         release.spark,
-        lambda: release.upsert(CLEAN, clean, ["entry_id"], delete=held),
-        lambda: release.upsert(QUARANTINE, held, ["entry_id"], delete=clean),
-        lambda: release.upsert(UNKNOWN_CORRECTIONS, unknown, ["correction_id"]),
+        partial(upsert, CLEAN, clean.select(*CLEAN_COLUMNS), delete=held),
+        partial(upsert, QUARANTINE, quarantined(held), delete=clean),
+        partial(upsert, QUARANTINED_LINES, held.select(*LINE_COLUMNS), delete=clean),
+        partial(upsert, APPLIED_CORRECTIONS, applied),
+        lambda: release.upsert(UNKNOWN_CORRECTIONS, unknown, _CORRECTION_COLUMNS[:2], claimed),
+        count_ids(before.union(ids), "entry_id").first,
     )
-    _check_and_publish(release)
+    found = count_ids(_stored(release, entries), "entry_id").first()
+    once_each = found == (expected.rows - expected.surplus, 0)
+    require("the corrected costs", {"every entry in exactly one table": once_each})
+    release.publish()
 
 
-def _as_clean(rows: DataFrame) -> DataFrame:
-    return rows.select(*_LINE, "amount", *_HISTORY)
+def _stored(release: Release, touching: DataFrame | None = None) -> DataFrame:
+    tables = {"clean": CLEAN, "quarantine": QUARANTINE}
+    return stack_named("held_in", {k: release.read(n, touching=touching) for k, n in tables.items()})
 
 
-def _as_held(rows: DataFrame) -> DataFrame:
-    text, reason = or_empty("amount_raw"), rejection_reason("amount_raw")
-    return rows.select(*_LINE, text.alias("amount_raw"), reason.alias("reason"), *_HISTORY)
+def _no_corrections(release: Release) -> DataFrame:
+    return summary_table(release.spark, [], SCHEMAS["cost_corrections"].toDDL())
 
 
-def _check_and_publish(release: Release) -> None:
-    found = count_ids(held_entries(release), "entry_id").first()
-    once_each = found.rows == release.report["entries"] and found.surplus == 0
-    require("the corrected costs", {"every entry in exactly one table": once_each})
-    release.publish()
+def _applied(release: Release, touching: DataFrame | None = None) -> DataFrame:
+    none = _no_corrections(release).withColumn("started_clean", F.lit(True))
+    return release.read(APPLIED_CORRECTIONS, none, touching)
+
+
+def _unknown(release: Release, touching: DataFrame) -> DataFrame:
+    return release.read(UNKNOWN_CORRECTIONS, _no_corrections(release), touching)
+
+
+def _received(release: Release, touching: DataFrame) -> DataFrame:
+    return _unknown(release, touching).unionByName(_applied(release, touching).drop("started_clean"))

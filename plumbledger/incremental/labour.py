@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plumbledger.errors import require
 from plumbledger.operators.frames import changed_rows
 from plumbledger.operators.imputation import (
+    MEASURES,
     PRESENT,
     SITE_DAY,
     clean_reports,
@@ -16,7 +18,8 @@ from plumbledger.operators.imputation import (
 from plumbledger.operators.skew import lookup
 from plumbledger.plans.labour.cleaning import LABOUR
 from plumbledger.session import concurrently
-from plumbledger.sources.releases import Release
+from plumbledger.sources.releases import Release, by_value
+from plumbledger.sources.schemas import SCHEMAS
 from plumbledger.sources.workspace import materialize
 
 UNDATED_REPORTS = "undated_reports"
@@ -25,14 +28,21 @@ UNDATED_REPORTS = "undated_reports"
 def merge_reports(release: Release, delivery: DataFrame, holidays: DataFrame) -> None:
     """Upsert reports by site and date, and refresh the estimates of the sites that they touch.
 
-    The last report filed for a day stands. Reports without a date are quarantined.
+    The last report filed for a day stands. Reports without a date are quarantined. The batch job
+    keeps refiled and undated reports, so the first merge after it goes through all of them once.
     """
+    if LABOUR in release and not release.report.get("one_report_a_day"):
+        batch = release.read(LABOUR)
+        require("the stored labour", {"has its filing times": "received_at" in batch.columns})
+        delivery = delivery.unionByName(_as_filed(batch).join(delivery, "report_id", "left_anti"))
+        release.drop(LABOUR)
     undated = F.col("work_date").isNull()
     concurrently(
         release.spark,
         lambda: _refresh_sites(release, delivery.where(~undated), holidays),
         lambda: release.upsert(UNDATED_REPORTS, delivery.where(undated), ["report_id"]),
     )
+    release.note(one_report_a_day=True)
     release.publish()
 
 
@@ -40,9 +50,14 @@ def _refresh_sites(release: Release, reports: DataFrame, holidays: DataFrame) ->
     if LABOUR not in release:
         release.write(LABOUR, clean_reports(materialize(standing_reports(reports)), holidays))
         return
-    touched = reports.select("site_id").distinct()
-    stored = lookup(release.read(LABOUR), touched, "site_id", "left_semi")
-    as_filed = stored.withColumn("manhours", F.when(reason_is(PRESENT), F.col("manhours")))
-    standing = standing_reports(reports.unionByName(as_filed.select(*reports.columns)))
+    release.partition(by_value("site_id"), LABOUR)
+    nearby, touched = release.read(LABOUR, touching=reports), reports.select("site_id").distinct()
+    stored = lookup(nearby, touched, "site_id", "left_semi", row_id="report_id")
+    standing = standing_reports(reports.unionByName(_as_filed(stored)))
     refreshed = clean_reports(materialize(standing, "standing_reports"), holidays)
     release.upsert(LABOUR, changed_rows(refreshed, stored), SITE_DAY)
+
+
+def _as_filed(filled: DataFrame) -> DataFrame:
+    blanked = filled.withColumns({n: F.when(reason_is(PRESENT), F.col(n)) for n in MEASURES})
+    return blanked.select(*SCHEMAS["daily_progress"].names)

@@ -1,9 +1,9 @@
 """A lasting vendor master that records every merge and split and re-points published facts.
 
 Records, aliases and verdicts accumulate. After each delivery the records are grouped again on
-all evidence: numbers, names, aliases, and the accepted pairs that are safe to apply. One alias or
-verdict can join or part companies anywhere, so the grouping covers the whole registry. Facts,
-which far outnumber records, are rewritten only where their company changed.
+all evidence: numbers, names, aliases, and the accepted pairs that are safe to apply. Only the
+neighbourhoods that the delivery touches are grouped again, and facts are rewritten only where
+their company changed.
 
 A `master_id` follows the record that founded it. When a group holds several founders, the oldest
 id survives and the others are retired for good; a group without a founder gets a new id.
@@ -16,24 +16,24 @@ from pyspark.sql import functions as F
 
 from plumbledger.errors import require
 from plumbledger.functions.numbers import total
+from plumbledger.incremental.evidence import Evidence, add_evidence
+from plumbledger.incremental.indexes import IndexedTable
 from plumbledger.operators.components import label_components
 from plumbledger.operators.entities import resolve_entities
-from plumbledger.operators.frames import side_by_side, stack, summary_table
+from plumbledger.operators.frames import stack, summary_table
 from plumbledger.operators.joins import measure_totals, require_preserved, require_unique
 from plumbledger.operators.ordinals import number_rows
 from plumbledger.operators.skew import lookup
 from plumbledger.operators.verdicts import safe_groups, standing_verdicts
 from plumbledger.session import concurrently
-from plumbledger.sources.releases import Release
+from plumbledger.sources.releases import Release, by_id_range
 from plumbledger.sources.workspace import materialize
 
-RECORDS = "master_records"
-ALIASES = "master_aliases"
-DECISIONS = "master_decisions"
 MEMBERSHIP = "master_membership"
 EVENTS = "master_events"
 FACTS = "master_facts"
 
+_FACTS = IndexedTable(FACTS, "entry_id", ("record_id",))
 _MEMBERSHIP_COLUMNS = "record_id bigint, master_id bigint, is_founder boolean"
 _FACT_COLUMNS = "entry_id bigint, record_id bigint, amount decimal(20,4)"
 
@@ -51,64 +51,58 @@ def merge_delivery(
     was booked against. A fact whose record is not known yet has no `master_id` until it arrives.
 
     An event says how many records went from which master to which, with the already published
-    facts that followed them. It is 'created' or 'joined' for new records, 'merged' when the old
-    master was retired, 'split' when it lives on and they form a new one, and otherwise 'moved'.
+    facts that followed them. It is 'created' or 'joined' for new records. For known ones it is
+    'split' if they form a new master, 'merged' if they take their old master's founder along,
+    which retires it, and otherwise 'moved'.
     """
     spark = release.spark
-    aliases = aliases.dropna().distinct()
     no_facts = summary_table(spark, [], _FACT_COLUMNS)
     facts = no_facts if facts is None else facts.to(no_facts.schema)
     concurrently(
         spark,
         lambda: require_unique(records, "record_id"),
         lambda: require_unique(facts, "entry_id"),
-        lambda: release.upsert(RECORDS, records, ["record_id"]),
-        lambda: release.upsert(ALIASES, aliases, aliases.columns),
-        lambda: release.upsert(DECISIONS, decisions.distinct(), ["decision_id"]),
     )
-    before = release.read(MEMBERSHIP, like=summary_table(spark, [], _MEMBERSHIP_COLUMNS))
+    evidence = add_evidence(release, Evidence(records, aliases, decisions))
+    groups = materialize(_groups(evidence), "groups")
+    release.partition(by_id_range("record_id"), MEMBERSHIP)
+    before = release.read(MEMBERSHIP, summary_table(spark, [], _MEMBERSHIP_COLUMNS), groups)
     issued = release.report.get("masters_issued", 0)
-    members, created = _assign_masters(_groups(release), before, issued)
+    members, created = _assign_masters(groups, before, issued)
     moves = members.where(~F.col("master_id").eqNullSafe(F.col("from_master")))
-    repointed, _ = concurrently(
+    release.upsert(MEMBERSHIP, moves.select(*before.columns), ["record_id"])
+    repointed, retired, _ = concurrently(
         spark,
-        lambda: _merge_facts(release, facts, members, moves),
-        lambda: release.upsert(MEMBERSHIP, moves.select(*before.columns), ["record_id"]),
+        lambda: _merge_facts(release, facts, moves),
+        moves.where("was_founder").count,
+        lambda: _check_masters(release, groups),
     )
     delivery = F.lit(release.version + 1).alias("delivery")
-    _, masters = concurrently(
-        spark,
-        lambda: release.append(EVENTS, _events(moves, repointed, issued).select(delivery, "*")),
-        lambda: _count_checked_masters(release),
-    )
+    release.append(EVENTS, _events(moves, repointed, issued).select(delivery, "*"))
+    masters = release.report.get("masters", 0) + created - retired
     release.note(masters=masters, masters_issued=issued + created)
     release.publish()
 
 
-def _count_checked_masters(release: Release) -> int:
-    found = side_by_side(
-        release.read(RECORDS).agg(F.count("*").alias("records")),
-        release.read(MEMBERSHIP).agg(
-            F.count("master_id").alias("members"),
-            F.count_distinct("master_id").alias("masters"),
-            F.count_if("is_founder").alias("founders"),
-        ),
+def _check_masters(release: Release, regrouped: DataFrame) -> None:
+    members = regrouped.join(release.read(MEMBERSHIP, touching=regrouped), "record_id", "left")
+    records, placed, masters, founders = members.agg(
+        F.count("*"), F.count("master_id"), F.count_distinct("master_id"), F.count_if("is_founder")
     ).first()
     require(
         "the vendor master",
         {
-            "every record has a master": found.members == found.records,
-            "every master has its founder": found.founders == found.masters,
+            "every record has a master": placed == records,
+            "every master has its founder": founders == masters,
         },
     )
-    return found.masters
 
 
-def _groups(release: Release) -> DataFrame:
-    resolution = resolve_entities(release.read(RECORDS), release.read(ALIASES))
-    merges = safe_groups(standing_verdicts(release.read(DECISIONS), resolution.records))
+def _groups(evidence: Evidence) -> DataFrame:
+    resolution = resolve_entities(evidence.records, evidence.aliases)
+    merges = safe_groups(standing_verdicts(evidence.decisions, resolution.records))
     records = resolution.records.select("record_id", "entity_id")
-    return label_components(records, "entity_id", merges, "group").drop("entity_id")
+    return label_components(records, "entity_id", merges, "group", "record_id").drop("entity_id")
 
 
 def _assign_masters(groups: DataFrame, before: DataFrame, issued: int) -> tuple[DataFrame, int]:
@@ -124,47 +118,51 @@ def _assign_masters(groups: DataFrame, before: DataFrame, issued: int) -> tuple[
     is_founder = F.when(
         F.col("master_id") > issued, F.col("record_id") == F.col("first_record")
     ).otherwise(F.col("master_id").eqNullSafe(F.col("from_master")) & F.col("was_founder"))
-    members = lookup(grouped, claims.dropna().unionByName(created), "group")
+    members = lookup(grouped, claims.dropna().unionByName(created), "group", row_id="record_id")
     return materialize(members.withColumn("is_founder", is_founder), "members"), created.count()
 
 
-def _merge_facts(
-    release: Release, facts: DataFrame, members: DataFrame, moves: DataFrame
-) -> DataFrame:
+def _merge_facts(release: Release, facts: DataFrame, moves: DataFrame) -> DataFrame:
     """Store the delivered facts, re-point those of moved records, and return the latter."""
-    stored = release.read(FACTS, like=facts).select(*facts.columns)
-    kept = stored.join(facts, "entry_id", "left_anti")
+
+    def undelivered(stored: DataFrame) -> DataFrame:
+        return stored.select(*facts.columns).join(facts, "entry_id", "left_anti")
+
     routes = moves.select("record_id", "from_master", "master_id")
-    repointed = lookup(kept, routes, "record_id", "inner", keys_from=stored)
-    delivered = lookup(facts, members.select("record_id", "master_id"), "record_id")
-    release.upsert(FACTS, delivered.unionByName(repointed.drop("from_master")), ["entry_id"])
-    expected, found = concurrently(
-        release.spark,
-        lambda: measure_totals(kept.unionByName(facts), "amount"),
-        lambda: measure_totals(release.read(FACTS), "amount"),
-    )
-    require_preserved(expected, found, "amount")
+    booked = _FACTS.matching(release, routes.select("record_id")) if FACTS in release else facts
+    repointed = lookup(undelivered(booked), routes, "record_id", "inner", row_id="entry_id")
+    repointed = materialize(repointed, "repointed")
+    masters = release.read(MEMBERSHIP, touching=facts).select("record_id", "master_id")
+    delivered = lookup(facts, masters, "record_id", row_id="entry_id")
+    changed = delivered.unionByName(repointed.drop("from_master"))
+    touched = facts.unionByName(repointed.select(*facts.columns))
+
+    before = _FACTS.near(release, touched)
+    _FACTS.upsert(release, changed)
+    expected = measure_totals(undelivered(before).unionByName(facts), "amount")
+    require_preserved(expected, measure_totals(_FACTS.near(release, touched), "amount"), "amount")
     return repointed
 
 
 def _events(moves: DataFrame, repointed: DataFrame, issued: int) -> DataFrame:
     route = ["from_master", "master_id"]
+    records = moves.select(*route, "record_id", "was_founder")
     flows = (
-        stack([moves.select(*route, "record_id"), repointed.select(*route, "entry_id", "amount")])
+        stack([records, repointed.select(*route, "entry_id", "amount")])
         .groupBy("from_master", F.col("master_id").alias("to_master"))
         .agg(
             F.count("record_id").alias("records"),
             F.count("entry_id").alias("facts_repointed"),
             total("amount").alias("amount_repointed"),
+            F.bool_or("was_founder").alias("retires"),
         )
     )
-    retired = moves.where("was_founder").select("from_master", F.lit(True).alias("retired"))
     is_new_record, is_new_master = F.col("from_master").isNull(), F.col("to_master") > issued
     event = (
         F.when(is_new_record & is_new_master, "created")
         .when(is_new_record, "joined")
-        .when(F.col("retired"), "merged")
         .when(is_new_master, "split")
+        .when(F.col("retires"), "merged")
         .otherwise("moved")
     )
-    return lookup(flows, retired, "from_master").select(event.alias("event"), *flows.columns)
+    return flows.select(event.alias("event"), "*").drop("retires")

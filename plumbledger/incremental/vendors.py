@@ -6,16 +6,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plumbledger.errors import require
-from plumbledger.operators.entities import assign_clusters, key_records
+from plumbledger.incremental.indexes import IndexedTable
+from plumbledger.operators.entities import assign_clusters, key_records, resolve_entities
 from plumbledger.operators.frames import stack
 from plumbledger.operators.joins import require_unique
 from plumbledger.operators.ordinals import number_rows
 from plumbledger.operators.skew import lookup
-from plumbledger.plans.vendors.resolution import VENDOR_RECORDS
-from plumbledger.sources.releases import Release
+from plumbledger.plans.vendors.resolution import (
+    ENTITY_IDS,
+    REVIEW_QUEUE,
+    VENDOR_RECORDS,
+    stage_vendor_records,
+)
+from plumbledger.sources.releases import Release, by_value
 from plumbledger.sources.workspace import materialize
 
-ENTITY_IDS = "entity_ids"
+RECORDS = IndexedTable(VENDOR_RECORDS, "record_id", ("norm_key", "cluster_key"))
 
 
 def recluster(release: Release, delivery: DataFrame) -> DataFrame:
@@ -29,11 +35,11 @@ def recluster(release: Release, delivery: DataFrame) -> DataFrame:
     if VENDOR_RECORDS not in release:
         affected = materialize(key_records(delivery)).withColumn("previous_cluster", no_cluster)
     else:
-        stored = release.read(VENDOR_RECORDS)
+        stored = RECORDS.near(release, delivery)
         unseen = materialize(key_records(delivery.join(stored, "record_id", "left_anti")), "unseen")
-        known = stored.select(*unseen.columns, F.col("cluster_key").alias("previous_cluster"))
-        namesakes = lookup(known, unseen.select("norm_key").distinct(), "norm_key", "left_semi")
-        affected = stack([namesakes, unseen])
+        namesakes = RECORDS.matching(release, unseen.select("norm_key"))
+        known = namesakes.select(*unseen.columns, F.col("cluster_key").alias("previous_cluster"))
+        affected = materialize(stack([known, unseen]), "namesakes")
     clustered = assign_clusters(affected)
     moved = ~F.col("cluster_key").eqNullSafe(F.col("previous_cluster"))
     return materialize(clustered.where(moved), "reclustered")
@@ -43,20 +49,26 @@ def merge_records(release: Release, delivery: DataFrame) -> None:
     """Insert newly registered records, and update the stored ones that a new number moves.
 
     A cluster keeps its `entity_id` for good. New clusters are numbered on from the highest id
-    ever given, so the id of a cluster that has vanished is never reused.
+    ever given, so the id of a cluster that has vanished is never reused. A review queue
+    published with the earlier entities no longer describes them, and is left out from here on.
     """
+    if VENDOR_RECORDS not in release:
+        stage_vendor_records(release, delivery, resolve_entities(delivery))
+        release.publish()
+        return
+    require("the stored resolution", {"has its entity ids": ENTITY_IDS in release})
+    release.partition(by_value("cluster_key"), ENTITY_IDS)
     changed = recluster(release, delivery).drop("previous_cluster")
     clusters = changed.groupBy("cluster_key").agg(F.min("record_id").alias("first_record_id"))
-    issued = 0
-    if ENTITY_IDS in release:
-        issued = release.read(ENTITY_IDS).count()
-        clusters = clusters.join(release.read(ENTITY_IDS), "cluster_key", "left_anti")
-    numbered = number_rows(clusters, ["first_record_id"], "entity_id", start=issued + 1)
-    release.append(ENTITY_IDS, numbered.select("cluster_key", "entity_id"))
-    identified = lookup(changed, release.read(ENTITY_IDS), "cluster_key")
-    release.upsert(VENDOR_RECORDS, identified, ["record_id"])
+    known = release.read(ENTITY_IDS, touching=changed)
+    unnumbered = clusters.join(known, "cluster_key", "left_anti")
+    issued = release.read(ENTITY_IDS).count()
+    numbered = number_rows(unnumbered, ["first_record_id"], "entity_id", start=issued + 1)
+    ids = known.union(release.append(ENTITY_IDS, numbered.select(*known.columns)))
+    written = RECORDS.upsert(release, lookup(changed, ids, "cluster_key", row_id="record_id"))
+    release.drop(REVIEW_QUEUE)
 
-    pairings = release.read(VENDOR_RECORDS).select("cluster_key", "entity_id").distinct()
+    pairings = written.select(*ids.columns).union(ids).distinct()
     counts = pairings.agg(F.count("*"), *map(F.count_distinct, pairings.columns)).first()
     one_to_one = len(set(counts)) == 1
     require("the stored resolution", {"entity_id and cluster_key pair one to one": one_to_one})

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from plumbledger.functions.money import line_total, parse_money, rejection_reason
 from plumbledger.functions.numbers import plain_number, quantity
 from plumbledger.functions.text import or_empty
-from plumbledger.operators.frames import with_column_once
+from plumbledger.operators.frames import latest_per_key, with_column_once
 
 CLEAN_COLUMNS = ("entry_id", "contract_id", "qty", "unit_price", "amount", "line_total")
+QUARANTINE_COLUMNS = ("entry_id", "amount_raw", "reason")
 
 
 class CoercedEntries(NamedTuple):
@@ -42,13 +43,20 @@ def readable(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("amount").isNotNull())
 
 
+def with_reason(parsed: DataFrame) -> DataFrame:
+    """Give the rows of `with_amount` the `reason` why they have none, and a text that is not null."""
+    reason = F.when(F.col("amount").isNull(), rejection_reason("amount_raw"))
+    return parsed.withColumns({"amount_raw": or_empty("amount_raw"), "reason": reason})
+
+
 def quarantined(parsed: DataFrame) -> DataFrame:
     """The rows of `with_amount` that have none, with the original text and the reason."""
-    return parsed.where(F.col("amount").isNull()).select(
-        "entry_id",
-        or_empty("amount_raw").alias("amount_raw"),
-        rejection_reason("amount_raw").alias("reason"),
-    )
+    return with_reason(parsed).where(F.col("amount").isNull()).select(*QUARANTINE_COLUMNS)
+
+
+def standing_corrections(corrections: DataFrame) -> DataFrame:
+    """Each entry's latest correction; of two at one time, that with the larger id."""
+    return latest_per_key(corrections, ["entry_id"], ["corrected_at", "correction_id"])
 
 
 def coerce_entries(entries: DataFrame) -> CoercedEntries:

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -37,6 +37,23 @@ def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
+def watch(rows: DataFrame, **figures: Column) -> tuple[DataFrame, Callable[[int], dict]]:
+    """Take aggregates of `rows`, and their count `rows`, during the one action that uses them.
+
+    Returns the rows to use and a function to call afterwards with the number of rows that came
+    out. If the counts differ, rows were lost or a rerun task counted twice, so it measures anew.
+    """
+    named = [figure.alias(name) for name, figure in {"rows": F.count("*"), **figures}.items()]
+    seen = Observation()
+
+    def measured(rows_out: int) -> dict:
+        if rows_out and seen.get["rows"] == rows_out:
+            return seen.get
+        return rows.agg(*named).first().asDict()
+
+    return rows.observe(seen, *named), measured
+
+
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's row that is greatest in `order`, reduced before the shuffle."""
     others = [name for name in rows.columns if name not in keys]

@@ -53,8 +53,8 @@ def classify_missing(reports: DataFrame, holidays: DataFrame, date: str = "work_
 
 def site_medians(reports: DataFrame) -> DataFrame:
     """Per site, `median_crew_size` and `median_manhours` over the reports that have manhours."""
-    measured = reports.select("site_id", *(nan_to_null(name).alias(name) for name in MEASURES))
-    return group_medians(measured.dropna(subset=["manhours"]), ["site_id"], MEASURES)
+    measured = reports.withColumns({name: nan_to_null(name) for name in MEASURES})
+    return group_medians(measured.dropna(subset=["manhours"]), ["site_id"], MEASURES, "report_id")
 
 
 def fill_by_cause(classified: DataFrame, medians: DataFrame) -> DataFrame:
@@ -66,7 +66,7 @@ def fill_by_cause(classified: DataFrame, medians: DataFrame) -> DataFrame:
         for name in MEASURES
     }
     return (
-        lookup(classified, medians, "site_id")
+        lookup(classified, medians, "site_id", row_id="report_id")
         .withColumns(filled)
         .select(*classified.columns, reason_is(NOT_SUBMITTED).alias("is_estimated"))
     )

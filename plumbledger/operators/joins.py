@@ -6,15 +6,15 @@ from collections.abc import Callable
 from decimal import Decimal
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegralType
 
 from plumbledger.errors import JoinIntegrityError
 from plumbledger.functions.numbers import nan_to_null, total
+from plumbledger.operators.frames import watch
 from plumbledger.operators.keys import one_to_one_audit, repeated_keys
 from plumbledger.operators.skew import lookup
-from plumbledger.session import concurrently
 from plumbledger.sources.workspace import materialize
 
 
@@ -43,12 +43,7 @@ class GuardedJoin(NamedTuple):
 
 def measure_totals(rows: DataFrame, measure: str) -> Totals:
     """Count the rows and add up `measure`: exactly, unless it is a floating-point column."""
-    data_type = rows.schema[measure].dataType
-    if isinstance(data_type, DecimalType | IntegralType):
-        amount = total(measure, f"decimal(38,{getattr(data_type, 'scale', 0)})")
-    else:
-        amount = total(nan_to_null(measure), "double")
-    return Totals(*rows.agg(F.count("*"), amount).first())
+    return Totals(*rows.agg(F.count("*"), _sum_of(rows, measure)).first())
 
 
 def require_unique(rows: DataFrame, key: str) -> None:
@@ -76,17 +71,25 @@ def require_preserved(before: Totals, after: Totals, measure: str, tolerance: fl
         raise JoinIntegrityError("; ".join(problems))
 
 
-def attach(facts: DataFrame, dimension: DataFrame, key: str, flag: str = "unmatched") -> DataFrame:
+def attach(
+    facts: DataFrame,
+    dimension: DataFrame,
+    key: str,
+    flag: str = "unmatched",
+    *,
+    row_id: str | None = None,
+    keys_from: DataFrame | None = None,
+) -> DataFrame:
     """Left-join `dimension`, null matching null, and set `flag` on facts without a partner.
 
     A partner whose attributes are all null is still a partner. An attribute whose name the
-    facts already use gets the suffix `_dimension`.
+    facts already use gets the suffix `_dimension`. `row_id` and `keys_from` are as in `lookup`.
     """
     if flag in facts.columns + dimension.columns:
         raise ValueError(f"there is a column '{flag}' already; choose another flag")
     clashes = {n: f"{n}_dimension" for n in dimension.columns if n != key and n in facts.columns}
     marked = dimension.withColumnsRenamed(clashes).withColumn("_found", F.lit(True))
-    joined = lookup(facts, marked, key, match_nulls=True)
+    joined = lookup(facts, marked, key, match_nulls=True, row_id=row_id, keys_from=keys_from)
     return joined.withColumn(flag, F.col("_found").isNull()).drop("_found")
 
 
@@ -99,6 +102,8 @@ def guarded_join(
     tolerance: float = 0,
     flag: str = "unmatched",
     store: Callable[[DataFrame], DataFrame] = materialize,
+    row_id: str | None = None,
+    keys_from: DataFrame | None = None,
 ) -> GuardedJoin:
     """`attach` a dimension, or raise `JoinIntegrityError` rather than return wrong totals.
 
@@ -107,12 +112,11 @@ def guarded_join(
     Floating-point sums depend on the order of addition and need a `tolerance`.
     """
     require_unique(dimension, key)
-    joined, before = concurrently(
-        facts.sparkSession,
-        lambda: store(attach(facts, dimension, key, flag)),
-        lambda: measure_totals(facts, measure),
-    )
+    watched, measured = watch(facts, amount=_sum_of(facts, measure))
+    keys_from = keys_from or facts
+    joined = store(attach(watched, dimension, key, flag, row_id=row_id, keys_from=keys_from))
     after = measure_totals(joined, measure)
+    before = Totals(**measured(after.rows))
     require_preserved(before, after, measure, tolerance)
     return GuardedJoin(joined, before, after)
 
@@ -121,3 +125,10 @@ def one_to_one_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """An inner join that is refused unless `key` is unique on both sides."""
     require_one_to_one(left, right, key)
     return left.join(right, key)
+
+
+def _sum_of(rows: DataFrame, measure: str) -> Column:
+    data_type = rows.schema[measure].dataType
+    if isinstance(data_type, DecimalType | IntegralType):
+        return total(measure, f"decimal(38,{getattr(data_type, 'scale', 0)})")
+    return total(nan_to_null(measure), "double")

@@ -22,17 +22,19 @@ def repeated_keys(rows: DataFrame, *key: str) -> DataFrame:
     return rows.groupBy(*key).count().where(F.col("count") > 1)
 
 
-def count_ids(rows: DataFrame, id_column: str) -> DataFrame:
+def count_ids(rows: DataFrame, id_column: str, **sums: Column) -> DataFrame:
     """One row: the number of `rows`, and the `surplus` that repeat another row's integer id.
 
     Each run of 64 ids shares one word of bits, so ids issued in sequence need a fraction of the
-    shuffle that grouping by id would.
+    shuffle that grouping by id would. `sums` are further counts or totals to take in the same pass.
     """
     bit = F.expr(f"shiftleft(1L, int(coalesce(`{id_column}`, 0) & 63))")
     words = rows.groupBy(F.shiftright(id_column, 6)).agg(
-        F.count("*").alias("rows"), (F.count("*") - F.bit_count(F.bit_or(bit))).alias("surplus")
+        F.count("*").alias("rows"),
+        (F.count("*") - F.bit_count(F.bit_or(bit))).alias("surplus"),
+        *(figure.alias(name) for name, figure in sums.items()),
     )
-    return words.agg(*(total(name, "bigint").alias(name) for name in ("rows", "surplus")))
+    return words.agg(*(total(name, kind).alias(name) for name, kind in words.dtypes[1:]))
 
 
 def key_cardinality(rows: DataFrame, key: str) -> DataFrame:
@@ -95,7 +97,9 @@ def summarise_missing(missing: DataFrame, key: str) -> list[DataFrame]:
     ]
 
 
-def key_coverage(child: DataFrame, parent: DataFrame, key: str, measure: Column) -> DataFrame:
+def key_coverage(
+    child: DataFrame, parent: DataFrame, key: str, measure: Column, row_id: str | None = None
+) -> DataFrame:
     """One row with the child rows and money that an inner join to `parent` would silently lose.
 
     `measure` is evaluated on the rows at risk only.
@@ -107,7 +111,7 @@ def key_coverage(child: DataFrame, parent: DataFrame, key: str, measure: Column)
             F.count("*").alias("child_rows"), F.count_if(F.isnull(key)).alias("null_key_rows")
         ),
         *summarise_missing(missing, key),
-        lookup(child, missing, key, "left_semi").agg(
+        lookup(child, missing, key, "left_semi", row_id=row_id).agg(
             F.count("*").alias("rows_at_risk"), total(measure).alias("amount_at_risk")
         ),
     )

@@ -20,15 +20,18 @@ _BRACKET = [0.5 - 4 / ACCURACY, 0.5 + 4 / ACCURACY]
 _EXACT_UP_TO = ACCURACY // 10
 
 
-def group_medians(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+def group_medians(
+    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], row_id: str | None = None
+) -> DataFrame:
     """One row per group with `median_<column>` and `count_<column>`; nulls are skipped.
 
     Spark's `median` holds all distinct values of a group in one task's memory. Here a mergeable
     sketch of bounded size brackets the middle, which settles small groups outright. For large
     ones, a second pass counts what lies outside the bracket and ranks only the thousandth of
-    the values inside it.
+    the values inside it. That pass spreads a hot group by `row_id`, as in `lookup`.
     """
-    values = rows.select(*keys, *(F.col(name).cast("double") for name in columns))
+    labels = [*keys, row_id] if row_id else list(keys)
+    values = rows.select(*labels, *(F.col(name).cast("double") for name in columns))
     brackets = materialize(
         values.groupBy(*keys).agg(
             *(
@@ -50,8 +53,8 @@ def group_medians(rows: DataFrame, keys: Sequence[str], columns: Sequence[str])
     )
     is_open = (F.col("_size") > _EXACT_UP_TO) & (F.col("_low") < F.col("_high"))
     if not by_measure.where(is_open).isEmpty():
-        measured = values.unpivot(list(keys), list(columns), "_measure", "_value")
-        narrowed = _middle_values(measured, by_measure.where(is_open), [*keys, "_measure"])
+        measured = values.unpivot(labels, list(columns), "_measure", "_value")
+        narrowed = _middle_values(measured, by_measure.where(is_open), [*keys, "_measure"], row_id)
         bracket = F.struct(F.col("_size").alias("size"), F.array("_low", "_high").alias("ends"))
         brackets = materialize(
             by_measure.where(~is_open)
@@ -67,12 +70,15 @@ def group_medians(rows: DataFrame, keys: Sequence[str], columns: Sequence[str])
     )
 
 
-def _middle_values(measured: DataFrame, brackets: DataFrame, keys: list[str]) -> DataFrame:
+def _middle_values(
+    measured: DataFrame, brackets: DataFrame, keys: list[str], row_id: str | None
+) -> DataFrame:
     """Each bracket narrowed to its group's two middle values, which are one for an odd size."""
     value, size, rows = F.col("_value"), F.col("_size"), F.col("_rows")
     side = F.when(value < F.col("_low"), -1).when(value > F.col("_high"), 1).otherwise(0)
+    known = measured.where(value.isNotNull())
     runs = (
-        lookup(measured.where(value.isNotNull()), brackets, keys, "inner", match_nulls=True)
+        lookup(known, brackets, keys, "inner", row_id=row_id, match_nulls=True)
         .groupBy(*keys, "_size", side.alias("_side"), F.when(side == 0, value).alias("_value"))
         .agg(F.count("*").alias("_rows"))
         .withColumn("_last", F.sum(rows).over(Window.partitionBy(*keys).orderBy("_side", "_value")))

@@ -138,15 +138,19 @@ def guarded_join_verdicts(spark: SparkSession, source: str) -> DataFrame:
     contracts, history, payments, entries = read_tables(
         spark, source, "contracts", "vendor_history", "progress_payments", "cost_entries"
     )
-    joins = [
-        ("contracts_current", contracts, current_vendors(history), "vendor_id", "contract_amount"),
-        ("contracts_history", contracts, history, "vendor_id", "contract_amount"),
-        ("contracts_payments", contracts, payments, "contract_id", "contract_amount"),
-        ("costs_contracts", readable(with_amount(entries)), contracts, "contract_id", "amount"),
-    ]
+    costs = readable(with_amount(entries))
+    of_contracts = partial(_verdict, contracts, contracts, "contract_id", "contract_amount")
+    of_costs = partial(_verdict, costs, entries, "entry_id", "amount")
+    verdicts = concurrently(
+        spark,
+        partial(of_contracts, "contracts_current", current_vendors(history), "vendor_id"),
+        partial(of_contracts, "contracts_history", history, "vendor_id"),
+        partial(of_contracts, "contracts_payments", payments, "contract_id"),
+        partial(of_costs, "costs_contracts", contracts, "contract_id"),
+    )
     return summary_table(
         spark,
-        concurrently(spark, *(partial(_verdict, *join) for join in joins)),
+        verdicts,
         "join_name string, accepted boolean, repeated_keys bigint, "
         "rows_before bigint, measure_before decimal(38,4), "
         "rows_after bigint, measure_after decimal(38,4), unmatched_rows bigint",
@@ -174,10 +178,11 @@ def foreign_key_coverage(spark: SparkSession, source: str) -> DataFrame:
         spark, source, "contracts", "vendor_history", "cost_entries", "progress_payments"
     )
     payments = distinct_payments(payments)
+    agreed, billed = F.col("contract_amount"), parse_money("amount_raw")
     links = {
-        "contracts_vendors": (contracts, history, "vendor_id", F.col("contract_amount")),
-        "costs_contracts": (entries, contracts, "contract_id", parse_money("amount_raw")),
-        "payments_contracts": (payments, contracts, "contract_id", F.col("paid")),
+        "contracts_vendors": (contracts, history, "vendor_id", agreed, "contract_id"),
+        "costs_contracts": (entries, contracts, "contract_id", billed, "entry_id"),
+        "payments_contracts": (payments, contracts, "contract_id", F.col("paid"), "payment_id"),
     }
     coverage = concurrently(spark, *(partial(key_coverage, *link) for link in links.values()))
     return stack_named("link_name", dict(zip(links, coverage)))
@@ -226,10 +231,20 @@ def _rows_and_keys(rows: DataFrame, prefix: str) -> DataFrame:
     )
 
 
-def _verdict(name: str, left: DataFrame, right: DataFrame, key: str, measure: str) -> tuple:
-    facts, dimension = left.select(key, measure), right.select(key)
+def _verdict(
+    left: DataFrame,
+    unparsed: DataFrame,
+    row_id: str,
+    measure: str,
+    name: str,
+    right: DataFrame,
+    key: str,
+) -> tuple:
+    facts = left.select(*dict.fromkeys([row_id, key, measure]))
     try:
-        joined, before, after = guarded_join(facts, dimension, key, measure)
+        joined, before, after = guarded_join(
+            facts, right.select(key), key, measure, row_id=row_id, keys_from=unparsed
+        )
     except RepeatedKeyError as refusal:
         log.info("refused %s: %s", name, refusal)
         return name, False, refusal.repeated, *measure_totals(left, measure), None, None, None

@@ -1,7 +1,7 @@
 """The billing jobs stated independently in DuckDB SQL, which the tests compare them with."""
 
 from plumbledger.plans.costs.sql import TYPED
-from plumbledger.plans.vendors.sql import RESOLVED, name_key
+from plumbledger.plans.vendors.sql import RESOLVED, VENDOR_ENTITY_DIMENSION, name_key
 
 
 def _newest(column: str) -> str:
@@ -73,6 +73,31 @@ SELECT vendor_id, count(*) AS contract_count,
        min(signed_date) AS first_signed, max(signed_date) AS last_signed
 FROM contract_view WHERE unmatched GROUP BY 1"""
 
+ORPHAN_VENDOR_PROPOSALS = f"""
+WITH {VIEW}, {RESOLVED},
+orphans AS (FROM contract_view WHERE unmatched),
+support AS (
+    SELECT o.contract_id, entity_id, count(*) AS entries
+    FROM orphans o
+    JOIN orphans sibling ON sibling.vendor_id = o.vendor_id OR sibling.contract_id = o.contract_id
+    JOIN cost_entries e ON e.contract_id = sibling.contract_id
+    JOIN cost_bookings USING (entry_id) JOIN resolved USING (record_id)
+    GROUP BY 1, 2
+),
+tallies AS (
+    SELECT contract_id, vendor_id, contract_amount,
+           coalesce(sum(entries), 0)::BIGINT AS evidence_entries, count(entries) AS candidates,
+           coalesce(max(entries), 0) AS top_entries,
+           CASE WHEN candidates = 0 THEN 'no_evidence' WHEN candidates = 1 THEN 'unanimous'
+                WHEN top_entries > evidence_entries / 2 THEN 'majority'
+                ELSE 'disputed' END AS status,
+           arg_max(entity_id, entries) AS leader
+    FROM orphans LEFT JOIN support USING (contract_id) GROUP BY 1, 2, 3
+)
+SELECT tallies.* EXCLUDE (leader), entity_id, vendor_name
+FROM tallies LEFT JOIN ({VENDOR_ENTITY_DIMENSION}) ON entity_id = leader AND status <> 'disputed'
+"""
+
 CONTRACT_POINT_IN_TIME_VIEW = f"""
 WITH {VIEW}
 SELECT contract_id, c.vendor_id, contract_amount, signed_date,

@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plumbledger.operators.dimensions import current_dimension, validity_periods
+from plumbledger.operators.dimensions import current_dimension, newest, validity_periods
 from plumbledger.operators.joins import require_unique
 from plumbledger.sources.tables import read_table
 from plumbledger.sources.workspace import materialize
@@ -23,6 +23,17 @@ def current_vendors(history: DataFrame) -> DataFrame:
     return current_dimension(history, "vendor_id", **REVISION_ORDER)
 
 
+def vendor_state(history: DataFrame) -> DataFrame:
+    """Per vendor, each attribute's newest value with how new it is; states combine by `max`."""
+    stamped = (newest(name, **REVISION_ORDER).alias(name) for name in VENDOR_ATTRIBUTES)
+    return history.dropna(subset=["vendor_id"]).groupBy("vendor_id").agg(*stamped)
+
+
+def vendors_of_state(state: DataFrame) -> DataFrame:
+    """The `current_vendors` that a `vendor_state` stands for."""
+    return state.select("vendor_id", *(F.col(n)["value"].alias(n) for n in VENDOR_ATTRIBUTES))
+
+
 def vendor_current_dimension(spark: SparkSession, source: str) -> DataFrame:
     """The vendor master with one current row per vendor, so that joins cannot multiply rows."""
     history = read_table(spark, source, "vendor_history")

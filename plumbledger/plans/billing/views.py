@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumbledger.functions.numbers import total
-from plumbledger.operators.coercion import readable, with_amount
 from plumbledger.operators.dimensions import as_of_join
 from plumbledger.operators.joins import (
     attach,
@@ -18,14 +18,20 @@ from plumbledger.operators.joins import (
     require_unique,
 )
 from plumbledger.operators.skew import lookup
-from plumbledger.plans.billing.vendor_master import REVISION_ORDER, current_vendors
-from plumbledger.plans.costs.cleaning import stage_quarantine
+from plumbledger.plans.billing.vendor_master import (
+    REVISION_ORDER,
+    current_vendors,
+    vendor_state,
+    vendors_of_state,
+)
+from plumbledger.plans.costs.cleaning import stage_typed
 from plumbledger.session import concurrently
 from plumbledger.sources.releases import Release
 from plumbledger.sources.tables import read_tables
 from plumbledger.sources.workspace import materialize
 
 CONTRACT_VIEW = "contract_view"
+VENDOR_STATE = f"{CONTRACT_VIEW}.vendors"
 UNMATCHED_VENDORS = "unmatched_vendors"
 COSTS_WITH_VENDOR = "cost_entries_with_vendor"
 
@@ -34,39 +40,49 @@ WHOLE_WON = "decimal(38,0)"
 
 def stage_contract_view(release: Release, contracts: DataFrame, history: DataFrame) -> None:
     """Write the contracts with their current vendor through the guarded join."""
-    guarded_join(
-        contracts,
-        materialize(current_vendors(history), "vendors"),
-        "vendor_id",
-        "contract_amount",
-        store=partial(release.write, CONTRACT_VIEW),
-    )
+    state = materialize(vendor_state(history), "vendors")
+    join_vendors(contracts, state, partial(release.write, CONTRACT_VIEW))
+    release.write(VENDOR_STATE, state)
 
 
-def contract_view_build(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Publish every contract once with its current vendor; orphans stay, flagged `unmatched`.
+def join_vendors(
+    contracts: DataFrame, state: DataFrame, store: Callable[[DataFrame], DataFrame]
+) -> None:
+    """Pass the contracts, with the vendors of a `vendor_state`, through the guarded join."""
+    vendors, measure = vendors_of_state(state), "contract_amount"
+    guarded_join(contracts, vendors, "vendor_id", measure, store=store, row_id="contract_id")
 
-    The vendor ids that found no match are published beside the view.
-    """
-    release = Release(spark, output)
-    stage_contract_view(release, *read_tables(spark, source, "contracts", "vendor_history"))
-    view = release.read(CONTRACT_VIEW)
-    orphans = release.write(UNMATCHED_VENDORS, _exposure(view.where("unmatched")))
-    summary = orphans.agg(
+
+def note_orphans(release: Release) -> None:
+    """Put the totals of the unmatched vendors into the release's report."""
+    summary = release.read(UNMATCHED_VENDORS).agg(
         total("contract_count", "bigint").alias("unmatched_rows"),
         total("amount_retained", WHOLE_WON).alias("unmatched_amount"),
         F.count("vendor_id").alias("unmatched_vendor_ids"),
     )
     release.note(**summary.first().asDict())
+
+
+def publish_contract_view(release: Release, contracts: DataFrame, history: DataFrame) -> None:
+    """Publish the view, and beside it the vendor ids that found no match."""
+    stage_contract_view(release, contracts, history)
+    release.write(UNMATCHED_VENDORS, exposure(release.read(CONTRACT_VIEW).where("unmatched")))
+    note_orphans(release)
     release.publish()
-    return view
+
+
+def contract_view_build(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Publish every contract once with its current vendor; orphans stay, flagged `unmatched`."""
+    release = Release(spark, output)
+    publish_contract_view(release, *read_tables(spark, source, "contracts", "vendor_history"))
+    return release.read(CONTRACT_VIEW)
 
 
 def orphan_vendor_exposure(spark: SparkSession, source: str) -> DataFrame:
     """Every vendor id that contracts use but the master lacks, with the value at stake."""
     contracts, history = read_tables(spark, source, "contracts", "vendor_history")
     known = history.select("vendor_id").distinct()
-    return _exposure(lookup(contracts, known, "vendor_id", "left_anti"))
+    return exposure(lookup(contracts, known, "vendor_id", "left_anti", row_id="contract_id"))
 
 
 def contract_point_in_time_view(spark: SparkSession, source: str) -> DataFrame:
@@ -91,7 +107,8 @@ def contract_point_in_time_view(spark: SparkSession, source: str) -> DataFrame:
 def contract_vendors(contracts: DataFrame, history: DataFrame) -> DataFrame:
     """A stored lookup table from `contract_id` to its vendor, refused if either key repeats."""
     vendors = current_vendors(history).drop("effective_from")
-    view = attach(contracts.select("contract_id", "vendor_id"), vendors, "vendor_id")
+    keys = contracts.select("contract_id", "vendor_id")
+    view = attach(keys, vendors, "vendor_id", row_id="contract_id")
     return concurrently(
         contracts.sparkSession,
         lambda: materialize(view, "contract_vendors"),
@@ -100,14 +117,19 @@ def contract_vendors(contracts: DataFrame, history: DataFrame) -> DataFrame:
     )[0]
 
 
-def with_contract_vendor(rows: DataFrame, vendors_by_contract: DataFrame) -> DataFrame:
+def with_contract_vendor(
+    rows: DataFrame,
+    vendors_by_contract: DataFrame,
+    row_id: str | None = None,
+    keys_from: DataFrame | None = None,
+) -> DataFrame:
     """Add the vendor of each row's contract, and a `match_status` that says which link broke."""
     status = (
         F.when(F.col("unmatched").isNull(), "no_contract")
         .when(F.col("unmatched"), "no_vendor")
         .otherwise("matched")
     )
-    joined = lookup(rows, vendors_by_contract, "contract_id")
+    joined = lookup(rows, vendors_by_contract, "contract_id", row_id=row_id, keys_from=keys_from)
     return joined.withColumn("match_status", status).drop("unmatched")
 
 
@@ -118,21 +140,22 @@ def cost_entries_with_vendor(
     entries, contracts, history = read_tables(
         spark, source, "cost_entries", "contracts", "vendor_history"
     )
-    release = Release(spark, output)
-    costs = entries.select("entry_id", "contract_id", "amount_raw")
+    release, vendors = Release(spark, output), contract_vendors(contracts, history)
 
-    def stage_joined() -> DataFrame:
-        joined = with_contract_vendor(costs, contract_vendors(contracts, history))
-        columns = ["amount" if name == "amount_raw" else name for name in joined.columns]
-        return release.write(COSTS_WITH_VENDOR, readable(with_amount(joined)).select(*columns))
+    def with_vendor(typed: DataFrame) -> DataFrame:
+        return with_contract_vendor(typed, vendors, "entry_id", keys_from=entries)
 
-    written, intake = concurrently(spark, stage_joined, lambda: stage_quarantine(release, entries))
+    costs = ("entry_id", "contract_id", "amount")
+    columns = (*costs, "vendor_id", "vendor_name", "grade", "match_status")
+    intake = stage_typed(release, entries, COSTS_WITH_VENDOR, columns, with_vendor)
+    written = release.read(COSTS_WITH_VENDOR)
     require_preserved(intake.clean, measure_totals(written, "amount"), "amount")
     release.publish()
     return written
 
 
-def _exposure(contracts: DataFrame) -> DataFrame:
+def exposure(contracts: DataFrame) -> DataFrame:
+    """Per vendor id, the number, value and signing dates of its contracts."""
     return contracts.groupBy("vendor_id").agg(
         F.count("*").alias("contract_count"),
         total("contract_amount", WHOLE_WON).alias("amount_retained"),

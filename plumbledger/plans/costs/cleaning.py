@@ -2,15 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumbledger.errors import require
-from plumbledger.functions.money import rejection_reason
 from plumbledger.functions.numbers import total
-from plumbledger.operators.coercion import CLEAN_COLUMNS, coerce_entries, quarantined, with_amount
+from plumbledger.operators.coercion import (
+    CLEAN_COLUMNS,
+    QUARANTINE_COLUMNS,
+    coerce_entries,
+    with_amount,
+    with_line_total,
+    with_reason,
+)
+from plumbledger.operators.frames import stack_named, watch
 from plumbledger.operators.joins import Totals
 from plumbledger.session import concurrently
 from plumbledger.sources.releases import Release, publish_table
@@ -19,6 +28,10 @@ from plumbledger.sources.tables import read_table
 CLEAN = "clean_cost_entries"
 QUARANTINE = "quarantine"
 
+# The rest of each quarantined entry, with which a correction can move it to the clean table.
+QUARANTINED_LINES = f"{QUARANTINE}.lines"
+LINE_COLUMNS = tuple(name for name in CLEAN_COLUMNS if name != "amount")
+
 
 class Intake(NamedTuple):
     """What typing made of an export: the figures that later stages have to preserve."""
@@ -30,52 +43,78 @@ class Intake(NamedTuple):
 
 def money_parse(spark: SparkSession, source: str) -> DataFrame:
     """Every entry's amount, or the reason why it has none."""
-    return with_amount(read_table(spark, source, "cost_entries")).select(
-        "entry_id",
-        "amount",
-        F.when(F.col("amount").isNull(), rejection_reason("amount_raw")).alias("reason"),
-    )
-
-
-def stage_quarantine(release: Release, entries: DataFrame, append: bool = False) -> Intake:
-    """Write the quarantine, and measure the readable entries in the same pass over the export."""
-    seen = Observation()
-    parsed = with_amount(entries.select("entry_id", "amount_raw")).observe(
-        seen,
-        F.count("*").alias("all"),
-        F.count("amount").alias("rows"),
-        total("amount").alias("sum"),
+    parsed = with_reason(with_amount(read_table(spark, source, "cost_entries")))
+    return parsed.select("entry_id", "amount", "reason")
+
+
+def stage_typed(
+    release: Release,
+    entries: DataFrame,
+    name: str = CLEAN,
+    columns: tuple[str, ...] = CLEAN_COLUMNS,
+    enrich: Callable[[DataFrame], DataFrame] = lambda typed: typed,
+) -> Intake:
+    """Write the readable entries as table `name` and the others as the quarantine.
+
+    Every amount is parsed once. The intake is measured in that pass, before `enrich` adds
+    whatever else is among the `columns`.
+    """
+    parsed, measured = watch(with_amount(entries), readable=F.count("amount"), sum=total("amount"))
+    rows, is_clean = with_reason(with_line_total(enrich(parsed))), F.col("amount").isNotNull()
+    if "amount_raw" not in columns:
+        rows = rows.withColumn("amount_raw", F.when(~is_clean, F.col("amount_raw")))
+    held = {QUARANTINE: QUARANTINE_COLUMNS}
+    if (name, columns) == (CLEAN, CLEAN_COLUMNS):
+        held[QUARANTINED_LINES] = LINE_COLUMNS
+    rows = rows.select(*dict.fromkeys(columns + QUARANTINE_COLUMNS))
+    release.split(rows, is_clean, {name: columns}, held)
+
+    written = stack_named("table", {table: release.read(table) for table in (name, QUARANTINE)})
+    rows_out, quarantined = written.agg(F.count("*"), F.count_if(F.col("table") != name)).first()
+    seen = measured(rows_out)
+    require(
+        "cost typing",
+        {
+            "every row accounted for": seen["readable"] + quarantined == seen["rows"],
+            "every readable row written": rows_out - quarantined == seen["readable"],
+        },
     )
-    written = (release.append if append else release.write)(QUARANTINE, quarantined(parsed))
-    figures = seen.get
-    intake = Intake(figures["all"], Totals(figures["rows"], figures["sum"]), written.count())
-    accounted_for = intake.clean.rows + intake.quarantined == intake.rows_in
-    require("cost typing", {"every row accounted for": accounted_for})
-    return intake
+    return Intake(seen["rows"], Totals(seen["readable"], seen["sum"]), quarantined)
 
 
 def stage_costs(release: Release, entries: DataFrame, append: bool = False) -> None:
     """Write the typed rows and the quarantine, and check that together they hold every entry."""
-    clean = coerce_entries(entries).clean.select(*CLEAN_COLUMNS)
-    clean_rows, intake = concurrently(
-        entries.sparkSession,
-        lambda: (release.append if append else release.write)(CLEAN, clean).count(),
-        lambda: stage_quarantine(release, entries, append),
-    )
+    if append and CLEAN in release:
+        require_typed_costs(release)
+        batch = Release(release.spark)
+        intake = stage_typed(batch, entries)
+        tables = (CLEAN, QUARANTINE, QUARANTINED_LINES)
+        concurrently(release.spark, *(partial(release.append, n, batch.read(n)) for n in tables))
+    else:
+        intake = stage_typed(release, entries)
     release.note(
         rows_in=intake.rows_in,
-        clean_rows=clean_rows,
+        clean_rows=intake.clean.rows,
         quarantined_rows=intake.quarantined,
         amount_total=intake.clean.amount,
     )
-    require("cost typing", {"every readable row written": clean_rows == intake.clean.rows})
+
+
+def require_typed_costs(release: Release) -> None:
+    """Raise unless `stage_costs` wrote the stored tables; a ledger's rows also need a vendor."""
+    require("the stored costs", {"published by cost typing": QUARANTINED_LINES in release})
+
+
+def publish_costs(release: Release, entries: DataFrame) -> None:
+    """Publish the typed cost entries and their quarantine."""
+    stage_costs(release, entries)
+    release.publish()
 
 
 def cost_entries_clean(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Publish the typed cost entries and their quarantine; return the typed ones."""
     release = Release(spark, output)
-    stage_costs(release, read_table(spark, source, "cost_entries"))
-    release.publish()
+    publish_costs(release, read_table(spark, source, "cost_entries"))
     return release.read(CLEAN)
 
 

@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from plumbledger.functions.dates import month_start
 from plumbledger.functions.money import format_skeleton, screen_total
 from plumbledger.functions.numbers import plain_number, total
+from plumbledger.functions.text import parse_boolean
 from plumbledger.operators.coercion import with_amount, with_line_total
-from plumbledger.operators.frames import with_column_once
+from plumbledger.operators.frames import summary_table, with_column_once
 from plumbledger.operators.sketches import group_quantiles
-from plumbledger.sources.tables import read_table
+from plumbledger.sources.tables import read_table, read_tables
+from plumbledger.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -24,36 +26,78 @@ WATCHED_PERCENTILES = (1, 25, 50, 75, 99)
 def amount_format_top(spark: SparkSession, source: str) -> DataFrame:
     """The six commonest display formats of the amounts, with digits and separators taken out."""
     entries = read_table(spark, source, "cost_entries")
-    formats = entries.groupBy(format_skeleton("amount_raw").alias("skeleton")).count()
-    standing = F.struct((-F.col("count")).alias("rank"), "skeleton", "count")
-    top = formats.orderBy(standing).limit(FORMATS_SHOWN)
-    ordered = top.agg(F.sort_array(F.collect_list(standing)).alias("formats"))
-    return ordered.select(F.posexplode("formats")).select(
-        (F.col("pos") + 1).alias("place"), "col.skeleton", F.col("col.count").alias("entries")
-    )
+    return _commonest(entries.groupBy(format_skeleton("amount_raw").alias("skeleton")).count())
 
 
 def cost_coercion_profile(spark: SparkSession, source: str) -> DataFrame:
     """The rows and money that a plain numeric cast loses, and the gap from rounding prices first.
 
-    The commonest formats, which explain the loss, go to the log.
+    The commonest formats, which explain the loss, are counted in the same pass and go to the log.
     """
-    formats = amount_format_top(spark, source).select("skeleton", "entries")
-    log.info("commonest amount formats: %s", dict(formats.collect()))
-
     typed = with_line_total(with_amount(read_table(spark, source, "cost_entries")))
     naive, amount = F.col("naive"), F.col("amount")
-    return with_column_once(typed, "naive", plain_number("amount_raw")).agg(
-        F.count("*").alias("entries"),
-        F.count_if(naive.isNull()).alias("naive_null"),
-        F.count_if(amount.isNull()).alias("unparseable"),
-        F.count_if(naive.isNull() & amount.isNotNull()).alias("destroyed"),
-        F.count_if(naive.isNotNull() & amount.isNull()).alias("naive_only"),
-        total(naive, "double").alias("naive_total"),
-        total(amount).alias("repaired_total"),
-        (total(amount).cast("double") - total(naive, "double")).alias("recovered"),
-        *_rounding_totals(),
+    by_format = materialize(
+        with_column_once(typed, "naive", plain_number("amount_raw"))
+        .groupBy(format_skeleton("amount_raw").alias("skeleton"))
+        .agg(
+            F.count("*").alias("entries"),
+            F.count_if(naive.isNull()).alias("naive_null"),
+            F.count_if(amount.isNull()).alias("unparseable"),
+            F.count_if(naive.isNull() & amount.isNotNull()).alias("destroyed"),
+            F.count_if(naive.isNotNull() & amount.isNull()).alias("naive_only"),
+            total(naive, "double").alias("naive_total"),
+            total(amount).alias("repaired_total"),
+            *_rounding_totals(),
+        ),
+        "amount_formats",
     )
+    formats = _commonest(by_format.select("skeleton", F.col("entries").alias("count")))
+    log.info("commonest amount formats: %s", dict(formats.drop("place").collect()))
+
+    totals = by_format.agg(*(total(name, kind).alias(name) for name, kind in by_format.dtypes[1:]))
+    recovered = F.col("repaired_total").cast("double") - F.col("naive_total")
+    return totals.select(*totals.columns[:7], recovered.alias("recovered"), *totals.columns[7:])
+
+
+def cost_parse_accuracy(spark: SparkSession, source: str) -> DataFrame:
+    """The repaired and the plainly cast amounts, scored against invoices that were checked by hand.
+
+    The true total is that of the amounts which an auditor could still make out in the export.
+    Whether the repaired total equals it, and whether it is the closer one, goes to the log.
+    """
+    entries, audits = read_tables(spark, source, "cost_entries", "cost_audits")
+    audited = with_amount(entries.join(audits.dropna(subset=["amount_true"]), "entry_id"))
+    recoverable, truth = parse_boolean("recoverable").eqNullSafe(True), F.col("amount_true")
+    true_total = total(F.when(recoverable, truth), "decimal(32,0)")
+
+    def scores(strategy: str, amount: Column, sum_type: str) -> Column:
+        deviation = (total(amount, sum_type) - true_total).cast("double")
+        return F.struct(
+            F.lit(strategy).alias("strategy"),
+            F.count("*").alias("audited"),
+            F.count_if(~recoverable).alias("unrecoverable"),
+            F.count(amount).alias("parsed"),
+            F.count_if(recoverable & amount.isNull()).alias("destroyed"),
+            F.count_if(recoverable & (amount != truth)).alias("misread"),
+            total(amount, sum_type).cast("double").alias("total"),
+            true_total.cast("decimal(38,0)").alias("true_total"),
+            deviation.alias("deviation"),
+            (F.try_divide(deviation, true_total) * 100).alias("deviation_pct"),
+        )
+
+    both = F.array(
+        scores("naive", F.col("naive"), "double"),
+        scores("repaired", F.col("amount"), "decimal(36,4)"),
+    )
+    scored = with_column_once(audited, "naive", plain_number("amount_raw")).agg(both.alias("both"))
+    scored = scored.select(F.inline("both"))
+    naive, repaired = scored.collect()
+    log.info(
+        "the repaired total equals the true total: %s; it is closer than the naive total: %s",
+        repaired.deviation == 0,
+        abs(repaired.deviation) < abs(naive.deviation),
+    )
+    return summary_table(spark, [naive, repaired], scored.schema.toDDL())
 
 
 def rounding_gap_by_contract(spark: SparkSession, source: str) -> DataFrame:
@@ -79,6 +123,15 @@ def approx_amount_quantiles(spark: SparkSession, source: str) -> DataFrame:
     return quantiles.withColumnRenamed("size", "entries")
 
 
+def _commonest(formats: DataFrame) -> DataFrame:
+    standing = F.struct((-F.col("count")).alias("rank"), "skeleton", "count")
+    top = formats.orderBy(standing).limit(FORMATS_SHOWN)
+    ordered = top.agg(F.sort_array(F.collect_list(standing)).alias("formats"))
+    return ordered.select(F.posexplode("formats")).select(
+        (F.col("pos") + 1).alias("place"), "col.skeleton", F.col("col.count").alias("entries")
+    )
+
+
 def _rounding_totals() -> list[Column]:
     in_database, on_screen = F.col("line_total"), screen_total(F.col("unit_price"), F.col("qty"))
     return [

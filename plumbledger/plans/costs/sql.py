@@ -75,6 +75,25 @@ SELECT count(*) AS entries,
        coalesce(sum(screen_value - line_total), 0) AS rounding_gap
 FROM both_ways"""
 
+COST_PARSE_ACCURACY = f"""
+WITH {TYPED},
+audited AS (
+    SELECT amount AS repaired, {_plain_number("amount_raw")} AS naive, amount_true,
+           coalesce(lower(recoverable) = 'true', false) AS legible
+    FROM typed JOIN cost_audits USING (entry_id) WHERE amount_true IS NOT NULL
+)""" + " UNION ALL ".join(
+    f"""
+SELECT '{amount}' AS strategy, count(*) AS audited, count(*) FILTER (NOT legible) AS unrecoverable,
+       count({amount}) AS parsed, count(*) FILTER (legible AND {amount} IS NULL) AS destroyed,
+       count(*) FILTER (legible AND {amount} <> amount_true) AS misread,
+       coalesce(sum({amount}), 0)::DOUBLE AS total,
+       coalesce(sum(amount_true) FILTER (legible), 0)::DECIMAL(38, 0) AS true_total,
+       (coalesce(sum({amount}), 0) - true_total::DECIMAL(38, 4))::DOUBLE AS deviation,
+       deviation / nullif(true_total, 0) * 100 AS deviation_pct
+FROM audited"""
+    for amount in ("naive", "repaired")
+)
+
 ROUNDING_GAP_BY_CONTRACT = f"""
 WITH {TYPED}
 SELECT contract_id, count(*) AS entries,

@@ -46,7 +46,7 @@ STOPPED_AFTER_SILENT_DAYS = 6
 
 def stage_labour(release: Release, reports: DataFrame, holidays: DataFrame) -> None:
     """Write the filled reports, and check that none was lost or left without manhours."""
-    filled = release.write(LABOUR, clean_reports(reports.drop("received_at"), holidays))
+    filled = release.write(LABOUR, clean_reports(reports, holidays))
     figures = filled.agg(
         F.count("*").alias("reports"),
         F.count_if(reason_is(SITE_CLOSED)).alias("known_zeros"),
@@ -54,7 +54,7 @@ def stage_labour(release: Release, reports: DataFrame, holidays: DataFrame) -> N
         F.count_if(F.col("manhours").isNull()).alias("unfilled"),
         total("manhours", "double").alias("total_manhours"),
     ).first()
-    release.note(**figures.asDict())
+    release.note(**figures.asDict(), one_report_a_day=False)
     require(
         "labour cleaning",
         {
@@ -82,7 +82,7 @@ def labour_clean(
         log.error("nothing was published: %s", failure)
     else:
         release.publish()
-    return release.read(LABOUR)
+    return release.read(LABOUR).drop("received_at")
 
 
 def labour_clean_with_stops(spark: SparkSession, source: str) -> DataFrame:
@@ -105,7 +105,7 @@ def labour_clean_with_stops(spark: SparkSession, source: str) -> DataFrame:
     has_stopped = reason_is(NOT_SUBMITTED) & (F.col("work_date") >= F.col("stopped_on"))
     instead = {**dict.fromkeys(MEASURES, 0.0), "missing_reason": SITE_STOPPED}
     return (
-        lookup(filled, stops, "site_id", keys_from=reports)
+        lookup(filled, stops, "site_id", row_id="report_id", keys_from=reports)
         .withColumns(
             {n: F.when(has_stopped, new).otherwise(F.col(n)) for n, new in instead.items()}
         )

@@ -113,7 +113,7 @@ def labour_impossible_hours(spark: SparkSession, source: str) -> DataFrame:
     )
     is_impossible = F.col("hours_per_worker") > HOURS_IN_A_DAY
     usual = group_medians(rated.where(~is_impossible), ["site_id"], ["hours_per_worker"])
-    return lookup(rated.where(is_impossible), usual, "site_id").select(
+    return lookup(rated.where(is_impossible), usual, "site_id", row_id="report_id").select(
         *rated.columns,
         (F.col("crew_size") * F.col("median_hours_per_worker")).alias("usual_manhours"),
     )

@@ -6,12 +6,12 @@ import logging
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from plumbledger.errors import CheckFailed, require
 from plumbledger.functions.numbers import total
-from plumbledger.operators.frames import side_by_side, summary_table
+from plumbledger.operators.frames import summary_table
 from plumbledger.operators.joins import Totals
 from plumbledger.operators.keys import count_ids
 from plumbledger.session import concurrently
@@ -20,22 +20,25 @@ from plumbledger.sources.releases import Release
 log = logging.getLogger(__name__)
 
 
-def ledger_checks(candidate: DataFrame, expected: Totals) -> dict[str, bool]:
-    """Whether the candidate passes each check, judged by its rows against the typed entries."""
-    is_explained = F.col("vendor_name").isNotNull() | F.col("unmatched")
-    found = side_by_side(
-        count_ids(candidate, "entry_id"),
-        candidate.agg(
-            F.count("amount").alias("amounts"),
-            total("amount").alias("amount"),
-            F.count_if(is_explained).alias("explained"),
-        ),
+def ledger_figures(candidate: DataFrame) -> Row:
+    """All that the checks and the stage log need to know of a candidate, from one pass over it."""
+    return count_ids(
+        candidate,
+        "entry_id",
+        amounts=F.count("amount"),
+        amount=total("amount"),
+        explained=F.count_if(F.col("vendor_name").isNotNull() | F.col("unmatched")),
+        unmatched=F.count_if("unmatched"),
     ).first()
+
+
+def ledger_checks(found: Row, expected: Totals, tolerance: float = 0) -> dict[str, bool]:
+    """Whether a candidate's `ledger_figures` pass each check against the typed entries."""
     return {
         "row count preserved": found.rows == expected.rows,
         "entry_id unique": found.surplus == 0,
         "no null amounts": found.amounts == found.rows,
-        "amount total preserved": found.amount == expected.amount,
+        "amount total preserved": abs(found.amount - expected.amount) <= tolerance,
         "vendor attached or flagged": found.explained == found.rows,
     }
 
@@ -46,7 +49,7 @@ def release_gate(
     """Publish, under their names, the candidate ledgers that pass; return every check's outcome."""
 
     def judge(name: str) -> list[tuple]:
-        checks = ledger_checks(candidates[name], expected)
+        checks = ledger_checks(ledger_figures(candidates[name]), expected)
         try:
             require(f"candidate '{name}'", checks)
         except CheckFailed as refusal:

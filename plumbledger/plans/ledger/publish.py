@@ -6,17 +6,17 @@ import logging
 from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from plumbledger.errors import require
 from plumbledger.functions.text import or_empty
-from plumbledger.operators.coercion import coerce_entries
 from plumbledger.operators.entities import Resolution, resolve_entities, review_queue
 from plumbledger.operators.frames import side_by_side, summary_table
 from plumbledger.operators.joins import attach, require_unique
-from plumbledger.plans.costs.cleaning import CLEAN, Intake, stage_quarantine
-from plumbledger.plans.ledger.checks import ledger_checks
+from plumbledger.operators.keys import count_ids
+from plumbledger.plans.costs.cleaning import CLEAN, Intake, stage_typed
+from plumbledger.plans.ledger.checks import ledger_checks, ledger_figures
 from plumbledger.plans.vendors.resolution import REVIEW_QUEUE
 from plumbledger.session import concurrently
 from plumbledger.sources.releases import Release
@@ -26,6 +26,19 @@ log = logging.getLogger(__name__)
 
 STAGE_LOG = "stage_log"
 ATTACH_STAGE = "4 attach vendor"
+LEDGER_COLUMNS = (
+    "entry_id",
+    "contract_id",
+    "qty",
+    "unit_price_raw",
+    "amount_raw",
+    "amount",
+    "unit_price",
+    "line_total",
+    "entity_id",
+    "vendor_name",
+    "unmatched",
+)
 
 
 class Stage(NamedTuple):
@@ -40,35 +53,32 @@ class Stage(NamedTuple):
     unmatched_rows: int | None = None
 
 
-def stage_ledger(release: Release, entries: DataFrame, resolution: Resolution) -> DataFrame:
-    """Write the readable entries, typed and with a vendor, and return them as read back.
+def stage_ledger(release: Release, entries: DataFrame, resolution: Resolution) -> Intake:
+    """Write the readable entries, typed and with a vendor, and the quarantine of the others.
 
     The cost export carries no vendor key, so the contract number stands in for one: it picks
     among the entities by its remainder.
     """
     dimension = resolution.entities.select("entity_id", "vendor_name")
-    require_unique(dimension, "entity_id")
-    entity_count = F.lit(dimension.count() or None).cast("bigint")
-    linked = entries.withColumn("entity_id", F.pmod("contract_id", entity_count) + 1)
-    ledger = coerce_entries(attach(linked, dimension, "entity_id")).clean.select(
-        "entry_id",
-        "contract_id",
-        "qty",
-        or_empty("unit_price_raw").alias("unit_price_raw"),
-        "amount_raw",
-        "amount",
-        "unit_price",
-        "line_total",
-        "entity_id",
-        "vendor_name",
-        "unmatched",
+    entities = count_ids(dimension, "entity_id").first()
+    if entities.surplus:
+        require_unique(dimension, "entity_id")
+    linked = entries.withColumns(
+        {
+            "entity_id": F.pmod("contract_id", F.lit(entities.rows or None).cast("bigint")) + 1,
+            "unit_price_raw": or_empty("unit_price_raw"),
+        }
     )
-    return release.write(CLEAN, ledger)
 
+    def with_vendor(typed: DataFrame) -> DataFrame:
+        return attach(typed, dimension, "entity_id", row_id="entry_id", keys_from=linked)
 
-def verify_ledger(ledger: DataFrame, intake: Intake) -> None:
+    return stage_typed(release, linked, CLEAN, LEDGER_COLUMNS, with_vendor)
+
+
+def verify_ledger(found: Row, intake: Intake, tolerance: float = 0) -> None:
     """Raise, naming every failed check, unless the ledger holds exactly what typing let through."""
-    require("the cost ledger", ledger_checks(ledger, intake.clean))
+    require("the cost ledger", ledger_checks(found, intake.clean, tolerance))
 
 
 def publish_ledger(
@@ -76,29 +86,29 @@ def publish_ledger(
     entries: DataFrame,
     registry: DataFrame,
     on_stage: Callable[[Stage], None] = log.info,
+    tolerance: float = 0,
 ) -> None:
     """Publish ledger, quarantine, review queue and stage log together, or raise and publish none.
 
     `on_stage` is told each stage's figures before the job moves on to verifying or publishing;
-    it can stop the job by raising.
+    it can stop the job by raising. The amount total may move by `tolerance` at most.
     """
     spark = release.spark
-    intake, resolution = concurrently(
-        spark, lambda: stage_quarantine(release, entries), lambda: resolve_entities(registry)
-    )
-    ledger, queue = concurrently(
-        spark,
-        lambda: stage_ledger(release, entries, resolution),
-        lambda: release.write(REVIEW_QUEUE, review_queue(resolution.entities)),
-    )
-    rows = F.count("*")
-    counts = side_by_side(
-        registry.agg(rows.alias("registered")),
-        resolution.clustered.agg(rows.alias("records")),
-        resolution.entities.agg(rows.alias("entities")),
-        queue.agg(rows.alias("pairs")),
-        ledger.agg(rows.alias("ledger"), F.count_if("unmatched").alias("unmatched")),
-    ).first()
+    resolution = resolve_entities(registry)
+
+    def ledger() -> tuple[Intake, Row]:
+        return stage_ledger(release, entries, resolution), ledger_figures(release.read(CLEAN))
+
+    def queue() -> Row:
+        pairs, rows = release.write(REVIEW_QUEUE, review_queue(resolution.entities)), F.count("*")
+        return side_by_side(
+            registry.agg(rows.alias("registered")),
+            resolution.clustered.agg(rows.alias("records")),
+            resolution.entities.agg(rows.alias("entities")),
+            pairs.agg(rows.alias("pairs")),
+        ).first()
+
+    (intake, found), counts = concurrently(spark, ledger, queue)
     stages = [
         Stage("1 coerce types", intake.rows_in, intake.clean.rows, intake.quarantined),
         Stage(
@@ -109,13 +119,13 @@ def publish_ledger(
             pairs_queued=counts.pairs,
         ),
         Stage("3 build dimension", counts.records, counts.entities),
-        Stage(ATTACH_STAGE, intake.clean.rows, counts.ledger, unmatched_rows=counts.unmatched),
+        Stage(ATTACH_STAGE, intake.clean.rows, found.rows, unmatched_rows=found.unmatched),
     ]
     for stage in stages:
         on_stage(stage)
 
-    verify_ledger(ledger, intake)
-    stages.append(Stage("5 verify contract", counts.ledger, counts.ledger))
+    verify_ledger(found, intake, tolerance)
+    stages.append(Stage("5 verify contract", found.rows, found.rows))
     on_stage(stages[-1])
     columns = ", ".join(["stage string", *(f"{name} bigint" for name in Stage._fields[1:])])
     release.write(STAGE_LOG, summary_table(spark, stages, columns).coalesce(1))

@@ -13,8 +13,9 @@ from plumbledger.errors import CheckFailed
 from plumbledger.operators.entities import resolve_entities, review_queue
 from plumbledger.operators.frames import stack_named, summary_table
 from plumbledger.plans.billing.views import CONTRACT_VIEW, stage_contract_view
-from plumbledger.plans.costs.cleaning import CLEAN, QUARANTINE, stage_quarantine
+from plumbledger.plans.costs.cleaning import CLEAN, QUARANTINE
 from plumbledger.plans.labour.cleaning import LABOUR, stage_labour
+from plumbledger.plans.ledger.checks import ledger_figures
 from plumbledger.plans.ledger.publish import stage_ledger, verify_ledger
 from plumbledger.plans.vendors.resolution import REVIEW_QUEUE, VENDOR_RECORDS, stage_vendor_records
 from plumbledger.session import concurrently
@@ -72,8 +73,8 @@ def full_refresh(
 
         @job(CLEAN, QUARANTINE)
         def ledger() -> None:
-            intake = stage_quarantine(release, entries)
-            verify_ledger(stage_ledger(release, entries, resolution), intake)
+            intake = stage_ledger(release, entries, resolution)
+            verify_ledger(ledger_figures(release.read(CLEAN)), intake)
 
         concurrently(
             spark,

@@ -1,7 +1,7 @@
 """The cost ledger stated independently in DuckDB SQL, which the tests compare it with."""
 
 from plumbledger.plans.costs.sql import TYPED
-from plumbledger.plans.vendors.sql import VENDOR_ENTITY_DIMENSION
+from plumbledger.plans.vendors.sql import RESOLVED, VENDOR_ENTITY_DIMENSION
 
 COST_LEDGER_PUBLISH = f"""
 WITH {TYPED}, dimension AS ({VENDOR_ENTITY_DIMENSION}),
@@ -12,3 +12,25 @@ linked AS (
 SELECT entry_id, contract_id, qty, coalesce(unit_price_raw, '') AS unit_price_raw, amount_raw,
        amount, unit_price, line_total, entity_id, vendor_name, cluster_key IS NULL AS unmatched
 FROM linked LEFT JOIN dimension USING (entity_id)"""
+
+
+def booked_ledger(entries: str, corrections: str, registry: str) -> str:
+    """The corrected ledger with booked vendors, from the tables or subqueries given."""
+    return f"""
+WITH standing AS (
+    SELECT entry_id, amount_raw AS text, true AS corrected FROM {corrections}
+    QUALIFY row_number() OVER (
+        PARTITION BY entry_id ORDER BY corrected_at DESC, correction_id DESC) = 1
+),
+corrected AS (
+    SELECT * REPLACE (if(corrected, text, amount_raw) AS amount_raw)
+    FROM {entries} LEFT JOIN standing USING (entry_id)
+),
+registered AS (FROM {registry})
+SELECT entry_id, amount, cluster_key
+FROM (WITH cost_entries AS (FROM corrected), {TYPED} FROM typed WHERE amount IS NOT NULL)
+LEFT JOIN cost_bookings USING (entry_id)
+LEFT JOIN (WITH vendor_registry AS (FROM registered), {RESOLVED} FROM resolved) USING (record_id)"""
+
+
+BOOKED_LEDGER_PUBLISH = booked_ledger("cost_entries", "cost_corrections", "vendor_registry")

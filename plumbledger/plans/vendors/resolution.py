@@ -21,6 +21,7 @@ from plumbledger.sources.releases import Release
 from plumbledger.sources.tables import read_table, read_tables
 
 VENDOR_RECORDS = "vendor_records"
+ENTITY_IDS = f"{VENDOR_RECORDS}.entity_ids"
 REVIEW_QUEUE = "review_queue"
 
 
@@ -32,8 +33,8 @@ def vendor_name_keys(spark: SparkSession, source: str) -> DataFrame:
 
 def stage_vendor_records(release: Release, registry: DataFrame, resolution: Resolution) -> None:
     """Write the resolved records, and check that each is there once and has an entity."""
-    columns = ("record_id", "norm_key", "cluster_key", "brn_inferred", "entity_id")
-    records = release.write(VENDOR_RECORDS, resolution.records.select(*columns))
+    records = release.write(VENDOR_RECORDS, resolution.records)
+    release.write(ENTITY_IDS, resolution.entities.select("cluster_key", "entity_id"))
     figures = side_by_side(
         registry.agg(F.count("*").alias("registered")),
         count_ids(records, "record_id"),
@@ -56,18 +57,22 @@ def stage_vendor_records(release: Release, registry: DataFrame, resolution: Reso
     )
 
 
-def vendor_resolve(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Publish every record's company together with the queue of near misses; return the records."""
-    registry = read_table(spark, source, "vendor_registry")
+def publish_resolution(release: Release, registry: DataFrame) -> None:
+    """Publish every record's company together with the queue of near misses."""
     resolution = resolve_entities(registry)
-    release = Release(spark, output)
     concurrently(
-        spark,
+        release.spark,
         lambda: stage_vendor_records(release, registry, resolution),
         lambda: release.write(REVIEW_QUEUE, review_queue(resolution.entities)),
     )
     release.publish()
-    return release.read(VENDOR_RECORDS)
+
+
+def vendor_resolve(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Publish every record's company together with the queue of near misses; return the records."""
+    release = Release(spark, output)
+    publish_resolution(release, read_table(spark, source, "vendor_registry"))
+    return release.read(VENDOR_RECORDS).drop("vendor_name_raw", "business_no")
 
 
 def vendor_entity_dimension(spark: SparkSession, source: str) -> DataFrame:

@@ -32,6 +32,12 @@ def size(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
+def children(spark: SparkSession, path: str) -> set[str]:
+    """The names in a folder."""
+    system, location = _locate(spark, path)
+    return {status.getPath().getName() for status in system.listStatus(location)}
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, location = _locate(spark, path)

@@ -8,18 +8,22 @@ An output location holds write-once folders of data and numbered manifests::
 Readers see only what the newest manifest lists. A job writes its folders, checks them, and
 creates the next manifest last, so a job that fails or is stopped changes nothing for readers and
 can simply be started again. Nothing at the location is ever overwritten or removed.
+
+A table named `<table>.<part>` is state that merges keep beside `<table>`. It is not listed, and
+it goes when `<table>` is written anew.
 """
 
 from __future__ import annotations
 
 import json
 import logging
+import math
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -35,6 +39,22 @@ CHANGE_SETS_BEFORE_REWRITE = 8
 # Beyond this many folders the smaller half become one, so that years of batches stay readable.
 MAX_FOLDERS = 32
 
+PARTITION_BYTES = 128 << 20
+MAX_PARTITIONS = 1 << 16
+
+# Ids issued in sequence share a partition in runs of this many.
+IDS_PER_RUN = 1 << 16
+
+
+def by_id_range(column: str) -> str:
+    """For `Release.partition`: keeps neighbouring ids together."""
+    return f"`{column}` div {IDS_PER_RUN}"
+
+
+def by_value(column: str) -> str:
+    """For `Release.partition`: keeps equal values together."""
+    return f"xxhash64(`{column}`)"
+
 
 @dataclass(frozen=True)
 class _Table:
@@ -45,6 +65,12 @@ class _Table:
     change_sets: list[str] = field(default_factory=list)
     change_bytes: int = 0
     upserts: int = 0
+    partition_by: str = "0"
+    partitions: int = 1
+
+    @property
+    def partition(self) -> Column:
+        return F.expr(f"pmod(coalesce({self.partition_by}, 0), {self.partitions})")
 
 
 class Release:
@@ -70,10 +96,18 @@ class Release:
 
     def __iter__(self) -> Iterator[str]:
         """The names of the tables."""
-        return iter(sorted(self._tables))
+        return iter(sorted(name for name in list(self._tables) if "." not in name))
+
+    def __contains__(self, name: str) -> bool:
+        return name in self._tables
+
+    def read(
+        self, name: str, like: DataFrame | None = None, touching: DataFrame | None = None
+    ) -> DataFrame:
+        """The table's rows. If it was never written, no rows with the columns of `like`.
 
-    def read(self, name: str, like: DataFrame | None = None) -> DataFrame:
-        """The table's rows. If it was never written, no rows with the columns of `like`."""
+        With `touching`, only the partitions in which those rows belong are read.
+        """
         if name not in self._tables:
             if like is None:
                 raise FileNotFoundError(f"{self.location} has no table '{name}'")
@@ -82,24 +116,46 @@ class Release:
         schema = StructType.fromJson(table.schema)
         if table.file_format == "csv":
             return read_csv(self.spark, f"{self.location}/{table.folders[0]}", schema).fillna("")
+        if touching is not None and table.partitions > 1:
+            table = self._touched(table, touching)
         if table.change_sets:
             return self._with_changes(table)
         return self._scan(schema, *table.folders)
 
     def write(self, name: str, rows: DataFrame, file_format: str = "parquet") -> DataFrame:
         """Make `rows` the whole table, as 'parquet' or 'csv', and return them as read back."""
-        folder = self._store(name, rows, file_format)
-        self._tables[name] = _Table(rows.schema.jsonValue(), file_format, [folder])
+        table = _Table(rows.schema.jsonValue(), file_format, [])
+        folder = self._store(name, rows, table)
+        self.drop(name)
+        self._tables[name] = replace(table, folders=[folder])
         return self.read(name)
 
+    def split(
+        self,
+        rows: DataFrame,
+        condition: Column,
+        if_true: Mapping[str, Sequence[str]],
+        if_false: Mapping[str, Sequence[str]],
+    ) -> None:
+        """Write several whole tables in one pass; each takes some columns of one side's rows."""
+        folder = f"{next(iter(if_true))}/{uuid.uuid4().hex}"
+        sides = rows.withColumn("_side", condition.eqNullSafe(True))
+        sides.write.partitionBy("_side").parquet(f"{self.location}/{folder}")
+        for side, tables in (("true", if_true), ("false", if_false)):
+            folders = self._subfolders([folder], {f"_side={side}"})
+            for name, columns in tables.items():
+                self.drop(name)
+                schema = rows.select(*columns).schema.jsonValue()
+                self._tables[name] = _Table(schema, "parquet", folders)
+
     def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add `rows` to a table that only grows, and return just them as read back."""
+        """Add `rows` whose keys the table has never held, and return just them as read back."""
         if name not in self._tables:
             return self.write(name, rows)
         table = self._tables[name]
-        if table.change_sets or table.file_format != "parquet":
-            raise ValueError(f"{name} is not an append-only Parquet table")
-        folder = self._store(name, rows)
+        if table.file_format != "parquet":
+            raise ValueError(f"{name} is not a Parquet table")
+        folder = self._store(name, rows, table)
         folders = self._consolidated(name, rows.schema, [*table.folders, folder])
         self._tables[name] = replace(table, folders=folders)
         return self._scan(rows.schema, folder)
@@ -109,8 +165,8 @@ class Release:
     ) -> DataFrame:
         """Remove the keys in `delete`, then insert or replace `rows` by their unique `key`.
 
-        Only the changes are written, so the cost follows the delivery rather than the table.
-        Returns just `rows` as read back.
+        Only the changes are written, so the cost follows the delivery rather than the table. The
+        key must include what the table is partitioned by. Returns just `rows` as read back.
         """
         if name not in self._tables:
             return self.write(name, rows)
@@ -120,7 +176,7 @@ class Release:
             removals = delete.select(*key, F.lit(False).alias("_kept"))
             changes = changes.unionByName(removals, allowMissingColumns=True)
         ordered = changes.withColumn("_order", F.lit(table.upserts + 1))
-        folder = self._store(name, ordered)
+        folder = self._store(name, ordered, table)
         self._tables[name] = table = replace(
             table,
             key=key,
@@ -130,15 +186,36 @@ class Release:
         )
         is_due = table.upserts >= CHANGE_SETS_BEFORE_REWRITE
         if is_due and table.change_bytes > sum(map(self._size, table.folders)):
-            self.write(name, self.read(name))
+            self._rewrite(name, table)
         return self._scan(changes.schema, folder).where("_kept").drop("_kept")
 
+    def partition(self, by: str, *names: str) -> None:
+        """Keep the tables in partitions of about `PARTITION_BYTES`, by an integer expression.
+
+        A table is rewritten only when it has doubled in size, so calling this before every merge
+        costs a constant share of what the merges write.
+        """
+        for name in filter(self.__contains__, names):
+            table = self._tables[name]
+            wanted = (sum(map(self._size, table.folders)) + table.change_bytes) / PARTITION_BYTES
+            if min(wanted, MAX_PARTITIONS) > 2 * table.partitions:
+                partitions = min(math.ceil(wanted), MAX_PARTITIONS)
+                self._rewrite(name, replace(table, partition_by=by, partitions=partitions))
+
+    def is_partitioned(self, name: str) -> bool:
+        """Whether `partition` has found the table large enough."""
+        return self._tables[name].partitions > 1
+
+    def drop(self, name: str) -> None:
+        """Leave a table and its state out of the next version; earlier versions keep them."""
+        for table in _with_state(name, self._tables):
+            del self._tables[table]
+
     def withdraw(self, *names: str) -> None:
         """Give up the unpublished changes to these tables."""
         for name in names:
-            self._tables.pop(name, None)
-            if name in self._published:
-                self._tables[name] = self._published[name]
+            self.drop(name)
+            self._tables.update(_with_state(name, self._published))
 
     def note(self, **figures: Any) -> None:
         """Log figures about this run and keep them in the manifest's report."""
@@ -167,24 +244,46 @@ class Release:
                 stride //= 2
         return newest
 
-    def _store(self, name: str, rows: DataFrame, file_format: str = "parquet") -> str:
+    def _store(self, name: str, rows: DataFrame, table: _Table) -> str:
         folder = f"{name}/{uuid.uuid4().hex}"
-        if file_format == "csv":
+        if table.file_format == "csv":
             write_csv(rows, f"{self.location}/{folder}")
-        elif file_format == "parquet":
-            rows.write.parquet(f"{self.location}/{folder}")
+        elif table.file_format != "parquet":
+            raise ValueError(f"unknown file format {table.file_format!r}")
+        elif table.partitions > 1:
+            placed = rows.withColumn("_part", table.partition).hint("rebalance", "_part")
+            placed.write.partitionBy("_part").parquet(f"{self.location}/{folder}")
         else:
-            raise ValueError(f"unknown file format {file_format!r}")
+            rows.write.parquet(f"{self.location}/{folder}")
         return folder
 
+    def _rewrite(self, name: str, table: _Table) -> None:
+        folders = [self._store(name, self.read(name), table)]
+        unchanged = replace(table, change_sets=[], change_bytes=0, upserts=0)
+        self._tables[name] = replace(unchanged, folders=folders)
+
     def _consolidated(self, name: str, schema: StructType, folders: list[str]) -> list[str]:
         if len(folders) <= MAX_FOLDERS:
             return folders
         by_size, half = sorted(folders, key=self._size), len(folders) // 2
-        return [*by_size[half:], self._store(name, self._scan(schema, *by_size[:half]))]
+        smaller = self._scan(schema, *by_size[:half])
+        return [*by_size[half:], self._store(name, smaller, self._tables[name])]
+
+    def _touched(self, table: _Table, rows: DataFrame) -> _Table:
+        wanted = {f"_part={part}" for (part,) in rows.select(table.partition).distinct().collect()}
+        folders, changes = (self._subfolders(f, wanted) for f in (table.folders, table.change_sets))
+        return replace(table, folders=folders, change_sets=changes)
+
+    def _subfolders(self, folders: list[str], wanted: set[str]) -> list[str]:
+        return [
+            f"{folder}/{child}"
+            for folder in folders
+            for child in wanted & filesystem.children(self.spark, f"{self.location}/{folder}")
+        ]
 
     def _scan(self, schema: StructType, *folders: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*(f"{self.location}/{f}" for f in folders))
+        reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
+        return reader.parquet(*(f"{self.location}/{folder}" for folder in folders))
 
     def _size(self, folder: str) -> int:
         return filesystem.size(self.spark, f"{self.location}/{folder}")
@@ -200,6 +299,10 @@ class Release:
         return standing.where("_kept IS NOT FALSE").drop("_kept", "_order")
 
 
+def _with_state(name: str, tables: dict[str, _Table]) -> dict[str, _Table]:
+    return {n: table for n, table in list(tables.items()) if f"{n}.".startswith(f"{name}.")}
+
+
 def publish_table(
     rows: DataFrame,
     location: str | None,

@@ -34,6 +34,8 @@ SCHEMAS = {
     "cost_corrections": _schema(
         correction_id=_LONG, entry_id=_LONG, amount_raw=_TEXT, corrected_at=_LOCAL_TIME
     ),
+    "cost_bookings": _schema(entry_id=_LONG, record_id=_LONG),
+    "cost_audits": _schema(entry_id=_LONG, amount_true=_LONG, recoverable=_TEXT),
     "daily_progress": _schema(
         report_id=_LONG,
         site_id=_TEXT,
@@ -49,6 +51,9 @@ SCHEMAS = {
     ),
     "vendor_labels": _schema(record_id=_LONG, entity_id_true=_LONG),
     "vendor_aliases": _schema(alias_name=_TEXT, official_name=_TEXT),
+    "vendor_alias_log": _schema(
+        alias_id=_LONG, alias_name=_TEXT, official_name=_TEXT, entered_at=_LOCAL_TIME
+    ),
     "review_decisions": _schema(
         decision_id=_LONG,
         record_a=_LONG,

@@ -63,7 +63,7 @@ def attach_vendor_to_payments(
             span = batch.agg(F.min("payment_id"), F.max("payment_id")).first()
             seen = release.read(PAYMENTS).where(F.col("payment_id").between(*span))
             unseen = unseen.join(seen.select("payment_id"), "payment_id", "left_anti")
-        release.append(PAYMENTS, with_contract_vendor(unseen, vendors))
+        release.append(PAYMENTS, with_contract_vendor(unseen, vendors, "payment_id"))
 
     payments = feed.read("progress_payments").select(
         "payment_id", "contract_id", nan_to_null("paid_amount").alias("paid_amount"), "paid_at"

@@ -14,7 +14,7 @@ from plumbledger.operators.frames import stack
 from plumbledger.operators.skew import lookup
 from plumbledger.plans.costs.cleaning import stage_costs
 from plumbledger.session import concurrently
-from plumbledger.sources.releases import Release
+from plumbledger.sources.releases import Release, by_id_range
 from plumbledger.streaming.feeds import Feed
 
 DAILY_QUALITY = "daily_quality"
@@ -66,16 +66,17 @@ def _match_answers(release: Release, batch: DataFrame) -> None:
     is_entry = F.col("correction_id").isNull()
     entries = batch.where(is_entry).select("entry_id", "posted_at")
     arrived = batch.where(~is_entry).drop("posted_at").distinct()
-    corrections = release.read(READABLE_CORRECTIONS, like=arrived).unionByName(arrived)
+    release.partition(by_id_range("entry_id"), READABLE_CORRECTIONS, TURNAROUND)
+    corrections = release.read(READABLE_CORRECTIONS, arrived, touching=batch).unionByName(arrived)
     if TURNAROUND in release:
-        stored = release.read(TURNAROUND).select(*entries.columns)
+        stored = release.read(TURNAROUND, touching=batch).select(*entries.columns)
         addressed = stored.join(arrived.select("entry_id").distinct(), "entry_id", "left_semi")
         entries = entries.unionByName(addressed)
 
     waited = (F.col("corrected_at") - F.col("posted_at")).cast("decimal(24,6)")
     answer = F.struct("correction_id", "amount", waited.cast("bigint").alias("wait_seconds"))
     earliest = (
-        lookup(corrections, entries, "entry_id", "inner")
+        lookup(corrections, entries, "entry_id", "inner", row_id="correction_id")
         .where(waited.between(0, ANSWER_WITHIN_SECONDS))
         .groupBy("entry_id")
         .agg(F.min_by(answer, F.struct("corrected_at", "correction_id")).alias("answer"))

@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from plumbledger.incremental.vendors import recluster
+from plumbledger.incremental.vendors import RECORDS, recluster
 from plumbledger.operators.entities import REVIEW_THRESHOLD, describe_pairs, representatives
 from plumbledger.operators.similarity_join import SimilarityJoin
-from plumbledger.operators.skew import lookup
-from plumbledger.plans.vendors.resolution import REVIEW_QUEUE, VENDOR_RECORDS
+from plumbledger.plans.vendors.resolution import REVIEW_QUEUE
 from plumbledger.session import concurrently
 from plumbledger.sources.releases import Release
 from plumbledger.sources.workspace import materialize
@@ -33,7 +32,7 @@ def maintain_review_queue(feed: Feed) -> StreamingQuery:
 
 def _apply_records(release: Release, batch: DataFrame) -> None:
     moved = recluster(release, batch)
-    release.upsert(VENDOR_RECORDS, moved.drop("previous_cluster"), ["record_id"])
+    RECORDS.upsert(release, moved.drop("previous_cluster"))
     changed = _changed_entities(release, moved)
     renewed = changed.dropna(subset=["first_record_id"])
     others = release.read(ENTITIES, like=renewed).join(changed, "cluster_key", "left_anti")
@@ -51,8 +50,7 @@ def _changed_entities(release: Release, moved: DataFrame) -> DataFrame:
     """The entities whose first record is another than before; null details if none is left."""
     ends = F.explode(F.array("cluster_key", "previous_cluster")).alias("cluster_key")
     touched = moved.select(ends).dropna().distinct()
-    members = lookup(release.read(VENDOR_RECORDS), touched, "cluster_key", "left_semi")
-    now = representatives(members).drop("records")
+    now = representatives(RECORDS.matching(release, touched)).drop("records")
     before = (
         release.read(ENTITIES, like=now)
         .join(touched, "cluster_key", "left_semi")

@@ -1,7 +1,12 @@
 """The company names and registration numbers here are made up."""
 
+import random
+from collections import Counter
+from datetime import datetime
 from decimal import Decimal
 
+import pytest
+
 from plumbledger.incremental import lineage
 from plumbledger.operators.frames import summary_table
 from plumbledger.sources.releases import Release
@@ -9,21 +14,38 @@ from tests.support.compare import assert_same_rows
 from tests.support.exports import export
 
 
-def test_merges_and_splits_are_recorded_and_facts_follow(spark, tmp_path):
-    def deliver(records=(), aliases=(), decisions=(), facts=()):
-        booked = [(entry, record, Decimal(amount)) for entry, record, amount in facts]
-        lineage.merge_delivery(
-            Release(spark, tmp_path),
-            export(spark, "vendor_registry", records),
-            export(spark, "vendor_aliases", aliases),
-            export(spark, "review_decisions", decisions),
-            summary_table(spark, booked, "entry_id long, record_id long, amount decimal(20,4)"),
-        )
-        release = Release(spark, tmp_path)
+def merge(spark, location, records=(), aliases=(), decisions=(), facts=()) -> Release:
+    booked = [(entry, record, Decimal(amount)) for entry, record, amount in facts]
+    lineage.merge_delivery(
+        Release(spark, location),
+        export(spark, "vendor_registry", records),
+        export(spark, "vendor_aliases", aliases),
+        export(spark, "review_decisions", decisions),
+        summary_table(spark, booked, "entry_id long, record_id long, amount decimal(20,4)"),
+    )
+    return Release(spark, location)
+
+
+def companies(release: Release) -> dict[int, frozenset]:
+    members = release.read(lineage.MEMBERSHIP).collect()
+    return {
+        master: frozenset(row.record_id for row in members if row.master_id == master)
+        for master in {row.master_id for row in members}
+    }
+
+
+@pytest.fixture
+def deliver(spark, tmp_path):
+    def events_and_masters(**delivery):
+        release = merge(spark, tmp_path, **delivery)
         events = release.read(lineage.EVENTS).where(f"delivery = {release.version}")
         masters = release.read(lineage.FACTS).orderBy("entry_id").select("master_id")
         return events.drop("delivery").collect(), [row.master_id for row in masters.collect()]
 
+    return events_and_masters
+
+
+def test_merges_and_splits_are_recorded_and_facts_follow(deliver, small_partitions):
     first = {
         "records": [(1, "가람건설"), (2, "Garam E&C"), (3, "누리전기"), (4, "누리전기 본사")],
         "decisions": [(1, 3, 4, "True")],
@@ -46,3 +68,33 @@ def test_merges_and_splits_are_recorded_and_facts_follow(spark, tmp_path):
     )
 
     assert deliver(**first) == ([], [1, 1, 4, 1])
+
+
+def test_a_master_that_merges_and_splits_at_once_logs_both(deliver):
+    deliver(records=[(1, "가람"), (2, "누리"), (3, "도담")], decisions=[(1, 2, 3, "True")])
+    events, _ = deliver(aliases=[("누리", "가람")], decisions=[(2, 2, 3, "False")])
+    assert_same_rows(events, [("merged", 2, 1, 1, 0, 0), ("split", 2, 3, 1, 0, 0)])
+
+
+def test_replaying_ten_deliveries_gives_the_final_master(spark, tmp_path):
+    rng = random.Random(1)
+    names = [f"vendor {n}" for n in range(30)]
+    records = [(n, rng.choice(names), rng.choice([None] * 6 + [f"no {n % 5}"])) for n in range(50)]
+    aliases = [tuple(rng.sample(names, 2)) for _ in range(6)]
+    pairs = [rng.sample(range(50), 2) for _ in range(12)]
+    decisions = [
+        (n, *rng.choice(pairs), rng.choice(["True", "False"]), datetime(2024, 1, 1 + n % 10))
+        for n in range(60)
+    ]
+    for n in range(10):
+        release = merge(spark, tmp_path / "steps", records[n::10], aliases[n::10], decisions[n::10])
+
+    events, sizes = release.read(lineage.EVENTS).collect(), Counter()
+    for event in events:
+        sizes.update({event.to_master: event.records, event.from_master: -event.records})
+    final = companies(release)
+    assert {"created", "joined", "merged", "split"} <= {event.event for event in events}
+    assert +sizes == {master: len(members) for master, members in final.items()}
+    assert -sizes == {None: len(records)} and release.report["masters"] == len(final)
+    at_once = companies(merge(spark, tmp_path / "once", records, aliases, decisions))
+    assert set(final.values()) == set(at_once.values())

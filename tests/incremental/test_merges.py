@@ -32,7 +32,7 @@ def test_corrections_move_entries_both_ways(spark, tmp_path):
     first = [(10, 1, "₩50", LATE), (11, 2, None, EARLY), (12, 3, "?", EARLY), (13, 99, "1", EARLY)]
     second = [(9, 1, "older", EARLY), (14, 3, "(8)", EARLY), (14, 3, "(8)", EARLY)]
 
-    corrections.load_entries(Release(spark, tmp_path), entries)
+    corrections.merge_entries(Release(spark, tmp_path), entries)
     for sent in (first, second, first):
         corrections.merge_corrections(
             Release(spark, tmp_path), export(spark, "cost_corrections", sent)

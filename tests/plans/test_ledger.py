@@ -8,10 +8,14 @@ from plumbledger.operators.entities import Resolution, resolve_entities
 from plumbledger.operators.frames import summary_table
 from plumbledger.operators.joins import Totals
 from plumbledger.plans.billing import views
-from plumbledger.plans.billing.sql import CONTRACT_VIEW_BUILD, ORPHAN_VENDOR_EXPOSURE
-from plumbledger.plans.costs.sql import COST_QUARANTINE
+from plumbledger.plans.billing.sql import (
+    CONTRACT_VIEW_BUILD,
+    JOIN_HAZARD_PROFILE,
+    ORPHAN_VENDOR_EXPOSURE,
+)
+from plumbledger.plans.costs.sql import COST_COERCION_PROFILE, COST_QUARANTINE
 from plumbledger.plans.labour.cleaning import labour_clean
-from plumbledger.plans.labour.sql import LABOUR_CLEAN
+from plumbledger.plans.labour.sql import LABOUR_CLEAN, LABOUR_STRATEGY_TOTALS
 from plumbledger.plans.ledger.checks import release_gate
 from plumbledger.plans.ledger.publish import cost_ledger_stage_log, publish_ledger, stage_ledger
 from plumbledger.plans.ledger.refresh import full_refresh
@@ -152,11 +156,26 @@ def test_costs_are_not_joined_to_repeated_contracts(spark, tmp_path):
 
 
 def test_every_rejected_shortcut_does_more_damage(spark, sample):
-    guards = {row.shortcut: row for row in rejected_shortcut_guards(spark, sample).collect()}
-    assert set(guards) == {"drop", "fill_mean", "naive_cast", "fuzzy_merge", "raw_join"}
-    assert all(row.holds and row.chosen_damage < row.shortcut_damage for row in guards.values())
-    assert guards["raw_join"].chosen_damage == 0
-    assert guards["naive_cast"].chosen_damage == figures(COST_QUARANTINE, sample)[0]
+    def row(statement: str) -> tuple:
+        return run_sql(statement, sample)[1][0]
+
+    totals = f"SELECT strategy, abs(total - true_total) FROM ({LABOUR_STRATEGY_TOTALS})"
+    off, label = dict(run_sql(totals, sample)[1]), models.record_labels(sample)
+    entity = {record: resolved["entity_id"] for record, resolved in models.resolved(sample).items()}
+    false_pairs = [
+        models.pairs_sharing(group[record] for record in label)
+        - models.pairs_sharing((group[record], label[record]) for record in label)
+        for group in (models.fuzzy_clusters(sample), entity)
+    ]
+    damages = {
+        "drop": (off["drop"], off["by_cause"]),
+        "fill_mean": (off["fill_mean"], off["by_cause"]),
+        "naive_cast": row(f"SELECT naive_null, unparseable FROM ({COST_COERCION_PROFILE})"),
+        "fuzzy_merge": false_pairs,
+        "raw_join": row(f"SELECT rows_after - contract_rows, 0 FROM ({JOIN_HAZARD_PROFILE})"),
+    }
+    expected = [(name, *map(float, both), True) for name, both in damages.items()]
+    assert_same_rows(rejected_shortcut_guards(spark, sample).collect(), expected)
 
 
 def test_guards_do_not_hold_without_data(spark, empty):

@@ -41,6 +41,36 @@ def test_scans_read_only_the_columns_in_use(spark, sample, plan_of, name, column
     assert set(re.findall(r"(\w+):", " ".join(schemas))) == columns
 
 
+def test_salting_reads_only_the_id_the_key_and_the_amount(spark, sample, no_broadcast, plan_of):
+    plan = plan_of(BATCH_JOBS["foreign_key_coverage"](spark, sample))
+    [costs] = [schema for schema in re.findall("ReadSchema: (.*)", plan) if "amount_raw" in schema]
+    assert re.findall(r"(\w+):", costs) == ["entry_id", "contract_id", "amount_raw"]
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "cost_ledger_publish",
+        "cost_entries_clean",
+        "cost_entries_with_vendor",
+        "cost_coercion_profile",
+        "guarded_join_verdicts",
+        "vendor_master_publish",
+    ],
+)
+def test_a_job_parses_the_amounts_once(spark, awkward, no_broadcast, name):
+    def executed_plans() -> dict[int, str]:
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        store = spark._jsparkSession.sharedState().statusStore()
+        recent = store.executionsList(max(0, store.executionsCount() - 100), 100)
+        runs = map(recent.apply, range(recent.size()))
+        return {run.executionId(): run.physicalPlanDescription() for run in runs}
+
+    last = max(executed_plans(), default=-1)
+    BATCH_JOBS[name](spark, awkward).collect()
+    assert sum("₩" in plan for run, plan in executed_plans().items() if run > last) == 1
+
+
 def test_similar_names_meet_in_an_equi_join_and_are_scored_once(spark, sample, plan_of):
     registry = read_table(spark, sample, "vendor_registry")
     texts = registry.selectExpr("record_id AS id", "vendor_name_raw AS text").dropna()

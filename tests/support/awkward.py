@@ -128,4 +128,15 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
         "progress_payments": with_copies(
             [(index, key(45), pick([1, 2, None]), pick(paid), moment()) for index in range(120)]
         ),
+        "cost_bookings": [
+            (entry, pick([None, -20, -20, 9999, *(rng.randint(0, 12) * 3 - 20 for _ in "ab")]))
+            for entry in rng.sample(range(-90, 420), 440)
+        ],
+        "cost_audits": [
+            (entry, pick([None, 1234, 1234, -1234, 0, 2**62]), pick(BOOLEANS))
+            for entry in range(-80, 200)
+        ],
+        "vendor_alias_log": with_copies(
+            [(index, pick(NAMES), pick(NAMES), moment()) for index in range(8)]
+        ),
     }

@@ -7,8 +7,10 @@ import pytest
 
 from plumbledger.catalog import BATCH_JOBS
 from plumbledger.cli import main
+from plumbledger.plans.vendors.resolution import ENTITY_IDS
 from plumbledger.sources.releases import Release
 from tests.support.compare import rows_of
+from tests.support.exports import write_exports
 
 EXPORTS = {
     "cost_entries": 'entry_id,contract_id,qty,unit_price_raw,amount_raw,posted_at\n'
@@ -69,9 +71,39 @@ def test_reports_landings_and_merges_publish_to_the_output(spark, folders):
     ) == 0
     assert main(["merge", "vendor_master", "--source", source, "--output", output]) == 2
     assert main(["merge", "vendor_records", "--source", source, "--output", output]) == 0
-    assert list(Release(spark, output)) == [
-        "cost_entries", "entity_ids", "money_parse", "vendor_records"
-    ]
+    assert list(Release(spark, output)) == ["cost_entries", "money_parse", "vendor_records"]
+    assert ENTITY_IDS in Release(spark, output)
+
+
+def test_a_later_delivery_of_revisions_without_ids_wins(spark, tmp_path):
+    output = str(tmp_path / "output")
+    (tmp_path / "contracts.csv").write_text(
+        "contract_id,vendor_id,contract_amount,signed_date\n1,7,100,\n"
+    )
+    for command, grades in (("run contract_view_build", "SSB"), ("merge contract_view", "A")):
+        lines = ["vendor_id,vendor_name,grade,effective_from"]
+        lines += [f"7,x,{grade},2024-07-01" for grade in grades]
+        (tmp_path / "vendor_history.csv").write_text("\n".join(lines))
+        assert main([*command.split(), "--source", str(tmp_path), "--output", output]) == 0
+        assert Release(spark, output).read("contract_view").first().grade == grades[-1]
+
+
+def test_two_ledger_releases_are_compared(spark, tmp_path):
+    for name, corrections in (("earlier", []), ("later", [(1, 1, "7")])):
+        source = write_exports(
+            tmp_path, cost_entries=[(1, 1, "1", "1", "5")], cost_corrections=corrections
+        )
+        arguments = ["--source", source, "--output", str(tmp_path / name)]
+        assert main(["run", "booked_ledger_publish", *arguments]) == 0
+    earlier, later, output = (str(tmp_path / name) for name in ("earlier", "later", "output"))
+    assert main(["diff", earlier, later, "--output", output]) == 0
+    differences = Release(spark, output).read("ledger_differences")
+    assert rows_of(differences) == [(1, "changed", 5, 7, 2, None, None)]
+
+    damaged = Release(spark, later)
+    damaged.append("booked_ledger", damaged.read("booked_ledger"))
+    damaged.publish()
+    assert main(["diff", earlier, later]) == 1
 
 
 def test_a_stream_takes_what_has_arrived(spark, tmp_path):

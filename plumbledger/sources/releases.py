@@ -196,11 +196,14 @@ class Release:
         costs a constant share of what the merges write.
         """
         for name in filter(self.__contains__, names):
-            table = self._tables[name]
-            wanted = (sum(map(self._size, table.folders)) + table.change_bytes) / PARTITION_BYTES
-            if min(wanted, MAX_PARTITIONS) > 2 * table.partitions:
-                partitions = min(math.ceil(wanted), MAX_PARTITIONS)
-                self._rewrite(name, replace(table, partition_by=by, partitions=partitions))
+            table, wanted = self._tables[name], min(self.size(name) / PARTITION_BYTES, MAX_PARTITIONS)
+            if wanted > 2 * table.partitions:
+                self._rewrite(name, replace(table, partition_by=by, partitions=math.ceil(wanted)))
+
+    def size(self, name: str) -> int:
+        """The bytes that a table takes up."""
+        table = self._tables[name]
+        return sum(map(self._size, table.folders)) + table.change_bytes
 
     def is_partitioned(self, name: str) -> bool:
         """Whether `partition` has found the table large enough."""

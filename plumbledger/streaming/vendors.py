@@ -6,17 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from plumbledger.incremental.look_alikes import ENTITIES, entities_near, store_entities
 from plumbledger.incremental.vendors import RECORDS, recluster
 from plumbledger.operators.entities import REVIEW_THRESHOLD, describe_pairs, representatives
+from plumbledger.operators.frames import stack
 from plumbledger.operators.similarity_join import SimilarityJoin
 from plumbledger.plans.vendors.resolution import REVIEW_QUEUE
 from plumbledger.session import concurrently
-from plumbledger.sources.releases import Release
+from plumbledger.sources.releases import Release, by_value
 from plumbledger.sources.workspace import materialize
 from plumbledger.streaming.feeds import Feed
 
-ENTITIES = "vendor_entities"
-
 _PAIR = ["cluster_key_a", "cluster_key_b"]
 
 
@@ -24,8 +24,8 @@ def maintain_review_queue(feed: Feed) -> StreamingQuery:
     """Publish, after every batch, the entities and the queue that the records so far give.
 
     A new registration number can move old records to another entity or give an entity another
-    first record. Only such entities and the new ones are compared with the rest, and the pairs
-    that they were in are withdrawn.
+    first record. Only such entities and the new ones are compared with their look-alikes, and the
+    pairs that they were in are withdrawn.
     """
     return feed.start(feed.read("vendor_registry"), _apply_records)
 
@@ -34,14 +34,17 @@ def _apply_records(release: Release, batch: DataFrame) -> None:
     moved = recluster(release, batch)
     RECORDS.upsert(release, moved.drop("previous_cluster"))
     changed = _changed_entities(release, moved)
-    renewed = changed.dropna(subset=["first_record_id"])
-    others = release.read(ENTITIES, like=renewed).join(changed, "cluster_key", "left_anti")
+    renewed = changed.dropna(subset=["first_record_id"]).drop("previous_key")
+    both_names = F.explode(F.array("norm_key", "previous_key")).alias("norm_key")
+    names = changed.select("cluster_key", both_names).dropna()
+    nearby = entities_near(release, names) if ENTITIES in release else renewed
+    others = nearby.join(changed, "cluster_key", "left_anti")
     entities = renewed.withColumn("is_new", F.lit(True)).unionByName(
         others.withColumn("is_new", F.lit(False))
     )
     concurrently(
         release.spark,
-        lambda: release.upsert(ENTITIES, renewed, ["cluster_key"], delete=changed),
+        lambda: store_entities(release, renewed, delete=changed),
         lambda: _update_queue(release, materialize(entities, "entities"), changed),
     )
 
@@ -52,9 +55,9 @@ def _changed_entities(release: Release, moved: DataFrame) -> DataFrame:
     touched = moved.select(ends).dropna().distinct()
     now = representatives(RECORDS.matching(release, touched)).drop("records")
     before = (
-        release.read(ENTITIES, like=now)
+        release.read(ENTITIES, like=now, touching=touched)
         .join(touched, "cluster_key", "left_semi")
-        .select("cluster_key", F.col("first_record_id").alias("previous_first"))
+        .selectExpr("cluster_key", "first_record_id AS previous_first", "norm_key AS previous_key")
     )
     compared = now.join(before, "cluster_key", "full")
     differs = ~F.col("first_record_id").eqNullSafe(F.col("previous_first"))
@@ -68,5 +71,7 @@ def _update_queue(release: Release, entities: DataFrame, changed: DataFrame) ->
         *_PAIR, F.col("score.shown").alias("similarity")
     )
     stale = changed.select("cluster_key", F.lit(True).alias("stale"))
-    queued = describe_pairs(release.read(REVIEW_QUEUE, like=added), stale, "cluster_key")
+    release.partition(by_value("cluster_key_a"), REVIEW_QUEUE)
+    involved = stack([entities, changed]).selectExpr("cluster_key AS cluster_key_a")
+    queued = describe_pairs(release.read(REVIEW_QUEUE, added, involved), stale, "cluster_key")
     release.upsert(REVIEW_QUEUE, added, _PAIR, delete=queued.where("stale_a OR stale_b"))

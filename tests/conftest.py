@@ -61,6 +61,13 @@ def small_partitions(monkeypatch):
         monkeypatch.setattr(f"plumbledger.sources.releases.{name}", value)
 
 
+@pytest.fixture(params=["whole", "partitioned"])
+def either_layout(request):
+    """Runs a test with stored tables in one partition, and again with `small_partitions`."""
+    if request.param == "partitioned":
+        request.getfixturevalue("small_partitions")
+
+
 @pytest.fixture
 def reported(caplog):
     """Gives the figures of the one log line that holds a phrase."""

@@ -25,10 +25,8 @@ TABLES = awkward_tables()
 EARLY, LATE = datetime(2024, 1, 1), datetime(2024, 2, 1)
 
 
-@pytest.fixture(params=["whole", "partitioned"])
-def output(request, tmp_path) -> str:
-    if request.param == "partitioned":
-        request.getfixturevalue("small_partitions")
+@pytest.fixture
+def output(either_layout, tmp_path) -> str:
     return str(tmp_path / "output")
 
 

@@ -6,14 +6,16 @@ from pathlib import Path
 
 import pytest
 
-from plumbledger.incremental import contract_view, corrections, labour, vendors
+from plumbledger.incremental import contract_view, corrections, labour, look_alikes, vendors
+from plumbledger.operators.entities import resolve_entities
 from plumbledger.sources.releases import Release
 from plumbledger.sources.tables import read_tables
+from tests.support import models
 from tests.support.exports import export
 
 NOW = datetime(2026, 6, 1)
 
-# Each merge with its table, its first load, and a made-up delivery of one row.
+# By table: its merge, and a made-up delivery of one row.
 CASES = {
     "clean_cost_entries": (corrections.merge_entries, {"cost_entries": [(5, 1, "1", "1", "9")]}),
     "labour": (
@@ -64,3 +66,15 @@ def test_other_partitions_are_neither_read_nor_written(
 
     after = Release(spark, tmp_path).read(table).collect()
     assert len(set(after) - set(before)) == 1 >= len(set(before) - set(after))
+
+
+def test_a_name_is_compared_with_its_look_alikes_only(spark, sample, small_partitions):
+    entities = resolve_entities(*read_tables(spark, sample, "vendor_registry")).entities
+    release = Release(spark)
+    release.write(look_alikes.ENTITIES, entities)
+    pairs = list(models.queue_scores(sample))
+    for entity in pairs[0]:
+        near = look_alikes.entities_near(release, entities.where(f"entity_id = {entity}")).collect()
+        partners = {end for pair in pairs if entity in pair for end in pair}
+        assert partners <= {row.entity_id for row in near}
+        assert len(near) < 0.1 * entities.count()

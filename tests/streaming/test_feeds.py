@@ -175,6 +175,7 @@ def test_each_payment_is_written_once(spark, feed, arrive):
         job(contracts.union(contracts))
 
 
+@pytest.mark.usefixtures("either_layout")
 def test_streamed_queue_equals_the_full_one(feed, arrive, awkward):
     arrive("vendor_registry", *thirds(awkward, "vendor_registry"))
     vendors.maintain_review_queue(feed).awaitTermination()
@@ -189,6 +190,7 @@ def test_streamed_queue_equals_the_full_one(feed, arrive, awkward):
     )
 
 
+@pytest.mark.usefixtures("either_layout")
 def test_a_shared_number_withdraws_a_pair(feed, arrive):
     # Made-up names and registration number.
     waves = [

@@ -6,11 +6,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plumbledger.llm.batches import BATCH_BYTES, text_function
-from plumbledger.llm.tokenization import ship_tokenizer
+from plumbledger.llm.batches import text_function
+from plumbledger.llm.tokenization import ENCODING_BATCH_BYTES, ship_tokenizer
 
 
-def count_tokens(docs: DataFrame, tokenizer: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+def count_tokens(
+    docs: DataFrame, tokenizer: str, batch_bytes: int = ENCODING_BATCH_BYTES
+) -> DataFrame:
     """Add `n_bytes` and `n_tokens` of each whole text under the tokenizer file `tokenizer`.
 
     Texts are encoded in batches of about `batch_bytes`, split at safe boundaries, and only the

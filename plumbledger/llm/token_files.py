@@ -26,7 +26,7 @@ from plumbledger.llm import shared_files
 from plumbledger.llm.arrays import bounds_of
 from plumbledger.llm.batches import balanced, whole_text
 from plumbledger.llm.range_coder import CorruptBlock, decode_blocks, encode_blocks
-from plumbledger.llm.tokenization import PieceEncoder, ship_tokenizer
+from plumbledger.llm.tokenization import ENCODING_BATCH_BYTES, PieceEncoder, ship_tokenizer
 from plumbledger.sources import filesystem
 from plumbledger.sources.workspace import materialize
 
@@ -58,7 +58,8 @@ def write_token_files(
     encoder = ship_tokenizer(spark, tokenizer)
 
     def write_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoded = (_encoded(batch, encoder(), end_id) for batch in balanced(batches))
+        shares = balanced(batches, ENCODING_BATCH_BYTES)
+        encoded = (_encoded(batch, encoder(), end_id) for batch in shares)
         for number, (doc_ids, lengths, ids) in enumerate(_file_loads(encoded, file_ids)):
             yield _write_file(location, number, doc_ids, lengths, ids)
 

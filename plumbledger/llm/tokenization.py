@@ -9,28 +9,28 @@ from __future__ import annotations
 import json
 import os
 import string
-from array import array
 from collections.abc import Callable
 from functools import partial
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from plumbledger.llm.arrays import sums
-from plumbledger.llm.batches import byte_slices, cut_bytes, text_bytes
+from plumbledger.llm.arrays import bounds_of, ranges, sums
+from plumbledger.llm.batches import byte_slices, text_bytes
+from plumbledger.llm.piece_cache import PieceCache
+from plumbledger.llm.plain_words import PlainWords
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
-# Bounds on the memory of a Python worker: pieces that it remembers, and bytes in one library call.
-REMEMBERED_PIECES = 800_000
-REMEMBERED_PIECE_BYTES = 32
-CALL_BYTES = 1 << 16
+# Text for one batch and for one library call: what these work on stays in the processor's cache.
+ENCODING_BATCH_BYTES = 1 << 18
+CALL_BYTES = 1024
 
 # Settings under which no token spans white space, or a letter and the punctuation after it.
 _CHARACTER_NORMALIZERS = [
@@ -45,7 +45,6 @@ _WORD_SPLITTER = {
     "invert": True,
 }
 
-_ID_BYTES = 4
 _AFTER_VISIBLE, _AFTER_LETTER = 1, 2
 
 
@@ -53,50 +52,59 @@ class PieceEncoder:
     """A tokenizer with a memory of the pieces that it has encoded; see `ship_tokenizer`."""
 
     def __init__(self, file_name: str, content: bytes):
-        self._known: dict[bytes, bytes] = {}
+        self.cache = PieceCache(self._encode_unseen)
         self._cut_before: bytes | None = None
+        self._plain_words: PlainWords | None = None
         self._endings = _ending_classes()
         if file_name.endswith(".model"):
-            self._encode = partial(SentencePieceProcessor(model_proto=content).encode, num_threads=1)
+            processor = SentencePieceProcessor(model_proto=content)
+            self._encode = partial(processor.encode, num_threads=1)
             return
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_buffer(content)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        self._cut_before = _cutting_bytes(json.loads(content))
+        settings = json.loads(content)
+        self._cut_before = _cutting_bytes(settings)
+        if self._cut_before and PlainWords.suits(settings):
+            self._plain_words = PlainWords(settings)
         self._encode = lambda pieces: [
             encoded.ids for encoded in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
         ]
 
     def lengths(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens in each text."""
-        encoded, pieces, bounds = self._encode_pieces(texts)
-        return sums(pc.binary_length(encoded).take(pieces).to_numpy(), bounds) // _ID_BYTES
+        _, counts, bounds = self._pieces(texts)
+        return sums(counts, bounds)
 
     def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and the bounds of each text."""
-        encoded, pieces, bounds = self._encode_pieces(texts)
-        data, piece_bounds = text_bytes(encoded.take(pieces))
-        return data.view(np.uint32), piece_bounds[bounds] // _ID_BYTES
+        starts, counts, bounds = self._pieces(texts)
+        return self.cache.ids.take(ranges(starts, counts)), bounds_of(counts)[bounds]
 
-    def _encode_pieces(self, texts: pa.Array) -> tuple[pa.Array, pa.Array, np.ndarray]:
-        """The ids of the distinct pieces, each piece's index among them, and the texts' bounds."""
+    def _pieces(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         data, bounds = text_bytes(texts)
         cuts = self._safe_cuts(data, bounds)
-        pieces = pc.dictionary_encode(cut_bytes(data, cuts))
-        distinct = pieces.dictionary.to_numpy(zero_copy_only=False)
-        encoded = list(map(self._known.get, distinct))
-        unseen = [index for index, ids in enumerate(encoded) if ids is None]
-        if len(self._known) + len(unseen) > REMEMBERED_PIECES:
-            self._known.clear()
-        spelled = pieces.dictionary.take(pa.array(unseen, pa.int64())).cast(pa.large_string())
-        for call in byte_slices(spelled, CALL_BYTES):
-            fresh = self._encode(spelled[call].to_numpy(zero_copy_only=False).tolist())
-            for index, ids in zip(unseen[call], fresh):
-                encoded[index] = array("I", ids).tobytes()
-                if len(piece := distinct[index]) <= REMEMBERED_PIECE_BYTES:
-                    self._known[piece] = encoded[index]
-        return pa.array(encoded, pa.large_binary()), pieces.indices, np.searchsorted(cuts, bounds)
+        return *self.cache.find(data, cuts), np.searchsorted(cuts, bounds)
+
+    def _encode_unseen(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        pieces = pieces.cast(pa.large_string())
+        if self._plain_words is None:
+            return self._encode_each(pieces)
+        is_plain = self._plain_words.among(pieces)
+        plain = self._plain_words.encode(pieces.filter(is_plain))
+        ids, counts = map(np.concatenate, zip(self._encode_each(pieces.filter(~is_plain)), plain))
+        place = np.argsort(np.argsort(is_plain, kind="stable"))
+        return ids[ranges(bounds_of(counts)[place], counts[place])], counts[place]
+
+    def _encode_each(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        spelled = pieces.to_numpy(zero_copy_only=False).tolist()
+        ids, counts = [], []
+        for call in byte_slices(pieces, CALL_BYTES):
+            encoded = self._encode(spelled[call])
+            ids += chain.from_iterable(encoded)
+            counts += map(len, encoded)
+        return np.fromiter(ids, np.uint32, len(ids)), np.fromiter(counts, np.int64, len(counts))
 
     def _safe_cuts(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         if self._cut_before is None:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from plumbledger.llm import reports, tokenization
+from plumbledger.llm import piece_cache, reports
 from plumbledger.llm.token_counts import count_tokens
 from plumbledger.llm.tokenization import PieceEncoder, tokenizer_path
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, strings, table_rows
@@ -52,10 +52,17 @@ def test_cutting_is_safe_after_every_character(name):
 
 
 def test_memory_of_pieces_is_bounded(monkeypatch):
-    monkeypatch.setattr(tokenization, "REMEMBERED_PIECES", 100)
-    for text in (prose(seed, 60) for seed in range(20)):
+    for name, value in {"MAX_PIECES": 40, "MAX_IDS": 150, "_SLOTS": 16}.items():
+        monkeypatch.setattr(piece_cache, name, value)
+    forgetful = encoder.__wrapped__(BYTE_BPE)
+    for text in (prose(seed, 3 * seed) for seed in range(20)):
+        assert forgetful.ids(strings([text]))[0].tolist() == whole_ids(BYTE_BPE, text)
+        assert forgetful.cache.size <= 100
+
+
+def test_pieces_that_differ_only_late_or_in_length_are_told_apart():
+    for text in ("x" * n + end for n in range(20, 27) for end in ("", "\0", "\x17", "a", "b")):
         assert encoder(BYTE_BPE).ids(strings([text]))[0].tolist() == whole_ids(BYTE_BPE, text)
-        assert len(encoder(BYTE_BPE)._known) <= 100
 
 
 def test_a_tokenizer_that_cannot_be_cut_gets_whole_texts():

@@ -13,7 +13,7 @@ The candidates are never shuffled, and a task passes on k rows per query however
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -22,7 +22,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plumbledger.llm.arrays import owners, run_bounds
+from plumbledger.llm.arrays import opens_run, owners, run_bounds
 from plumbledger.operators.ordinals import number_rows
 from plumbledger.sources.workspace import materialize, scratch_path
 
@@ -36,6 +36,7 @@ MAX_SQUARED_LENGTH = 2.0**62
 
 _TILE_QUERIES = 256
 _TILE_VECTORS = 4096
+_RESOLVED_VALUES = 1 << 20
 _NO_CUTOFF = -np.iinfo(np.int64).max
 
 # Three rows: the query, the vector and their score.
@@ -120,16 +121,14 @@ def _scan(
     best = [np.zeros((3, 0), np.int64) for _ in groups]
     for ids, vectors in _tiles(batches):
         for number, group in enumerate(groups):
-            lists = _local_scores(asked[group], vectors)
             allowed = query_ids[group, None] != ids if exclude_own else np.True_
             if cutoffs is None:
-                query, vector, score = _resolve(lists, _nominees(lists, k + 1) & allowed)
+                cutoff, reports = np.full(len(group), _NO_CUTOFF), partial(_nominees, k + 1)
             else:
                 cutoff = cutoffs.value[group]
-                share = np.where(cutoff == _NO_CUTOFF, _NO_CUTOFF, -(-cutoff // len(lists)))
-                reported = (lists >= share[:, None]).any(axis=0) & allowed
-                entries = _resolve(lists, reported)
-                query, vector, score = entries[:, entries[2] >= cutoff[entries[0]]]
+                reports = partial(_reaches_share, cutoff)
+            entries = _resolved(asked[group], vectors, reports, allowed)
+            query, vector, score = entries[:, entries[2] >= cutoff[entries[0]]]
             found = np.stack([group[query], ids[vector], score])
             best[number] = _best(np.hstack([best[number], found]), k)
     for query, vec_id, score in best:
@@ -152,28 +151,47 @@ def _matrix(vectors: pa.Array) -> np.ndarray:
 
 
 def _local_scores(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-    """Slices by queries by vectors. Doubles multiply faster, and are used only where exact."""
-    width = min(queries.shape[1], vectors.shape[1])
-    reach = int(np.abs(queries).max(initial=0)) * int(np.abs(vectors).max(initial=0)) * width
-    exact = np.float64 if reach < 2**53 else np.int64
-    lists = np.empty((SLICES, len(queries), len(vectors)), np.int64)
-    for scores, part in zip(lists, np.array_split(np.arange(width), SLICES)):
-        scores[:] = queries[:, part].astype(exact) @ vectors[:, part].astype(exact).T
-    return lists
-
-
-def _nominees(lists: np.ndarray, count: int) -> np.ndarray:
-    """Marks, for each query, the vectors that are among the `count` best of some slice."""
-    nominated = np.zeros(lists.shape[1:], bool)
-    first = max(lists.shape[2] - count, 0)
-    for scores in lists:
-        np.put_along_axis(nominated, np.argpartition(scores, first)[:, first:], True, axis=1)
+    """One slice's list for each query. Doubles multiply faster, and are used only where exact."""
+    largest = int(np.abs(queries).max(initial=0)) * int(np.abs(vectors).max(initial=0))
+    exact = np.float64 if largest * queries.shape[1] < 2**53 else np.int64
+    return (queries.astype(exact) @ vectors.astype(exact).T).astype(np.int64)
+
+
+def _nominees(count: int, scores: np.ndarray) -> np.ndarray:
+    nominated, first = np.zeros(scores.shape, bool), max(scores.shape[1] - count, 0)
+    np.put_along_axis(nominated, np.argpartition(scores, first)[:, first:], True, axis=1)
     return nominated
 
 
-def _resolve(lists: np.ndarray, wanted: np.ndarray) -> _Entries:
-    query, vector = np.divmod(np.flatnonzero(wanted), lists.shape[2])
-    return np.stack([query, vector, lists[:, query, vector].sum(axis=0)])
+def _reaches_share(cutoffs: np.ndarray, scores: np.ndarray) -> np.ndarray:
+    return scores >= np.where(cutoffs == _NO_CUTOFF, _NO_CUTOFF, -(-cutoffs // SLICES))[:, None]
+
+
+def _resolved(
+    queries: np.ndarray,
+    vectors: np.ndarray,
+    reports: Callable[[np.ndarray], np.ndarray],
+    allowed: np.ndarray,
+) -> _Entries:
+    """What any slice `reports` of its lists, completed by the scores that the others left out."""
+    width = min(queries.shape[1], vectors.shape[1])
+    slices = [(queries[:, d], vectors[:, d]) for d in np.array_split(np.arange(width), SLICES)]
+    reported = []
+    for left, right in slices:
+        scores = _local_scores(left, right)
+        pairs = np.flatnonzero(reports(scores) & allowed)
+        reported.append((pairs, scores.take(pairs)))
+
+    pairs = np.sort(np.concatenate([own for own, _ in reported]))
+    pairs = pairs[opens_run(pairs)]
+    (query, vector), total = np.divmod(pairs, len(vectors)), np.zeros_like(pairs)
+    for (left, right), (own, scores) in zip(slices, reported):
+        known = np.searchsorted(pairs, own)
+        total[known] += scores
+        missing = np.delete(np.arange(len(pairs)), known)
+        for some in np.array_split(missing, len(missing) * width // _RESOLVED_VALUES + 1):
+            total[some] += np.einsum("ij,ij->i", left[query[some]], right[vector[some]])
+    return np.stack([query, vector, total])
 
 
 def _best(entries: _Entries, k: int) -> _Entries:

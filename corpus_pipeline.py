@@ -23,7 +23,10 @@ from plumbledger.sources.workspace import materialize, scratch_path
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letters, or are not mostly in one of the `lang` values."""
+    """Drop texts that are null, have no letters, or are not mostly in one language.
+
+    Languages are learned from the rows that have a `lang`; if none has, no row is kept.
+    """
     return keep_identified(docs, learn_languages(docs.where(~held_out(recipe.LANGUAGE_ID_FOLDS))))
 
 

@@ -39,7 +39,7 @@ def balanced(
 
 
 def byte_slices(texts: pa.Array, batch_bytes: int) -> list[slice]:
-    """Consecutive rows in shares of equal size; none exceeds `batch_bytes` by more than one text."""
+    """Consecutive rows in even shares; none exceeds `batch_bytes` by more than one text."""
     _, bounds = text_bytes(texts)
     shares = -(-int(bounds[-1]) // batch_bytes)
     cuts = np.searchsorted(bounds, np.linspace(0, bounds[-1], shares + 1)[1:-1])

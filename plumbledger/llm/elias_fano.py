@@ -8,7 +8,7 @@ from plumbledger.llm.bit_vectors import RankedBits
 
 
 def encode(values: np.ndarray) -> np.ndarray:
-    """64-bit words: the count, the width of the low parts, those parts, and the high parts in unary."""
+    """64-bit words: the count, the low parts' width, those parts, and the high parts in unary."""
     count, largest = len(values), int(values.max(initial=0))
     width = min(max((largest // max(count, 1)).bit_length() - 1, 0), 56)
     digits = values.astype("<u8").view(np.uint8).reshape(-1, 8)

@@ -241,10 +241,10 @@ def _walk(
     unknown = round(np.log10(_unigram_probability(vocabulary, 0)) * STEPS_PER_DECADE)
     probability = np.full(len(trigrams[0]), unknown)
     counts, backoff, nodes = np.zeros((3, len(probability)), np.int64)
-    rows = np.arange(len(probability))
+    rows, n_common = np.arange(len(probability)), len(vocabulary.common_counts)
     for order, ids in zip(_ORDERS, trigrams):
         level = Level({name.removeprefix(f"{order}."): array for name, array in trie.items()})
-        nodes = level.find(nodes, _shard_ids(ids[rows], len(vocabulary.common_counts), trie["rare"]))
+        nodes = level.find(nodes, _shard_ids(ids[rows], n_common, trie["rare"]))
         rows, nodes = rows.compress(nodes >= 0), nodes.compress(nodes >= 0)
         probability[rows] = level.steps("probability", nodes)
         if order < _ORDERS[-1]:

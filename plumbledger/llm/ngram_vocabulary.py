@@ -65,7 +65,7 @@ class Vocabulary(NamedTuple):
 
 
 def token_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The keys of a batch's distinct tokens, each token's index among them, and the texts' bounds."""
+    """The keys of the distinct tokens, each token's index among them, and the texts' bounds."""
     words = split_words(texts)
     distinct, numbers = words.distinct()
     hashes = map(xxhash.xxh3_64_intdigest, distinct.to_numpy(zero_copy_only=False))

@@ -40,7 +40,7 @@ PATTERNS: dict[str, tuple[str, str | None, Callable[[str], bool]]] = {
 
 
 def pattern_spans(texts: pa.Array) -> Iterator[tuple[int, str, int, int]]:
-    """(row, kind, start, end) of each kind's leftmost, non-overlapping matches that pass its check."""
+    """(row, kind, start, end) of each kind's leftmost, non-overlapping matches, if valid."""
     for kind, (pattern, opening, is_valid) in PATTERNS.items():
         # A match that fails at the start of a run fails within it too; not trying stays linear.
         search = regex.compile(rf"(?:\G|(?<!{opening})){pattern}" if opening else pattern)

@@ -101,7 +101,7 @@ class _Mixture:
         self._per_count, self._weight_one, self._weight_two = weights
 
     def symbol_at(self, point: np.ndarray) -> np.ndarray:
-        """The symbol whose interval holds `point`: take out the guesses' weights, then look it up."""
+        """The symbol whose interval holds `point`: that of order 0, less the guesses' weights."""
         if self._symbol_of_count is None:
             local = np.arange(len(self._counts)) - np.repeat(self._first_symbol, self._sizes)
             self._symbol_of_count = np.repeat(local.astype(np.uint16), self._counts)

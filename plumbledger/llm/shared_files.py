@@ -44,10 +44,11 @@ def write_arrays(path: str, arrays: Mapping[str, np.ndarray]) -> None:
         writer.write_table(table)
 
 
-def map_arrays(path: str) -> dict[str, np.ndarray]:
-    """The arrays of `write_arrays`; numeric ones are read-only views of the file."""
+def map_arrays(path: str) -> dict[str, np.ndarray | pa.StringArray]:
+    """The arrays of `write_arrays`, as read-only views of the file."""
     row = pa.ipc.open_file(map_file(path)).get_batch(0)
-    return {name: row[name].values.to_numpy(zero_copy_only=False) for name in row.schema.names}
+    arrays = {name: row[name].values for name in row.schema.names}
+    return {n: a if pa.types.is_string(a.type) else a.to_numpy() for n, a in arrays.items()}
 
 
 def _create(path: str) -> pa.NativeFile:

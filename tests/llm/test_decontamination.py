@@ -89,7 +89,8 @@ def test_rows_and_columns_survive_filtering_and_cutting(spark):
     assert kept.columns == cut.columns == docs.columns
     assert sorted(str(row.text) for row in kept.collect()) == ["None", "None", "clean", "clean"]
     assert {row.text for row in cut.collect()} == {"é , é", "clean", None}
-    assert sorted(row.n_hit for row in find_contamination(docs, items).collect()) == [0] * 4 + [2, 2]
+    hits = [row.n_hit for row in find_contamination(docs, items).collect()]
+    assert sorted(hits) == [0, 0, 0, 0, 2, 2]
 
 
 def test_the_corpus_is_searched_once_and_not_shuffled(spark, sample):

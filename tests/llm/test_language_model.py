@@ -28,7 +28,8 @@ class PlainModel:
     """The smoothing formula over dictionaries of counts."""
 
     def __init__(self, texts, common_words=COMMON_WORDS):
-        self.counts = Counter(g[n:] for text in texts for g in self.trigrams(text) for n in range(3))
+        grams = (gram for text in texts for gram in self.trigrams(text))
+        self.counts = Counter(gram[n:] for gram in grams for n in range(3))
         self.words = [gram[0] for gram in self.counts if len(gram) == 1]
         self.tokens = sum(self.counts[word,] for word in self.words)
         self.rare = self.tokens // common_words

@@ -18,7 +18,7 @@ def targets(sizes):
         left = 1.5 * sum(sizes.values()) - sum(capped.values())
         others = {source: weight for source, weight in weights.items() if source not in capped}
         shares = {source: left * weight / sum(others.values()) for source, weight in others.items()}
-        over = {source: 2 * sizes[source] for source in shares if shares[source] > 2 * sizes[source]}
+        over = {name: 2 * sizes[name] for name, share in shares.items() if share > 2 * sizes[name]}
         if not over:
             return capped | shares
         capped |= over

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from plumbledger.llm import reports
+from plumbledger.llm.__main__ import main
 from plumbledger.llm.recipe import read_corpus_table
 from plumbledger.llm.token_files import read_token_files
 from plumbledger.operators.frames import stack, summary_table
@@ -30,7 +31,8 @@ def test_every_stage_takes_effect_on_an_awkward_table(spark, small):
     assert set(identified) == {None, *range(200)}
     firsts = {row.component_id for row in reports.near_duplicates(spark, small).collect()}
     assert unique == sorted({None, *firsts}, key=str) and len(firsts) < 200
-    leaks = {row.doc_id for row in reports.contamination(spark, small).collect() if row.contaminated}
+    overlaps = reports.contamination(spark, small).collect()
+    leaks = {row.doc_id for row in overlaps if row.contaminated}
     assert set(clean) == set(unique) - leaks != set(unique)
     assert set(mixed) <= set(clean) and len(mixed) > len(clean)
     assert written == mixed
@@ -43,6 +45,11 @@ def test_run_leaves_readable_token_files(spark, small, tmp_path):
     assert read_token_files(spark, str(tmp_path)).count() == len(index) > 200
 
 
+def test_command_line_writes_a_report(spark, small, tmp_path):
+    main(["contamination", "--source", small, "--output", str(tmp_path / "report")])
+    assert pq.read_table(tmp_path / "report").num_rows == 200
+
+
 def test_empty_corpus(spark, small, tmp_path):
     for table in ("documents", "benchmark"):
         pq.write_table(pq.read_table(f"{small}/{table}.parquet")[:0], tmp_path / f"{table}.parquet")

@@ -34,7 +34,8 @@ def components(count, links):
 
 def all_pairs_components(prints, radius):
     prints = np.array(prints, np.uint64)
-    return components(len(prints), np.argwhere(np.bitwise_count(prints[:, None] ^ prints) <= radius))
+    distances = np.bitwise_count(prints[:, None] ^ prints)
+    return components(len(prints), np.argwhere(distances <= radius))
 
 
 def test_report_matches_brute_force(spark, sample):

@@ -25,7 +25,8 @@ def by_rule(url):
 
 
 def test_report_follows_the_rules(spark, sample):
-    found, pages = by_id(reports.url_verdicts(spark, sample), "page_id"), table_rows(sample, "pages")
+    pages = table_rows(sample, "pages")
+    found = by_id(reports.url_verdicts(spark, sample), "page_id")
     assert len(found) == len(pages)
     for page in pages:
         row = found[page["page_id"]]
@@ -35,10 +36,10 @@ def test_report_follows_the_rules(spark, sample):
 
 
 def test_odd_urls_without_labels(spark):
-    urls = [None, None, "", "example.org/es/", "://", "x://org", "x://org/", "x://borg/", "x:///es/"]
+    urls = [None, None, "", "example.org/es/", "://", "x://org", "x://org/", "x://borg/"]
     urls += ["HTTP://A.Example.ORG/en/12?x#y", "x://example.org/EN/1", "x://notexample.org/es/"]
     urls += ["x://É.com/de/\n😀", "x://a.com:80/de/", "x://a.com?u=y://b.org/", "x://a.com#/de/"]
-    urls += ["x://a.com/fr/" + "é" * 200_000]
+    urls += ["x:///es/", "x://a.com/fr/" + "é" * 200_000]
     pages = summary_table(spark, zip(urls), "url string")
     pages = pages.withColumns(dict.fromkeys(["host", "verdict", "features"], F.lit("mine")))
     judged = judge_urls(pages, train_url_model(pages), URL_RULES).collect()

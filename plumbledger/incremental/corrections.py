@@ -16,7 +16,7 @@ from plumbledger.operators.coercion import (
     with_amount,
     with_line_total,
 )
-from plumbledger.operators.frames import stack_named, summary_table
+from plumbledger.operators.frames import stack, stack_named, summary_table
 from plumbledger.operators.joins import require_unique
 from plumbledger.operators.keys import count_ids
 from plumbledger.operators.skew import lookup
@@ -95,7 +95,7 @@ def _open(release: Release) -> None:
 def _apply(release: Release, entries: DataFrame, sent: DataFrame) -> None:
     """Store the entries as their `amount_raw` now reads, and set aside what else was `sent`."""
     entries = materialize(with_amount(entries), "corrected")
-    ids, before = entries.select("entry_id"), _stored(release, entries).select("entry_id")
+    ids, before = entries.select("entry_id"), _stored_ids(release, entries)
     clean, held = readable(entries), entries.where(F.isnull("amount"))
     applied = entries.dropna(subset=["correction_id"]).select(*_CORRECTION_COLUMNS, "started_clean")
     unknown = lookup(sent, ids, "entry_id", "left_anti", row_id="correction_id")
@@ -110,15 +110,15 @@ def _apply(release: Release, entries: DataFrame, sent: DataFrame) -> None:
         lambda: release.upsert(UNKNOWN_CORRECTIONS, unknown, _CORRECTION_COLUMNS[:2], claimed),
         count_ids(before.union(ids), "entry_id").first,
     )
-    found = count_ids(_stored(release, entries), "entry_id").first()
+    found = count_ids(_stored_ids(release, entries), "entry_id").first()
     once_each = found == (expected.rows - expected.surplus, 0)
     require("the corrected costs", {"every entry in exactly one table": once_each})
     release.publish()
 
 
-def _stored(release: Release, touching: DataFrame | None = None) -> DataFrame:
-    tables = {"clean": CLEAN, "quarantine": QUARANTINE}
-    return stack_named("held_in", {k: release.read(n, touching=touching) for k, n in tables.items()})
+def _stored_ids(release: Release, touching: DataFrame) -> DataFrame:
+    tables = (release.read(name, touching=touching) for name in (CLEAN, QUARANTINE))
+    return stack(tables).select("entry_id")
 
 
 def _no_corrections(release: Release) -> DataFrame:
@@ -135,4 +135,5 @@ def _unknown(release: Release, touching: DataFrame) -> DataFrame:
 
 
 def _received(release: Release, touching: DataFrame) -> DataFrame:
-    return _unknown(release, touching).unionByName(_applied(release, touching).drop("started_clean"))
+    applied = _applied(release, touching).drop("started_clean")
+    return _unknown(release, touching).unionByName(applied)

@@ -64,7 +64,7 @@ def _stored_scheme(release: Release) -> SignatureScheme:
 
 
 def _signatures(scheme: SignatureScheme, entities: DataFrame, to_store: bool) -> DataFrame:
-    """Keyed so that a stored name as the longer meets a sought one as the shorter, and vice versa."""
+    """Keyed so that a stored and a sought name meet as the longer and the shorter, either way."""
     texts = entities.selectExpr("cluster_key", "norm_key AS text")
     return stack(
         scheme.signatures(texts, as_longer).select(

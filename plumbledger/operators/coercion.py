@@ -44,7 +44,7 @@ def readable(parsed: DataFrame) -> DataFrame:
 
 
 def with_reason(parsed: DataFrame) -> DataFrame:
-    """Give the rows of `with_amount` the `reason` why they have none, and a text that is not null."""
+    """Add the `reason` why a row of `with_amount` has none; a null text becomes empty."""
     reason = F.when(F.col("amount").isNull(), rejection_reason("amount_raw"))
     return parsed.withColumns({"amount_raw": or_empty("amount_raw"), "reason": reason})
 

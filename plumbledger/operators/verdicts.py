@@ -95,7 +95,8 @@ def _disputes(verdicts: DataFrame) -> tuple[DataFrame, DataFrame]:
     inside = materialize(within_groups(verdicts, groups), "disputes")
     numbered = [F.when(F.col(f"numbered_{side}"), F.col(f"entity_{side}")) for side in "ab"]
     two_numbers = F.min(F.least(*numbered)) < F.max(F.greatest(*numbered))
-    judged = inside.groupBy("merged_id").agg((~F.bool_and("accepted") | two_numbers).alias("unsafe"))
+    is_unsafe = ~F.bool_and("accepted") | two_numbers
+    judged = inside.groupBy("merged_id").agg(is_unsafe.alias("unsafe"))
     unsafe = materialize(judged.where("unsafe").select("merged_id"), "unsafe_groups")
     calm = lookup(groups, unsafe.toDF("component"), "component", "left_anti", row_id="node")
     return calm, lookup(inside, unsafe, "merged_id", "left_semi", row_id="turn")

@@ -28,7 +28,7 @@ def publish_booked_ledger(
     registry: DataFrame,
 ) -> None:
     """Publish the entries that are readable after their corrections, each with its vendor."""
-    texts = standing_corrections(corrections).select("entry_id", F.struct("amount_raw").alias("new"))
+    texts = standing_corrections(corrections).selectExpr("entry_id", "struct(amount_raw) AS new")
     text = F.when(F.isnull("new"), F.col("amount_raw")).otherwise(F.col("new.amount_raw"))
     vendors = booked_details(bookings, cluster_records(registry).select("record_id", "cluster_key"))
     joined = entries.join(texts, "entry_id", "left").join(vendors, "entry_id", "left")

@@ -1,4 +1,4 @@
-"""One vendor master from all firm evidence, with every cost attached through its real vendor key."""
+"""One vendor master from all firm evidence, with the costs attached by their real vendor key."""
 
 from __future__ import annotations
 

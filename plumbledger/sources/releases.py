@@ -196,7 +196,8 @@ class Release:
         costs a constant share of what the merges write.
         """
         for name in filter(self.__contains__, names):
-            table, wanted = self._tables[name], min(self.size(name) / PARTITION_BYTES, MAX_PARTITIONS)
+            table = self._tables[name]
+            wanted = min(self.size(name) / PARTITION_BYTES, MAX_PARTITIONS)
             if wanted > 2 * table.partitions:
                 self._rewrite(name, replace(table, partition_by=by, partitions=math.ceil(wanted)))
 

@@ -77,7 +77,8 @@ def test_records_merge_into_a_published_resolution(spark, awkward, tmp_path, out
 
     first, last = Release(spark, output, version=1), Release(spark, output)
     expected = [(record, row["cluster_key"]) for record, row in models.resolved(awkward).items()]
-    assert_same_rows(last.read(VENDOR_RECORDS).select("record_id", "cluster_key").collect(), expected)
+    stored = last.read(VENDOR_RECORDS).select("record_id", "cluster_key")
+    assert_same_rows(stored.collect(), expected)
     pairings = {
         (row.cluster_key, row.entity_id)
         for release in (first, last)
@@ -89,8 +90,8 @@ def test_records_merge_into_a_published_resolution(spark, awkward, tmp_path, out
 
 def test_contracts_and_revisions_merge_into_a_built_view(spark, awkward, tmp_path, output):
     contracts, history = TABLES["contracts"], TABLES["vendor_history"]
-    mistaken = [(contracts[-1][0], 777, 5, date(2024, 1, 1))]
-    source = write_exports(tmp_path, contracts=contracts[:20] + mistaken, vendor_history=history[:30])
+    with_a_mistake = [*contracts[:20], (contracts[-1][0], 777, 5, date(2024, 1, 1))]
+    source = write_exports(tmp_path, contracts=with_a_mistake, vendor_history=history[:30])
     views.contract_view_build(spark, source, output)
     for signed, revised in ((contracts[20:], history[30:35]), ([], history[35:])):
         tables = export(spark, "contracts", signed), export(spark, "vendor_history", revised)

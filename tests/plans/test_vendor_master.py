@@ -24,8 +24,8 @@ def brute_force(source: str, scratch) -> tuple[dict[int, int], dict[int, str], s
     first = {key: record for record, key in reversed(cluster.items())}
     numbers = {record: key[4:] for key, record in first.items() if key.startswith("BRN:")}
 
-    standing = {}
-    for n, a, b, text, _ in sorted(read_rows(source, "review_decisions"), key=lambda r: (r[4], r[0])):
+    standing, decisions = {}, read_rows(source, "review_decisions")
+    for n, a, b, text, _ in sorted(decisions, key=lambda row: (row[4], row[0])):
         if a in cluster and b in cluster and (text or "").lower() in ("true", "false"):
             standing.pop(frozenset((a, b)), None)
             standing[frozenset((a, b))] = n, first[cluster[a]], first[cluster[b]], text.lower()
@@ -43,7 +43,8 @@ def test_master_and_its_outputs_match_brute_force(spark, source, tmp_path):
 
     group, numbers, unapplied = brute_force(source, tmp_path)
     booked, names = dict(read_rows(source, "cost_bookings")), models.raw_names(source)
-    facts = [(*row, group.get(booked.get(row[0]))) for row in run_sql(COST_ENTRIES_CLEAN, source)[1]]
+    _, costs = run_sql(COST_ENTRIES_CLEAN, source)
+    facts = [(*row, group.get(booked.get(row[0]))) for row in costs]
     records, lines, amounts = Counter(group.values()), Counter(f[-1] for f in facts), Counter()
     for fact in facts:
         amounts[fact[-1]] += fact[4]

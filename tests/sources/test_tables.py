@@ -32,7 +32,8 @@ def test_csv_columns_are_found_by_name(spark, tmp_path):
 def test_revisions_without_ids_go_by_file_name_and_line(spark, tmp_path, padded):
     (tmp_path / "vendor_history.csv").mkdir()
     for name, grades in {"1.csv": "SA", "2.csv": "CB"}.items():
-        lines = [f"7,x,{grade},2024-07-01" for grade in grades] + ["8,y,A,"] * 500 * (name == padded)
+        lines = [f"7,x,{grade},2024-07-01" for grade in grades]
+        lines += ["8,y,A,"] * 500 * (name == padded)
         text = "\n".join(["vendor_id,vendor_name,grade,effective_from", *lines])
         (tmp_path / "vendor_history.csv" / name).write_text(text)
     vendors = current_vendors(read_table(spark, str(tmp_path), "vendor_history"))

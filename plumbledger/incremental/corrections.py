@@ -113,6 +113,7 @@ def _apply(release: Release, entries: DataFrame, sent: DataFrame) -> None:
     found = count_ids(_stored_ids(release, entries), "entry_id").first()
     once_each = found == (expected.rows - expected.surplus, 0)
     require("the corrected costs", {"every entry in exactly one table": once_each})
+    release.note(entries_rewritten=expected.surplus)
     release.publish()
 
 

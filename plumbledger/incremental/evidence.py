@@ -12,6 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plumbledger.errors import require
 from plumbledger.functions.names import name_key
 from plumbledger.incremental.indexes import IndexedTable
 from plumbledger.operators.components import connected_components
@@ -40,6 +41,8 @@ class Evidence(NamedTuple):
 
 def add_evidence(release: Release, delivered: Evidence) -> Evidence:
     """Store a delivery, and return all evidence of the neighbourhoods that it touches."""
+    if RECORDS in release:
+        require("the stored master", {"has its neighbourhoods": _NEIGHBOURHOODS.name in release})
     release.partition(by_id_range("record_id"), RECORDS)
     release.partition(by_id_range("record_a"), DECISIONS)
     release.partition(by_value("alias_node"), ALIASES)

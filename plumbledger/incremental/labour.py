@@ -36,13 +36,14 @@ def merge_reports(release: Release, delivery: DataFrame, holidays: DataFrame) ->
         require("the stored labour", {"has its filing times": "received_at" in batch.columns})
         delivery = delivery.unionByName(_as_filed(batch).join(delivery, "report_id", "left_anti"))
         release.drop(LABOUR)
+        release.drop(UNDATED_REPORTS)
     undated = F.col("work_date").isNull()
     concurrently(
         release.spark,
         lambda: _refresh_sites(release, delivery.where(~undated), holidays),
         lambda: release.upsert(UNDATED_REPORTS, delivery.where(undated), ["report_id"]),
     )
-    release.note(one_report_a_day=True)
+    release.remember(one_report_a_day=True)
     release.publish()
 
 

@@ -80,7 +80,7 @@ def merge_delivery(
     delivery = F.lit(release.version + 1).alias("delivery")
     release.append(EVENTS, _events(moves, repointed, issued).select(delivery, "*"))
     masters = release.report.get("masters", 0) + created - retired
-    release.note(masters=masters, masters_issued=issued + created)
+    release.remember(masters=masters, masters_issued=issued + created)
     release.publish()
 
 

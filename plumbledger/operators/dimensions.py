@@ -59,7 +59,13 @@ def validity_periods(history: DataFrame, key: str, effective: str, tie_break: st
 
 
 def as_of_join(
-    facts: DataFrame, history: DataFrame, key: str, on_date: str, effective: str, tie_break: str
+    facts: DataFrame,
+    history: DataFrame,
+    key: str,
+    on_date: str,
+    effective: str,
+    tie_break: str,
+    row_id: str | None = None,
 ) -> DataFrame:
     """Attach the attributes as they stood on each fact's date, without pairing facts and revisions.
 
@@ -82,7 +88,8 @@ def as_of_join(
     answers = standing.withColumn(
         "key_known", F.count("in_effect").over(Window.partitionBy(key)) > 0
     ).withColumnRenamed(effective, on_date)
-    joined = lookup(facts, materialize(answers, "as_of"), [key, on_date], match_nulls=True)
+    answers = materialize(answers, "as_of")
+    joined = lookup(facts, answers, [key, on_date], row_id=row_id, match_nulls=True)
     return joined.fillna(False, ["key_known", "in_effect"])
 
 

@@ -154,9 +154,10 @@ def describe_pairs(pairs: DataFrame, details: DataFrame, end: str = "entity") ->
     Each detail arrives twice, with the suffixes `_a` and `_b`.
     """
     described = pairs
-    for side in "ab":
+    for side, other in ("ab", "ba"):
         suffixed = details.toDF(*(f"{name}_{side}" for name in [end, *details.columns[1:]]))
-        described = lookup(described, suffixed, f"{end}_{side}", keys_from=pairs)
+        own, partner = f"{end}_{side}", f"{end}_{other}"
+        described = lookup(described, suffixed, own, row_id=partner, keys_from=pairs)
     return described
 
 

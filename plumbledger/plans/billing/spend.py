@@ -112,7 +112,7 @@ def grade_month_spend(spark: SparkSession, source: str) -> DataFrame:
     costs = entries.select("entry_id", "contract_id", "amount_raw", month)
     amount = F.col("amount")
     return (
-        with_amount(with_contract_vendor(costs, vendors))
+        with_amount(with_contract_vendor(costs, vendors, "entry_id"))
         .groupBy("posted_month", "match_status", "grade")
         .agg(
             F.count(amount).alias("clean_rows"),
@@ -167,7 +167,7 @@ def _company_totals(resolution: Resolution, contracts: DataFrame, history: DataF
         *accounts.columns, F.nullif(name_key("vendor_name"), F.lit("")).alias("norm_key")
     )
     numbers = chosen_numbers(resolution.clustered)
-    numbered = lookup(materialize(keyed, "accounts"), numbers, "norm_key")
+    numbered = lookup(materialize(keyed, "accounts"), numbers, "norm_key", row_id="vendor_id")
     cluster_key = F.coalesce(F.concat(F.lit(NUMBER_TAG), "chosen_no"), "norm_key")
     companies = numbered.groupBy(cluster_key.alias("cluster_key")).agg(
         F.count("vendor_id").alias("vendor_accounts"),

@@ -43,6 +43,7 @@ def stage_contract_view(release: Release, contracts: DataFrame, history: DataFra
     state = materialize(vendor_state(history), "vendors")
     join_vendors(contracts, state, partial(release.write, CONTRACT_VIEW))
     release.write(VENDOR_STATE, state)
+    release.drop(UNMATCHED_VENDORS)
 
 
 def join_vendors(
@@ -94,7 +95,9 @@ def contract_point_in_time_view(spark: SparkSession, source: str) -> DataFrame:
         .when(~F.col("in_effect"), "not_yet_effective")
         .otherwise("matched")
     )
-    joined = as_of_join(contracts, history, "vendor_id", "signed_date", **REVISION_ORDER)
+    joined = as_of_join(
+        contracts, history, "vendor_id", "signed_date", **REVISION_ORDER, row_id="contract_id"
+    )
     view = materialize(
         joined.select(*contracts.columns, "vendor_name", "grade", status.alias("match_status")),
         "point_in_time_view",

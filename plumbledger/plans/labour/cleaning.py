@@ -54,7 +54,7 @@ def stage_labour(release: Release, reports: DataFrame, holidays: DataFrame) -> N
         F.count_if(F.col("manhours").isNull()).alias("unfilled"),
         total("manhours", "double").alias("total_manhours"),
     ).first()
-    release.note(**figures.asDict(), one_report_a_day=False)
+    release.note(**figures.asDict())
     require(
         "labour cleaning",
         {
@@ -62,6 +62,7 @@ def stage_labour(release: Release, reports: DataFrame, holidays: DataFrame) -> N
             "row count preserved": figures.reports == reports.count(),
         },
     )
+    release.remember(one_report_a_day=False)
 
 
 def labour_clean(
@@ -143,7 +144,8 @@ def labour_rolling_median_fill(spark: SparkSession, source: str) -> DataFrame:
         .when(F.col("median_manhours").isNotNull(), "site")
         .otherwise("none")
     )
-    return lookup(lookup(unfiled, nearby, SITE_DAY), overall, "site_id").select(
+    with_nearby = lookup(unfiled, nearby, SITE_DAY, row_id="report_id")
+    return lookup(with_nearby, overall, "site_id", row_id="report_id").select(
         *unfiled.columns,
         F.coalesce("count_nearby", F.lit(0)).alias("neighbours"),
         F.coalesce("median_nearby", "median_manhours").alias("manhours"),
@@ -169,6 +171,6 @@ def _nearby_medians(present: DataFrame, unfiled: DataFrame) -> DataFrame:
         day.alias("seen_on"),
         F.col("manhours").alias("nearby"),
     )
-    met = lookup(seen, days, ["site_id", "period"], "inner")
+    met = lookup(seen, days, ["site_id", "period"], "inner", row_id="report_id")
     in_window = met.where(F.abs(day - F.col("seen_on")) <= ROLLING_DAYS)
-    return group_medians(in_window, SITE_DAY, ["nearby"])
+    return group_medians(in_window, SITE_DAY, ["nearby"], "report_id")

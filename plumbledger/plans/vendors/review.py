@@ -106,8 +106,8 @@ def review_decisions_merge(
             total("broken", "bigint").alias("broken_rejections"),
         )
     )
-    mapping = lookup(members.drop("numbered"), materialize(figures, "groups"), "merged_id")
-    return publish_table(mapping, output, MERGED_ENTITIES)
+    mapping = lookup(members, materialize(figures, "groups"), "merged_id", row_id="entity_id")
+    return publish_table(mapping.drop("numbered"), output, MERGED_ENTITIES)
 
 
 def review_constrained_merge(

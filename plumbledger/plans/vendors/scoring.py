@@ -71,8 +71,9 @@ def vendor_strategy_scoreboard(spark: SparkSession, source: str) -> DataFrame:
         "deterministic": F.col("cluster_key"),
     }
     records = clustered.selectExpr("record_id", "vendor_name_raw AS text", "cluster_key")
-    grouped = lookup(records, names.select("text", "cluster_id"), "text").withColumns(groupings)
-    return pair_scores(grouped.join(labels, "record_id", "left"), list(groupings), LABEL)
+    grouped = lookup(records, names.select("text", "cluster_id"), "text", row_id="record_id")
+    labelled = grouped.withColumns(groupings).join(labels, "record_id", "left")
+    return pair_scores(labelled, list(groupings), LABEL)
 
 
 def vendor_false_merges(spark: SparkSession, source: str) -> DataFrame:
@@ -199,4 +200,5 @@ def _fuzzy_names(registry: DataFrame) -> DataFrame:
 
 def _with_fuzzy_cluster(registry: DataFrame, names: DataFrame) -> DataFrame:
     records = registry.select("record_id", or_empty("vendor_name_raw").alias("text"))
-    return lookup(records, names.select("text", "cluster_id"), "text").drop("text")
+    clusters = names.select("text", "cluster_id")
+    return lookup(records, clusters, "text", row_id="record_id").drop("text")

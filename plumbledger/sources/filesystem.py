@@ -61,6 +61,13 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(path)
 
 
+def rename(spark: SparkSession, path: str, target: str) -> None:
+    """Give a folder another, unused path on the same file system."""
+    (system, source), (_, destination) = _locate(spark, path), _locate(spark, target)
+    if not (system.mkdirs(destination.getParent()) and system.rename(source, destination)):
+        raise OSError(f"could not rename {path} to {target}")
+
+
 def create_session_folder(spark: SparkSession, parent: str) -> str:
     """Make a new, uniquely named folder in `parent` that goes away with the application."""
     path = f"{parent.rstrip('/')}/plumbledger-{uuid.uuid4().hex}"

@@ -91,6 +91,8 @@ class Release:
         if self.version:
             manifest = json.loads(filesystem.read_text(spark, self._manifest(self.version)))
         self.report: dict[str, Any] = manifest["report"]
+        self._lasting: set[str] = set(manifest.get("lasting", self.report))
+        self._noted: set[str] = set()
         self._published = {name: _Table(**table) for name, table in manifest["tables"].items()}
         self._tables = dict(self._published)
 
@@ -138,15 +140,18 @@ class Release:
         if_false: Mapping[str, Sequence[str]],
     ) -> None:
         """Write several whole tables in one pass; each takes some columns of one side's rows."""
-        folder = f"{next(iter(if_true))}/{uuid.uuid4().hex}"
         sides = rows.withColumn("_side", condition.eqNullSafe(True))
-        sides.write.partitionBy("_side").parquet(f"{self.location}/{folder}")
-        for side, tables in (("true", if_true), ("false", if_false)):
-            folders = self._subfolders([folder], {f"_side={side}"})
-            for name, columns in tables.items():
-                self.drop(name)
-                schema = rows.select(*columns).schema.jsonValue()
-                self._tables[name] = _Table(schema, "parquet", folders)
+        with filesystem.temporary_folder(self.spark, self.location) as staging:
+            sides.write.mode("append").partitionBy("_side").parquet(staging)
+            for side, tables in (("_side=true", if_true), ("_side=false", if_false)):
+                folders = []
+                if filesystem.exists(self.spark, f"{staging}/{side}"):
+                    folders.append(folder := f"{next(iter(tables))}/{uuid.uuid4().hex}")
+                    filesystem.rename(self.spark, f"{staging}/{side}", f"{self.location}/{folder}")
+                for name, columns in tables.items():
+                    self.drop(name)
+                    schema = rows.select(*columns).schema.jsonValue()
+                    self._tables[name] = _Table(schema, "parquet", folders)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add `rows` whose keys the table has never held, and return just them as read back."""
@@ -222,14 +227,22 @@ class Release:
             self._tables.update(_with_state(name, self._published))
 
     def note(self, **figures: Any) -> None:
-        """Log figures about this run and keep them in the manifest's report."""
+        """Log figures about this run and keep them in the report of the version it publishes."""
         log.info("%s", ", ".join(f"{name}={value}" for name, value in figures.items()))
         self.report.update(figures)
+        self._noted.update(figures)
+
+    def remember(self, **figures: Any) -> None:
+        """`note` figures that the reports of later versions keep as well."""
+        self.note(**figures)
+        self._lasting.update(figures)
 
     def publish(self) -> None:
         """Show all changes to readers in one step."""
         tables = {name: asdict(table) for name, table in self._tables.items()}
-        manifest = json.dumps({"tables": tables, "report": self.report}, default=str, indent=1)
+        self.report = {k: v for k, v in self.report.items() if k in self._noted | self._lasting}
+        content = {"tables": tables, "report": self.report, "lasting": sorted(self._lasting)}
+        manifest = json.dumps(content, default=str, indent=1)
         filesystem.create_text(self.spark, self._manifest(self.version + 1), manifest)
         self.version += 1
         self._published = dict(self._tables)

@@ -77,7 +77,7 @@ class Feed:
                 release = self.published()
                 if batch_id > release.report.get("last_batch", -1):
                     apply(release, batch)
-                    release.note(last_batch=batch_id)
+                    release.remember(last_batch=batch_id)
                     release.publish()
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}

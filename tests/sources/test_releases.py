@@ -60,6 +60,27 @@ def test_withdrawing_restores_what_was_published(spark, tmp_path):
     assert (list(release), release.read("a").count()) == (["a"], 1)
 
 
+def test_a_report_holds_its_own_run_and_what_is_remembered(spark, tmp_path):
+    first = Release(spark, tmp_path)
+    first.note(rows=5)
+    first.remember(issued=2)
+    first.publish()
+    Release(spark, tmp_path).publish()
+    assert Release(spark, tmp_path, version=1).report == {"rows": 5, "issued": 2}
+    assert Release(spark, tmp_path).report == {"issued": 2}
+
+
+def test_one_pass_writes_several_tables_and_drops_their_old_state(spark, tmp_path):
+    release, rows = Release(spark, tmp_path), spark.range(4).withColumn("twice", 2 * F.col("id"))
+    release.write("low.index", rows)
+    for limit in (1, 9):
+        release.split(rows, F.col("id") < limit, {"low": ["id"]}, {"high": ["twice"]})
+        assert sorted(release.read("low").collect()) == [(n,) for n in range(4)[:limit]]
+        assert sorted(release.read("high").collect()) == [(2 * n,) for n in range(4)[limit:]]
+    assert "low.index" not in release
+    assert {path.name for path in tmp_path.iterdir()} == {"low", "low.index", "high"}
+
+
 def test_upserts_and_deletes_behave_like_a_dictionary(spark, tmp_path):
     rng, expected, release = random.Random(8), {}, Release(spark, tmp_path)
     for step in range(CHANGE_SETS_BEFORE_REWRITE + 3):

@@ -65,10 +65,8 @@ def _stored_scheme(release: Release) -> SignatureScheme:
 
 def _signatures(scheme: SignatureScheme, entities: DataFrame, to_store: bool) -> DataFrame:
     """Keyed so that a stored and a sought name meet as the longer and the shorter, either way."""
-    texts = entities.selectExpr("cluster_key", "norm_key AS text")
+    sides = scheme.signatures(entities.selectExpr("cluster_key", "norm_key AS text"))
     return stack(
-        scheme.signatures(texts, as_longer).select(
-            "cluster_key", F.xxhash64("signature", F.lit(as_longer == to_store)).alias("signature")
-        )
-        for as_longer in (False, True)
+        rows.select("cluster_key", F.xxhash64("signature", F.lit(role)).alias("signature"))
+        for rows, role in zip(sides, (to_store, not to_store))
     )

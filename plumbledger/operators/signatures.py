@@ -85,27 +85,33 @@ class SignatureScheme:
         """The most signatures that a text emits for one band, unless it is longer than that."""
         return math.comb(self.depth + _FULL_DEPTH_SLACK, self.depth)
 
-    def signatures(self, texts: DataFrame, as_longer: bool) -> DataFrame:
-        """A row for each `signature` under which a text meets shorter, or else longer, partners.
+    def signatures(self, texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """A row for each `signature` under which a text meets longer partners, and shorter ones.
 
         In place of `text`, the rows have its `length` and its `BITMAPS`.
         """
         carried = [*(name for name in texts.columns if name != "text"), "length", *BITMAPS]
         if not self.has_long_texts:
-            return self._subsequences(self._profiles(texts), carried, as_longer)
+            profiles = self._profiles(texts)
+            return tuple(self._subsequences(profiles, carried, side) for side in (False, True))
+
         matched = F.length("text") * (self.threshold / (2 - self.threshold)) - MARGIN
         repetitive = (matched > most_matches("text") * (_STRETCH - 1)).eqNullSafe(True)
-        marked = self._profiles(texts.withColumn("repetitive", repetitive))
-        # Inverting their signatures keeps repetitive texts from meeting each other by them.
-        if as_longer:
-            both = f"length >= {LONG_TEXT} AND NOT repetitive"
-            key = f"explode(if({both}, array(signature, ~signature), array(signature)))"
-        else:
-            key = "if(repetitive, ~signature, signature)"
-        by_characters = self._subsequences(marked, [*carried, "repetitive"], as_longer)
+        profiles = self._profiles(texts.withColumn("repetitive", repetitive))
         hashes = F.array_distinct(F.transform(stretches("text", _STRETCH), lambda s: F.xxhash64(s)))
-        by_stretches = self._profiles(texts.where(repetitive)).select(*carried, F.explode(hashes))
-        return by_characters.selectExpr(*carried, f"{key} AS signature").union(by_stretches)
+        by_stretches = profiles.where("repetitive").select(*carried, F.explode(hashes))
+        # Inverting their signatures keeps repetitive texts from meeting each other by them.
+        meets_both = f"length >= {LONG_TEXT} AND NOT repetitive"
+        keys = {
+            False: "if(repetitive, ~signature, signature)",
+            True: f"explode(if({meets_both}, array(signature, ~signature), array(signature)))",
+        }
+        return tuple(
+            self._subsequences(profiles, [*carried, "repetitive"], as_longer)
+            .selectExpr(*carried, f"{key} AS signature")
+            .union(by_stretches)
+            for as_longer, key in keys.items()
+        )
 
     def _subsequences(self, profiles: DataFrame, carried: list[str], as_longer: bool) -> DataFrame:
         bands = self._bands()

@@ -113,8 +113,7 @@ class SimilarityJoin:
         return groups.union(link(grouped, self._crowded(grouped), "left", "`group` != leader"))
 
     def _sides(self, texts: DataFrame) -> _Sides:
-        spread = texts.repartition(self._tasks, "id")
-        return _Sides(*(self._scheme.signatures(spread, as_longer) for as_longer in (False, True)))
+        return _Sides(*self._scheme.signatures(texts.repartition(self._tasks, "id")))
 
     def _crowded(self, sides: _Sides) -> DataFrame | None:
         """The crowded signatures, ready to broadcast, or None if there are none.

@@ -32,15 +32,16 @@ class PieceCache:
     are kept in order of arrival, so those of frequent pieces are close together.
     """
 
-    def __init__(self, encode: Encode):
-        self._encode = encode
+    def __init__(self):
         self._entry_of_slot = np.zeros(_SLOTS, np.int32)
         self._entries = np.zeros((MAX_PIECES, 4), np.int64)
         self.ids = np.zeros(MAX_IDS, np.uint32)
         # Entry 0 is the empty piece, to which unused slots point.
         self.size, self._ids_used = 1, 0
 
-    def find(self, data: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def find(
+        self, data: np.ndarray, cuts: np.ndarray, encode: Encode
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The start and count in `ids`, until the next call, of each piece between the `cuts`."""
         if self.size > MAX_PIECES or self._ids_used > MAX_IDS:
             self.size, self._ids_used, self._entry_of_slot[:] = 1, 0, 0
@@ -55,7 +56,7 @@ class PieceCache:
         unseen = np.flatnonzero(is_unseen)
         pieces = pc.dictionary_encode(cut_bytes(data, cuts).take(unseen))
         added = self.size + pieces.indices.to_numpy()
-        self._append(*self._encode(pieces.dictionary))
+        self._append(*encode(pieces.dictionary))
         places[unseen], self._entry_of_slot[slots[unseen]] = self._entries[added, -1], added
         fits = lengths[unseen] < _KEY_BYTES
         self._entries[added, :-1] = np.column_stack([word[unseen] * fits for word in keys])

@@ -12,11 +12,12 @@ from __future__ import annotations
 import struct
 import zlib
 from collections.abc import Sequence
+from itertools import pairwise
 
 import numpy as np
 
 from plumbledger.errors import CheckFailed
-from plumbledger.llm.arrays import bounds_of, ranges
+from plumbledger.llm.arrays import bounds_of
 
 BLOCK_IDS = 4096
 
@@ -27,7 +28,6 @@ _HEADER_BYTES = struct.calcsize(_HEADER)
 # Probabilities are shares of 2 ** _SCALE_BITS. The range is widened by one digit when it is narrow.
 _SCALE_BITS = 22
 _DIGIT_BITS = 32
-_DIGIT_MASK = (1 << _DIGIT_BITS) - 1
 _FULL_RANGE = 1 << 62
 _NARROW_RANGE = _FULL_RANGE >> _DIGIT_BITS
 _MAX_DIGITS = BLOCK_IDS * (_SCALE_BITS + 1) // _DIGIT_BITS + 2
@@ -36,6 +36,7 @@ _MAX_DIGITS = BLOCK_IDS * (_SCALE_BITS + 1) // _DIGIT_BITS + 2
 _LEARNING_STEPS = frozenset({32, 128, 512, 2048})
 _ORDER_2_BITS = 11
 _SITUATIONS = 8
+_LANES_AT_ONCE = 64
 _LONG_GAP = 255
 
 
@@ -47,10 +48,9 @@ def encode_blocks(ids: np.ndarray) -> list[bytes]:
     """Code unsigned ids as blocks; all but the last hold `BLOCK_IDS` of them."""
     if not len(ids):
         return []
-    ids = ids.astype("<u4", copy=False)
     blocks = np.split(ids, range(BLOCK_IDS, len(ids), BLOCK_IDS))
     alphabets, symbols = _to_symbols(blocks, int(ids.max()) + 1)
-    codes = _encode(symbols, _Mixture(alphabets))
+    codes = _encode(_Mixture(alphabets, symbols))
     return list(map(_seal, blocks, alphabets, codes))
 
 
@@ -59,11 +59,15 @@ def decode_blocks(blocks: Sequence[bytes]) -> np.ndarray:
     if not blocks:
         return np.zeros(0, "<u4")
     checksums, lengths, alphabets, codes = zip(*map(_unseal, blocks))
-    symbols = np.ascontiguousarray(_decode(codes, _Mixture(alphabets)).T)
-    ids = [alphabet.take(row[:n]) for alphabet, row, n in zip(alphabets, symbols, lengths)]
-    if tuple(map(zlib.crc32, ids)) != checksums:
-        raise CorruptBlock("a block decoded to other ids than were written")
-    return np.concatenate(ids)
+    symbols = np.zeros((BLOCK_IDS, len(blocks)), np.uint16)
+    _decode(codes, _Mixture(alphabets, symbols))
+    ids = np.empty(sum(lengths), "<u4")
+    parts = np.split(ids, np.cumsum(lengths[:-1], dtype=int))
+    for part, row, alphabet, checksum in zip(parts, symbols.T.copy(), alphabets, checksums):
+        part[:] = alphabet.take(row[: len(part)])
+        if zlib.crc32(part) != checksum:
+            raise CorruptBlock("a block decoded to other ids than were written")
+    return ids
 
 
 class _Mixture:
@@ -74,9 +78,9 @@ class _Mixture:
     the same situation: whether each was right the last time, and whether they agree.
     """
 
-    def __init__(self, alphabets: Sequence[np.ndarray]):
+    def __init__(self, alphabets: Sequence[np.ndarray], history: np.ndarray):
         self.lanes = lanes = len(alphabets)
-        self.history = np.zeros((BLOCK_IDS, lanes), np.uint16)
+        self.history = history
         self._sizes = np.array([len(alphabet) for alphabet in alphabets])
         self._first_symbol = bounds_of(self._sizes)[:-1]
         self._first_pair = np.arange(lanes) << _ORDER_2_BITS
@@ -138,8 +142,12 @@ class _Mixture:
 
     def _learn(self) -> None:
         recent, self._learned = slice(self._learned, self._step), self._step
-        seen = self.history[recent].T + self._first_symbol[:, None]
-        self._counts += 2 * np.bincount(seen.ravel(), minlength=len(self._counts)).astype(np.int32)
+        for lanes in (slice(n, n + _LANES_AT_ONCE) for n in range(0, self.lanes, _LANES_AT_ONCE)):
+            seen = self.history[recent, lanes] + self._first_symbol[lanes]
+            np.add.at(self._counts, seen.ravel(), np.int32(2))
+            outcomes = self._outcomes[recent, lanes] + 4 * self._first_situation[lanes]
+            np.add.at(self._tallies.ravel(), outcomes.ravel(), 1)
+
         totals = self._sizes + 2 * self._step
         self._first_count = bounds_of(totals)[:-1]
         below = np.cumsum(self._counts, dtype=np.int32) - self._counts
@@ -147,8 +155,6 @@ class _Mixture:
         self._spans = below << 16 | self._counts
         self._symbol_of_count = None
 
-        outcomes = self._outcomes[recent] + 4 * self._first_situation
-        self._tallies += np.bincount(outcomes.ravel(), minlength=self._tallies.size).reshape(-1, 4)
         _, only_one, only_two, both = self._tallies.T
         trials = self._tallies.sum(axis=1)
         # The added trials keep at least a count's worth of probability for every symbol.
@@ -158,12 +164,14 @@ class _Mixture:
         self._weights = np.stack([per_count, one, two]).astype(np.int32)
 
 
-def _encode(symbols: np.ndarray, model: _Mixture) -> list[np.ndarray]:
-    """Each lane's code. What the low end gains between digits is kept, and carried at the end."""
-    first = np.arange(model.lanes) * _MAX_DIGITS
-    gains = np.zeros(model.lanes * _MAX_DIGITS, np.int64)
-    cursor, low, width = first + 1, np.zeros_like(first), np.full_like(first, _FULL_RANGE)
-    for symbol in symbols:
+def _encode(model: _Mixture) -> list[np.ndarray]:
+    """The code of each lane's history. The low end's gains are kept, and carried at the end."""
+    lanes = model.lanes
+    # A row for each digit, so that the rows which no lane reaches never take up memory.
+    gains = np.zeros(_MAX_DIGITS * lanes, np.int64)
+    cursor = lanes + np.arange(lanes)
+    low, width = np.zeros_like(cursor), np.full_like(cursor, _FULL_RANGE)
+    for symbol in model.history:
         model.predict()
         start, size = model.take(symbol)
         unit = width >> _SCALE_BITS
@@ -171,18 +179,18 @@ def _encode(symbols: np.ndarray, model: _Mixture) -> list[np.ndarray]:
         width = unit * size
         narrow = (width < _NARROW_RANGE).nonzero()[0]
         at = cursor[narrow]
-        gains[at], cursor[narrow], low[narrow] = low[narrow], at + 1, 0
+        gains[at], cursor[narrow], low[narrow] = low[narrow], at + lanes, 0
         width[narrow] <<= _DIGIT_BITS
     gains[cursor] = low
-    lengths = cursor + 1 - first
-    digits = gains[ranges(first, lengths)]
-    while (carries := digits >> _DIGIT_BITS).any():
-        digits &= _DIGIT_MASK
-        digits[:-1] += carries[1:]
-    return np.split(digits.astype("<u4"), bounds_of(lengths)[1:-1])
+    lengths = cursor // lanes + 1
+    digits = gains.reshape(-1, lanes)[: lengths.max()]
+    for lower, higher in pairwise(digits[::-1]):
+        higher += lower >> _DIGIT_BITS
+    return [code[:n] for code, n in zip(digits.T.astype("<u4", order="C"), lengths)]
 
 
-def _decode(codes: Sequence[np.ndarray], model: _Mixture) -> np.ndarray:
+def _decode(codes: Sequence[np.ndarray], model: _Mixture) -> None:
+    """Fill in the model's history from each lane's code."""
     digits = np.concatenate(codes)
     cursor = bounds_of(np.array([len(code) for code in codes]))[:-1] + 2
     offset = digits[cursor - 2].astype(np.int64) << _DIGIT_BITS | digits[cursor - 1]
@@ -197,7 +205,6 @@ def _decode(codes: Sequence[np.ndarray], model: _Mixture) -> np.ndarray:
         at = cursor[narrow]
         offset[narrow], cursor[narrow] = offset[narrow] << _DIGIT_BITS | digits[at], at + 1
         width[narrow] <<= _DIGIT_BITS
-    return model.history
 
 
 def _to_symbols(blocks: list[np.ndarray], vocabulary: int) -> tuple[list[np.ndarray], np.ndarray]:
@@ -205,7 +212,7 @@ def _to_symbols(blocks: list[np.ndarray], vocabulary: int) -> tuple[list[np.ndar
     alphabets, symbols = [], np.zeros((len(blocks), BLOCK_IDS), np.uint16)
     symbol_of_id, numbers = np.empty(vocabulary, np.uint16), np.arange(BLOCK_IDS, dtype=np.uint16)
     for block, row in zip(blocks, symbols):
-        ordered = np.sort(block)
+        ordered = np.sort(block.astype(np.uint32))
         alphabet = np.append(ordered[:1], ordered[1:].compress(ordered[1:] != ordered[:-1]))
         symbol_of_id.put(alphabet, numbers[: len(alphabet)])
         row[: len(block)] = symbol_of_id.take(block)
@@ -220,7 +227,8 @@ def _seal(ids: np.ndarray, alphabet: np.ndarray, code: np.ndarray) -> bytes:
     ends = (strides + 1).cumsum()
     spelled = np.full(ends[-1], _LONG_GAP, np.uint8)
     spelled[ends - 1] = gaps - strides * _LONG_GAP
-    body = b"".join([struct.pack(_HEADER, zlib.crc32(ids), len(ids), len(spelled)), spelled, code])
+    header = struct.pack(_HEADER, zlib.crc32(ids.astype("<u4")), len(ids), len(spelled))
+    body = b"".join([header, spelled, code])
     return zlib.crc32(body).to_bytes(4, "little") + body
 
 

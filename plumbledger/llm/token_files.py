@@ -14,7 +14,7 @@ import struct
 import zlib
 from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -60,8 +60,7 @@ def write_token_files(
     def write_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shares = balanced(batches, ENCODING_BATCH_BYTES)
         encoded = (_encoded(batch, encoder(), end_id) for batch in shares)
-        for number, (doc_ids, lengths, ids) in enumerate(_file_loads(encoded, file_ids)):
-            yield _write_file(location, number, doc_ids, lengths, ids)
+        return map(partial(_write_file, location), count(), _file_loads(encoded, file_ids))
 
     ordered = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id")
     files = materialize(
@@ -107,7 +106,8 @@ def _encoded(batch: pa.RecordBatch, encoder: PieceEncoder, end_id: int) -> _Load
     ids, bounds = encoder.ids(batch["text"])
     # A copy of the document ids lets go of the texts, which share a buffer with them.
     doc_ids = pa.concat_arrays([batch["doc_id"]])
-    return doc_ids, np.diff(bounds) + 1, np.insert(ids, bounds[1:], end_id)
+    ids = np.insert(ids, bounds[1:], end_id)
+    return doc_ids, np.diff(bounds) + 1, ids.astype(np.min_scalar_type(ids.max()))
 
 
 def _file_loads(encoded: Iterator[_Load], file_ids: int) -> Iterator[_Load]:
@@ -126,9 +126,8 @@ def _file_loads(encoded: Iterator[_Load], file_ids: int) -> Iterator[_Load]:
         yield drain()
 
 
-def _write_file(
-    location: str, number: int, doc_ids: pa.Array, lengths: np.ndarray, ids: np.ndarray
-) -> pa.RecordBatch:
+def _write_file(location: str, number: int, load: _Load) -> pa.RecordBatch:
+    doc_ids, lengths, ids = load
     blocks = encode_blocks(ids)
     unnamed = doc_ids.is_null().to_numpy(zero_copy_only=False)
     sizes = [len(block) for block in blocks]

@@ -52,7 +52,7 @@ class PieceEncoder:
     """A tokenizer with a memory of the pieces that it has encoded; see `ship_tokenizer`."""
 
     def __init__(self, file_name: str, content: bytes):
-        self.cache = PieceCache(self._encode_unseen)
+        self.cache = PieceCache()
         self._cut_before: bytes | None = None
         self._plain_words: PlainWords | None = None
         self._endings = _ending_classes()
@@ -85,7 +85,7 @@ class PieceEncoder:
     def _pieces(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         data, bounds = text_bytes(texts)
         cuts = self._safe_cuts(data, bounds)
-        return *self.cache.find(data, cuts), np.searchsorted(cuts, bounds)
+        return *self.cache.find(data, cuts, self._encode_unseen), np.searchsorted(cuts, bounds)
 
     def _encode_unseen(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         pieces = pieces.cast(pa.large_string())

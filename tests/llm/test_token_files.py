@@ -14,13 +14,13 @@ from tests.llm.corpus import ODD_TEXTS, documents, prose, table_rows
 
 CHANCE = np.random.default_rng(0)
 STREAMS = {
-    "empty": np.zeros(0),
+    "empty": np.zeros(0, int),
     "one id": np.array([255]),
     "constant": np.full(3 * BLOCK_IDS, 7),
     "all different": np.arange(BLOCK_IDS + 1) * 255,
     "uniform": CHANCE.integers(0, 250_000, 20_000),
     "skewed": CHANCE.zipf(1.3, 200_000) % 50_000,
-    "surprise after a long run": np.append(np.zeros(3000), CHANCE.integers(0, 50_000, 1096)),
+    "surprise after a long run": np.append([0] * 3000, CHANCE.integers(0, 50_000, 1096)),
 }
 
 

@@ -78,9 +78,15 @@ def drop_near_duplicates(
         F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64("text").alias("content")
     )
     grouped = _with_group(docs, identity, shingle_words, radius, TILE_SIZE)
-    kept = grouped.groupBy("group").agg(F.min("identity").alias("identity"))
+    copies = grouped.groupBy("group", "identity").count()
+    first = F.min(F.struct("identity", "count")).alias("first")
+    kept = materialize(copies.groupBy("group").agg(first).select("first.*"), "kept")
     rows = docs.select(identity.alias("identity"), F.struct("*").alias("row"))
-    return rows.join(kept, "identity", "left_semi").dropDuplicates(["identity"]).select("row.*")
+    among = partial(lookup, rows, on="identity", how="left_semi", keys_from=grouped)
+    unique, repeated = among(kept.where("count = 1")), kept.where("count > 1")
+    if not repeated.isEmpty():
+        unique = unique.union(among(materialize(repeated)).dropDuplicates(["identity"]))
+    return unique.select("row.*")
 
 
 def close_links(

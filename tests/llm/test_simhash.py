@@ -83,5 +83,11 @@ def test_one_row_of_each_group_stays_whatever_its_columns(spark, no_broadcast):
     assert groups == [*"33555577", "None", "None"]
 
 
+def test_texts_are_shuffled_once(spark, sample, no_broadcast):
+    kept = drop_near_duplicates(spark.read.parquet(f"{sample}/documents.parquet"))
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("documents.parquet") <= 1 and plan.count("Exchange") == 2
+
+
 def test_empty_table(spark):
     assert near_duplicate_groups(summary_table(spark, [], COLUMNS)).count() == 0

@@ -12,7 +12,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from plumbledger.llm import skip_chain
@@ -22,6 +22,7 @@ from plumbledger.llm.pii_examples import Span, annotated_example
 from plumbledger.llm.pii_features import LEXICON, N_FEATURES, Tokens, token_classes, token_graph
 from plumbledger.llm.pii_patterns import PATTERNS, pattern_spans
 from plumbledger.llm.spans import replace_spans
+from plumbledger.llm.training_samples import training_sample
 
 LABELS = ["other", "name", "address", "secret"]
 KINDS = [*PATTERNS, *LABELS[1:]]
@@ -39,23 +40,25 @@ def train_pii_model(
     max_documents: int = TRAINING_DOCUMENTS,
     max_characters: int = TRAINING_CHARACTERS,
 ) -> skip_chain.Weights:
-    """Fit the field to a sample of rows with a `text` and its `pii` spans, as `find_pii` gives them.
+    """Fit the field to a sample of documents with `pii` spans of the form that `find_pii` gives.
 
     Null spans mean none, and kinds that are not among `LABELS` count as other text.
     """
-    rows = _sample(annotated.select("text", "pii"), max_documents, max_characters)
+    rows = _sample(annotated, max_documents, F.length("text") <= max_characters, "pii")
     return _fit([(text, [(s.kind, s.start, s.end) for s in spans or []]) for text, spans in rows])
 
 
-def starter_pii_model(docs: DataFrame, max_documents: int = TRAINING_DOCUMENTS) -> skip_chain.Weights:
+def starter_pii_model(
+    docs: DataFrame, max_documents: int = TRAINING_DOCUMENTS
+) -> skip_chain.Weights:
     """Fit the field without labels: invented examples are set in a sample of the documents.
 
     Documents with a cue word are left out of that sample, since they may hold real personal data.
     """
     cues = " ".join(words for kind, words in LEXICON.items() if kind not in ("plain", "copula"))
-    short = docs.where(F.length("text") <= BACKGROUND_CHARACTERS).select("text")
-    plain = short.where(~F.col("text").rlike(rf"(?iU)\b({'|'.join(cues.split())})\b"))
-    texts = [text for (text,) in _sample(plain, max_documents, BACKGROUND_CHARACTERS)]
+    has_cue = F.col("text").rlike(rf"(?iU)\b({'|'.join(cues.split())})\b")
+    plain = (F.length("text") <= BACKGROUND_CHARACTERS) & ~has_cue
+    texts = list(dict.fromkeys(text for (text,) in _sample(docs, max_documents, plain)))
     texts.append(" ".join(LEXICON["plain"].split()))
     return _fit([annotated_example(texts[n % len(texts)], n) for n in range(max_documents)])
 
@@ -74,9 +77,9 @@ def redact_pii(docs: DataFrame, model: skip_chain.Weights) -> DataFrame:
     return docs.withColumn("text", replace_spans("text", _spans(docs, model), "<{kind}>"))
 
 
-def _sample(rows: DataFrame, documents: int, characters: int) -> list:
-    short = rows.where(F.length("text") <= characters).withColumn("text", whole_text())
-    return short.distinct().orderBy(F.xxhash64(*rows.columns)).take(documents)
+def _sample(docs: DataFrame, size: int, suitable: Column, *others: str) -> list[Row]:
+    sample = training_sample(docs, size, ["doc_id", "text"], suitable)
+    return sample.select(whole_text(), *others).collect()
 
 
 def _fit(examples: list[tuple[str, list[Span]]]) -> skip_chain.Weights:

@@ -75,7 +75,8 @@ def test_beliefs_are_exact_on_a_tree_and_close_on_a_loop():
         exact = np.zeros((3, 5))
         for y in product(range(3), repeat=5):
             energy = weights.features[range(5), y].sum() + weights.edges[0, y[:3], y[1:4]].sum()
-            exact[y, range(5)] += np.exp(energy + sum(weights.edges[1, y[a], y[b]] for a, b in skips))
+            energy += sum(weights.edges[1, y[a], y[b]] for a, b in skips)
+            exact[y, range(5)] += np.exp(energy)
         found = skip_chain.marginals(skip_chain.Graph([np.arange(5)], edges), weights)
         assert np.abs(found - exact / exact.sum(axis=0)).max() < tolerance
 
@@ -107,7 +108,8 @@ def test_held_out_examples(spark, sample, model):
     backgrounds = [text for text in backgrounds if 1000 < len(text) < 2500]
     examples = [annotated_example(text, 10_000 + n) for n, text in enumerate(backgrounds)]
     schema = "text string, pii array<struct<kind: string, start: long, end: long>>"
-    supervised = train_pii_model(spark.createDataFrame([*examples[60:], (None, None)], schema))
+    annotated = spark.createDataFrame([*examples[60:], (None, None), ("plain", None)], schema)
+    supervised = train_pii_model(annotated.withColumn("doc_id", F.lit(0)))
     truth = {(n, *span) for n, (_, spans) in enumerate(examples[:60]) for span in spans}
     for weights, bar in [(model, 0.9), (supervised, 0.8)]:
         rows = find_pii(documents(spark, [text for text, _ in examples[:60]]), weights).collect()

@@ -11,6 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plumbledger.llm.training_samples import training_sample
 from plumbledger.operators.frames import with_column_once
 from plumbledger.sources.workspace import materialize
 
@@ -63,7 +64,7 @@ def train_url_model(labelled: DataFrame, max_urls: int = MAX_TRAINING_URLS) -> l
     no labels every weight is 0, which allows everything.
     """
     known = labelled.where(F.col("verdict").isin(ALLOW, BLOCK)).select("url", "verdict").distinct()
-    sample = known.orderBy(F.xxhash64("url"), "url", "verdict").limit(max_urls)
+    sample = training_sample(known, max_urls, known.columns)
     blocked = (F.col("verdict") == BLOCK).cast("double").alias("blocked")
     examples = materialize(sample.select(_features("url").alias("features"), blocked), "urls")
     size = examples.count()

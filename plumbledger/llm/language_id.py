@@ -10,7 +10,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,9 +18,10 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plumbledger.llm.arrays import bounds_of, owners, run_bounds, sums
+from plumbledger.llm.arrays import owners, run_bounds, sums
 from plumbledger.llm.batches import balanced, lists, structs, text_function, whole_text
 from plumbledger.llm.scripts import SCRIPT_CLASSES, script_classes
+from plumbledger.llm.viterbi import viterbi
 from plumbledger.llm.words import code_points, split_by_class
 
 UNDETERMINED = "und"
@@ -105,32 +105,6 @@ def keep_identified(
     return docs.where(verdict.lang_pred.isin(sorted(wanted)) & (verdict.lang_score >= min_score))
 
 
-def viterbi(scores: np.ndarray, bounds: np.ndarray, switch_penalty: float) -> np.ndarray:
-    """The best label for each row of `scores` (words by labels), for all sequences at once.
-
-    Words are laid out by their place in the sequence, longest sequence first, so that each step
-    works on one contiguous slice.
-    """
-    lengths, sequence = np.diff(bounds), owners(bounds)
-    place = np.arange(len(scores)) - bounds[sequence]
-    step_bounds = bounds_of(np.bincount(place))
-    slot = step_bounds[place] + np.argsort(np.argsort(-lengths))[sequence]
-    best = np.empty(scores.shape[::-1], scores.dtype)
-    best[:, slot] = scores.T
-    steps = list(pairwise(pairwise(step_bounds.tolist())))
-    for (before, _), (start, stop) in steps:
-        earlier = best[:, before : before + stop - start]
-        earlier -= earlier.max(axis=0)
-        best[:, start:stop] += np.maximum(earlier, -switch_penalty)
-
-    path = best.argmax(axis=0)
-    worth_staying = best >= -switch_penalty
-    for (before, _), (start, stop) in reversed(steps):
-        later, slots = path[start:stop], np.arange(before, before + stop - start)
-        np.copyto(path[before : before + stop - start], later, where=worth_staying[later, slots])
-    return path[slot]
-
-
 def _verdict(spark: SparkSession, profiles: LanguageProfiles, switch_penalty: float) -> Column:
     if not profiles.languages:
         return F.struct(F.lit(UNDETERMINED), F.lit(0.0), F.array()).cast(_VERDICT)

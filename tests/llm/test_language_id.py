@@ -8,12 +8,8 @@ from pyspark.sql import functions as F
 
 from plumbledger.llm import reports
 from plumbledger.llm.arrays import bounds_of
-from plumbledger.llm.language_id import (
-    identify_languages,
-    keep_identified,
-    learn_languages,
-    viterbi,
-)
+from plumbledger.llm.language_id import identify_languages, keep_identified, learn_languages
+from plumbledger.llm.viterbi import viterbi
 from plumbledger.operators.frames import summary_table
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, table_rows
 
@@ -28,15 +24,16 @@ def profiles(spark):
     return learn_languages(summary_table(spark, [*rows, ("x", None)], "text string, lang string"))
 
 
+@pytest.mark.parametrize("piece_length", [1, 2, 1024])
 @settings(deadline=None)
 @given(st.lists(st.lists(st.tuples(*[st.integers(-6, 0)] * 3), max_size=5), max_size=4))
-def test_viterbi_finds_a_best_path(texts):
+def test_viterbi_finds_a_best_path(piece_length, texts):
     def total(scores, path):
         switches = sum(a != b for a, b in pairwise(path))
         return sum(word[label] for word, label in zip(scores, path)) - 3 * switches
 
     bounds = bounds_of(np.array([*map(len, texts)], int))
-    path = viterbi(np.array(sum(texts, []), np.float32).reshape(-1, 3), bounds, 3)
+    path = viterbi(np.array(sum(texts, []), np.float32).reshape(-1, 3), bounds, 3, piece_length)
     for scores, (start, stop) in zip(texts, pairwise(bounds)):
         best = max(total(scores, other) for other in product(range(3), repeat=len(scores)))
         assert total(scores, path[start:stop]) == best

@@ -61,7 +61,11 @@ class LanguageProfiles:
 
 
 def learn_languages(labelled: DataFrame) -> LanguageProfiles:
-    """Count the n-grams and scripts of every `text` whose `lang` is not null."""
+    """Count the n-grams and scripts of every `text` whose `lang` is not null.
+
+    Repeated rows count again, and an empty table teaches no language. More than `MAX_LANGUAGES`
+    different labels are refused.
+    """
     rows = labelled.where(F.col("lang").isNotNull()).select("lang", whole_text().alias("text"))
     sizes = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang")
     languages = [row.lang for row in sizes.take(MAX_LANGUAGES + 1)]

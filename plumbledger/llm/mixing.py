@@ -82,10 +82,11 @@ def _plan(
     sized: DataFrame, weights: DataFrame, total_ratio: float, max_copies: int, seed: int
 ) -> DataFrame:
     """One row for each stratum, with its `certain` copies and the `cutoff` of its sample."""
+    squares = F.sum(F.pow("size", 2).cast("decimal(28)")).cast("double")
     strata = sized.groupBy(*_STRATUM).agg(
         F.count("*").alias("docs"),
         F.sum("size").alias("words"),
-        F.try_divide(F.sum(F.pow("size", 2)), F.sum("size")).alias("pick_size"),
+        F.try_divide(squares, F.sum("size")).alias("pick_size"),
     )
     stratum = F.struct("size_class", "docs", "words", "pick_size")
     sources = strata.groupBy("source").agg(

@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-ROUNDS = 4
+SWEEPS = 4
 EPOCHS = 60
 LEARNING_RATE = 0.6
 RIDGE = 0.05
@@ -82,7 +82,7 @@ def _propagate(graph: Graph, weights: Weights) -> tuple[np.ndarray, list[tuple]]
         local += weights.features.take(ids, axis=0)
     beliefs = local = np.ascontiguousarray(local.T)
     messages = [(0.0, 0.0)] * len(graph.edges)
-    for _ in range(ROUNDS):
+    for _ in range(SWEEPS):
         messages = [
             (
                 np.log(potential @ _scaled(beliefs[:, b] - to_b)),

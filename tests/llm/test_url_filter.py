@@ -1,3 +1,5 @@
+"""The URLs in these tests are made up."""
+
 import random
 import re
 

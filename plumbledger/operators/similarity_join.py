@@ -1,8 +1,9 @@
 """Similar texts, found without comparing every pair.
 
 An equi-join on signatures meets every qualifying pair. Inside the join, lengths and character
-bitmaps dismiss most chance meetings, and only what is left is scored. A sample of the texts shows
-which signatures are crowded; it decides how work is spread and never what is found.
+bitmaps dismiss most chance meetings. Bounds on the texts themselves dismiss nearly all others, and
+only what is left is scored in Python. A sample of the texts shows which signatures are crowded; it
+decides how work is spread and never what is found.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from plumbledger.functions.similarity import most_matches, similarity, stretches
 from plumbledger.operators.components import connected_components, label_components
-from plumbledger.operators.frames import stack, stack_named, summary_table
+from plumbledger.operators.frames import stack, stack_named, summary_table, with_column_once
 from plumbledger.operators.signatures import BITMAPS, MARGIN, SignatureScheme
 from plumbledger.operators.skew import is_broadcastable, lookup
 from plumbledger.sources.workspace import materialize
@@ -37,9 +38,6 @@ _TILES_WORTH_SAMPLING = 4
 # Bounds what is collected and broadcast. Less crowded signatures are joined whole, never dropped.
 _MAX_CROWDED = 100_000
 
-# Below this summed length, the bitmaps leave too few chance pairs for counting runs to pay.
-_STRETCHES_FROM_LENGTH = 60
-
 
 class _Sides(NamedTuple):
     """The signatures under which texts meet longer partners, and those for shorter ones."""
@@ -164,7 +162,8 @@ class SimilarityJoin:
         shorter, longer = (rows.repartition(self._tasks, "signature") for rows in sides)
         met = longer.alias("l").join(shorter.hint("merge").alias("s"), [*map(F.expr, conditions)])
         ordered = met.selectExpr("least(s.id, l.id) AS id_a", "greatest(s.id, l.id) AS id_b")
-        return self._with_texts(ordered.distinct()).where(_share_stretches(self._threshold))
+        named, bounds = self._with_texts(ordered.distinct()), _may_qualify(self._threshold)
+        return with_column_once(named, "may_qualify", bounds).where("may_qualify")
 
     def _with_texts(self, pairs: DataFrame) -> DataFrame:
         texts = self._texts.select("id", "text", most_matches("text").alias("matches"))
@@ -180,22 +179,19 @@ class SimilarityJoin:
         return candidates.select("id_a", "id_b", score).where(F.col("score.exact").isNotNull())
 
 
-def _share_stretches(threshold: float) -> Column:
-    """Whether a pair has enough runs of two, and of four, characters in common.
+def _may_qualify(threshold: float) -> Column:
+    """Exact bounds on the order of a pair's characters, which the bitmaps know nothing of.
 
-    M characters in B matches hold M - (n - 1) B runs of n, and an unmatched character parts any
-    two matches.
+    The edit distance is at most the unmatched characters. For a long second text a cheaper bound
+    serves: M characters in B matches hold at least M - 3B runs of four.
     """
     length = F.length("text_a") + F.length("text_b")
-    matched = F.ceil(length * threshold / 2 - MARGIN)
-    matches = F.least(length - 2 * matched + 1, "matches_b")
-
-    def enough(n: int) -> Column:
-        needed = matched - (n - 1) * matches
-        lacking = F.size(F.array_except(stretches("text_a", n), stretches("text_b", n)))
-        return (needed <= 0) | (F.length("text_a") - (n - 1) - lacking >= needed)
-
-    return (length < _STRETCHES_FROM_LENGTH) | (enough(4) & enough(2))
+    matched = F.ceil(length * threshold / 2 - MARGIN).cast("int")
+    unmatched = F.greatest(length - 2 * matched, F.lit(0))
+    is_close = F.call_function("levenshtein", "text_a", "text_b", unmatched) >= 0
+    lacking = F.size(F.array_except(stretches("text_a", 4), stretches("text_b", 4)))
+    shares_runs = F.length("text_a") - 3 - lacking >= matched - 3 * F.col("matches_b")
+    return F.when(F.isnull("matches_b"), is_close).otherwise(shares_runs)
 
 
 def _tile(sides: _Sides, crowded: DataFrame) -> _Sides:

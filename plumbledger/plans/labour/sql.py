@@ -7,7 +7,8 @@ IS_WORKING = """
 # Defines `reports` with NaN as null, the `standing` one of each day, and each site's `calendar`.
 REPORTS = """
 reports AS (
-    SELECT * REPLACE (nullif(crew_size, 'NaN') AS crew_size, nullif(manhours, 'NaN') AS manhours)
+    SELECT * REPLACE (if(isnan(crew_size), NULL, crew_size) AS crew_size,
+                      if(isnan(manhours), NULL, manhours) AS manhours)
     FROM daily_progress
 ),
 standing AS (

@@ -80,10 +80,11 @@ def test_only_pairs_with_a_new_text_are_looked_for(spark):
     assert found_pairs(spark, texts, 0.78, F.col("id") % 3 == 0, tile_side=20) == expected
 
 
-def test_unrelated_long_texts_do_not_meet(spark):
+@pytest.mark.parametrize(("count", "syllables_each"), [(800, 100), (300, 18), (200, 50)])
+def test_unrelated_long_texts_do_not_reach_python(spark, count, syllables_each):
     rng = random.Random(5)
     syllables = [a + b + c for a in "bdghjkmnprst" for b in "aeiou" for c in ("", "k", "l", "ng")]
-    texts = {n: "".join(rng.choices(syllables, k=100)) for n in range(800)}
+    texts = {n: "".join(rng.choices(syllables, k=syllables_each)) for n in range(count)}
     assert join_of(spark, texts, 0.78).candidates().count() < 10
 
 

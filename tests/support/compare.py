@@ -14,7 +14,7 @@ def rows_of(frame) -> list[tuple]:
 def run_sql(statement: str, source: str) -> tuple[list[str], list[tuple]]:
     with duckdb.connect() as connection:
         for name in SCHEMAS:
-            connection.execute(f"CREATE TABLE {name} AS FROM '{source}/{name}.parquet'")
+            connection.execute(f"CREATE VIEW {name} AS FROM '{source}/{name}.parquet'")
         result = connection.execute(statement)
         return [column[0] for column in result.description], result.fetchall()
 

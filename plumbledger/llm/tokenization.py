@@ -45,6 +45,9 @@ _WORD_SPLITTER = {
     "invert": True,
 }
 
+# How SentencePiece spells a space.
+_SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
+
 _AFTER_VISIBLE, _AFTER_LETTER = 1, 2
 
 
@@ -55,10 +58,14 @@ class PieceEncoder:
         self.cache = PieceCache()
         self._cut_before: bytes | None = None
         self._plain_words: PlainWords | None = None
+        self._adds_first_space = False
         self._endings = _ending_classes()
         if file_name.endswith(".model"):
             processor = SentencePieceProcessor(model_proto=content)
             self._encode = partial(processor.encode, num_threads=1)
+            if _keeps_words_apart(processor):
+                self._adds_first_space, self._encode = True, partial(_encode_spaced, processor)
+                self._cut_before = bytes(_AFTER_VISIBLE * (byte == ord(" ")) for byte in range(256))
             return
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_buffer(content)
@@ -84,6 +91,10 @@ class PieceEncoder:
 
     def _pieces(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         data, bounds = text_bytes(texts)
+        if self._adds_first_space:
+            filled = np.diff(bounds) > 0
+            data = np.insert(data, bounds[:-1][filled], ord(" "))
+            bounds = bounds + bounds_of(filled)
         cuts = self._safe_cuts(data, bounds)
         return *self.cache.find(data, cuts, self._encode_unseen), np.searchsorted(cuts, bounds)
 
@@ -127,7 +138,7 @@ def tokenizer_path(file_name: str, folder: str | None = None) -> str:
 def ship_tokenizer(spark: SparkSession, path: str) -> Callable[[], PieceEncoder]:
     """Broadcast a `tokenizers` .json or SentencePiece .model file; tasks call the result.
 
-    Texts are cut only for word-splitting BPE tokenizers whose settings are known to allow it.
+    Texts are cut only for BPE tokenizers, of either library, whose tokens never span two words.
     Any other tokenizer is given each text whole.
     """
     shipped = {"file_name": path, "content": Path(path).read_bytes()}
@@ -142,6 +153,25 @@ def _worker_encoder(shipped: Broadcast) -> PieceEncoder:
     return held["encoder"]
 
 
+def _keeps_words_apart(processor: SentencePieceProcessor) -> bool:
+    """Whether a model only respells spaces, merges by rank, and has no piece across two words."""
+    probe = "  e\N{COMBINING ACUTE ACCENT}  " + "".join(map(chr, range(1, 0xD800))) + "  "
+    ids = list(range(processor.get_piece_size()))
+    pieces = processor.id_to_piece(ids)
+    return (
+        processor.normalize(probe) == f" {probe}".replace(" ", _SPACE_MARK)
+        and all(score.is_integer() for score in processor.get_score(ids))
+        and _SPACE_MARK in pieces
+        and not any(_SPACE_MARK in piece.lstrip(_SPACE_MARK) for piece in pieces)
+    )
+
+
+def _encode_spaced(processor: SentencePieceProcessor, pieces: list[str]) -> list[list[int]]:
+    """Encode pieces that open with a space; the model puts one before any non-empty text."""
+    space = [processor.piece_to_id(_SPACE_MARK)]
+    return [ids or space for ids in processor.encode([p[1:] for p in pieces], num_threads=1)]
+
+
 def _cutting_bytes(settings: dict) -> bytes | None:
     """For each byte, what must precede it for a cut there to be safe; None if no cut is."""
 
@@ -171,7 +201,7 @@ def _ending_classes() -> np.ndarray:
     for character in map(chr, range(ord("\N{IDEOGRAPHIC SPACE}") + 1)):
         *leading, last = character.encode()
         before = leading[-1] if leading else slice(None)
-        if character.isspace() or character == "\N{MONGOLIAN VOWEL SEPARATOR}":
+        if character.isspace() or character in ("\N{MONGOLIAN VOWEL SEPARATOR}", _SPACE_MARK):
             classes[before, last] = 0
         elif character.lower().isalpha() and len(leading) < 2:
             classes[before, last] = _AFTER_LETTER

@@ -14,15 +14,18 @@ from plumbledger.llm.token_counts import count_tokens
 from plumbledger.llm.tokenization import PieceEncoder, tokenizer_path
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, strings, table_rows
 
-WORD_BPE, BYTE_BPE = "word_bpe_49k.json", "byte_bpe_50k.json"
+WORD_BPE, BYTE_BPE, PIECE_BPE = "word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model"
 FRAGMENTS = [
     *" \n\t\r\x0b\x1c\x85\u00a0\u2003\u2028\u3000\u180e\u200b.,'<=>|!1²_éÀΣİ漢😀ª×\u0301\u0338",
     *["  ", "\n\n", "'s", "'LL", "s", "re", "word", "The", "<|endoftext|>", "<|startoftext|>"],
+    *["\u2581", "<s>", "</s>"],
 ]
 
 
 @cache
 def library(name):
+    if name == PIECE_BPE:
+        return SentencePieceProcessor(model_file=tokenizer_path(name))
     return Tokenizer.from_file(tokenizer_path(name))
 
 
@@ -32,10 +35,12 @@ def encoder(name):
 
 
 def whole_ids(name, text):
+    if name == PIECE_BPE:
+        return library(name).encode(text or "")
     return library(name).encode(text or "", add_special_tokens=False).ids
 
 
-@pytest.mark.parametrize("name", [WORD_BPE, BYTE_BPE])
+@pytest.mark.parametrize("name", [WORD_BPE, BYTE_BPE, PIECE_BPE])
 @settings(max_examples=600, deadline=None)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join), max_size=5))
 def test_cutting_never_changes_the_ids(name, texts):
@@ -45,7 +50,7 @@ def test_cutting_never_changes_the_ids(name, texts):
     assert encoder(name).lengths(strings(texts)).tolist() == [*map(len, expected)]
 
 
-@pytest.mark.parametrize("name", [WORD_BPE, BYTE_BPE])
+@pytest.mark.parametrize("name", [WORD_BPE, BYTE_BPE, PIECE_BPE])
 def test_cutting_is_safe_after_every_character(name):
     text = "".join(f"a{c}. {c}\n\n" for c in map(chr, range(0x3100)))
     assert encoder(name).ids(strings([text]))[0].tolist() == whole_ids(name, text)
@@ -73,6 +78,20 @@ def test_a_tokenizer_that_cannot_be_cut_gets_whole_texts():
     assert ids.tolist() == Tokenizer.from_str(content).encode(text).ids
 
 
+def test_sentencepiece_encodes_each_word_of_a_long_text_once():
+    fresh, text = encoder.__wrapped__(PIECE_BPE), prose(0, 20_000)
+    assert fresh.ids(strings([text]))[0].tolist() == whole_ids(PIECE_BPE, text)
+    assert fresh.cache.size == 1 + len(set(text.split()))
+
+
+def test_a_sentencepiece_model_that_drops_spaces_gets_whole_texts():
+    # The added protocol buffer field turns on the normalizer's `remove_extra_whitespaces`.
+    content = Path(tokenizer_path(PIECE_BPE)).read_bytes() + b"\x1a\x02\x20\x01"
+    tidy, text = SentencePieceProcessor(model_proto=content), " one  two three "
+    ids, _ = PieceEncoder(PIECE_BPE, content).ids(strings([text]))
+    assert ids.tolist() == tidy.encode(text) != whole_ids(PIECE_BPE, text)
+
+
 def test_report_matches_the_library(spark, sample):
     expected = {}
     for doc in table_rows(sample):

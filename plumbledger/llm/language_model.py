@@ -30,8 +30,10 @@ from plumbledger.llm.batches import balanced, whole_text
 from plumbledger.llm.ngram_trie import STEPS_PER_DECADE, Level, build_level
 from plumbledger.llm.ngram_vocabulary import END, Vocabulary, count_vocabulary, token_keys
 from plumbledger.llm.parcels import PARCELS, deal, deliver, discard_parcels
+from plumbledger.llm.shared_ids import shared_ids, split_by_ids
+from plumbledger.operators.skew import lookup
 from plumbledger.sources import filesystem
-from plumbledger.sources.workspace import scratch_block
+from plumbledger.sources.workspace import materialize, scratch_block
 
 UNIGRAM_PRIOR = 0.1
 BIGRAM_PRIOR = 2000.0
@@ -81,13 +83,27 @@ def train_language_model(
 
 
 def score_documents(docs: DataFrame, location: str) -> DataFrame:
-    """One row for each `doc_id`, scored by the model at `location`.
+    """Each row's `doc_id` and its figures under the model at `location`.
 
     `score` is the log10 probability of the whole text and `base_score` that under unigrams alone.
     `n_known` of its `n_tokens` were among the model's `train_tokens`. Rows that share an id, or
-    have none, are scored together: their figures add up. Other columns are ignored.
+    have none, each get the figures of their own text. Other columns are ignored.
     """
-    spark = docs.sparkSession
+    texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+    shared = shared_ids(texts)
+    if shared is None:
+        return _scores(texts, location)
+    own, sharing = split_by_ids(texts, shared)
+    # Where the id is shared, a text travels under its hash, and is scored once for all its rows.
+    renamed = sharing.select("doc_id", F.xxhash64("text"), "text").toDF("shared", "doc_id", "text")
+    by_text = materialize(_scores(renamed.select("doc_id", "text").distinct(), location), "scores")
+    scored = lookup(renamed.drop("text"), by_text, "doc_id").withColumn("doc_id", F.col("shared"))
+    return _scores(own, location).unionByName(scored.drop("shared"))
+
+
+def _scores(texts: DataFrame, location: str) -> DataFrame:
+    """The figures of texts that each have a `doc_id` of their own."""
+    spark = texts.sparkSession
     location = filesystem.qualified(spark, location)
     header = shared_files.map_arrays(f"{location}/{_HEADER}")
     words = f"{location}/{header['vocabulary'][0]}"
@@ -98,7 +114,6 @@ def score_documents(docs: DataFrame, location: str) -> DataFrame:
     tasks = int(first_task[-1])
     collectors = max(tasks // 4, 1)
 
-    texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     questions = texts.mapInArrow(partial(_deal_tokens, words, first_task), PARCELS)
     answers = deliver(questions, tasks, partial(_answer, location, first_task, collectors), PARCELS)
     columns = ", ".join(f"{name} long" for name in ("doc_id", *_FIGURES))

@@ -121,17 +121,21 @@ def test_rare_words_hot_pairs_and_odd_texts_in_any_number_of_shards(spark, tmp_p
     assert not any(array.flags.owndata for trie in tries for array in trie.values())
 
 
-def test_word_order_matters_and_rows_of_one_id_add_up(spark, tmp_path):
+def test_word_order_matters_and_rows_of_one_id_are_scored_apart(spark, tmp_path):
     chance = random.Random(0)
     phrases = [prose(seed, 6) for seed in range(30)]
     *training, fluent = (" ".join(chance.choices(phrases, k=40)) for _ in range(100))
     shuffled = " ".join(chance.sample(fluent.split(), 240))
     train_language_model(documents(spark, training), str(tmp_path))
-    rows = [(0, fluent), (1, shuffled), (-2, fluent), (-2, fluent), (None, fluent)]
+    rows = [(0, fluent), (1, shuffled), (None, None)]
     docs = summary_table(spark, rows, "doc_id long, text string").withColumn("score", F.lit(1))
     found = by_id(score_documents(docs, str(tmp_path)))
     assert found[1].score < found[1].base_score == found[0].base_score < found[0].score
-    assert found[-2].score == 2 * found[0].score == 2 * found[None].score
+
+    figures = {text: found[doc_id][1:] for doc_id, text in rows}
+    rows += [(-2, fluent), (-2, fluent), (-2, shuffled), (None, fluent), (None, None)]
+    again = score_documents(summary_table(spark, rows, "doc_id long, text string"), str(tmp_path))
+    assert Counter(map(tuple, again.collect())) == Counter((n, *figures[text]) for n, text in rows)
     with pytest.raises(FileExistsError):
         train_language_model(docs, str(tmp_path))
 

@@ -11,8 +11,8 @@ CLASHING = """fingerprint component_id n_tokens n_bytes pii spans score held_out
     start size target weight taken items n_words host path rule verdict count draw row""".split()
 ROWS = 30
 
-# Reports that give one row for each id, or each neighbour, instead of one for each input row.
-OTHER_COUNTS = {"language_model_scores": ROWS + 1, "nearest_vectors": 2 * 20}
+# Reports that give one row for each neighbour instead of one for each input row.
+OTHER_COUNTS = {"nearest_vectors": 2 * 20}
 
 
 def write_tables(data_dir, folder, change) -> str:

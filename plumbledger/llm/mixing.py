@@ -15,7 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plumbledger.operators.frames import with_column_once
+from plumbledger.llm.shared_ids import shared_ids, split_by_ids
+from plumbledger.operators.frames import stack, with_column_once
 from plumbledger.operators.ordinals import number_rows
 from plumbledger.operators.skew import lookup
 from plumbledger.sources.workspace import materialize
@@ -48,12 +49,13 @@ def allocate_copies(
     words taken from a source miss its target by about half a document at most.
 
     Null is a source like any other, and a source without a weight gives nothing. A null or blank
-    text has size 0 and no copies. The draw depends on `doc_id`, size and `seed` only, so reruns
-    agree, and rows equal in these get equal copies. Other columns are ignored.
+    text has size 0 and no copies. The draw is a hash of `doc_id`, size and `seed`, so reruns agree.
+    Rows that share an id, or have none, are each drawn on their own. Other columns are ignored.
     """
     sized = _sized(docs)
-    strata = _plan(sized, weights, total_ratio, max_copies, seed)
-    return _with_copies(sized, strata, seed, sized).select(
+    drawn = _with_draw(sized, shared_ids(sized), seed)
+    strata = _plan(drawn, weights, total_ratio, max_copies)
+    return _with_copies(drawn, strata, sized).select(
         "doc_id", "source", "size", "source_size", "target", "copies"
     )
 
@@ -63,10 +65,12 @@ def mix_sources(
 ) -> DataFrame:
     """The mix itself: each row, unchanged, as many times as `allocate_copies` says."""
     sized = _sized(docs)
-    strata = _plan(sized, weights, total_ratio, max_copies, seed)
+    shared = shared_ids(sized)
+    strata = _plan(_with_draw(sized, shared, seed), weights, total_ratio, max_copies)
     rows = _with_size(docs.select("doc_id", "source", F.struct("*").alias("row")), "row.text")
+    rows = _with_draw(rows, shared, seed, F.xxhash64("row.text"))
     repeated = F.explode(F.array_repeat(F.lit(0), "copies"))
-    return _with_copies(rows, strata, seed, sized).select("row", repeated).select("row.*")
+    return _with_copies(rows, strata, sized).select("row", repeated).select("row.*")
 
 
 def _sized(docs: DataFrame) -> DataFrame:
@@ -78,9 +82,23 @@ def _with_size(rows: DataFrame, text: str) -> DataFrame:
     return with_column_once(rows, "size", word_count(text)).withColumn("size_class", size_class)
 
 
-def _plan(
-    sized: DataFrame, weights: DataFrame, total_ratio: float, max_copies: int, seed: int
-) -> DataFrame:
+def _with_draw(rows: DataFrame, shared: DataFrame | None, seed: int, *ties: Column) -> DataFrame:
+    """Add each row's uniform `draw`. Rows with a `shared` id are told apart by numbering them.
+
+    Those of one id, source and size get the same set of draws, however `ties` orders them.
+    """
+    identity = [F.col("doc_id"), F.col("size"), F.lit(seed)]
+    if shared is None:
+        return rows.withColumn("draw", _uniform(*identity))
+    own, sharing = split_by_ids(rows, shared)
+    # The partition that a row came in lets identical rows be numbered by many tasks.
+    spread = sharing.withColumn("origin", F.spark_partition_id())
+    numbered = number_rows(spread, ["doc_id", "source", "size", *ties, "origin"], "number")
+    draw = _uniform(*identity, F.col("number")).alias("draw")
+    return stack([own, numbered]).select(*rows.columns, draw)
+
+
+def _plan(sized: DataFrame, weights: DataFrame, total_ratio: float, max_copies: int) -> DataFrame:
     """One row for each stratum, with its `certain` copies and the `cutoff` of its sample."""
     squares = F.sum(F.pow("size", 2).cast("decimal(28)")).cast("double")
     strata = sized.groupBy(*_STRATUM).agg(
@@ -98,7 +116,7 @@ def _plan(
     sources = materialize(weighed.withColumn("weight", F.greatest("weight", F.lit(0.0))), "sources")
     targets = sources.withColumn("target", _target(sources, total_ratio, max_copies))
     strata = materialize(_allot(targets), "strata")
-    cutoffs = _cutoffs(sized, strata.where("picks > 0"), seed).toDF("named", "class", "cutoff")
+    cutoffs = _cutoffs(sized, strata.where("picks > 0")).toDF("named", "class", "cutoff")
     planned = strata.join(cutoffs, F.expr("source <=> named AND size_class = class"), "left")
     return materialize(planned.drop("named", "class"), "mix")
 
@@ -143,7 +161,7 @@ def _allot(sources: DataFrame) -> DataFrame:
     return sources.select("source", "source_size", "target", "certain", F.inline(strata))
 
 
-def _pareto_rank(seed: int) -> Column:
+def _pareto_rank() -> Column:
     """Random odds over inclusion odds, mapped in order onto an even spread between 0 and 1."""
 
     def odds(chance: Column) -> Column:
@@ -151,31 +169,31 @@ def _pareto_rank(seed: int) -> Column:
         return chance / (1 - chance)
 
     inclusion = F.col("picks") * F.try_divide("size", "words")
-    rank = odds(_uniform(F.col("doc_id"), F.col("size"), F.lit(seed))) / odds(inclusion)
+    rank = odds(F.col("draw")) / odds(inclusion)
     scaled = rank * odds(F.col("picks") / F.col("docs"))
     return scaled / (1 + scaled)
 
 
-def _cutoffs(sized: DataFrame, strata: DataFrame, seed: int) -> DataFrame:
+def _cutoffs(sized: DataFrame, strata: DataFrame) -> DataFrame:
     """Each stratum's `picks`-th smallest rank. Of n ranks, no task orders more than about √n."""
-    ranked = lookup(sized, strata, _STRATUM, "inner", row_id="doc_id", match_nulls=True)
-    ranked = ranked.withColumn("rank", _pareto_rank(seed)).select(
-        *_STRATUM, "doc_id", "picks", "rank", F.floor(F.col("rank") * F.sqrt("docs")).alias("band")
+    ranked = lookup(sized, strata, _STRATUM, "inner", row_id="draw", match_nulls=True)
+    ranked = ranked.withColumn("rank", _pareto_rank()).select(
+        *_STRATUM, "draw", "picks", "rank", F.floor(F.col("rank") * F.sqrt("docs")).alias("band")
     )
     bands = ranked.groupBy(*_STRATUM, "picks", "band").count()
     earlier = F.sum("count").over(Window.partitionBy(*_STRATUM).orderBy("band")) - F.col("count")
     bands = bands.withColumn("wanted", F.col("picks") - earlier)
     last = materialize(bands.where("wanted BETWEEN 1 AND count").drop("picks", "count"), "bands")
-    inside = lookup(ranked, last, [*_STRATUM, "band"], "inner", row_id="doc_id", match_nulls=True)
+    inside = lookup(ranked, last, [*_STRATUM, "band"], "inner", row_id="draw", match_nulls=True)
     tied = inside.groupBy(*_STRATUM, "wanted", "rank").count()
     reached = F.sum("count").over(Window.partitionBy(*_STRATUM).orderBy("rank"))
     enough = tied.withColumn("reached", reached).where("reached >= wanted")
     return enough.groupBy(*_STRATUM).agg(F.min("rank"))
 
 
-def _with_copies(rows: DataFrame, strata: DataFrame, seed: int, sized: DataFrame) -> DataFrame:
-    placed = lookup(rows, strata, _STRATUM, row_id="doc_id", match_nulls=True, keys_from=sized)
-    sampled = F.coalesce(_pareto_rank(seed) <= F.col("cutoff"), F.lit(False)).cast("int")
+def _with_copies(rows: DataFrame, strata: DataFrame, sized: DataFrame) -> DataFrame:
+    placed = lookup(rows, strata, _STRATUM, row_id="draw", match_nulls=True, keys_from=sized)
+    sampled = F.coalesce(_pareto_rank() <= F.col("cutoff"), F.lit(False)).cast("int")
     copies = F.when(F.col("size") > 0, F.col("certain") + sampled).otherwise(0)
     return placed.withColumn("copies", copies)
 

@@ -94,6 +94,18 @@ def test_the_mix_repeats_whole_rows_as_allocated(spark):
     assert Counter(row.doc_id for row in mixed) == expected
 
 
+def test_targets_are_met_when_most_rows_are_repeats_or_have_no_id(spark):
+    ids = [(n, 7, None)[n % 3] for n in range(900)]
+    docs = summary_table(spark, [(n, "w " * 10, "en", "web") for n in ids], COLUMNS)
+    weights = cycled_weights(docs, [1])
+    allocated = allocate_copies(docs, weights, 1.5, 2).collect()
+    assert Counter(row.copies for row in allocated) == {1: 450, 2: 450}
+    mixed = mix_sources(docs.repartition(5), weights, 1.5, 2).collect()
+    expected = Counter(row.doc_id for row in allocated for _ in range(row.copies))
+    assert Counter(row.doc_id for row in mixed) == expected
+    assert 400 < expected[7] < 500 and 400 < expected[None] < 500
+
+
 def test_unweighted_sources_and_empty_table(spark):
     docs = summary_table(spark, [(1, "a b", "en", "x"), (2, "c", "en", "y")], COLUMNS)
     weights = summary_table(spark, [("x", 1.0)], "source string, weight double")

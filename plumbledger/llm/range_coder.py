@@ -2,7 +2,9 @@
 
 Ids are coded in blocks of `BLOCK_IDS`. Each block starts from a blank model and carries its own
 checksums, so it can be decoded alone. That also lets NumPy code thousands of blocks side by side:
-every array below has one entry, or lane, per block, and a loop step codes one id of each.
+the last axis of an array has one entry, or lane, per block, and a loop step codes one id of each.
+The decoder has to predict step by step. The encoder knows all ids, so it makes the same
+predictions for a few whole blocks at a time, which stay in the processor's cache.
 
 A block is its CRC-32, then `_HEADER`, then the gaps between its distinct ids, then the code.
 """
@@ -11,13 +13,13 @@ from __future__ import annotations
 
 import struct
 import zlib
-from collections.abc import Sequence
-from itertools import pairwise
+from collections.abc import Iterator, Sequence
+from itertools import chain, pairwise
 
 import numpy as np
 
 from plumbledger.errors import CheckFailed
-from plumbledger.llm.arrays import bounds_of
+from plumbledger.llm.arrays import bounds_of, opens_run
 
 BLOCK_IDS = 4096
 
@@ -32,11 +34,13 @@ _FULL_RANGE = 1 << 62
 _NARROW_RANGE = _FULL_RANGE >> _DIGIT_BITS
 _MAX_DIGITS = BLOCK_IDS * (_SCALE_BITS + 1) // _DIGIT_BITS + 2
 
-# Frequencies and mixing weights are learned anew after this many ids of a block.
-_LEARNING_STEPS = frozenset({32, 128, 512, 2048})
+# Frequencies and mixing weights are learned anew between these stretches of a block.
+_PHASES = [slice(*edges) for edges in pairwise([0, 32, 128, 512, 2048, BLOCK_IDS])]
 _ORDER_2_BITS = 11
 _SITUATIONS = 8
-_LANES_AT_ONCE = 64
+
+_LANES_IN_CACHE = 32
+_LANES_AT_ONCE = 1000
 _LONG_GAP = 255
 
 
@@ -46,12 +50,15 @@ class CorruptBlock(CheckFailed):
 
 def encode_blocks(ids: np.ndarray) -> list[bytes]:
     """Code unsigned ids as blocks; all but the last hold `BLOCK_IDS` of them."""
-    if not len(ids):
-        return []
-    blocks = np.split(ids, range(BLOCK_IDS, len(ids), BLOCK_IDS))
-    alphabets, symbols = _to_symbols(blocks, int(ids.max()) + 1)
-    codes = _encode(_Mixture(alphabets, symbols))
-    return list(map(_seal, blocks, alphabets, codes))
+    blocks = [ids[start : start + BLOCK_IDS] for start in range(0, len(ids), BLOCK_IDS)]
+    sealed = []
+    for group in (blocks[lanes] for lanes in _groups(len(blocks), _LANES_AT_ONCE)):
+        alphabets = list(map(_alphabet, group))
+        intervals = np.empty((2, BLOCK_IDS, len(group)), np.int32)
+        for lanes in _groups(len(group), _LANES_IN_CACHE):
+            _fill_intervals(group[lanes], alphabets[lanes], *intervals[:, :, lanes])
+        sealed += map(_seal, group, alphabets, _encode(*intervals))
+    return sealed
 
 
 def decode_blocks(blocks: Sequence[bytes]) -> np.ndarray:
@@ -59,11 +66,13 @@ def decode_blocks(blocks: Sequence[bytes]) -> np.ndarray:
     if not blocks:
         return np.zeros(0, "<u4")
     checksums, lengths, alphabets, codes = zip(*map(_unseal, blocks))
-    symbols = np.zeros((BLOCK_IDS, len(blocks)), np.uint16)
-    _decode(codes, _Mixture(alphabets, symbols))
+    rows = chain.from_iterable(
+        _decode(codes[lanes], _Mixture(alphabets[lanes]))
+        for lanes in _groups(len(blocks), _LANES_AT_ONCE)
+    )
     ids = np.empty(sum(lengths), "<u4")
     parts = np.split(ids, np.cumsum(lengths[:-1], dtype=int))
-    for part, row, alphabet, checksum in zip(parts, symbols.T.copy(), alphabets, checksums):
+    for part, row, alphabet, checksum in zip(parts, rows, alphabets, checksums):
         part[:] = alphabet.take(row[: len(part)])
         if zlib.crc32(part) != checksum:
             raise CorruptBlock("a block decoded to other ids than were written")
@@ -78,78 +87,62 @@ class _Mixture:
     the same situation: whether each was right the last time, and whether they agree.
     """
 
-    def __init__(self, alphabets: Sequence[np.ndarray], history: np.ndarray):
-        self.lanes = lanes = len(alphabets)
-        self.history = history
-        self._sizes = np.array([len(alphabet) for alphabet in alphabets])
-        self._first_symbol = bounds_of(self._sizes)[:-1]
-        self._first_pair = np.arange(lanes) << _ORDER_2_BITS
-        self._first_situation = np.arange(lanes) * _SITUATIONS
+    def __init__(self, alphabets: Sequence[np.ndarray]):
+        self.lanes = len(alphabets)
+        self._sizes = self._totals = np.array([len(alphabet) for alphabet in alphabets])
+        self.first_symbol = bounds_of(self._sizes)[:-1]
+        self._first_situation = np.arange(self.lanes) * _SITUATIONS
         self._counts = np.ones(self._sizes.sum(), np.int32)
-        # An entry is twice the symbol that followed a context, plus 1 if it had been predicted.
-        self._after_one = np.zeros(len(self._counts), np.uint16)
-        self._after_two = np.zeros(lanes << _ORDER_2_BITS, np.uint16)
-        self._outcomes = np.zeros((BLOCK_IDS, lanes), np.uint8)
-        self._tallies = np.zeros((lanes * _SITUATIONS, 4), np.int64)
-        self._context_one, self._context_two = self._first_symbol, self._first_pair
-        self._previous = np.zeros(lanes, np.uint16)
-        self._step = self._learned = 0
-        self._learn()
-
-    def predict(self) -> None:
-        """Consult the contexts; call this before each symbol."""
-        one, two = self._after_one.take(self._context_one), self._after_two.take(self._context_two)
+        self._tallies = np.zeros((self.lanes * _SITUATIONS, 4), np.int64)
+        self._estimate()
+
+    def predict(self, one: np.ndarray, two: np.ndarray) -> None:
+        """Mix what the contexts recall: twice the symbol that followed, plus 1 if foreseen then."""
         self._guess_one, self._guess_two = one >> 1, two >> 1
         self._situation = (one & 1) * 4 + (two & 1) * 2 + (self._guess_one == self._guess_two)
-        weights = self._weights.take(self._first_situation + self._situation, axis=1)
-        self._per_count, self._weight_one, self._weight_two = weights
+        weights = self._weights.take(self._first_situation + self._situation, axis=0)
+        self._per_count, self._weight_one, self._weight_two = (weights[..., n] for n in range(3))
 
     def symbol_at(self, point: np.ndarray) -> np.ndarray:
         """The symbol whose interval holds `point`: that of order 0, less the guesses' weights."""
         if self._symbol_of_count is None:
-            local = np.arange(len(self._counts)) - np.repeat(self._first_symbol, self._sizes)
+            local = np.arange(len(self._counts)) - np.repeat(self.first_symbol, self._sizes)
             self._symbol_of_count = np.repeat(local.astype(np.uint16), self._counts)
-        one = (self._spans.take(self._first_symbol + self._guess_one) >> 16) * self._per_count
-        two = (self._spans.take(self._first_symbol + self._guess_two) >> 16) * self._per_count
+        one = (self._spans.take(self.first_symbol + self._guess_one) >> 16) * self._per_count
+        two = (self._spans.take(self.first_symbol + self._guess_two) >> 16) * self._per_count
         two += self._weight_one * (self._guess_one <= self._guess_two)
         point = np.maximum(point - self._weight_two, np.minimum(point, two))
         point = np.maximum(point - self._weight_one, np.minimum(point, one))
         return self._symbol_of_count.take(self._first_count + point // self._per_count)
 
-    def take(self, symbol: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The start and size of the symbol's interval; the model then adapts to the symbol."""
-        index = self._first_symbol + symbol
-        span = self._spans.take(index)
-        right_one, right_two = symbol == self._guess_one, symbol == self._guess_two
+    def interval(self, symbol: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The start and size of the symbol's share; notes which orders were right."""
+        span = self._spans.take(self.first_symbol + symbol)
+        self.right_one, self.right_two = symbol == self._guess_one, symbol == self._guess_two
         start = (span >> 16) * self._per_count
         start += self._weight_one * (symbol > self._guess_one)
         start += self._weight_two * (symbol > self._guess_two)
         size = (span & 0xFFFF) * self._per_count
-        size += self._weight_one * right_one
-        size += self._weight_two * right_two
-
-        doubled = symbol + symbol
-        self._after_one[self._context_one] = doubled + right_one
-        self._after_two[self._context_two] = doubled + right_two
-        pair = (self._previous * 25173 + symbol * 40503) >> (16 - _ORDER_2_BITS)
-        self._context_one, self._context_two = index, self._first_pair + pair
-        self._outcomes[self._step] = (self._situation * 2 + right_two) * 2 + right_one
-        self.history[self._step] = self._previous = symbol
-        self._step += 1
-        if self._step in _LEARNING_STEPS:
-            self._learn()
+        size += self._weight_one * self.right_one
+        size += self._weight_two * self.right_two
         return start, size
 
-    def _learn(self) -> None:
-        recent, self._learned = slice(self._learned, self._step), self._step
-        for lanes in (slice(n, n + _LANES_AT_ONCE) for n in range(0, self.lanes, _LANES_AT_ONCE)):
-            seen = self.history[recent, lanes] + self._first_symbol[lanes]
+    def outcome(self) -> np.ndarray:
+        """The situation of the last interval and which orders were right in it, as one number."""
+        return (self._situation * 2 + self.right_two) * 2 + self.right_one
+
+    def learn(self, symbols: np.ndarray, outcomes: np.ndarray) -> None:
+        """Adapt the frequencies and the weights to the steps of one phase."""
+        for lanes in _groups(self.lanes, _LANES_IN_CACHE):
+            seen = symbols[:, lanes] + self.first_symbol[lanes]
             np.add.at(self._counts, seen.ravel(), np.int32(2))
-            outcomes = self._outcomes[recent, lanes] + 4 * self._first_situation[lanes]
-            np.add.at(self._tallies.ravel(), outcomes.ravel(), 1)
+            tallied = outcomes[:, lanes] + 4 * self._first_situation[lanes]
+            np.add.at(self._tallies.ravel(), tallied.ravel(), 1)
+        self._totals = self._totals + 2 * len(symbols)
+        self._estimate()
 
-        totals = self._sizes + 2 * self._step
-        self._first_count = bounds_of(totals)[:-1]
+    def _estimate(self) -> None:
+        self._first_count = bounds_of(self._totals)[:-1]
         below = np.cumsum(self._counts, dtype=np.int32) - self._counts
         below -= np.repeat(self._first_count.astype(np.int32), self._sizes)
         self._spans = below << 16 | self._counts
@@ -160,20 +153,92 @@ class _Mixture:
         # The added trials keep at least a count's worth of probability for every symbol.
         trials += trials // 64 + 2
         one, two = (only_one << _SCALE_BITS) // trials, (only_two + both << _SCALE_BITS) // trials
-        per_count = ((1 << _SCALE_BITS) - one - two) // np.repeat(totals, _SITUATIONS)
-        self._weights = np.stack([per_count, one, two]).astype(np.int32)
+        per_count = ((1 << _SCALE_BITS) - one - two) // np.repeat(self._totals, _SITUATIONS)
+        # NumPy fetches rows of four numbers much faster than rows of three.
+        self._weights = np.column_stack([per_count, one, two, np.zeros_like(two)]).astype(np.int32)
+
+
+class _Contexts:
+    """The decoder's memory of what last followed each symbol and each pair of symbols."""
+
+    def __init__(self, model: _Mixture):
+        self._one = self._first_symbol = model.first_symbol
+        self._two = self._first_pair = np.arange(model.lanes) << _ORDER_2_BITS
+        self._after_one = np.zeros(model.first_symbol[-1] + BLOCK_IDS, np.uint16)
+        self._after_two = np.zeros(model.lanes << _ORDER_2_BITS, np.uint16)
+        self._previous = np.zeros(model.lanes, np.uint16)
+
+    def recall(self) -> tuple[np.ndarray, np.ndarray]:
+        """The entries of both present contexts, as `_Mixture.predict` takes them."""
+        return self._after_one.take(self._one), self._after_two.take(self._two)
+
+    def advance(self, symbol: np.ndarray, right_one: np.ndarray, right_two: np.ndarray) -> None:
+        """Remember that `symbol` followed, and move on to the contexts that it ends."""
+        doubled = symbol + symbol
+        self._after_one[self._one] = doubled + right_one
+        self._after_two[self._two] = doubled + right_two
+        self._one = self._first_symbol + symbol
+        self._two = self._first_pair + _pair_context(self._previous, symbol)
+        self._previous = symbol
+
+
+def _groups(lanes: int, size: int) -> list[slice]:
+    return [slice(start, start + size) for start in range(0, lanes, size)]
 
 
-def _encode(model: _Mixture) -> list[np.ndarray]:
-    """The code of each lane's history. The low end's gains are kept, and carried at the end."""
-    lanes = model.lanes
+def _pair_context(earlier: np.ndarray, previous: np.ndarray) -> np.ndarray:
+    return (earlier * 25173 + previous * 40503) >> (16 - _ORDER_2_BITS)
+
+
+def _alphabet(block: np.ndarray) -> np.ndarray:
+    """A block's distinct ids in order. The symbol of an id is its index among them."""
+    ordered = np.sort(block.astype(np.uint32))
+    return ordered.compress(opens_run(ordered))
+
+
+def _fill_intervals(
+    blocks: list[np.ndarray], alphabets: list[np.ndarray], starts: np.ndarray, sizes: np.ndarray
+) -> None:
+    """Work out the interval of every id, as if symbol 0 stood before and after each block."""
+    padded = np.zeros((len(blocks), 2 + BLOCK_IDS), np.uint16)
+    symbol_of_id = np.empty(max(int(alphabet[-1]) for alphabet in alphabets) + 1, np.uint16)
+    for block, alphabet, row in zip(blocks, alphabets, padded[:, 2:]):
+        symbol_of_id.put(alphabet, np.arange(len(alphabet), dtype=np.uint16))
+        row[: len(block)] = symbol_of_id.take(block)
+    earlier, previous, symbols = padded[:, :-2], padded[:, 1:-1], padded[:, 2:]
+    recalled = _recalled(previous, symbols), _recalled(_pair_context(earlier, previous), symbols)
+    one, two, symbols = (rows.T.copy() for rows in (*recalled, symbols))
+
+    model = _Mixture(alphabets)
+    for phase in _PHASES:
+        model.predict(one[phase], two[phase])
+        starts[phase], sizes[phase] = model.interval(symbols[phase])
+        if phase.stop < BLOCK_IDS:
+            model.learn(symbols[phase], model.outcome())
+
+
+def _recalled(contexts: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+    """What the decoder will recall at each place of each row; sorting lines up equal contexts."""
+    keys = contexts.astype(np.uint32) << 16 | np.arange(BLOCK_IDS, dtype=np.uint32)
+    keys.sort()
+    order = (keys & 0xFFFF) + BLOCK_IDS * np.arange(len(keys))[:, None]
+    followers, recurs = symbols.take(order), keys[:, 1:] ^ keys[:, :-1] <= 0xFFFF
+    guesses, recalled = np.zeros((2, *symbols.shape), np.uint16)
+    guesses[:, 1:] = followers[:, :-1] * recurs
+    entries = guesses * 2
+    entries[:, 1:] += (guesses == followers)[:, :-1] & recurs
+    recalled.ravel()[order.ravel()] = entries.ravel()
+    return recalled
+
+
+def _encode(starts: np.ndarray, sizes: np.ndarray) -> list[np.ndarray]:
+    """The code of each lane's intervals. The low end's gains are kept, and carried at the end."""
+    lanes = starts.shape[1]
     # A row for each digit, so that the rows which no lane reaches never take up memory.
     gains = np.zeros(_MAX_DIGITS * lanes, np.int64)
     cursor = lanes + np.arange(lanes)
     low, width = np.zeros_like(cursor), np.full_like(cursor, _FULL_RANGE)
-    for symbol in model.history:
-        model.predict()
-        start, size = model.take(symbol)
+    for start, size in zip(starts, sizes):
         unit = width >> _SCALE_BITS
         low += unit * start
         width = unit * size
@@ -189,35 +254,34 @@ def _encode(model: _Mixture) -> list[np.ndarray]:
     return [code[:n] for code, n in zip(digits.T.astype("<u4", order="C"), lengths)]
 
 
-def _decode(codes: Sequence[np.ndarray], model: _Mixture) -> None:
-    """Fill in the model's history from each lane's code."""
+def _decode(codes: Sequence[np.ndarray], model: _Mixture) -> Iterator[np.ndarray]:
+    """The symbols of each lane's code."""
     digits = np.concatenate(codes)
     cursor = bounds_of(np.array([len(code) for code in codes]))[:-1] + 2
     offset = digits[cursor - 2].astype(np.int64) << _DIGIT_BITS | digits[cursor - 1]
     width = np.full_like(cursor, _FULL_RANGE)
-    for _ in range(BLOCK_IDS):
-        model.predict()
-        unit = width >> _SCALE_BITS
-        start, size = model.take(model.symbol_at((offset // unit).astype(np.int32)))
-        offset -= unit * start
-        width = unit * size
-        narrow = (width < _NARROW_RANGE).nonzero()[0]
-        at = cursor[narrow]
-        offset[narrow], cursor[narrow] = offset[narrow] << _DIGIT_BITS | digits[at], at + 1
-        width[narrow] <<= _DIGIT_BITS
-
-
-def _to_symbols(blocks: list[np.ndarray], vocabulary: int) -> tuple[list[np.ndarray], np.ndarray]:
-    """Each block's sorted distinct ids, and its ids as indexes into them, a block to a column."""
-    alphabets, symbols = [], np.zeros((len(blocks), BLOCK_IDS), np.uint16)
-    symbol_of_id, numbers = np.empty(vocabulary, np.uint16), np.arange(BLOCK_IDS, dtype=np.uint16)
-    for block, row in zip(blocks, symbols):
-        ordered = np.sort(block.astype(np.uint32))
-        alphabet = np.append(ordered[:1], ordered[1:].compress(ordered[1:] != ordered[:-1]))
-        symbol_of_id.put(alphabet, numbers[: len(alphabet)])
-        row[: len(block)] = symbol_of_id.take(block)
-        alphabets.append(alphabet)
-    return alphabets, np.ascontiguousarray(symbols.T)
+    contexts = _Contexts(model)
+    symbols = np.zeros((BLOCK_IDS, model.lanes), np.uint16)
+    outcomes = np.zeros((_PHASES[-1].start, model.lanes), np.uint8)
+    for phase in _PHASES:
+        for step in range(phase.start, phase.stop):
+            model.predict(*contexts.recall())
+            unit = width >> _SCALE_BITS
+            symbols[step] = symbol = model.symbol_at((offset // unit).astype(np.int32))
+            start, size = model.interval(symbol)
+            contexts.advance(symbol, model.right_one, model.right_two)
+            if step < len(outcomes):
+                outcomes[step] = model.outcome()
+            offset -= unit * start
+            width = unit * size
+            narrow = (width < _NARROW_RANGE).nonzero()[0]
+            at = cursor[narrow]
+            offset[narrow], cursor[narrow] = offset[narrow] << _DIGIT_BITS | digits[at], at + 1
+            width[narrow] <<= _DIGIT_BITS
+        if phase.stop < BLOCK_IDS:
+            model.learn(symbols[phase], outcomes[phase])
+    for lanes in _groups(model.lanes, _LANES_IN_CACHE):
+        yield from symbols[:, lanes].copy().T
 
 
 def _seal(ids: np.ndarray, alphabet: np.ndarray, code: np.ndarray) -> bytes:

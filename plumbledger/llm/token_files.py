@@ -48,8 +48,8 @@ def write_token_files(
 
     A file is closed at the first batch of documents that brings it to `file_ids`. A null or empty
     text is the end id alone. Every row is written: null ids first, and rows with one id in the
-    order of their texts. Other columns are ignored, and an empty table gives an empty manifest.
-    A location that already has a manifest is refused.
+    order of their texts' XXH64. Other columns are ignored, and an empty table gives an empty
+    manifest. A location that already has a manifest is refused.
     """
     spark = docs.sparkSession
     location = filesystem.qualified(spark, location)
@@ -62,13 +62,8 @@ def write_token_files(
         encoded = (_encoded(batch, encoder(), end_id) for batch in shares)
         return map(partial(_write_file, location), count(), _file_loads(encoded, file_ids))
 
-    ordered = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id")
-    files = materialize(
-        ordered.sortWithinPartitions("doc_id", "text")
-        .withColumn("text", whole_text())
-        .mapInArrow(write_range, "part long, number long, file string, n_docs long, n_tokens long"),
-        "token_files",
-    )
+    entries = "part long, number long, file string, n_docs long, n_tokens long"
+    files = materialize(_in_order(docs).mapInArrow(write_range, entries), "token_files")
     _with_starts(files).write.parquet(f"{location}/{MANIFEST}")
     return spark.read.parquet(f"{location}/{MANIFEST}")
 
@@ -91,6 +86,8 @@ def read_token_files(spark: SparkSession, location: str, with_ids: bool = True)
 def read_token_file(path: str) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """One file's document ids, their bounds and their token ids; a data loader needs no Spark."""
     content = memoryview(shared_files.map_file(path))
+    if len(content) < _PREAMBLE_BYTES:
+        raise CorruptBlock(f"{path} is cut short")
     magic, size, checksum = struct.unpack_from(_PREAMBLE, content)
     packed = content[_PREAMBLE_BYTES : _PREAMBLE_BYTES + size]
     if magic != _MAGIC or zlib.crc32(packed) != checksum:
@@ -102,6 +99,15 @@ def read_token_file(path: str) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return pa.array(doc_ids, mask=unnamed.astype(bool)), bounds_of(lengths), ids
 
 
+def _in_order(docs: DataFrame) -> DataFrame:
+    """Sorted ranges of (`doc_id`, `text`). Even identical rows stay as spread as they came in."""
+    rows = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text")).withColumns(
+        {"content": F.xxhash64("text"), "origin": F.spark_partition_id()}
+    )
+    ranges = rows.repartitionByRange("doc_id", "content", "origin")
+    return ranges.sortWithinPartitions("doc_id", "content").select("doc_id", "text")
+
+
 def _encoded(batch: pa.RecordBatch, encoder: PieceEncoder, end_id: int) -> _Load:
     ids, bounds = encoder.ids(batch["text"])
     # A copy of the document ids lets go of the texts, which share a buffer with them.

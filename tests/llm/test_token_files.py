@@ -2,10 +2,11 @@ import zlib
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from plumbledger.llm import recipe, reports
+from plumbledger.llm import range_coder, recipe, reports
 from plumbledger.llm.range_coder import BLOCK_IDS, CorruptBlock, decode_blocks, encode_blocks
 from plumbledger.llm.token_files import read_token_file, read_token_files, write_token_files
 from plumbledger.llm.tokenization import tokenizer_path
@@ -32,6 +33,14 @@ def expected_index(rows):
         start += len(ids)
 
 
+def in_file_order(rows):
+    def place(row):
+        content = xxhash.xxh64_digest((row[1] or "").encode(), 42)
+        return row[0] is not None, row[0], int.from_bytes(content, signed=True)
+
+    return sorted(rows, key=place)
+
+
 def write(docs, location, **options):
     tokenizer = tokenizer_path(recipe.OUTPUT_TOKENIZER)
     return write_token_files(docs, str(location), tokenizer, 2, **options)
@@ -52,6 +61,15 @@ def test_blocks_are_independent():
     assert np.array_equal(decode_blocks(blocks[2:3]), third)
 
 
+def test_the_blocks_do_not_depend_on_how_many_are_coded_side_by_side(monkeypatch):
+    ids = STREAMS["skewed"][: 4 * BLOCK_IDS + 5]
+    blocks = encode_blocks(ids)
+    monkeypatch.setattr(range_coder, "_LANES_AT_ONCE", 3)
+    monkeypatch.setattr(range_coder, "_LANES_IN_CACHE", 2)
+    assert encode_blocks(ids) == blocks
+    assert np.array_equal(decode_blocks(blocks), ids)
+
+
 def test_each_order_earns_its_keep():
     skewed = CHANCE.choice(4, BLOCK_IDS, p=[0.85, 0.05, 0.05, 0.05])
     assert bits_per_id(skewed) < 1.3
@@ -71,6 +89,15 @@ def test_damage_is_detected(spark, tmp_path, position):
         read_token_file(str(tmp_path / name))
 
 
+@pytest.mark.parametrize("kept_bytes", [0, 10, 30, -1])
+def test_a_file_that_was_cut_short_is_detected(spark, tmp_path, kept_bytes):
+    (name,) = write(documents(spark, [prose(0, 500)]), tmp_path).select("file").first()
+    # The file is truncated on purpose.
+    (tmp_path / name).write_bytes((tmp_path / name).read_bytes()[:kept_bytes])
+    with pytest.raises(CorruptBlock):
+        read_token_file(str(tmp_path / name))
+
+
 def test_report_matches_the_library(spark, sample):
     rows = sorted((doc["doc_id"], doc["text"]) for doc in table_rows(sample))
     found = sorted(map(tuple, reports.token_file_index(spark, sample).collect()))
@@ -85,11 +112,24 @@ def test_odd_rows_come_back_in_order_from_several_files(spark, tmp_path):
     write(docs.withColumns({"start": F.lit(1), "part": F.lit(2)}), location, file_ids=10)
     (location / "0000000-0000-abandoned.tokens").write_bytes(b"left by a lost executor")
     found = read_token_files(spark, str(location)).orderBy("start").collect()
-    assert [*map(tuple, found)] == [*expected_index(rows)]
+    assert [*map(tuple, found)] == [*expected_index(in_file_order(rows))]
     with pytest.raises(FileExistsError):
         write(docs, location)
 
 
+def test_a_row_that_makes_up_half_the_table_is_written_by_several_tasks(spark, tmp_path):
+    rows = [(n, prose(n, 5)) if n % 2 else (500, "the same") for n in range(1600)]
+    docs = summary_table(spark, rows, "doc_id long, text string").repartition(8)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        files = write(docs, tmp_path).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert max(file.n_docs for file in files) < 400
+    found = read_token_files(spark, str(tmp_path)).orderBy("start").collect()
+    assert [*map(tuple, found)] == [*expected_index(in_file_order(rows))]
+
+
 def test_empty_table(spark, tmp_path):
     assert write(documents(spark, []), tmp_path).count() == 0
     assert read_token_files(spark, str(tmp_path)).count() == 0

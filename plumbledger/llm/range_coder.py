@@ -183,7 +183,9 @@ class _Contexts:
 
 
 def _groups(lanes: int, size: int) -> list[slice]:
-    return [slice(start, start + size) for start in range(0, lanes, size)]
+    """Even groups of about `size` lanes; a few left over would cost a whole loop of their own."""
+    edges = np.linspace(0, lanes, max(1, round(lanes / size)) + 1).astype(int).tolist()
+    return [slice(start, stop) for start, stop in pairwise(edges) if start < stop]
 
 
 def _pair_context(earlier: np.ndarray, previous: np.ndarray) -> np.ndarray:

@@ -79,17 +79,20 @@ def attach(
     *,
     row_id: str | None = None,
     keys_from: DataFrame | None = None,
+    is_small: bool = False,
 ) -> DataFrame:
     """Left-join `dimension`, null matching null, and set `flag` on facts without a partner.
 
     A partner whose attributes are all null is still a partner. An attribute whose name the
-    facts already use gets the suffix `_dimension`. `row_id` and `keys_from` are as in `lookup`.
+    facts already use gets the suffix `_dimension`. The other options are those of `lookup`.
     """
     if flag in facts.columns + dimension.columns:
         raise ValueError(f"there is a column '{flag}' already; choose another flag")
     clashes = {n: f"{n}_dimension" for n in dimension.columns if n != key and n in facts.columns}
     marked = dimension.withColumnsRenamed(clashes).withColumn("_found", F.lit(True))
-    joined = lookup(facts, marked, key, match_nulls=True, row_id=row_id, keys_from=keys_from)
+    joined = lookup(
+        facts, marked, key, match_nulls=True, row_id=row_id, keys_from=keys_from, is_small=is_small
+    )
     return joined.withColumn(flag, F.col("_found").isNull()).drop("_found")
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -19,7 +19,7 @@ from plumbledger.operators.coercion import (
     with_line_total,
     with_reason,
 )
-from plumbledger.operators.frames import stack_named, watch
+from plumbledger.operators.frames import stack_named, watch_shares
 from plumbledger.operators.joins import Totals
 from plumbledger.session import concurrently
 from plumbledger.sources.releases import Release, publish_table
@@ -59,15 +59,31 @@ def stage_typed(
     Every amount is parsed once. The intake is measured in that pass, before `enrich` adds
     whatever else is among the `columns`.
     """
-    parsed, measured = watch(with_amount(entries), readable=F.count("amount"), sum=total("amount"))
-    rows, is_clean = with_reason(with_line_total(enrich(parsed))), F.col("amount").isNotNull()
-    if "amount_raw" not in columns:
-        rows = rows.withColumn("amount_raw", F.when(~is_clean, F.col("amount_raw")))
+    return stage_typed_shares(release, [entries], name, columns, [enrich])
+
+
+def stage_typed_shares(
+    release: Release,
+    shares: Sequence[DataFrame],
+    name: str,
+    columns: tuple[str, ...],
+    enrichments: Sequence[Callable[[DataFrame], DataFrame]],
+) -> Intake:
+    """`stage_typed` for entries that come in shares, each with its own enrichment and pass."""
+    figures = {"readable": F.count("amount"), "sum": total("amount")}
+    parsed, measured = watch_shares([*map(with_amount, shares)], **figures)
+    is_clean = F.col("amount").isNotNull()
+
+    def finished(share: DataFrame, enrich: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        rows = with_reason(with_line_total(enrich(share)))
+        if "amount_raw" not in columns:
+            rows = rows.withColumn("amount_raw", F.when(~is_clean, F.col("amount_raw")))
+        return rows.select(*dict.fromkeys(columns + QUARANTINE_COLUMNS))
+
     held = {QUARANTINE: QUARANTINE_COLUMNS}
     if (name, columns) == (CLEAN, CLEAN_COLUMNS):
         held[QUARANTINED_LINES] = LINE_COLUMNS
-    rows = rows.select(*dict.fromkeys(columns + QUARANTINE_COLUMNS))
-    release.split(rows, is_clean, {name: columns}, held)
+    release.split([*map(finished, parsed, enrichments)], is_clean, {name: columns}, held)
 
     written = stack_named("table", {table: release.read(table) for table in (name, QUARANTINE)})
     rows_out, quarantined = written.agg(F.count("*"), F.count_if(F.col("table") != name)).first()

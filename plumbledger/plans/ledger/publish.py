@@ -4,18 +4,21 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from plumbledger.errors import require
+from plumbledger.functions.numbers import total
 from plumbledger.functions.text import or_empty
 from plumbledger.operators.entities import Resolution, resolve_entities, review_queue
 from plumbledger.operators.frames import side_by_side, summary_table
 from plumbledger.operators.joins import attach, require_unique
 from plumbledger.operators.keys import count_ids
-from plumbledger.plans.costs.cleaning import CLEAN, Intake, stage_typed
+from plumbledger.operators.skew import broadcast_slices
+from plumbledger.plans.costs.cleaning import CLEAN, Intake, stage_typed_shares
 from plumbledger.plans.ledger.checks import ledger_checks, ledger_figures
 from plumbledger.plans.vendors.resolution import REVIEW_QUEUE
 from plumbledger.session import concurrently
@@ -58,9 +61,13 @@ def stage_ledger(release: Release, entries: DataFrame, resolution: Resolution) -
 
     The cost export carries no vendor key, so the contract number stands in for one: it picks
     among the entities by its remainder.
+
+    The entries far outweigh the vendors' names, so they stay where they are and the names come to
+    them, a bounded slice in each pass. Only if that takes too many passes are they shuffled.
     """
     dimension = resolution.entities.select("entity_id", "vendor_name")
-    entities = count_ids(dimension, "entity_id").first()
+    name_bytes = total(F.octet_length("vendor_name"), "bigint")
+    entities = count_ids(dimension, "entity_id", name_bytes=name_bytes).first()
     if entities.surplus:
         require_unique(dimension, "entity_id")
     linked = entries.withColumns(
@@ -69,11 +76,20 @@ def stage_ledger(release: Release, entries: DataFrame, resolution: Resolution) -
             "unit_price_raw": or_empty("unit_price_raw"),
         }
     )
+    slices = broadcast_slices(release.spark, entities.rows, entities.name_bytes)
+
+    def sliced(rows: DataFrame) -> list[DataFrame]:
+        if slices in (None, 1):
+            return [rows]
+        return [rows.where(f"pmod(coalesce(entity_id, 0), {slices}) = {n}") for n in range(slices)]
 
-    def with_vendor(typed: DataFrame) -> DataFrame:
-        return attach(typed, dimension, "entity_id", row_id="entry_id", keys_from=linked)
+    def with_vendor(names: DataFrame, typed: DataFrame) -> DataFrame:
+        return attach(
+            typed, names, "entity_id", row_id="entry_id", keys_from=linked, is_small=bool(slices)
+        )
 
-    return stage_typed(release, linked, CLEAN, LEDGER_COLUMNS, with_vendor)
+    enrichments = [partial(with_vendor, names) for names in sliced(dimension)]
+    return stage_typed_shares(release, sliced(linked), CLEAN, LEDGER_COLUMNS, enrichments)
 
 
 def verify_ledger(found: Row, intake: Intake, tolerance: float = 0) -> None:

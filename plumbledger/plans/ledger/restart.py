@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from plumbledger.functions.numbers import total
 from plumbledger.operators.frames import stack_named, summary_table
+from plumbledger.operators.keys import count_ids
 from plumbledger.plans.costs.cleaning import CLEAN, QUARANTINE
 from plumbledger.plans.ledger.publish import ATTACH_STAGE, Stage, publish_ledger
 from plumbledger.plans.vendors.resolution import REVIEW_QUEUE
@@ -16,11 +17,7 @@ from plumbledger.sources.releases import Release
 from plumbledger.sources.tables import read_tables
 from plumbledger.sources.workspace import scratch_path
 
-_OUTPUT_KEYS = {
-    CLEAN: ["entry_id"],
-    QUARANTINE: ["entry_id"],
-    REVIEW_QUEUE: ["entity_a", "entity_b"],
-}
+_OUTPUTS = (CLEAN, QUARANTINE, REVIEW_QUEUE)
 
 
 class _Stopped(Exception):
@@ -49,11 +46,15 @@ def _as_a_reader(release: Release) -> DataFrame:
     def describe(name: str) -> DataFrame:
         if name not in release:
             return summary_table(release.spark, [[False]], "published boolean")
-        return release.read(name).agg(
-            F.lit(True).alias("published"),
-            F.count("*").alias("row_count"),
-            F.count_distinct(*_OUTPUT_KEYS[name]).alias("distinct_keys"),
-            *([total("amount").alias("amount_total")] if name == CLEAN else []),
-        )
-
-    return stack_named("output_name", {name: describe(name) for name in _OUTPUT_KEYS})
+        if name == REVIEW_QUEUE:
+            return release.read(name).agg(
+                F.lit(True).alias("published"),
+                F.count("*").alias("row_count"),
+                F.count_distinct("entity_a", "entity_b").alias("distinct_keys"),
+            )
+        sums = {"amount_total": total("amount")} if name == CLEAN else {}
+        ids = count_ids(release.read(name), "entry_id", keyed=F.count("entry_id"), **sums)
+        distinct = "rows - surplus - int(keyed < rows) AS distinct_keys"
+        return ids.selectExpr("true AS published", "rows AS row_count", distinct, *sums)
+
+    return stack_named("output_name", {name: describe(name) for name in _OUTPUTS})

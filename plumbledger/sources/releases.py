@@ -39,6 +39,8 @@ CHANGE_SETS_BEFORE_REWRITE = 8
 # Beyond this many folders the smaller half become one, so that years of batches stay readable.
 MAX_FOLDERS = 32
 
+COMPRESSION = "zstd"
+
 PARTITION_BYTES = 128 << 20
 MAX_PARTITIONS = 1 << 16
 
@@ -134,15 +136,20 @@ class Release:
 
     def split(
         self,
-        rows: DataFrame,
+        rows: DataFrame | Sequence[DataFrame],
         condition: Column,
         if_true: Mapping[str, Sequence[str]],
         if_false: Mapping[str, Sequence[str]],
     ) -> None:
-        """Write several whole tables in one pass; each takes some columns of one side's rows."""
-        sides = rows.withColumn("_side", condition.eqNullSafe(True))
+        """Write several whole tables in one pass; each takes some columns of one side's rows.
+
+        The rows may come in several shares, which are written one after the other.
+        """
+        shares = [rows] if isinstance(rows, DataFrame) else rows
         with filesystem.temporary_folder(self.spark, self.location) as staging:
-            sides.write.mode("append").partitionBy("_side").parquet(staging)
+            for share in shares:
+                sides = share.withColumn("_side", condition.eqNullSafe(True))
+                sides.write.parquet(staging, "append", "_side", COMPRESSION)
             for side, tables in (("_side=true", if_true), ("_side=false", if_false)):
                 folders = []
                 if filesystem.exists(self.spark, f"{staging}/{side}"):
@@ -150,7 +157,7 @@ class Release:
                     filesystem.rename(self.spark, f"{staging}/{side}", f"{self.location}/{folder}")
                 for name, columns in tables.items():
                     self.drop(name)
-                    schema = rows.select(*columns).schema.jsonValue()
+                    schema = shares[0].select(*columns).schema.jsonValue()
                     self._tables[name] = _Table(schema, "parquet", folders)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
@@ -263,15 +270,16 @@ class Release:
 
     def _store(self, name: str, rows: DataFrame, table: _Table) -> str:
         folder = f"{name}/{uuid.uuid4().hex}"
+        path = f"{self.location}/{folder}"
         if table.file_format == "csv":
-            write_csv(rows, f"{self.location}/{folder}")
+            write_csv(rows, path)
         elif table.file_format != "parquet":
             raise ValueError(f"unknown file format {table.file_format!r}")
         elif table.partitions > 1:
             placed = rows.withColumn("_part", table.partition).hint("rebalance", "_part")
-            placed.write.partitionBy("_part").parquet(f"{self.location}/{folder}")
+            placed.write.parquet(path, partitionBy="_part", compression=COMPRESSION)
         else:
-            rows.write.parquet(f"{self.location}/{folder}")
+            rows.write.parquet(path, compression=COMPRESSION)
         return folder
 
     def _rewrite(self, name: str, table: _Table) -> None:

@@ -19,6 +19,7 @@ from plumbledger.operators.coercion import (
 from plumbledger.operators.frames import stack, stack_named, summary_table
 from plumbledger.operators.joins import require_unique
 from plumbledger.operators.keys import count_ids
+from plumbledger.operators.sieve import sift
 from plumbledger.operators.skew import lookup
 from plumbledger.plans.costs.cleaning import (
     CLEAN,
@@ -47,8 +48,11 @@ def held_entries(release: Release) -> DataFrame:
     applied = _applied(release).select("entry_id", "correction_id", "started_clean")
     moved = F.col("started_clean").eqNullSafe(F.col("held_in") != "clean")
     held = release.read(QUARANTINE).join(release.read(QUARANTINED_LINES), "entry_id")
-    rows = stack_named("held_in", {"clean": release.read(CLEAN), "quarantine": held})
-    return rows.join(applied, "entry_id", "left").withColumn("moved", moved).drop("started_clean")
+    clean, uncorrected = sift(release.read(CLEAN), applied, "entry_id")
+    rows = stack_named("held_in", {"clean": clean, "quarantine": held})
+    others = uncorrected.withColumn("held_in", F.lit("clean"))
+    every = stack([rows.join(applied, "entry_id", "left"), others])
+    return every.withColumn("moved", moved).drop("started_clean")
 
 
 def merge_entries(release: Release, delivery: DataFrame) -> None:
@@ -79,8 +83,8 @@ def merge_corrections(release: Release, delivery: DataFrame) -> None:
     lines = {name: release.read(name, touching=delivery) for name in (CLEAN, QUARANTINED_LINES)}
     started = _applied(release, delivery).select("entry_id", "started_clean")
     corrected = (
-        stack_named("table", lines)
-        .join(standing_corrections(delivery.unionByName(earlier)), "entry_id")
+        sift(stack_named("table", lines), delivery, "entry_id")
+        .possible.join(standing_corrections(delivery.unionByName(earlier)), "entry_id")
         .join(started, "entry_id", "left")
         .withColumn("started_clean", F.coalesce("started_clean", F.col("table") == CLEAN))
     )

@@ -27,6 +27,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from plumbledger.operators.sieve import sift
+from plumbledger.operators.skew import is_broadcastable
 from plumbledger.sources import filesystem
 from plumbledger.sources.csv_files import read_csv, write_csv
 from plumbledger.sources.workspace import scratch_path
@@ -318,10 +320,16 @@ class Release:
         schema = StructType.fromJson(table.schema).add("_kept", "boolean").add("_order", "integer")
         rows = self._scan(schema, *table.folders, *table.change_sets)
         changes = self._scan(schema, *table.change_sets).select(*table.key, "_order")
+        unchanged = rows.where(F.lit(False))
+        if not is_broadcastable(changes) and self._is_mostly_unchanged(table):
+            rows, unchanged = sift(rows, self._scan(schema, *table.change_sets), *table.key)
         is_later = changes["_order"] > F.coalesce(rows["_order"], F.lit(0))
         supersedes = [*(changes[name].eqNullSafe(rows[name]) for name in table.key), is_later]
         standing = rows.join(changes, supersedes, "left_anti")
-        return standing.where("_kept IS NOT FALSE").drop("_kept", "_order")
+        return standing.where("_kept IS NOT FALSE").union(unchanged).drop("_kept", "_order")
+
+    def _is_mostly_unchanged(self, table: _Table) -> bool:
+        return sum(map(self._size, table.change_sets)) < sum(map(self._size, table.folders))
 
 
 def _with_state(name: str, tables: dict[str, _Table]) -> dict[str, _Table]:

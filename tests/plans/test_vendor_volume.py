@@ -31,3 +31,9 @@ def test_fuzzy_clusters(spark, exports, joined_signatures):
     found = scoring.fuzzy_name_clusters(spark, exports).collect()
     assert sorted(found) == [(0, 0, 3), (1, 0, 3), (2, 0, 3), (3, 3, 1)]
     assert sum(joined_signatures) == 0
+
+
+def test_the_guard_against_fuzzy_merging(spark, exports, joined_signatures):
+    guards = shortcuts.rejected_shortcut_guards(spark, exports)
+    assert ("fuzzy_merge", 2.0, 0.0, True) in guards.collect()
+    assert sum(joined_signatures) == 0

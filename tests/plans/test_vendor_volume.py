@@ -37,3 +37,9 @@ def test_the_guard_against_fuzzy_merging(spark, exports, joined_signatures):
     guards = shortcuts.rejected_shortcut_guards(spark, exports)
     assert ("fuzzy_merge", 2.0, 0.0, True) in guards.collect()
     assert sum(joined_signatures) == 0
+
+
+def test_the_scoreboard(spark, exports, joined_signatures):
+    fuzzy = scoring.vendor_strategy_scoreboard(spark, exports).where("strategy = 'fuzzy'").first()
+    assert (fuzzy.clusters, fuzzy.predicted_pairs, fuzzy.agreed_pairs) == (2, 3, 1)
+    assert sum(joined_signatures) == 0

@@ -43,3 +43,9 @@ def test_the_scoreboard(spark, exports, joined_signatures):
     fuzzy = scoring.vendor_strategy_scoreboard(spark, exports).where("strategy = 'fuzzy'").first()
     assert (fuzzy.clusters, fuzzy.predicted_pairs, fuzzy.agreed_pairs) == (2, 3, 1)
     assert sum(joined_signatures) == 0
+
+
+def test_contaminated_clusters(spark, exports, joined_signatures):
+    [cluster] = scoring.fuzzy_contaminated_clusters(spark, exports).collect()
+    assert (cluster.cluster_id, cluster.records, cluster.companies) == (0, 3, 2)
+    assert sum(joined_signatures) == 0

@@ -20,16 +20,26 @@ ENTITIES = "vendor_entities"
 _SIGNATURES = f"{ENTITIES}.signatures"
 _SCHEME = f"{ENTITIES}.scheme"
 
+# A name has hundreds of signatures. For a batch with more names than this, and more than this share
+# of the entities, one search among all entities moves less data than their signatures would.
+BULK_NAMES, BULK_SHARE = 10_000, 0.01
+
 
 def entities_near(release: Release, names: DataFrame) -> DataFrame:
     """At least those stored entities whose `norm_key` is a near miss of one among `names`.
 
     The signatures are made once the entities fill several partitions. They are only added to; one
-    of a name that an entity no longer has costs a comparison and nothing else.
+    of a name that an entity no longer has costs a comparison and nothing else. A bulk of `names`
+    is compared with all entities, and leaves the signatures to be made anew for the next few.
     """
     release.partition(by_value("cluster_key"), ENTITIES)
     if not release.is_partitioned(ENTITIES):
         return release.read(ENTITIES)
+    count = names.count()
+    if count > BULK_NAMES and count > BULK_SHARE * release.read(ENTITIES).count():
+        release.drop(_SIGNATURES)
+        release.drop(_SCHEME)
+        return release.read(ENTITIES)
     wanted = _signatures(_current_scheme(release), names, to_store=False).select("signature")
     wanted = materialize(wanted.distinct(), "wanted")
     release.partition(by_value("signature"), _SIGNATURES)

@@ -6,9 +6,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from plumbledger.operators.skew import lookup
+from plumbledger.operators.sieve import sift
+from plumbledger.operators.skew import is_broadcastable, lookup
 from plumbledger.sources.releases import Release, by_id_range, by_value
 
+# More values than this lie in so many partitions that an index costs more than it saves.
+MOST_VALUES_BY_INDEX = 50_000
+
 
 @dataclass(frozen=True)
 class IndexedTable:
@@ -33,10 +37,11 @@ class IndexedTable:
         values = values.distinct()
 
         def among(rows: DataFrame) -> DataFrame:
+            rows = rows if is_broadcastable(values) else sift(rows, values, column).possible
             return lookup(rows, values, column, "left_semi", row_id=self.key, match_nulls=True)
 
         release.partition(by_id_range(self.key), self.name)
-        if not release.is_partitioned(self.name):
+        if not release.is_partitioned(self.name) or values.count() > MOST_VALUES_BY_INDEX:
             return among(release.read(self.name))
         index = self._index(column)
         if index not in release:
@@ -47,7 +52,13 @@ class IndexedTable:
 
     def upsert(self, release: Release, rows: DataFrame) -> DataFrame:
         """Insert or replace `rows`, and return them as read back."""
-        written = release.upsert(self.name, rows, [self.key])
+        return self._indexed(release, release.upsert(self.name, rows, [self.key]))
+
+    def append(self, release: Release, rows: DataFrame) -> DataFrame:
+        """Add `rows` whose keys the table has never held, and return them as read back."""
+        return self._indexed(release, release.append(self.name, rows))
+
+    def _indexed(self, release: Release, written: DataFrame) -> DataFrame:
         for column in self.columns:
             if self._index(column) in release:
                 release.append(self._index(column), written.select(column, self.key))

@@ -22,6 +22,7 @@ from plumbledger.operators.components import label_components
 from plumbledger.operators.entities import resolve_entities
 from plumbledger.operators.frames import stack, summary_table
 from plumbledger.operators.joins import measure_totals, require_preserved, require_unique
+from plumbledger.operators.keys import common_ids, count_ids
 from plumbledger.operators.ordinals import number_rows
 from plumbledger.operators.skew import lookup
 from plumbledger.operators.verdicts import safe_groups, standing_verdicts
@@ -58,11 +59,11 @@ def merge_delivery(
     spark = release.spark
     no_facts = summary_table(spark, [], _FACT_COLUMNS)
     facts = no_facts if facts is None else facts.to(no_facts.schema)
-    concurrently(
-        spark,
-        lambda: require_unique(records, "record_id"),
-        lambda: require_unique(facts, "entry_id"),
+    _, fact_ids = concurrently(
+        spark, lambda: require_unique(records, "record_id"), count_ids(facts, "entry_id").first
     )
+    if fact_ids.surplus:
+        require_unique(facts, "entry_id")
     evidence = add_evidence(release, Evidence(records, aliases, decisions))
     groups = materialize(_groups(evidence), "groups")
     release.partition(by_id_range("record_id"), MEMBERSHIP)
@@ -123,23 +124,36 @@ def _assign_masters(groups: DataFrame, before: DataFrame, issued: int) -> tuple[
 
 
 def _merge_facts(release: Release, facts: DataFrame, moves: DataFrame) -> DataFrame:
-    """Store the delivered facts, re-point those of moved records, and return the latter."""
-
-    def undelivered(stored: DataFrame) -> DataFrame:
-        return stored.select(*facts.columns).join(facts, "entry_id", "left_anti")
+    """Store the delivered facts, re-point those of moved records, and return the latter.
 
+    New facts are appended, so that later reads need not compare them with the stored ones.
+    """
+    masters = release.read(MEMBERSHIP, touching=facts).select("record_id", "master_id")
     routes = moves.select("record_id", "from_master", "master_id")
-    booked = _FACTS.matching(release, routes.select("record_id")) if FACTS in release else facts
-    repointed = lookup(undelivered(booked), routes, "record_id", "inner", row_id="entry_id")
+    resent = materialize(common_ids(_FACTS.near(release, facts), facts, "entry_id"), "resent")
+
+    def by_resent(rows: DataFrame, how: str) -> DataFrame:
+        return lookup(rows.select(*facts.columns), resent, "entry_id", how, match_nulls=True)
+
+    def with_master(rows: DataFrame) -> DataFrame:
+        return lookup(rows, masters, "record_id", row_id="entry_id")
+
+    booked = facts.limit(0)
+    if FACTS in release:
+        booked = _FACTS.matching(release, routes.select("record_id"))
+        booked = materialize(by_resent(booked, "left_anti"), "booked")
+    repointed = lookup(booked, routes, "record_id", "inner", row_id="entry_id")
     repointed = materialize(repointed, "repointed")
-    masters = release.read(MEMBERSHIP, touching=facts).select("record_id", "master_id")
-    delivered = lookup(facts, masters, "record_id", row_id="entry_id")
-    changed = delivered.unionByName(repointed.drop("from_master"))
     touched = facts.unionByName(repointed.select(*facts.columns))
 
     before = _FACTS.near(release, touched)
-    _FACTS.upsert(release, changed)
-    expected = measure_totals(undelivered(before).unionByName(facts), "amount")
+    changed = repointed.drop("from_master")
+    if not resent.isEmpty():
+        changed = changed.unionByName(with_master(by_resent(facts, "left_semi")))
+    if FACTS in release:
+        _FACTS.upsert(release, changed)
+    _FACTS.append(release, with_master(by_resent(facts, "left_anti")))
+    expected = measure_totals(by_resent(before, "left_anti").unionByName(facts), "amount")
     require_preserved(expected, measure_totals(_FACTS.near(release, touched), "amount"), "amount")
     return repointed
 

@@ -19,7 +19,7 @@ from plumbledger.functions.text import is_blank, or_empty, strip
 from plumbledger.operators.components import connected_components, label_components
 from plumbledger.operators.ordinals import number_rows
 from plumbledger.operators.similarity_join import SimilarityJoin
-from plumbledger.operators.skew import lookup
+from plumbledger.operators.skew import is_broadcastable, lookup
 from plumbledger.sources.workspace import materialize
 
 NUMBER_TAG = "BRN:"
@@ -121,7 +121,10 @@ def cluster_records(
     keyed, key = key_records(registry), "norm_key"
     if aliases is not None:
         key = "family_key"
-        keyed = label_components(keyed, "norm_key", alias_families(aliases), key, "record_id")
+        families = alias_families(aliases)
+        # A larger table takes a second pass over the rows, which must not key the names again.
+        keyed = keyed if is_broadcastable(families) else materialize(keyed, "name_keys")
+        keyed = label_components(keyed, "norm_key", families, key, "record_id")
     clustered = assign_clusters(materialize(keyed, "name_keys"), key, isolate_blank)
     return materialize(clustered, "clustered")
 

@@ -28,15 +28,33 @@ def count_ids(rows: DataFrame, id_column: str, **sums: Column) -> DataFrame:
     Each run of 64 ids shares one word of bits, so ids issued in sequence need a fraction of the
     shuffle that grouping by id would. `sums` are further counts or totals to take in the same pass.
     """
-    bit = F.expr(f"shiftleft(1L, int(coalesce(`{id_column}`, 0) & 63))")
     words = rows.groupBy(F.shiftright(id_column, 6)).agg(
         F.count("*").alias("rows"),
-        (F.count("*") - F.bit_count(F.bit_or(bit))).alias("surplus"),
+        (F.count("*") - F.bit_count(_id_bits(id_column))).alias("surplus"),
         *(figure.alias(name) for name, figure in sums.items()),
     )
     return words.agg(*(total(name, kind).alias(name) for name, kind in words.dtypes[1:]))
 
 
+def common_ids(left: DataFrame, right: DataFrame, id_column: str) -> DataFrame:
+    """The integer ids that both tables hold, null among them; shuffled as in `count_ids`."""
+    word = F.shiftright(F.col(id_column).cast("bigint"), 6).alias("word")
+    sides = (rows.groupBy(word).agg(_id_bits(id_column).alias("bits")) for rows in (left, right))
+    return (
+        stack(sides)
+        .groupBy("word")
+        .agg(F.count("*").alias("sides"), F.bit_and("bits").alias("bits"))
+        .where("sides = 2 AND bits != 0")
+        .selectExpr("*", "explode(sequence(0, 63)) AS place")
+        .where("bit_get(bits, place) = 1")
+        .select((F.shiftleft("word", 6) + F.col("place")).alias(id_column))
+    )
+
+
+def _id_bits(id_column: str) -> Column:
+    return F.expr(f"bit_or(shiftleft(1L, int(coalesce(`{id_column}`, 0) & 63)))")
+
+
 def key_cardinality(rows: DataFrame, key: str) -> DataFrame:
     """One row that says whether `key` is unique and how badly it repeats."""
     size = F.col("count")

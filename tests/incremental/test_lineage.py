@@ -98,3 +98,23 @@ def test_replaying_ten_deliveries_gives_the_final_master(spark, tmp_path):
     assert -sizes == {None: len(records)} and release.report["masters"] == len(final)
     at_once = companies(merge(spark, tmp_path / "once", records, aliases, decisions))
     assert set(final.values()) == set(at_once.values())
+
+
+def test_only_resent_and_repointed_facts_are_stored_as_changes(
+    spark, tmp_path, no_broadcast, monkeypatch
+):
+    changed, upsert = [], Release.upsert
+
+    def noting_changes(release, name, *arguments):
+        written = upsert(release, name, *arguments)
+        if name == lineage.FACTS:
+            changed.extend(row.entry_id for row in written.collect())
+        return written
+
+    merge(spark, tmp_path, [(1, "가람")], facts=[(-65, 1, 5), (63, 1, 6), (64, 2, 7), (65, 2, 1)])
+    monkeypatch.setattr(Release, "upsert", noting_changes)
+    release = merge(spark, tmp_path, [(2, "누리")], facts=[(-65, 2, 8), (62, 1, 9), (65, 1, 2)])
+
+    facts = sorted(release.read(lineage.FACTS).select("entry_id", "amount", "master_id").collect())
+    assert facts == [(-65, 8, 2), (62, 9, 1), (63, 6, 1), (64, 7, 2), (65, 2, 1)]
+    assert sorted(changed) == [-65, 64, 65]

@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from plumbledger.plans.ledger import publish, restart
+from plumbledger.plans.ledger import publish, refresh, restart
 from tests.support.compare import assert_same_rows
 from tests.support.exports import write_exports
 
@@ -49,3 +49,8 @@ def test_the_ledger_is_the_same_however_the_names_are_sliced(
     whole = publish.cost_ledger_publish(spark, exports).collect()
     monkeypatch.setattr("plumbledger.operators.skew.SLICE_BYTES", slice_bytes)
     assert_same_rows(publish.cost_ledger_publish(spark, exports).collect(), whole)
+
+
+def test_a_full_refresh_does_not_shuffle_the_entries(spark, exports, shuffled_columns):
+    assert ("clean_cost_entries", True, 150, 14) in refresh.full_refresh(spark, exports).collect()
+    assert "norm_key" in shuffled_columns and "amount_raw" not in shuffled_columns

@@ -54,3 +54,11 @@ def test_the_ledger_is_the_same_however_the_names_are_sliced(
 def test_a_full_refresh_does_not_shuffle_the_entries(spark, exports, shuffled_columns):
     assert ("clean_cost_entries", True, 150, 14) in refresh.full_refresh(spark, exports).collect()
     assert "norm_key" in shuffled_columns and "amount_raw" not in shuffled_columns
+
+
+def test_the_stage_log_adds_up_all_passes(spark, exports, shuffled_columns, monkeypatch):
+    monkeypatch.setattr("plumbledger.operators.skew.SLICE_BYTES", 200)
+    stages = sorted(publish.cost_ledger_stage_log(spark, exports).collect())
+    assert stages[0][1:4] == (200, 150, 50)
+    assert stages[3][1:] == (150, 150, 0, None, None, 14)
+    assert "norm_key" in shuffled_columns and "amount_raw" not in shuffled_columns

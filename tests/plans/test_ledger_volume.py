@@ -62,3 +62,11 @@ def test_the_stage_log_adds_up_all_passes(spark, exports, shuffled_columns, monk
     assert stages[0][1:4] == (200, 150, 50)
     assert stages[3][1:] == (150, 150, 0, None, None, 14)
     assert "norm_key" in shuffled_columns and "amount_raw" not in shuffled_columns
+
+
+def test_publishing_does_not_shuffle_the_entries(spark, exports, shuffled_columns):
+    ledger = publish.cost_ledger_publish(spark, exports).collect()
+    vendors = {n: f"{'abcdefg'[n % 7] * 5} works" for n in range(1, 11)}
+    assert len(ledger) == 150
+    assert all(row.vendor_name == vendors.get(row.contract_id) for row in ledger)
+    assert "norm_key" in shuffled_columns and "amount_raw" not in shuffled_columns

@@ -70,3 +70,16 @@ def test_names_of_repeated_characters_are_searched_once_per_signature(spark):
     texts = dict(enumerate(names + ["-" * length for length in range(40, SHORT_TEXT)]))
     pairs = SimilarityJoin(frame(spark, texts), 0.78).pairs().collect()
     assert {(row.id_a, row.id_b) for row in pairs} == all_similar_pairs(texts, 0.78).keys()
+
+
+def test_a_bucket_returns_no_more_links_than_it_takes_to_connect_its_names(spark):
+    stems = ["garamsol steel", "nuribeol power", "한빛누리종합건설"]
+    texts = dict(enumerate(f"{stem} {n:02d}" for stem in stems for n in range(40)))
+    links = SimilarityJoin(frame(spark, texts), 0.8).links().collect()
+    assert components(texts, links) == components(texts, all_similar_pairs(texts, 0.8))
+    assert len(links) == len(texts) - len(stems)
+
+
+@pytest.mark.parametrize(("names", "links"), [(["tide", "diet"], []), (["diet", "tide"], [(0, 1)])])
+def test_links_are_scored_with_the_smaller_id_first(spark, names, links):
+    assert SimilarityJoin(frame(spark, dict(enumerate(names))), 0.5).links().collect() == links

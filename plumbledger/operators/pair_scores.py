@@ -14,19 +14,30 @@ from plumbledger.functions.numbers import pairs_among, total
 from plumbledger.operators.frames import stack, summary_table
 
 
-def pair_scores(records: DataFrame, groupings: Sequence[str], label: str) -> DataFrame:
+def pair_scores(
+    records: DataFrame, groupings: Sequence[str], label: str, groups: Sequence[DataFrame] = ()
+) -> DataFrame:
     """One row per `strategy`, which is a column of `records` that groups them.
 
     `clusters` counts the groups of all records. Precision (of the pairs put together, how many
     belong together) and recall (the reverse) cover the records with a non-null `label`, and are
     1 when there is no pair to judge.
+
+    Unlabelled records may be left out if their `groups` are given: frames that have some of the
+    strategies' columns. These add to `clusters` only, and are shuffled once instead of twice.
     """
-    as_text = records.select(label, *(F.col(name).cast("string") for name in groupings))
+
+    def by_strategy(rows: DataFrame, *kept: str) -> DataFrame:
+        names = [name for name in groupings if name in rows.columns]
+        as_text = rows.select(*kept, *(F.col(name).cast("string") for name in names))
+        return as_text.unpivot(list(kept), names, "strategy", "cluster")
+
     cells = (
-        as_text.unpivot(label, list(groupings), "strategy", "cluster")
+        by_strategy(records.select(label, *groupings), label)
         .groupBy("strategy", "cluster", label)
         .agg(F.count(label).alias("labelled"))
     )
+    cells = stack([cells, *(by_strategy(rows).withColumn("labelled", F.lit(0)) for rows in groups)])
     size, grouped = F.sum("labelled"), F.col("cluster").isNotNull()
     margins = cells.groupingSets(
         [["strategy", "cluster"], ["strategy", label]], "strategy", "cluster", label

@@ -16,6 +16,7 @@ from plumbledger.operators.entities import (
 from plumbledger.operators.fuzzy import fuzzy_clusters
 from plumbledger.operators.joins import require_one_to_one
 from plumbledger.operators.pair_scores import pair_scores
+from plumbledger.operators.sieve import sift
 from plumbledger.operators.skew import lookup
 from plumbledger.session import concurrently
 from plumbledger.sources.tables import read_table, read_tables
@@ -64,16 +65,23 @@ def vendor_strategy_scoreboard(spark: SparkSession, source: str) -> DataFrame:
         lambda: _fuzzy_names(registry),
         lambda: require_one_to_one(registry, labels, "record_id"),
     )
-    groupings = {
+    by_name = {
         "exact": F.col("text"),
         "lower_strip": F.lower(strip("text")),
         "fuzzy": F.col("cluster_id"),
-        "deterministic": F.col("cluster_key"),
     }
-    records = clustered.selectExpr("record_id", "vendor_name_raw AS text", "cluster_key")
-    grouped = lookup(records, names.select("text", "cluster_id"), "text", row_id="record_id")
-    labelled = grouped.withColumns(groupings).join(labels, "record_id", "left")
-    return pair_scores(labelled, list(groupings), LABEL)
+    records = clustered.selectExpr(
+        "record_id", "vendor_name_raw AS text", "cluster_key AS deterministic"
+    )
+    labelled = lookup(
+        records.join(labels.dropna(), "record_id"),
+        names.select("text", "cluster_id"),
+        "text",
+        row_id="record_id",
+        keys_from=records,
+    )
+    groups = [names.withColumns(by_name), records]
+    return pair_scores(labelled.withColumns(by_name), [*by_name, "deterministic"], LABEL, groups)
 
 
 def vendor_false_merges(spark: SparkSession, source: str) -> DataFrame:
@@ -171,7 +179,7 @@ def fuzzy_contaminated_clusters(spark: SparkSession, source: str) -> DataFrame:
     """The fuzzy clusters that would fuse different real companies, with their first names."""
     registry, labels = read_tables(spark, source, "vendor_registry", "vendor_labels")
     names = _fuzzy_names(registry)
-    contaminated = (
+    contaminated = materialize(
         _with_fuzzy_cluster(registry, names)
         .join(labels, "record_id", "left")
         .groupBy("cluster_id")
@@ -180,13 +188,15 @@ def fuzzy_contaminated_clusters(spark: SparkSession, source: str) -> DataFrame:
             F.count(LABEL).alias("labelled_records"),
             F.count_distinct(LABEL).alias("companies"),
         )
-        .where(F.col("companies") > 1)
+        .where(F.col("companies") > 1),
+        "contaminated",
     )
+    wanted = sift(names, contaminated, "cluster_id").possible
     # Spark applies a rank limit before the shuffle, so a giant cluster sends only a few names.
     place = F.row_number().over(Window.partitionBy("cluster_id").orderBy("id"))
     in_order = F.sort_array(F.collect_list(F.struct("id", "text")))
     examples = (
-        names.withColumn("place", place)
+        wanted.withColumn("place", place)
         .where(F.col("place") <= EXAMPLE_NAMES)
         .groupBy("cluster_id")
         .agg(in_order["text"].alias("example_names"))

@@ -49,3 +49,55 @@ def test_contaminated_clusters(spark, exports, joined_signatures):
     [cluster] = scoring.fuzzy_contaminated_clusters(spark, exports).collect()
     assert (cluster.cluster_id, cluster.records, cluster.companies) == (0, 3, 2)
     assert sum(joined_signatures) == 0
+
+
+@pytest.fixture
+def partly_labelled(tmp_path) -> str:
+    names = ["Garamsol Steel", "Garamsol Steel Co", "Garamsil Steel", "Garamsol Steel"]
+    names += ["누리벌전기", "NURI", "nuri ", None]
+    labels = [(0, 1), (2, 2), (3, None), (99, 1)]
+    return write_exports(tmp_path, vendor_registry=list(enumerate(names)), vendor_labels=labels)
+
+
+@pytest.fixture
+def looked_up_by_name(monkeypatch) -> list[int]:
+    counts, lookup = [], scoring.lookup
+
+    def count_and_look_up(rows, table, on, *arguments, **options):
+        if on == "text":
+            counts.append(rows.count())
+        return lookup(rows, table, on, *arguments, **options)
+
+    monkeypatch.setattr(scoring, "lookup", count_and_look_up)
+    return counts
+
+
+def test_the_scoreboard_counts_unlabelled_groups_without_joining_their_records(
+    spark, partly_labelled, looked_up_by_name
+):
+    scores = scoring.vendor_strategy_scoreboard(spark, partly_labelled).collect()
+    assert {row.strategy: (row.clusters, row.predicted_pairs) for row in scores} == {
+        "exact": (7, 0),
+        "lower_strip": (6, 0),
+        "fuzzy": (5, 1),
+        "deterministic": (6, 0),
+    }
+    assert looked_up_by_name == [2]
+
+
+def test_examples_are_ranked_for_contaminated_clusters_only(
+    spark, partly_labelled, no_broadcast, monkeypatch
+):
+    frame, ranked = type(spark.range(0)), []
+    with_column = frame.withColumn
+
+    def note_ranked(rows, name, value):
+        if name == "place":
+            ranked.extend(row.text for row in rows.collect())
+        return with_column(rows, name, value)
+
+    monkeypatch.setattr(frame, "withColumn", note_ranked)
+    examples = ["Garamsol Steel", "Garamsol Steel Co", "Garamsil Steel"]
+    found = scoring.fuzzy_contaminated_clusters(spark, partly_labelled).collect()
+    assert found == [(0, 4, 2, 2, examples)]
+    assert sorted(ranked) == sorted(examples)

@@ -1,6 +1,7 @@
 """All names here are made up."""
 
 import random
+import re
 from dataclasses import replace
 
 import pytest
@@ -83,3 +84,11 @@ def test_a_bucket_returns_no_more_links_than_it_takes_to_connect_its_names(spark
 @pytest.mark.parametrize(("names", "links"), [(["tide", "diet"], []), (["diet", "tide"], [(0, 1)])])
 def test_links_are_scored_with_the_smaller_id_first(spark, names, links):
     assert SimilarityJoin(frame(spark, dict(enumerate(names))), 0.5).links().collect() == links
+
+
+def test_names_go_to_their_blocks_in_text_order_and_in_narrow_rows(spark, crowded, capsys):
+    texts = frame(spark, crowded[0]).withColumn("is_open", F.col("id") % 2 == 0)
+    short_candidates(texts, SignatureScheme.fit(texts, 0.8, None), 2, 10_000).explain("formatted")
+    plan = capsys.readouterr().out
+    assert re.findall(r"Input \[(\d+)\].*\nArguments: hashpartitioning\(block", plan) == ["4"]
+    assert re.search(r"\) Sort.*\n.*\nArguments: \[text#\d+ ASC", plan)

@@ -5,7 +5,7 @@ Pairs are counted from group sizes and never listed.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +15,10 @@ from plumbledger.operators.frames import stack, summary_table
 
 
 def pair_scores(
-    records: DataFrame, groupings: Sequence[str], label: str, groups: Sequence[DataFrame] = ()
+    records: DataFrame,
+    groupings: Sequence[str],
+    label: str,
+    groups: Mapping[str, DataFrame] | None = None,
 ) -> DataFrame:
     """One row per `strategy`, which is a column of `records` that groups them.
 
@@ -23,21 +26,16 @@ def pair_scores(
     belong together) and recall (the reverse) cover the records with a non-null `label`, and are
     1 when there is no pair to judge.
 
-    Unlabelled records may be left out if their `groups` are given: frames that have some of the
-    strategies' columns. These add to `clusters` only, and are shuffled once instead of twice.
+    Unlabelled records may be left out if `groups` gives each strategy a frame with one row for
+    each of its groups. Those rows are only counted, where they lie.
     """
-
-    def by_strategy(rows: DataFrame, *kept: str) -> DataFrame:
-        names = [name for name in groupings if name in rows.columns]
-        as_text = rows.select(*kept, *(F.col(name).cast("string") for name in names))
-        return as_text.unpivot(list(kept), names, "strategy", "cluster")
-
+    groups = groups or {}
     cells = (
-        by_strategy(records.select(label, *groupings), label)
+        records.select(label, *(F.col(name).cast("string") for name in groupings))
+        .unpivot(label, list(groupings), "strategy", "cluster")
         .groupBy("strategy", "cluster", label)
         .agg(F.count(label).alias("labelled"))
     )
-    cells = stack([cells, *(by_strategy(rows).withColumn("labelled", F.lit(0)) for rows in groups)])
     size, grouped = F.sum("labelled"), F.col("cluster").isNotNull()
     margins = cells.groupingSets(
         [["strategy", "cluster"], ["strategy", label]], "strategy", "cluster", label
@@ -47,11 +45,16 @@ def pair_scores(
     )
     # One empty row per strategy keeps it in the result when there are no records.
     strategies = summary_table(records.sparkSession, zip(groupings), "strategy string")
+    is_group = grouped & ~F.col("strategy").isin(list(groups))
+    given = (
+        rows.select(F.lit(name).alias("strategy"), F.lit(True).alias("is_group"))
+        for name, rows in groups.items()
+    )
     counts = (
-        stack([margins, strategies])
+        stack([margins.withColumn("is_group", is_group), strategies, *given])
         .groupBy("strategy")
         .agg(
-            F.count("cluster").alias("clusters"),
+            F.count_if("is_group").alias("clusters"),
             total(F.when(grouped, F.col("pairs")), "bigint").alias("predicted_pairs"),
             total(F.when(F.col(label).isNotNull(), F.col("pairs")), "bigint").alias("true_pairs"),
             total(F.when(grouped, F.col("agreed")), "bigint").alias("agreed_pairs"),

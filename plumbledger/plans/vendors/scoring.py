@@ -80,8 +80,13 @@ def vendor_strategy_scoreboard(spark: SparkSession, source: str) -> DataFrame:
         row_id="record_id",
         keys_from=records,
     )
-    groups = [names.withColumns(by_name), records]
-    return pair_scores(labelled.withColumns(by_name), [*by_name, "deterministic"], LABEL, groups)
+    groups = {
+        "exact": names,
+        "lower_strip": names.select(by_name["lower_strip"]).distinct(),
+        "fuzzy": names.where(F.col("id") == F.col("cluster_id")),
+        "deterministic": records.select("deterministic").distinct(),
+    }
+    return pair_scores(labelled.withColumns(by_name), list(groups), LABEL, groups)
 
 
 def vendor_false_merges(spark: SparkSession, source: str) -> DataFrame:

@@ -68,3 +68,13 @@ def test_safe_groups_follow_one_rule_at_every_size(spark, verdicts_per_task):
     merged = {n: found.get(n, n) for n in range(400)}
     assert merged == merged_in_turn(range(400), sorted(verdicts), numbered)
     assert_lawful_merge(merged, verdicts, numbered)
+
+
+def test_pair_scores_count_given_groups_by_their_rows(spark):
+    rows = [("a", 1, 1), ("a", 2, 1), ("a", 3, 2), ("b", 4, None), ("c", 5, None)]
+    records = spark.createDataFrame(rows, "coarse string, apart bigint, truth bigint")
+    groups = {"coarse": spark.range(3), "apart": spark.range(5)}
+    assert_same_rows(
+        pair_scores(records.dropna(), list(groups), "truth", groups).collect(),
+        [("coarse", 3, 3, 1, 1, 1 / 3, 1.0), ("apart", 5, 0, 1, 0, 1.0, 0.0)],
+    )

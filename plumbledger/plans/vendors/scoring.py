@@ -184,12 +184,15 @@ def fuzzy_contaminated_clusters(spark: SparkSession, source: str) -> DataFrame:
     """The fuzzy clusters that would fuse different real companies, with their first names."""
     registry, labels = read_tables(spark, source, "vendor_registry", "vendor_labels")
     names = _fuzzy_names(registry)
+    # The names know their numbers of records, so only records with a label are joined to them.
+    # One that is labelled repeatedly counts once for each label.
+    is_repeat = F.row_number().over(Window.partitionBy("record_id").orderBy(LABEL)) > 1
     contaminated = materialize(
-        _with_fuzzy_cluster(registry, names)
-        .join(labels, "record_id", "left")
+        _with_fuzzy_cluster(sift(registry, labels, "record_id").possible, names)
+        .join(labels.withColumn("is_repeat", is_repeat), "record_id")
         .groupBy("cluster_id")
         .agg(
-            F.count("*").alias("records"),
+            F.count_if("is_repeat").alias("repeats"),
             F.count(LABEL).alias("labelled_records"),
             F.count_distinct(LABEL).alias("companies"),
         )
@@ -206,7 +209,13 @@ def fuzzy_contaminated_clusters(spark: SparkSession, source: str) -> DataFrame:
         .groupBy("cluster_id")
         .agg(in_order["text"].alias("example_names"))
     )
-    return contaminated.join(examples, "cluster_id")
+    sizes = wanted.groupBy("cluster_id").agg(F.sum("records").alias("size"))
+    records = (F.col("size") + F.col("repeats")).alias("records")
+    return (
+        contaminated.join(sizes, "cluster_id")
+        .join(examples, "cluster_id")
+        .select("cluster_id", records, "labelled_records", "companies", "example_names")
+    )
 
 
 def _fuzzy_names(registry: DataFrame) -> DataFrame:

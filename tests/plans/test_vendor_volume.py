@@ -101,3 +101,11 @@ def test_examples_are_ranked_for_contaminated_clusters_only(
     found = scoring.fuzzy_contaminated_clusters(spark, partly_labelled).collect()
     assert found == [(0, 4, 2, 2, examples)]
     assert sorted(ranked) == sorted(examples)
+
+
+def test_contaminated_clusters_count_unlabelled_records_without_joining_them(
+    spark, partly_labelled, no_broadcast, looked_up_by_name
+):
+    [cluster] = scoring.fuzzy_contaminated_clusters(spark, partly_labelled).collect()
+    assert cluster[:4] == (0, 4, 2, 2)
+    assert looked_up_by_name == [3]

@@ -29,6 +29,7 @@ from pyspark.sql.types import StructType
 
 from plumbledger.operators.sieve import sift
 from plumbledger.operators.skew import is_broadcastable
+from plumbledger.session import unsorted_writes
 from plumbledger.sources import filesystem
 from plumbledger.sources.csv_files import read_csv, write_csv
 from plumbledger.sources.workspace import scratch_path
@@ -151,7 +152,8 @@ class Release:
         with filesystem.temporary_folder(self.spark, self.location) as staging:
             for share in shares:
                 sides = share.withColumn("_side", condition.eqNullSafe(True))
-                sides.write.parquet(staging, "append", "_side", COMPRESSION)
+                with unsorted_writes(sides.sparkSession):
+                    sides.write.parquet(staging, "append", "_side", COMPRESSION)
             for side, tables in (("_side=true", if_true), ("_side=false", if_false)):
                 folders = []
                 if filesystem.exists(self.spark, f"{staging}/{side}"):
@@ -279,7 +281,8 @@ class Release:
             raise ValueError(f"unknown file format {table.file_format!r}")
         elif table.partitions > 1:
             placed = rows.withColumn("_part", table.partition).hint("rebalance", "_part")
-            placed.write.parquet(path, partitionBy="_part", compression=COMPRESSION)
+            with unsorted_writes(placed.sparkSession):
+                placed.write.parquet(path, partitionBy="_part", compression=COMPRESSION)
         else:
             rows.write.parquet(path, compression=COMPRESSION)
         return folder

@@ -70,3 +70,33 @@ def test_publishing_does_not_shuffle_the_entries(spark, exports, shuffled_column
     assert len(ledger) == 150
     assert all(row.vendor_name == vendors.get(row.contract_id) for row in ledger)
     assert "norm_key" in shuffled_columns and "amount_raw" not in shuffled_columns
+
+
+@pytest.fixture
+def ledger_writes(spark, tmp_path, monkeypatch):
+    """For each write of typed entries, Spark's plan for dealing them to their two folders."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def write_and_explain(writer, *arguments, **options):
+        write(writer, *arguments, **options)
+        if "_side" in writer._df.columns:
+            insert = "EXPLAIN FORMATTED INSERT INTO sides SELECT entry_id, _side FROM {rows}"
+            plans.append(spark.sql(insert, rows=writer._df).first().plan)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_explain)
+    spark.sql(
+        "CREATE TABLE sides (entry_id BIGINT, _side BOOLEAN) USING parquet "
+        f"PARTITIONED BY (_side) LOCATION '{tmp_path}/sides'"
+    )
+    yield plans
+    spark.sql("DROP TABLE sides")
+
+
+def sorts(plans: list[str]) -> list[int]:
+    return [len(re.findall(r"\) Sort\b", plan)) for plan in plans]
+
+
+def test_a_full_refresh_does_not_sort_the_entries(spark, exports, ledger_writes):
+    outputs = refresh.full_refresh(spark, exports).collect()
+    assert {("clean_cost_entries", True, 150, 14), ("quarantine", True, 50, None)} <= set(outputs)
+    assert sorts(ledger_writes) == [0]

@@ -1,4 +1,5 @@
 import random
+from contextlib import ExitStack
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -7,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from plumbledger.operators.frames import summary_table
-from plumbledger.session import concurrently
+from plumbledger.session import concurrently, unsorted_writes
 from plumbledger.sources.releases import CHANGE_SETS_BEFORE_REWRITE, Release
 from plumbledger.sources.workspace import materialize, scratch_block, shared_folder
 
@@ -122,3 +123,18 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_overlapping_writes_leave_the_session_as_they_found_it(spark):
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    with ExitStack() as later:
+        with unsorted_writes(spark):
+            later.enter_context(unsorted_writes(spark))
+        assert spark.conf.get(setting) == "3"
+    assert spark.conf.get(setting, None) is None
+
+    own = spark.newSession()
+    own.conf.set(setting, "7")
+    with unsorted_writes(own):
+        assert own.conf.get(setting) == "7"
+    assert own.conf.get(setting) == "7"

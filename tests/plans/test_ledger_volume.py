@@ -100,3 +100,10 @@ def test_a_full_refresh_does_not_sort_the_entries(spark, exports, ledger_writes)
     outputs = refresh.full_refresh(spark, exports).collect()
     assert {("clean_cost_entries", True, 150, 14), ("quarantine", True, 50, None)} <= set(outputs)
     assert sorts(ledger_writes) == [0]
+
+
+def test_no_pass_of_a_logged_run_sorts_the_entries(spark, exports, ledger_writes, monkeypatch):
+    monkeypatch.setattr("plumbledger.operators.skew.SLICE_BYTES", 200)
+    stages = sorted(publish.cost_ledger_stage_log(spark, exports).collect())
+    assert stages[0][1:4] == (200, 150, 50)
+    assert sorts(ledger_writes) == [0, 0, 0]

@@ -107,3 +107,9 @@ def test_no_pass_of_a_logged_run_sorts_the_entries(spark, exports, ledger_writes
     stages = sorted(publish.cost_ledger_stage_log(spark, exports).collect())
     assert stages[0][1:4] == (200, 150, 50)
     assert sorts(ledger_writes) == [0, 0, 0]
+
+
+def test_publishing_parts_interleaved_entries_without_a_sort(spark, exports, ledger_writes):
+    ledger = publish.cost_ledger_publish(spark, exports).collect()
+    assert sorted(row.entry_id for row in ledger) == [n for n in range(200) if n % 4 != 2]
+    assert sorts(ledger_writes) == [0]

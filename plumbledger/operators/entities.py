@@ -18,6 +18,7 @@ from plumbledger.functions.names import name_key
 from plumbledger.functions.text import is_blank, or_empty, strip
 from plumbledger.operators.components import connected_components, label_components
 from plumbledger.operators.ordinals import number_rows
+from plumbledger.operators.sieve import paired_rows
 from plumbledger.operators.similarity_join import SimilarityJoin
 from plumbledger.operators.skew import is_broadcastable, lookup
 from plumbledger.sources.workspace import materialize
@@ -167,8 +168,9 @@ def describe_pairs(pairs: DataFrame, details: DataFrame, end: str = "entity") ->
 def review_queue(entities: DataFrame, threshold: float = REVIEW_THRESHOLD) -> DataFrame:
     """The near misses with their names, most similar first, for a person to decide."""
     names = entities.select("entity_id", F.col("vendor_name").alias("name"))
+    pairs = near_misses(entities, threshold)
     return (
-        describe_pairs(near_misses(entities, threshold), names)
+        describe_pairs(pairs, paired_rows(names, pairs, "entity"))
         .select("entity_a", "name_a", "entity_b", "name_b", "similarity")
         .orderBy(F.desc("similarity"), "entity_a", "entity_b")
     )

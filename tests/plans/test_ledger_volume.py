@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from plumbledger.operators import skew
 from plumbledger.plans.ledger import publish, refresh, restart
 from tests.support.compare import assert_same_rows
 from tests.support.exports import write_exports
@@ -113,3 +114,20 @@ def test_publishing_parts_interleaved_entries_without_a_sort(spark, exports, led
     ledger = publish.cost_ledger_publish(spark, exports).collect()
     assert sorted(row.entry_id for row in ledger) == [n for n in range(200) if n % 4 != 2]
     assert sorts(ledger_writes) == [0]
+
+
+def test_a_logged_run_looks_up_only_the_vendors_that_are_queued(
+    spark, tmp_path, no_broadcast, monkeypatch
+):
+    names = [chr(0xAC00 + n) * 6 for n in range(150)] + ["north works", "north work"]
+    source = write_exports(tmp_path, vendor_registry=list(enumerate(names)))
+    shuffled, salt = {}, skew._salt_hot_keys
+
+    def count_and_salt(rows, table, *arguments):
+        shuffled[table.columns[1]] = table.count()
+        return salt(rows, table, *arguments)
+
+    monkeypatch.setattr(skew, "_salt_hot_keys", count_and_salt)
+    stages = sorted(publish.cost_ledger_stage_log(spark, source).collect())
+    assert (stages[1].entities, stages[1].pairs_queued) == (152, 1)
+    assert [shuffled[name] for name in ("text_a", "text_b", "name_a", "name_b")] == [2] * 4

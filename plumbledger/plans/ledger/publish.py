@@ -17,7 +17,7 @@ from plumbledger.operators.entities import Resolution, resolve_entities, review_
 from plumbledger.operators.frames import side_by_side, summary_table
 from plumbledger.operators.joins import attach, require_unique
 from plumbledger.operators.keys import count_ids
-from plumbledger.operators.skew import broadcast_slices
+from plumbledger.operators.skew import broadcast_slices, hashed_in_tasks
 from plumbledger.plans.costs.cleaning import CLEAN, Intake, stage_typed_shares
 from plumbledger.plans.ledger.checks import ledger_checks, ledger_figures
 from plumbledger.plans.vendors.resolution import REVIEW_QUEUE
@@ -77,6 +77,8 @@ def stage_ledger(release: Release, entries: DataFrame, resolution: Resolution) -
         }
     )
     slices = broadcast_slices(release.spark, entities.rows, entities.name_bytes)
+    if slices is None:
+        dimension = hashed_in_tasks(dimension, entities.rows, entities.name_bytes)
 
     def sliced(rows: DataFrame) -> list[DataFrame]:
         if slices in (None, 1):

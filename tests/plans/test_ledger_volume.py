@@ -131,3 +131,11 @@ def test_a_logged_run_looks_up_only_the_vendors_that_are_queued(
     stages = sorted(publish.cost_ledger_stage_log(spark, source).collect())
     assert (stages[1].entities, stages[1].pairs_queued) == (152, 1)
     assert [shuffled[name] for name in ("text_a", "text_b", "name_a", "name_b")] == [2] * 4
+
+
+def test_entries_that_must_be_shuffled_are_not_sorted(spark, exports, no_broadcast, ledger_writes):
+    ledger = publish.cost_ledger_publish(spark, exports).collect()
+    vendors = {n: f"{'abcdefg'[n % 7] * 5} works" for n in range(1, 11)}
+    assert len(ledger) == 150
+    assert all(row.vendor_name == vendors.get(row.contract_id) for row in ledger)
+    assert sorts(ledger_writes) == [0]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from plumbledger.errors import require
@@ -19,7 +19,6 @@ from plumbledger.operators.coercion import (
 from plumbledger.operators.frames import stack, stack_named, summary_table
 from plumbledger.operators.joins import require_unique
 from plumbledger.operators.keys import count_ids
-from plumbledger.operators.sieve import sift
 from plumbledger.operators.skew import lookup
 from plumbledger.plans.costs.cleaning import (
     CLEAN,
@@ -48,7 +47,7 @@ def held_entries(release: Release) -> DataFrame:
     applied = _applied(release).select("entry_id", "correction_id", "started_clean")
     moved = F.col("started_clean").eqNullSafe(F.col("held_in") != "clean")
     held = release.read(QUARANTINE).join(release.read(QUARANTINED_LINES), "entry_id")
-    clean, uncorrected = sift(release.read(CLEAN), applied, "entry_id")
+    clean, uncorrected = release.read_sifted(CLEAN, applied, "entry_id")
     rows = stack_named("held_in", {"clean": clean, "quarantine": held})
     others = uncorrected.withColumn("held_in", F.lit("clean"))
     every = stack([rows.join(applied, "entry_id", "left"), others])
@@ -80,15 +79,15 @@ def merge_corrections(release: Release, delivery: DataFrame) -> None:
     _open(release)
     named = delivery.select("entry_id").distinct()
     earlier = _received(release, delivery).join(named, "entry_id", "left_semi")
-    lines = {name: release.read(name, touching=delivery) for name in (CLEAN, QUARANTINED_LINES)}
+    lines = {n: release.read_matching(n, delivery, "entry_id") for n in (CLEAN, QUARANTINED_LINES)}
     started = _applied(release, delivery).select("entry_id", "started_clean")
     corrected = (
-        sift(stack_named("table", lines), delivery, "entry_id")
-        .possible.join(standing_corrections(delivery.unionByName(earlier)), "entry_id")
+        stack_named("table", lines)
+        .join(standing_corrections(delivery.unionByName(earlier)), "entry_id")
         .join(started, "entry_id", "left")
         .withColumn("started_clean", F.coalesce("started_clean", F.col("table") == CLEAN))
     )
-    _apply(release, corrected, delivery.distinct())
+    _apply(release, corrected, delivery)
 
 
 def _open(release: Release) -> None:
@@ -99,31 +98,40 @@ def _open(release: Release) -> None:
 def _apply(release: Release, entries: DataFrame, sent: DataFrame) -> None:
     """Store the entries as their `amount_raw` now reads, and set aside what else was `sent`."""
     entries = materialize(with_amount(entries), "corrected")
-    ids, before = entries.select("entry_id"), _stored_ids(release, entries)
+    ids = entries.select("entry_id")
     clean, held = readable(entries), entries.where(F.isnull("amount"))
     applied = entries.dropna(subset=["correction_id"]).select(*_CORRECTION_COLUMNS, "started_clean")
-    unknown = lookup(sent, ids, "entry_id", "left_anti", row_id="correction_id")
+    unknown = lookup(
+        sent.distinct(), ids, "entry_id", "left_anti", row_id="correction_id", keys_from=sent
+    )
     claimed = _unknown(release, entries).join(ids, "entry_id", "left_semi")
     upsert = partial(release.upsert, key=["entry_id"])
-    *_, expected = concurrently(
+    concurrently(
         release.spark,
         partial(upsert, CLEAN, clean.select(*CLEAN_COLUMNS), delete=held),
         partial(upsert, QUARANTINE, quarantined(held), delete=clean),
         partial(upsert, QUARANTINED_LINES, held.select(*LINE_COLUMNS), delete=clean),
         partial(upsert, APPLIED_CORRECTIONS, applied),
         lambda: release.upsert(UNKNOWN_CORRECTIONS, unknown, _CORRECTION_COLUMNS[:2], claimed),
-        count_ids(before.union(ids), "entry_id").first,
     )
-    found = count_ids(_stored_ids(release, entries), "entry_id").first()
-    once_each = found == (expected.rows - expected.surplus, 0)
+    found, displaced = _count_entries(release, ids)
+    once_each = found.surplus == 0 and found.written == displaced.rows - displaced.surplus
     require("the corrected costs", {"every entry in exactly one table": once_each})
-    release.note(entries_rewritten=expected.surplus)
+    release.note(entries_rewritten=displaced.surplus)
     release.publish()
 
 
+def _count_entries(release: Release, merged: DataFrame) -> tuple[Row, Row]:
+    """Count the ids that now stand, and those that are owed a new row: `merged` or taken out."""
+    ids = stack([_stored_ids(release, merged), merged.withColumn("stands", F.lit(False))])
+    counts = count_ids(ids, "entry_id", "stands", written=F.count_if(~F.col("stood")))
+    sides, none = {row.stands: row for row in counts.collect()}, Row(rows=0, surplus=0, written=0)
+    return sides.get(True, none), sides.get(False, none)
+
+
 def _stored_ids(release: Release, touching: DataFrame) -> DataFrame:
-    tables = (release.read(name, touching=touching) for name in (CLEAN, QUARANTINE))
-    return stack(tables).select("entry_id")
+    tables = (release.read_around_upsert(name, touching) for name in (CLEAN, QUARANTINE))
+    return stack(tables).select("entry_id", "stood", "stands")
 
 
 def _no_corrections(release: Release) -> DataFrame:

@@ -22,18 +22,20 @@ def repeated_keys(rows: DataFrame, *key: str) -> DataFrame:
     return rows.groupBy(*key).count().where(F.col("count") > 1)
 
 
-def count_ids(rows: DataFrame, id_column: str, **sums: Column) -> DataFrame:
+def count_ids(rows: DataFrame, id_column: str, *by: str, **sums: Column) -> DataFrame:
     """One row: the number of `rows`, and the `surplus` that repeat another row's integer id.
 
     Each run of 64 ids shares one word of bits, so ids issued in sequence need a fraction of the
     shuffle that grouping by id would. `sums` are further counts or totals to take in the same pass.
+    With `by`, there is one row for each group of those columns.
     """
-    words = rows.groupBy(F.shiftright(id_column, 6)).agg(
+    words = rows.groupBy(*by, F.shiftright(id_column, 6)).agg(
         F.count("*").alias("rows"),
         (F.count("*") - F.bit_count(_id_bits(id_column))).alias("surplus"),
         *(figure.alias(name) for name, figure in sums.items()),
     )
-    return words.agg(*(total(name, kind).alias(name) for name, kind in words.dtypes[1:]))
+    figures = words.dtypes[len(by) + 1 :]
+    return words.groupBy(*by).agg(*(total(name, kind).alias(name) for name, kind in figures))
 
 
 def common_ids(left: DataFrame, right: DataFrame, id_column: str) -> DataFrame:

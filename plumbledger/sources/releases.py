@@ -23,12 +23,13 @@ from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from plumbledger.operators.sieve import sift
-from plumbledger.operators.skew import is_broadcastable
+from plumbledger.operators.frames import stack
+from plumbledger.operators.sieve import Sifted, sift
+from plumbledger.operators.skew import is_broadcastable, lookup
 from plumbledger.session import unsorted_writes
 from plumbledger.sources import filesystem
 from plumbledger.sources.csv_files import read_csv, write_csv
@@ -77,6 +78,10 @@ class _Table:
     def partition(self) -> Column:
         return F.expr(f"pmod(coalesce({self.partition_by}, 0), {self.partitions})")
 
+    @property
+    def change_schema(self) -> StructType:
+        return StructType.fromJson(self.schema).add("_kept", "boolean").add("_order", "integer")
+
 
 class Release:
     """The tables at one location, plus this object's own unpublished changes to them.
@@ -100,6 +105,7 @@ class Release:
         self._noted: set[str] = set()
         self._published = {name: _Table(**table) for name, table in manifest["tables"].items()}
         self._tables = dict(self._published)
+        self._before_upsert: dict[str, _Table] = {}
 
     def __iter__(self) -> Iterator[str]:
         """The names of the tables."""
@@ -129,6 +135,39 @@ class Release:
             return self._with_changes(table)
         return self._scan(schema, *table.folders)
 
+    def read_matching(self, name: str, wanted: DataFrame, *key: str) -> DataFrame:
+        """At least the rows whose `key` is in `wanted`, from one pass over their partitions."""
+        table = self._touched(self._tables[name], wanted)
+        return self._standing(table, sift(self._history(table), wanted, *key).possible)
+
+    def read_sifted(self, name: str, wanted: DataFrame, *key: str) -> Sifted:
+        """`sift` the whole table by the `key` that its upserts use, in one pass for each side.
+
+        All rows that were ever changed count as possible, so the others have no changes to apply.
+        """
+        table = self._tables[name]
+        keys = wanted.select(*key).union(self._changes(table).select(*key))
+        possible, unchanged = sift(self._history(table), keys, *key)
+        return Sifted(self._standing(table, possible), unchanged.drop("_kept", "_order"))
+
+    def read_around_upsert(self, name: str, touching: DataFrame) -> DataFrame:
+        """The rows before and after this object's last upsert, for the cost of one `read`.
+
+        Each says whether it `stood` before, and whether it `stands` now. If the upsert had the
+        table rewritten, no row does both, and the old files are read as well as the new.
+        """
+        table = self._touched(self._tables[name], touching)
+        if not table.upserts:
+            old = self._with_changes(self._touched(self._before_upsert[name], touching))
+            new = self._with_changes(table)
+            return _flagged(old, True, False).union(_flagged(new, False, True))
+        order = F.coalesce("_order", F.lit(0))
+        is_earlier = order < table.upserts
+        latest = {"_then": F.max(F.when(is_earlier, order)), "_now": F.max(order)}
+        rows = self._with_key_figures(table, latest).where("_kept IS NOT FALSE")
+        stood, stands = is_earlier & (order >= F.zeroifnull("_then")), order >= F.zeroifnull("_now")
+        return _flagged(rows.where(stood | stands), stood, stands).drop("_kept", "_order", *latest)
+
     def write(self, name: str, rows: DataFrame, file_format: str = "parquet") -> DataFrame:
         """Make `rows` the whole table, as 'parquet' or 'csv', and return them as read back."""
         table = _Table(rows.schema.jsonValue(), file_format, [])
@@ -186,7 +225,7 @@ class Release:
         """
         if name not in self._tables:
             return self.write(name, rows)
-        table = self._tables[name]
+        self._before_upsert[name] = table = self._tables[name]
         changes = rows.withColumn("_kept", F.lit(True))
         if delete is not None:
             removals = delete.select(*key, F.lit(False).alias("_kept"))
@@ -300,6 +339,8 @@ class Release:
         return [*by_size[half:], self._store(name, smaller, self._tables[name])]
 
     def _touched(self, table: _Table, rows: DataFrame) -> _Table:
+        if table.partitions == 1:
+            return table
         wanted = {f"_part={part}" for (part,) in rows.select(table.partition).distinct().collect()}
         folders, changes = (self._subfolders(f, wanted) for f in (table.folders, table.change_sets))
         return replace(table, folders=folders, change_sets=changes)
@@ -318,23 +359,51 @@ class Release:
     def _size(self, folder: str) -> int:
         return filesystem.size(self.spark, f"{self.location}/{folder}")
 
+    def _history(self, table: _Table) -> DataFrame:
+        return self._scan(table.change_schema, *table.folders, *table.change_sets)
+
+    def _changes(self, table: _Table) -> DataFrame:
+        return self._scan(table.change_schema, *table.change_sets)
+
     def _with_changes(self, table: _Table) -> DataFrame:
-        """The rows that no later change set replaces or removes."""
-        schema = StructType.fromJson(table.schema).add("_kept", "boolean").add("_order", "integer")
-        rows = self._scan(schema, *table.folders, *table.change_sets)
-        changes = self._scan(schema, *table.change_sets).select(*table.key, "_order")
-        unchanged = rows.where(F.lit(False))
-        if not is_broadcastable(changes) and self._is_mostly_unchanged(table):
-            rows, unchanged = sift(rows, self._scan(schema, *table.change_sets), *table.key)
+        rows, unchanged = self._by_change(table, self._changes(table).select(*table.key, "_order"))
+        return self._standing(table, rows).union(unchanged.drop("_kept", "_order"))
+
+    def _with_key_figures(self, table: _Table, figures: Mapping[str, Column]) -> DataFrame:
+        """`_history` with aggregates of each key's changes, which may be null where it has none."""
+        named = (figure.alias(name) for name, figure in figures.items())
+        summary = self._changes(table).groupBy(*table.key).agg(*named)
+        if is_broadcastable(summary):
+            return lookup(self._history(table), summary, table.key, match_nulls=True)
+        rows, unchanged = self._by_change(table, summary)
+        by_key = Window.partitionBy(*table.key)
+        return stack([rows.withColumns({n: f.over(by_key) for n, f in figures.items()}), unchanged])
+
+    def _by_change(self, table: _Table, changes: DataFrame) -> Sifted:
+        """The rows of `_history` that have to meet the `changes`, and those that need not."""
+        rows = self._history(table)
+        if table.change_sets and not is_broadcastable(changes) and self._is_mostly_unchanged(table):
+            return sift(rows, self._changes(table), *table.key)
+        return Sifted(rows, rows.where(F.lit(False)))
+
+    def _standing(self, table: _Table, rows: DataFrame) -> DataFrame:
+        """Those `rows` of `_history` that no later change set replaces or removes."""
+        if not table.change_sets:
+            return rows.drop("_kept", "_order")
+        changes = self._changes(table).select(*table.key, "_order")
         is_later = changes["_order"] > F.coalesce(rows["_order"], F.lit(0))
         supersedes = [*(changes[name].eqNullSafe(rows[name]) for name in table.key), is_later]
         standing = rows.join(changes, supersedes, "left_anti")
-        return standing.where("_kept IS NOT FALSE").union(unchanged).drop("_kept", "_order")
+        return standing.where("_kept IS NOT FALSE").drop("_kept", "_order")
 
     def _is_mostly_unchanged(self, table: _Table) -> bool:
         return sum(map(self._size, table.change_sets)) < sum(map(self._size, table.folders))
 
 
+def _flagged(rows: DataFrame, stood: Column | bool, stands: Column | bool) -> DataFrame:
+    return rows.withColumns({"stood": F.lit(stood), "stands": F.lit(stands)})
+
+
 def _with_state(name: str, tables: dict[str, _Table]) -> dict[str, _Table]:
     return {n: table for n, table in list(tables.items()) if f"{n}.".startswith(f"{name}.")}
 

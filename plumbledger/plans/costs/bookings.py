ledger_release_diff: join bookings to entries without storing them first

Symptom: Each release wrote a copy of all bookings with their vendors, and read it twice: to check it and to join it.
Evidence: Those copies made up 11.2 of 48.2 million rows read and 32 MB written, and checking them shuffled 34 MB.
Fix: Repeated ids are sought in the bookings and records themselves; the copy is stored and checked only if one repeats, or if the bookings are small enough to broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1338 -> 1558 s, shuffle 5.63 -> 5.32 GB, spill 0.00 -> 0.00 GB, read 3.50 -> 3.02 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 338 -> 338 MB; at 6 GB of input CPU 8419 -> 5627 s, shuffle 33.97 -> 32.10 GB, spill 6.82 -> 2.08 GB, read 22.21 -> 19.20 GB, longest task 24 -> 18 s, peak JVM execution memory of a task 1107 -> 1007 MB; with hot keys, at 1 GB of input CPU 2293 -> 1493 s, shuffle 5.45 -> 5.14 GB, spill 0.00 -> 0.00 GB, read 3.44 -> 2.96 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 371 -> 371 MB.

@@ -5,16 +5,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from plumbledger.operators.joins import require_unique
-from plumbledger.operators.skew import lookup
+from plumbledger.operators.keys import count_ids
+from plumbledger.operators.skew import is_broadcastable, lookup
 from plumbledger.sources.workspace import materialize
 
 
 def booked_details(bookings: DataFrame, records: DataFrame) -> DataFrame:
-    """Per `entry_id` booked against one of `records`, that record's columns but its id; stored.
+    """Per `entry_id` booked against one of `records`, that record's columns but its id.
 
-    An entry that would get two rows is refused, so the result is safe to join to.
+    An entry that would get two rows is refused, so the result is safe to join to. It is stored
+    only if it may be small enough to broadcast, or if an id repeats in either input, without which
+    no entry can get two rows. Otherwise it is computed within the query that uses it.
     """
-    found = lookup(bookings, materialize(records), "record_id", "inner", row_id="entry_id")
-    details = materialize(found.drop("record_id"), "booked")
-    require_unique(details, "entry_id")
+    records = materialize(records)
+    details = lookup(bookings, records, "record_id", "inner", row_id="entry_id").drop("record_id")
+    if is_broadcastable(bookings) or _repeats_an_id(bookings, records):
+        details = materialize(details, "booked")
+        require_unique(details, "entry_id")
     return details
+
+
+def _repeats_an_id(bookings: DataFrame, records: DataFrame) -> bool:
+    entry_ids = bookings.selectExpr("entry_id AS id", "true AS is_entry")
+    ids = entry_ids.union(records.selectExpr("record_id", "false"))
+    return any(side.surplus for side in count_ids(ids, "id", "is_entry").collect())

cost_ledger_restart: take row counts from passes that the job makes anyway

Symptom: Every attempt of the ledger job read its written ledger and its clustered vendor records once more, only to count them.
Evidence: Those counts made up 9.2 of the 39.7 million rows that three attempts read for 3 million entries.
Fix: The pass that measures the ledger for verification also gives its row count, and the records are added up from their entities; each attempt still runs the whole job.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2954 -> 2983 s, shuffle 1.31 -> 1.31 GB, spill 0.00 -> 0.00 GB, read 4.99 -> 4.99 GB, longest task 39 -> 46 s, peak JVM execution memory of a task 135 -> 135 MB; at 6 GB of input CPU 28536 -> 18443 s, shuffle 12.78 -> 12.77 GB, spill 0.00 -> 0.00 GB, read 71.50 -> 71.52 GB, longest task 139 -> 93 s, peak JVM execution memory of a task 243 -> 243 MB; with hot keys, at 1 GB of input CPU 5117 -> 3279 s, shuffle 1.31 -> 1.31 GB, spill 0.00 -> 0.00 GB, read 4.85 -> 4.85 GB, longest task 61 -> 43 s, peak JVM execution memory of a task 135 -> 135 MB.

@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from plumbledger.errors import require
@@ -39,6 +39,7 @@ class Intake(NamedTuple):
     rows_in: int
     clean: Totals
     quarantined: int
+    inspected: Row | None = None
 
 
 def money_parse(spark: SparkSession, source: str) -> DataFrame:
@@ -68,8 +69,13 @@ def stage_typed_shares(
     name: str,
     columns: tuple[str, ...],
     enrichments: Sequence[Callable[[DataFrame], DataFrame]],
+    inspect: Callable[[DataFrame], Row] | None = None,
 ) -> Intake:
-    """`stage_typed` for entries that come in shares, each with its own enrichment and pass."""
+    """`stage_typed` for entries that come in shares, each with its own enrichment and pass.
+
+    `inspect` takes the caller's own figures of the written table, which come back as `inspected`.
+    They must include its number of `rows`, so that it is not read again to be counted.
+    """
     figures = {"readable": F.count("amount"), "sum": total("amount")}
     parsed, measured = watch_shares([*map(with_amount, shares)], **figures)
     is_clean = F.col("amount").isNotNull()
@@ -85,8 +91,11 @@ def stage_typed_shares(
         held[QUARANTINED_LINES] = LINE_COLUMNS
     release.split([*map(finished, parsed, enrichments)], is_clean, {name: columns}, held)
 
-    written = stack_named("table", {table: release.read(table) for table in (name, QUARANTINE)})
+    inspected = inspect(release.read(name)) if inspect else None
+    uncounted = (QUARANTINE,) if inspect else (name, QUARANTINE)
+    written = stack_named("table", {table: release.read(table) for table in uncounted})
     rows_out, quarantined = written.agg(F.count("*"), F.count_if(F.col("table") != name)).first()
+    rows_out += inspected.rows if inspect else 0
     seen = measured(rows_out)
     require(
         "cost typing",
@@ -95,7 +104,7 @@ def stage_typed_shares(
             "every readable row written": rows_out - quarantined == seen["readable"],
         },
     )
-    return Intake(seen["rows"], Totals(seen["readable"], seen["sum"]), quarantined)
+    return Intake(seen["rows"], Totals(seen["readable"], seen["sum"]), quarantined, inspected)
 
 
 def stage_costs(release: Release, entries: DataFrame, append: bool = False) -> None:

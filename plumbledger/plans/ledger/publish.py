@@ -56,7 +56,12 @@ class Stage(NamedTuple):
     unmatched_rows: int | None = None
 
 
-def stage_ledger(release: Release, entries: DataFrame, resolution: Resolution) -> Intake:
+def stage_ledger(
+    release: Release,
+    entries: DataFrame,
+    resolution: Resolution,
+    inspect: Callable[[DataFrame], Row] | None = None,
+) -> Intake:
     """Write the readable entries, typed and with a vendor, and the quarantine of the others.
 
     The cost export carries no vendor key, so the contract number stands in for one: it picks
@@ -64,6 +69,8 @@ def stage_ledger(release: Release, entries: DataFrame, resolution: Resolution) -
 
     The entries far outweigh the vendors' names, so they stay where they are and the names come to
     them, a bounded slice in each pass. Only if that takes too many passes are they shuffled.
+
+    `inspect` is that of `stage_typed_shares`.
     """
     dimension = resolution.entities.select("entity_id", "vendor_name")
     name_bytes = total(F.octet_length("vendor_name"), "bigint")
@@ -91,7 +98,7 @@ def stage_ledger(release: Release, entries: DataFrame, resolution: Resolution) -
         )
 
     enrichments = [partial(with_vendor, names) for names in sliced(dimension)]
-    return stage_typed_shares(release, sliced(linked), CLEAN, LEDGER_COLUMNS, enrichments)
+    return stage_typed_shares(release, sliced(linked), CLEAN, LEDGER_COLUMNS, enrichments, inspect)
 
 
 def verify_ledger(found: Row, intake: Intake, tolerance: float = 0) -> None:
@@ -114,19 +121,20 @@ def publish_ledger(
     spark = release.spark
     resolution = resolve_entities(registry)
 
-    def ledger() -> tuple[Intake, Row]:
-        return stage_ledger(release, entries, resolution), ledger_figures(release.read(CLEAN))
+    def ledger() -> Intake:
+        return stage_ledger(release, entries, resolution, inspect=ledger_figures)
 
     def queue() -> Row:
         pairs, rows = release.write(REVIEW_QUEUE, review_queue(resolution.entities)), F.count("*")
+        records = total("records", "bigint")
         return side_by_side(
             registry.agg(rows.alias("registered")),
-            resolution.clustered.agg(rows.alias("records")),
-            resolution.entities.agg(rows.alias("entities")),
+            resolution.entities.agg(records.alias("records"), rows.alias("entities")),
             pairs.agg(rows.alias("pairs")),
         ).first()
 
-    (intake, found), counts = concurrently(spark, ledger, queue)
+    intake, counts = concurrently(spark, ledger, queue)
+    found = intake.inspected
     stages = [
         Stage("1 coerce types", intake.rows_in, intake.clean.rows, intake.quarantined),
         Stage(
